@@ -1,0 +1,304 @@
+"""The kinds of model that can be trained, each with its default settings and its search space."""
+
+from __future__ import annotations
+
+import math
+import threading
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from random import Random
+from typing import Any, ClassVar
+
+from pyspark import ml
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabsmith.cluster import PARALLEL_ACTIONS, concurrently
+from tabsmith.functions.sql import add_columns, constant
+from tabsmith.models.examples import FEATURES, ID, Examples
+from tabsmith.models.fitted import (
+    ML_MARGIN,
+    ML_PREDICTION,
+    ML_PROBABILITY,
+    ConstantModel,
+    LinearModel,
+    Model,
+    OneAgainstRest,
+    PerClassModel,
+    SparkModel,
+    TreeModel,
+)
+from tabsmith.models.linear import ridge_weights
+from tabsmith.operators.splits import SEED
+from tabsmith.operators.target import CLASSIFICATION, LABEL, REGRESSION
+from tabsmith.stats.moments import merged
+
+Settings = Mapping[str, Any]
+
+_WEIGHT = "_weight"
+_HELD_OUT = "_held_out"
+# Boosting stops after at most this many trees that do not improve the held-out loss.
+PATIENCE = 20
+_LEAST_IMPROVEMENT = 1e-3
+_LEAST_ROWS_TO_HOLD_OUT = 20
+_ROWS_FOR_STEADY_LOSS = 5_000
+# Every running fit caches its own copy of the rows, so their number is bounded across all threads.
+_FIT_SLOTS = threading.BoundedSemaphore(PARALLEL_ACTIONS)
+
+
+@dataclass(frozen=True)
+class Learner(ABC):
+    name: str
+    seed: int = SEED
+
+    uses_trees: ClassVar[bool] = False
+    is_linear: ClassVar[bool] = False
+
+    @abstractmethod
+    def defaults(self) -> dict[str, Any]:
+        """The settings used when none are searched."""
+
+    @abstractmethod
+    def draw(self, random: Random) -> dict[str, Any]:
+        """Settings to try instead of the defaults."""
+
+    def fit(self, examples: Examples, settings: Settings | None = None, held_out: int | None = None) -> Model:
+        """Train on all folds but ``held_out``; ``settings`` override the defaults."""
+        if examples.class_count:
+            sizes = examples.class_sizes(held_out)
+            if not examples.width or sum(map(bool, sizes)) < 2:
+                return ConstantModel([size / sum(sizes) if any(sizes) else 1 / len(sizes) for size in sizes])
+        elif not examples.width or not examples.size(held_out):
+            return ConstantModel(examples.label_mean(held_out))
+        return self._fit(examples, self.defaults() | dict(settings or {}), held_out)
+
+    @abstractmethod
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        """Train on rows that have features and, for a classifier, two or more classes."""
+
+
+class Ridge(Learner):
+    is_linear = True
+
+    def defaults(self) -> dict[str, Any]:
+        return {"penalty": 1.0}
+
+    def draw(self, random: Random) -> dict[str, Any]:
+        return {"penalty": _log_uniform(random, 0.0005, 5000)}
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        return LinearModel(ridge_weights(merged(examples.fold_moments(), held_out), settings["penalty"])[0].tolist())
+
+
+class Logistic(Learner):
+    """Class-balanced logistic regression: weighted log loss plus squared weights over 2 * inverse_penalty."""
+
+    is_linear = True
+
+    def defaults(self) -> dict[str, Any]:
+        return {"inverse_penalty": 1.0}
+
+    def draw(self, random: Random) -> dict[str, Any]:
+        return {"inverse_penalty": _log_uniform(random, 1e-6, 10)}
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        estimator = LogisticRegression(
+            regParam=1 / (settings["inverse_penalty"] * examples.size(held_out)),
+            standardization=False,
+            tol=settings.get("tolerance", 1e-4),
+            maxIter=settings.get("iterations", 100),
+            weightCol=_WEIGHT,
+        )
+        return SparkModel(_train(estimator, _balanced(examples, held_out, 10_000)))
+
+
+class Perceptron(Learner):
+    def defaults(self) -> dict[str, Any]:
+        return {"hidden_layers": [32], "iterations": 30}
+
+    def draw(self, random: Random) -> dict[str, Any]:
+        return {"hidden_layers": random.choice([[32], [64], [32, 32], [32, 64], [64, 32], [64, 64], [64, 32, 64]])}
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        layers = [examples.width, *settings["hidden_layers"], examples.class_count]
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=settings["iterations"], tol=1e-5, seed=self.seed)
+        return SparkModel(_train(estimator, examples.training_rows(held_out, 1_000)))
+
+
+class Forest(Learner):
+    """A random forest; as a classifier it is class-balanced."""
+
+    uses_trees = True
+
+    def defaults(self) -> dict[str, Any]:
+        return {"trees": 100, "row_share": 1.0, "min_leaf_rows": 1, "features_per_split": "sqrt"}
+
+    def draw(self, random: Random) -> dict[str, Any]:
+        return {"trees": random.randrange(64, 129, 4), **_draw_tree_shape(random)}
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        # Every level is one pass and doubles the model, so depth grows only with the rows.
+        depth = settings.get("depth") or min(max(round(math.log(examples.size(held_out), 5)), 5), 12)
+        shape = {"numTrees": settings["trees"], "maxDepth": depth, **_tree_shape(settings, self.seed)}
+        if examples.class_count:
+            estimator, rows = RandomForestClassifier(weightCol=_WEIGHT, **shape), _balanced(examples, held_out, 8_000)
+        else:
+            estimator, rows = RandomForestRegressor(**shape), examples.training_rows(held_out, 8_000)
+        return TreeModel(_train(estimator, rows))
+
+
+class _Boosting(Learner):
+    """Gradient-boosted trees. With ``early_stopping`` a tenth of the rows decides when to stop."""
+
+    uses_trees = True
+
+    def defaults(self) -> dict[str, Any]:
+        # Trees are grown one after another, at a few passes each, so the default takes few, long steps.
+        return {"trees": 16, "learning_rate": 0.25, "row_share": 1.0, "min_leaf_rows": 1, "features_per_split": "all"}
+
+    def draw(self, random: Random) -> dict[str, Any]:
+        return {"learning_rate": _log_uniform(random, 0.01, 1), **_draw_tree_shape(random)}
+
+    def _boost(self, estimator: ml.Estimator, rows: DataFrame, size: int, settings: Settings) -> Model:
+        estimator.setParams(
+            maxIter=settings["trees"],
+            stepSize=settings["learning_rate"],
+            maxDepth=settings.get("depth", 3),
+            **_tree_shape(settings, self.seed),
+        )
+        if not settings.get("early_stopping") or size < _LEAST_ROWS_TO_HOLD_OUT:
+            return TreeModel(_train(estimator, rows))
+        rows = add_columns(rows, {_HELD_OUT: f"pmod(xxhash64({self.seed}, {ID}), 10) = 0"})
+        if size >= _ROWS_FOR_STEADY_LOSS:
+            estimator.setParams(validationIndicatorCol=_HELD_OUT, validationTol=_LEAST_IMPROVEMENT)
+            return TreeModel(_train(estimator, rows))
+        # Spark stops at the first tree that does not help, which on few held-out rows is mere noise.
+        model = _train(estimator, rows.where(f"NOT {_HELD_OUT}"))
+        loss = [settings["loss"]] if "loss" in settings else []
+        return TreeModel(_first_trees(model, best_tree_count(model.evaluateEachIteration(rows.where(_HELD_OUT), *loss))))
+
+
+class BoostedRegressor(_Boosting):
+    def defaults(self) -> dict[str, Any]:
+        return super().defaults() | {"loss": "squared"}
+
+    def draw(self, random: Random) -> dict[str, Any]:
+        return super().draw(random) | {"loss": random.choice(["squared", "absolute"])}
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        rows = examples.training_rows(held_out, 15_000)
+        return self._boost(GBTRegressor(lossType=settings["loss"]), rows, examples.size(held_out), settings)
+
+
+class BoostedClassifier(_Boosting):
+    """Spark ML boosts only two classes, so more are trained one against the rest, side by side."""
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        rows = examples.training_rows(held_out, 15_000)
+        if examples.class_count == 2:
+            return self._boost(GBTClassifier(), rows, examples.size(held_out), settings)
+
+        def against_rest(code: int) -> Model:
+            marked = rows.select(ID, FEATURES, F.expr(f"CAST({LABEL} = {code} AS DOUBLE) AS {LABEL}"))
+            return self._boost(GBTClassifier(), marked, examples.size(held_out), settings)
+
+        return OneAgainstRest(concurrently(against_rest, range(examples.class_count)))
+
+
+class RidgePerClass(Ridge):
+    """For features that are several models' class probabilities: one ridge fit per class on its own."""
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        seen, classes, width = merged(examples.fold_moments(), held_out), examples.class_count, examples.width
+        own_columns = ([*range(code, width, classes), width + code] for code in range(classes))
+        weights = (ridge_weights(seen.select(own), settings["penalty"])[0] for own in own_columns)
+        return PerClassModel([LinearModel(own.tolist()) for own in weights], width // classes)
+
+
+class ForestPerClass(Forest):
+    """Like :class:`RidgePerClass`, with a regression forest per class."""
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        classes, members = examples.class_count, examples.width // examples.class_count
+        unpacked = examples.rows.withColumn("_all", vector_to_array(F.col(FEATURES))).drop(FEATURES)
+
+        def for_class(code: int) -> Model:
+            own = unpacked.select("*", PerClassModel.features_of("_all", code, classes, members))
+            marked = own.withColumn(LABEL, F.expr(f"CAST({LABEL} = {code} AS DOUBLE)"))
+            return Forest._fit(self, replace(examples, rows=marked, width=members, class_count=0), settings, held_out)
+
+        return PerClassModel(concurrently(for_class, range(classes)), members)
+
+
+LOG_REG, RFC, GBC, MLPC = Logistic("log_reg"), Forest("rfc"), BoostedClassifier("gbc"), Perceptron("mlpc")
+RIDGE_REG, RFR, GBR = Ridge("ridge_reg"), Forest("rfr"), BoostedRegressor("gbr")
+LEARNERS = {CLASSIFICATION: (LOG_REG, RFC, GBC, MLPC), REGRESSION: (RIDGE_REG, RFR, GBR)}
+
+
+def best_tree_count(losses: Sequence[float]) -> int:
+    """The number of trees with the lowest loss, looking no further than ``PATIENCE`` past the best."""
+    best = 0
+    for place, loss in enumerate(losses):
+        if place - best > PATIENCE:
+            break
+        if loss < losses[best]:
+            best = place
+    return best + 1
+
+
+def _first_trees(model: ml.Model, count: int) -> ml.Model:
+    """A boosted model cut to its first trees; only the JVM side has a constructor for this."""
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
+    shorter = getattr(jvm, whole.getClass().getName())(model.uid, trees, weights, model.numFeatures)
+    return model._copyValues(type(model)(shorter))
+
+
+def _log_uniform(random: Random, low: float, high: float) -> float:
+    return min(max(float(f"{low * (high / low) ** random.random():.4g}"), low), high)
+
+
+def _draw_tree_shape(random: Random) -> dict[str, Any]:
+    return {
+        "row_share": random.randint(1, 10) / 10,
+        "min_leaf_rows": random.randint(1, 20),
+        "features_per_split": random.choice(["sqrt", "log2", "all"]),
+    }
+
+
+def _tree_shape(settings: Settings, seed: int) -> dict[str, Any]:
+    return {
+        "subsamplingRate": settings["row_share"],
+        "minInstancesPerNode": settings["min_leaf_rows"],
+        "featureSubsetStrategy": settings["features_per_split"],
+        "seed": seed,
+    }
+
+
+def _balanced(examples: Examples, held_out: int | None, least_rows_per_task: int) -> DataFrame:
+    weight = f"{constant(examples.class_weights(held_out), 'array<double>')}[CAST({LABEL} AS INT)]"
+    return add_columns(examples.training_rows(held_out, least_rows_per_task), {_WEIGHT: weight})
+
+
+def _train(estimator: ml.Estimator, rows: DataFrame) -> ml.Model:
+    names = {
+        "featuresCol": FEATURES,
+        "labelCol": LABEL,
+        "predictionCol": ML_PREDICTION,
+        "probabilityCol": ML_PROBABILITY,
+        "rawPredictionCol": ML_MARGIN,
+    }
+    for parameter, name in names.items():
+        if estimator.hasParam(parameter):
+            estimator.set(estimator.getParam(parameter), name)
+    with _FIT_SLOTS:
+        return estimator.fit(rows)

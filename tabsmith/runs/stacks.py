@@ -1,0 +1,155 @@
+"""Cross-fitted meta-models for every run: each fold is predicted by a fit on the run's other folds."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabsmith.cluster import materialize, task_slots
+from tabsmith.functions.sql import add_columns
+from tabsmith.functions.values import finite, first_highest, linear_value
+from tabsmith.models.linear import cross_validate_ridge, fit_quality, ridge_weights
+from tabsmith.models.metrics import mean_score
+from tabsmith.models.softmax import balanced_logistic_weights
+from tabsmith.models.stacking import FINAL_SCORES, STACK_SIZES, STANDARD
+from tabsmith.runs.scores import SCORE_DECIMALS
+from tabsmith.stats.lookup import Lookup
+from tabsmith.stats.moments import Moments, merged, moment_aggregates
+
+PENALTY = 1.0
+# Fitted values this close count as tied.
+_TIE = 1e-9
+
+
+@dataclass(frozen=True)
+class CrossFit:
+    """The rows' held-out ``predictions``, and each run's meta-model ``refitted`` on all its rows."""
+
+    predictions: DataFrame
+    refitted: DataFrame
+
+
+def stack_classes(guesses: DataFrame, id_column: str, members: Sequence[str]) -> CrossFit:
+    """A class-balanced logistic meta-model on the members' class codes.
+
+    Rows with the same codes are interchangeable, so a run reaches its task as a table of counts, whose
+    size depends on the number of classes and not of rows.
+    """
+    used = materialize(guesses.select(id_column, "run_id", "fold", "actual", *members).dropna())
+    counts = used.groupBy("run_id", "fold", "actual", *members).count()
+    schema = "run_id bigint, fold int, classes array<int>, weights array<array<double>>"
+    fits = Lookup.of(_per_run(counts, partial(_fit_logistic, list(members)), schema), ["run_id", "fold"])
+
+    codes = f"CAST(array({', '.join(members)}) AS ARRAY<DOUBLE>)"
+    scored = add_columns(fits.join(used), {"margins": f"transform(weights, own -> {linear_value('own', codes)})"})
+    predictions = scored.selectExpr(
+        id_column,
+        "run_id",
+        f"classes[{first_highest('margins')}] AS predicted",
+        "1 / aggregate(margins, 0.0D, (sum, margin) -> sum + exp(margin - array_max(margins))) AS confidence",
+    )
+    return CrossFit(predictions, fits.table.where("fold IS NULL").drop("fold"))
+
+
+def stack_probabilities(guesses: DataFrame, id_column: str, members: Sequence[str]) -> CrossFit:
+    """One ridge meta-model per class on the members' probabilities of that class; the highest wins.
+
+    A run has as many classes as its first member's longest list. Rows are used if every member gives
+    exactly that many finite probabilities.
+    """
+    rows = materialize(guesses.selectExpr(id_column, "run_id", "fold", "actual", *members, f"size({members[0]}) AS classes"))
+    whole = (f"size({name}) = classes AND forall({name}, chance -> {finite('chance')} IS NOT NULL)" for name in members)
+    usable = rows.where(" AND ".join(whole))
+    cells = usable.selectExpr("run_id", "fold", "classes", "actual", f"posexplode(arrays_zip({', '.join(members)})) AS (code, own)")
+    cells = cells.selectExpr("run_id", "fold", "classes", "code", "own.*", "IF(actual = code, 1.0D, 0.0D) AS hit")
+    moments = cells.groupBy("run_id", "classes", "fold", "code").agg(*moment_aggregates([*members, "hit"]))
+    class_counts = rows.groupBy("run_id").agg(F.max("classes").alias("classes"))
+    schema = "run_id bigint, fold int, classes int, weights array<array<double>>"
+    per_run = _per_run(moments.join(class_counts, ["run_id", "classes"], "semi"), _fit_ridge_per_class, schema)
+    fits = Lookup.of(per_run, ["run_id", "fold", "classes"])
+
+    chances = f"array({', '.join(f'{name}[code]' for name in members)})"
+    values = f"transform(weights, (own, code) -> {linear_value('own', chances)})"
+    scored = add_columns(add_columns(fits.join(usable, "inner"), {"values": values}), {"top_value": "array_max(values)"})
+    winner = f"CAST(array_position(transform(values, value -> value >= top_value - {_TIE}), TRUE) - 1 AS INT)"
+    predictions = scored.selectExpr(id_column, "run_id", f"{winner} AS predicted", "top_value")
+    return CrossFit(predictions, fits.table.where("fold IS NULL").drop("fold"))
+
+
+def compare_ensembles(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per regression run: its best model and the ridge stacks of its best three and two, by mean R-squared.
+
+    Each ``method`` comes with its ``members``, ``score``, whether it is ``chosen``, and its ``weights``
+    refitted on all rows. Only rows with all values finite count, and only runs that then have two or
+    more folds, each with a varying ``actual``.
+    """
+    columns = [*models, "actual"]
+    used = guesses.where(" AND ".join(f"{finite(name)} IS NOT NULL" for name in columns))
+    folds = used.groupBy("run_id", "fold").agg(F.expr("max(actual) > min(actual) AS varies"), *moment_aggregates(columns))
+    schema = "run_id bigint, method string, members array<string>, score double, chosen boolean, weights array<double>"
+    return _per_run(folds, partial(_compare_methods, list(models)), schema)
+
+
+def _per_run(reduced: DataFrame, fit: Callable[[pd.DataFrame], list[tuple]], schema: str) -> DataFrame:
+    """Apply ``fit`` to each run's few reduced rows; it returns records without the run's id."""
+
+    def fit_run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *record) for record in fit(rows)], dtype=object)
+
+    spread = reduced.repartition(task_slots(reduced.sparkSession), "run_id")
+    return spread.groupBy("run_id").applyInPandas(fit_run, schema)
+
+
+def _fold_moments(rows: pd.DataFrame) -> dict[int, Moments]:
+    return {record["fold"]: Moments.from_record(record) for record in rows.to_dict("records")}
+
+
+def _fit_logistic(members: list[str], counts: pd.DataFrame) -> list[tuple]:
+    points, point_of = np.unique(counts[members].to_numpy(float), axis=0, return_inverse=True)
+    classes, class_of = np.unique(counts["actual"], return_inverse=True)
+    fits = []
+    for fold in [*counts["fold"].unique().tolist(), None]:
+        table = np.zeros((len(points), len(classes)))
+        np.add.at(table, (point_of, class_of), counts["count"].to_numpy() * (counts["fold"].to_numpy() != fold))
+        occurring = table.any(axis=0)
+        if occurring.any():
+            weights = balanced_logistic_weights(points, table[:, occurring])
+            fits.append((fold, classes[occurring].tolist(), weights.tolist()))
+    return fits
+
+
+def _fit_ridge_per_class(moments: pd.DataFrame) -> list[tuple]:
+    by_class = [_fold_moments(rows) for _, rows in moments.groupby("code")]
+    fits = []
+    for fold in [*by_class[0], None]:
+        others = [merged(folds, without=fold) for folds in by_class]
+        weights = [ridge_weights(seen, PENALTY)[0].tolist() for seen in others] if others[0] else None
+        fits.append((fold, len(by_class), weights))
+    return fits
+
+
+def _compare_methods(models: list[str], rows: pd.DataFrame) -> list[tuple]:
+    if len(rows) < 2 or not rows["varies"].all():
+        return []
+    folds = _fold_moments(rows)
+
+    def with_members(members: Sequence[str]) -> Mapping[int, Moments]:
+        return {fold: seen.select([*map(models.index, members), len(models)]) for fold, seen in folds.items()}
+
+    as_it_is = np.array([1.0, 0.0])
+    alone = {name: mean_score(fit_quality(seen, as_it_is).r2 for seen in with_members([name]).values()) for name in models}
+    ranked = sorted(models, key=lambda name: -round(alone[name], SCORE_DECIMALS))
+    methods = [("best_model", ranked[:1], alone[ranked[0]], as_it_is)]
+    if round(alone[ranked[0]], SCORE_DECIMALS) not in FINAL_SCORES:
+        for size in STACK_SIZES:
+            own = with_members(ranked[:size])
+            score = mean_score(fit.r2 for fit in cross_validate_ridge(own, PENALTY).values())
+            methods.append((f"{STANDARD}_{size}", ranked[:size], score, ridge_weights(merged(own), PENALTY)[0]))
+    chosen = max(methods, key=lambda method: round(method[2], SCORE_DECIMALS))[0]
+    return [(name, members, score, name == chosen, weights.tolist()) for name, members, score, weights in methods]
