@@ -1,0 +1,99 @@
+"""A preparation for every uploaded file at once, held as data instead of as code.
+
+Each file gets an array of ``features``: which cell to read and how. One expression then turns the
+cells of any file into its feature vector.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabsmith.cluster import materialize
+from tabsmith.functions.parsing import parse_comma_number, parse_separated_date
+from tabsmith.functions.sql import add_columns
+from tabsmith.functions.values import finite
+from tabsmith.operators.conversion import MAX_FAILED_SHARE
+from tabsmith.operators.outliers import DEVIATIONS
+from tabsmith.operators.roles import FREE_TEXT_RATIO
+from tabsmith.uploads.profiling import USELESSNESS, in_file_order, is_sparse, value_counts
+
+# A label column gets an indicator for each of its most frequent values; the rest share all zeros.
+MAX_CATEGORIES = 16
+# A classifier chooses among this many of the most frequent classes; rows of others count as errors.
+MAX_CLASSES = 64
+
+
+def _measures(cell: str) -> dict[str, str]:
+    """The readings that give a number to standardise."""
+    return {
+        "number": parse_comma_number(cell),
+        "date": f"CAST(unix_date({parse_separated_date(f'trim({cell})')}) AS DOUBLE)",
+        "length": f"ln(1 + length({cell}))",
+    }
+
+
+def file_preparations(rows: DataFrame) -> DataFrame:
+    """Per file: its ``features``, and by column whether it is ``useless`` and its most ``frequent`` values.
+
+    A mostly missing column becomes an indicator, numbers and dates are standardised, labels are
+    one-hot encoded, and free text gives its length.
+    """
+    values = materialize(value_counts(rows))
+    columns = _readings(values).join(_frequent_values(values), ["file_id", "position"], "left")
+    categories = f"IF(reading = 'category', slice(frequent, 1, {MAX_CATEGORIES}), array(CAST(NULL AS STRING)))"
+    features = f"transform({categories}, category -> struct(position, reading, category AS category, centre, scale))"
+    return columns.groupBy("file_id").agg(
+        in_file_order("useless IS NOT NULL").alias("useless"),
+        in_file_order("frequent").alias("frequent"),
+        F.flatten(in_file_order(f"IF(useless IS NULL, {features}, array())")).alias("features"),
+    )
+
+
+def feature_values(cells: str, features: str) -> str:
+    """The feature vector of a row. Gaps take the mean, and outliers are pulled in to three deviations."""
+    cell = f"{cells}[feature.position]"
+    measured = " ".join(f"WHEN '{reading}' THEN {value}" for reading, value in _measures(cell).items())
+    standard = f"coalesce(try_divide(CASE feature.reading {measured} END - feature.centre, feature.scale), 0.0D)"
+    return f"""transform({features}, feature -> CASE feature.reading
+        WHEN 'category' THEN IF({cell} = feature.category, 1.0D, 0.0D)
+        WHEN 'missing' THEN IF({cell} IS NULL, 1.0D, 0.0D)
+        ELSE least(greatest({standard}, -{DEVIATIONS}.0D), {DEVIATIONS}.0D) END)"""
+
+
+def _readings(values: DataFrame) -> DataFrame:
+    measures = _measures("value")
+    sums = [
+        f"sum(IF(as_{reading} IS NULL, 0, count)) AS {reading}_rows, sum(count * as_{reading}) AS {reading}_sum,"
+        f" sum(count * as_{reading} * as_{reading}) AS {reading}_squares"
+        for reading in measures
+    ]
+    measured = add_columns(values, {f"as_{reading}": value for reading, value in measures.items()})
+    columns = measured.groupBy("file_id", "position").agg(
+        F.expr(f"{USELESSNESS} AS useless"),
+        F.expr("sum(count) AS row_count"),
+        F.expr("count(value) AS distinct_values"),
+        F.expr(f"struct({', '.join(sums)}) AS sums"),
+    ).select("*", "sums.*")
+    enough = f"length_rows * {float(1 - MAX_FAILED_SHARE)}D"
+    reading = f"""CASE WHEN {is_sparse('(row_count - length_rows)', 'row_count')} THEN 'missing'
+        WHEN date_rows > {enough} THEN 'date'
+        WHEN number_rows > {enough} THEN 'number'
+        WHEN distinct_values > greatest({MAX_CATEGORIES}, row_count * {float(FREE_TEXT_RATIO)}D) THEN 'length'
+        ELSE 'category' END"""
+
+    def mean_of(part: str) -> str:
+        cases = " ".join(f"WHEN '{name}' THEN try_divide({name}_{part}, {name}_rows)" for name in measures)
+        return finite(f"CASE reading {cases} END")
+
+    columns = add_columns(add_columns(columns, {"reading": reading}), {"centre": mean_of("sum")})
+    scale = f"sqrt(greatest({mean_of('squares')} - centre * centre, 0.0D)) AS scale"
+    return columns.selectExpr("file_id", "position", "useless", "reading", "centre", scale)
+
+
+def _frequent_values(values: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("file_id", "position").orderBy(F.desc("count"), "value"))
+    leaders = values.where("value IS NOT NULL").withColumn("place", place).where(F.col("place") <= MAX_CLASSES)
+    return leaders.groupBy("file_id", "position").agg(
+        F.expr("sort_array(collect_list(struct(place, value))).value AS frequent")
+    )
