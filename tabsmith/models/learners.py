@@ -257,9 +257,9 @@ def best_tree_count(losses: Sequence[float]) -> int:
 
 def _first_trees(model: ml.Model, count: int) -> ml.Model:
     """A boosted model cut to its first trees; only the JVM side has a constructor for this."""
-    jvm, whole = SparkSession.active()._jvm, model._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
-    shorter = getattr(jvm, whole.getClass().getName())(model.uid, trees, weights, model.numFeatures)
+    whole = model._java_obj
+    constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    shorter = constructor(model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures)
     return model._copyValues(type(model)(shorter))
 
 
