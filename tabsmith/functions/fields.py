@@ -11,21 +11,22 @@ from tabsmith.functions.sql import literal
 # The supported delimiters, in the order in which they are tried.
 DELIMITERS = (",", ", ", ";", "; ", "\t")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-
-
-def _raw_fields(line: str, delimiter: str) -> str:
-    """The fields with their quotes still on. A quote is special only at the start of a field."""
-    pattern = f"(?s)((?:{_QUOTED})?+.*?){delimiter}"
-    return f"regexp_extract_all(concat({line}, {literal(delimiter)}), {literal(pattern)}, 1)"
+# What follows an opening quote. A quote is special only at the start of a field.
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
 
 
 def field_count(line: str, delimiter: str) -> str:
     """How many fields the delimiter gives."""
-    removed = f"octet_length({line}) - octet_length(replace({line}, {literal(delimiter)}, ''))"
-    return f"""CASE WHEN NOT contains({line}, {literal(delimiter)}) THEN 1
-        WHEN contains({line}, '"') THEN size({_raw_fields(line, delimiter)})
-        ELSE CAST(({removed}) DIV {len(delimiter)} AS INT) + 1 END"""
+    quoted_part = f'"(?<=^"|{delimiter}"){_UP_TO_CLOSING_QUOTE}'
+    unquoted = f"""IF(contains({line}, '"'), regexp_replace({line}, {literal(quoted_part)}, '_'), {line})"""
+    return f"IF(contains({line}, {literal(delimiter)}), size(split({unquoted}, {literal(delimiter)})), 1)"
+
+
+def _raw_fields(line: str, delimiter: str) -> str:
+    """The fields with their quotes still on."""
+    rest = f"[^{delimiter}]*+" if len(delimiter) == 1 else "(?s:.*?)"
+    pattern = f'((?:"{_UP_TO_CLOSING_QUOTE})?+{rest}){delimiter}'
+    return f"regexp_extract_all(concat({line}, {literal(delimiter)}), {literal(pattern)}, 1)"
 
 
 def fields(line: str, delimiter: str) -> str:

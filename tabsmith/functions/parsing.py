@@ -28,26 +28,33 @@ _DATE_FIELDS = {"yyyy": "[0-9]{4}", "MM": "(?:0[1-9]|1[0-2])", "dd": "(?:0[1-9]|
 _BOOLEAN_BIT, _INTEGER_BIT, _FLOAT_BIT, _TEXT_BIT = 1, 2, 4, 8
 
 
+def _looks_like(text: str, numeric_pattern: str) -> str:
+    """Digits, signs, points and spaces sort before ":", so words never reach the regular expression."""
+    return f"({text} < ':' AND {text} RLIKE {literal(numeric_pattern)})"
+
+
 def parse_decimal(text: str) -> str:
     """An ASCII decimal number with optional sign, point, exponent and surrounding spaces."""
-    return f"IF({text} RLIKE {literal(_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
+    return f"IF({_looks_like(text, _DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def parse_number(text: str) -> str:
     """Like :func:`parse_decimal`, but a number too large for a double is null as well."""
     value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE {literal(_DECIMAL)} AND abs({value}) < CAST('inf' AS DOUBLE), {value}, NULL)"
+    # Only an exponent or hundreds of digits can overflow, which spares most values a second cast.
+    is_plain = f"octet_length({text}) < 300 AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
+    return f"IF({_looks_like(text, _DECIMAL)} AND ({is_plain} OR abs({value}) < CAST('inf' AS DOUBLE)), {value}, NULL)"
 
 
 def has_only_digits_and_commas(text: str) -> str:
     """Whether the text could be a signed number with a decimal comma."""
-    return f"{text} RLIKE {literal(_DIGITS_COMMAS_SIGNS)}"
+    return _looks_like(text, _DIGITS_COMMAS_SIGNS)
 
 
 def parse_comma_number(text: str) -> str:
     """A number written with a decimal point or a decimal comma."""
     pointed = parse_number(f"replace({text}, ',', '.')")
-    return f"IF(contains({text}, ',') AND {has_only_digits_and_commas(text)}, {pointed}, {parse_number(text)})"
+    return f"IF(contains({text}, ','), IF({has_only_digits_and_commas(text)}, {pointed}, NULL), {parse_number(text)})"
 
 
 def parse_date(text: str, layout: str) -> str:
@@ -75,8 +82,8 @@ def value_kind(text: str) -> str:
     """The bit that stands for the narrowest type of a field's text; 0 when it is missing."""
     return f"""CASE WHEN {text} IS NULL THEN 0
         WHEN {is_in(text, BOOLEAN_WORDS)} THEN {_BOOLEAN_BIT}
-        WHEN {text} RLIKE {literal(_INTEGER)} THEN {_INTEGER_BIT}
-        WHEN {text} RLIKE {literal(_DECIMAL)} THEN {_FLOAT_BIT}
+        WHEN {_looks_like(text, _INTEGER)} THEN {_INTEGER_BIT}
+        WHEN {_looks_like(text, _DECIMAL)} THEN {_FLOAT_BIT}
         ELSE {_TEXT_BIT} END"""
 
 

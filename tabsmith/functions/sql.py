@@ -10,6 +10,7 @@ import json
 import math
 import re
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,16 @@ def is_in(value: str, choices: Sequence[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})" if choices else "FALSE"
 
 
+def exceeds(count: str, share: Fraction, whole: str) -> str:
+    """Whether one count is more than a share of another, in exact integer arithmetic."""
+    return f"({count}) * {share.denominator} > ({whole}) * {share.numerator}"
+
+
+def is_under(count: str, share: Fraction, whole: str) -> str:
+    """Whether one count is less than a share of another, in exact integer arithmetic."""
+    return f"({count}) * {share.denominator} < ({whole}) * {share.numerator}"
+
+
 def total(terms: Sequence[str]) -> str:
     """The sum of the terms as a balanced tree, so that wide sums stay shallow."""
     if len(terms) == 1:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import TypeVar
 
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from tabsmith.operators.splits import FOLD
 from tabsmith.operators.target import LABEL
 from tabsmith.stats.moments import Moments, moments_by_fold
 
+Result = TypeVar("Result")
+
 ID = "_id"
 FEATURES = "_features"
 # Every model holds something per class, so their number must be bounded.
@@ -39,20 +44,33 @@ def with_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select("*", feature_vector(F.expr(f"array({values})"), len(names)))
 
 
+def _computed_once(compute: Callable[[Examples], Result]) -> Callable[[Examples], Result]:
+    """Remember a method's result; threads that ask meanwhile wait for it instead of repeating its job."""
+
+    @functools.wraps(compute)
+    def remembered(examples: Examples) -> Result:
+        lock, results = examples._memory.setdefault(compute.__name__, (threading.Lock(), []))
+        with lock:
+            if not results:
+                results.append(compute(examples))
+        return results[0]
+
+    return remembered
+
+
 @dataclass(frozen=True)
 class Examples:
-    """Materialized rows of ``_id``, ``_fold``, ``_label`` and ``_features``, shared by many fits.
+    """Rows of ``_id``, ``_fold``, ``_label`` and ``_features``, and what many fits on them can share.
 
     ``class_count`` is 0 for regression. ``groups`` holds the size, and the labels' mean and extremes,
     of every fold and class.
     """
 
-    rows: DataFrame
+    source: DataFrame
     width: int
     class_count: int
     groups: Sequence[Row]
-    _moments: list = field(default_factory=list, init=False, repr=False)
-    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    _memory: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of_columns(cls, rows: DataFrame, id_column: str, features: Sequence[str], class_count: int) -> Examples:
@@ -73,9 +91,14 @@ class Examples:
         keys = (f"{FOLD} AS fold", f"CAST({LABEL if class_count else 0} AS INT) AS code")
         measures = ("count(*) AS size", f"avg({LABEL}) AS mean", f"min({LABEL}) AS low", f"max({LABEL}) AS high")
         groups = rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures)).collect()
-        partitions = _partition_count(rows, sum(group.size for group in groups), width, _LEAST_PARTITION_ROWS)
-        # A fixed order makes seeded bagging independent of how the input was laid out.
-        return cls(materialize(rows.repartition(partitions, ID).sortWithinPartitions(ID)), width, class_count, groups)
+        return cls(rows, width, class_count, groups)
+
+    @property
+    @_computed_once
+    def rows(self) -> DataFrame:
+        """The rows materialized for iterative fits, in an order that does not depend on the input's."""
+        partitions = _partition_count(self.source, self.size(), self.width, _LEAST_PARTITION_ROWS)
+        return materialize(self.source.repartition(partitions, ID).sortWithinPartitions(ID))
 
     @property
     def folds(self) -> list[int]:
@@ -110,14 +133,18 @@ class Examples:
         rows = self.rows if held_out is None else self.rows.where(f"{FOLD} != {held_out}")
         return rows.coalesce(_partition_count(rows, self.size(held_out), self.width, least_rows_per_task))
 
+    @_computed_once
     def fold_moments(self) -> dict[int, Moments]:
-        """Each fold's moments of the features followed by the label, or its class indicators; scanned once."""
-        with self._lock:
-            if not self._moments:
-                outputs = [f"CAST({LABEL} = {code} AS DOUBLE)" for code in range(self.class_count)] or [LABEL]
-                vector = F.concat(vector_to_array(F.col(FEATURES)), F.expr(f"array({', '.join(outputs)})"))
-                self._moments.append(moments_by_fold(self.rows, vector, F.col(FOLD)))
-            return self._moments[0]
+        """Each fold's moments of the features followed by the label, or by its class indicators."""
+        outputs = [f"CAST({LABEL} = {code} AS DOUBLE)" for code in range(self.class_count)] or [LABEL]
+        vector = F.concat(vector_to_array(F.col(FEATURES)), F.expr(f"array({', '.join(outputs)})"))
+        return moments_by_fold(self.source, vector, F.col(FOLD))
+
+    @_computed_once
+    def cell_counts(self) -> pd.DataFrame:
+        """The ``count`` of each distinct fold, label and ``point``; for features known to have few values."""
+        cells = self.source.groupBy(FOLD, LABEL, vector_to_array(F.col(FEATURES)).alias("point"))
+        return cells.count().toArrow().to_pandas()
 
 
 def _partition_count(rows: DataFrame, size: int, width: int, least_rows: int) -> int:

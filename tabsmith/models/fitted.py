@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions.sql import add_columns, constant, number, total
+from tabsmith.functions.values import softmax_share
 from tabsmith.models.examples import FEATURES, feature_vector
 
 # The columns that Spark ML models write; ``score`` removes them again.
@@ -60,6 +61,20 @@ class LinearModel(Model):
         return add_columns(unpacked, {output: self.of(values)}).drop("_values")
 
 
+@dataclass(frozen=True)
+class SoftmaxModel(Model):
+    """Class probabilities from one row of linear weights per class."""
+
+    weights: Sequence[Sequence[float]]
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        values = [f"_values[{place}]" for place in range(len(self.weights[0]) - 1)]
+        margins = ", ".join(LinearModel(own).of(values) for own in self.weights)
+        rows = add_columns(rows.withColumn("_values", vector_to_array(F.col(FEATURES))), {"_margins": f"array({margins})"})
+        chances = f"transform(_margins, own -> {softmax_share('own', '_margins')})"
+        return add_columns(rows, {output: chances}).drop("_values", "_margins")
+
+
 @dataclass(frozen=True)
 class SparkModel(Model):
     """A Spark ML classifier or regressor."""

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from random import Random
 from typing import Any, ClassVar
 
+import numpy as np
 from pyspark import ml
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -34,10 +35,12 @@ from tabsmith.models.fitted import (
     Model,
     OneAgainstRest,
     PerClassModel,
+    SoftmaxModel,
     SparkModel,
     TreeModel,
 )
 from tabsmith.models.linear import ridge_weights
+from tabsmith.models.softmax import fit_on_counts
 from tabsmith.operators.splits import SEED
 from tabsmith.operators.target import CLASSIFICATION, LABEL, REGRESSION
 from tabsmith.stats.moments import merged
@@ -51,6 +54,8 @@ PATIENCE = 20
 _LEAST_IMPROVEMENT = 1e-3
 _LEAST_ROWS_TO_HOLD_OUT = 20
 _ROWS_FOR_STEADY_LOSS = 5_000
+_MAX_CODE_CELLS = 20_000
+_ABSENT_CLASS_MARGIN = -1e6
 # Every running fit caches its own copy of the rows, so their number is bounded across all threads.
 _FIT_SLOTS = threading.BoundedSemaphore(PARALLEL_ACTIONS)
 
@@ -121,6 +126,22 @@ class Logistic(Learner):
         return SparkModel(_train(estimator, _balanced(examples, held_out, 10_000)))
 
 
+class LogisticOnCodes(Logistic):
+    """The same model for features that are class codes. Few classes allow so few different rows that one
+    count of them serves every fold and setting."""
+
+    def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
+        if examples.class_count ** (examples.width + 1) > _MAX_CODE_CELLS:
+            return super()._fit(examples, settings, held_out)
+        cells = examples.cell_counts()
+        cells = cells[cells[FOLD] != held_out]
+        labels, counts = cells[LABEL].to_numpy(int), cells["count"].to_numpy()
+        classes, fitted = fit_on_counts(np.stack(cells["point"].tolist()), labels, counts, settings["inverse_penalty"])
+        weights = np.zeros((examples.class_count, examples.width + 1))
+        weights[:, -1], weights[classes] = _ABSENT_CLASS_MARGIN, fitted
+        return SoftmaxModel(weights.tolist())
+
+
 class Perceptron(Learner):
     def defaults(self) -> dict[str, Any]:
         return {"hidden_layers": [32], "iterations": 30}
@@ -147,7 +168,7 @@ class Forest(Learner):
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
         # Every level is one pass and doubles the model, so depth grows only with the rows.
-        depth = settings.get("depth") or min(max(round(math.log(examples.size(held_out), 5)), 5), 12)
+        depth = settings.get("depth") or min(max(int(math.log(examples.size(held_out), 5)), 5), 12)
         shape = {"numTrees": settings["trees"], "maxDepth": depth, **_tree_shape(settings, self.seed)}
         if examples.class_count:
             estimator, rows = RandomForestClassifier(weightCol=_WEIGHT, **shape), _balanced(examples, held_out, 8_000)
@@ -195,7 +216,7 @@ class BoostedRegressor(_Boosting):
         return super().draw(random) | {"loss": random.choice(["squared", "absolute"])}
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
-        rows = examples.training_rows(held_out, 15_000)
+        rows = examples.training_rows(held_out, 20_000)
         return self._boost(GBTRegressor(lossType=settings["loss"]), rows, examples.size(held_out), settings)
 
 
@@ -203,7 +224,7 @@ class BoostedClassifier(_Boosting):
     """Spark ML boosts only two classes, so more are trained one against the rest, side by side."""
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
-        rows = examples.training_rows(held_out, 15_000)
+        rows = examples.training_rows(held_out, 20_000)
         if examples.class_count == 2:
             return self._boost(GBTClassifier(), rows, examples.size(held_out), settings)
 
@@ -234,7 +255,7 @@ class ForestPerClass(Forest):
         def for_class(code: int) -> Model:
             own = unpacked.select("*", PerClassModel.features_of("_all", code, classes, members))
             marked = own.withColumn(LABEL, F.expr(f"CAST({LABEL} = {code} AS DOUBLE)"))
-            return Forest._fit(self, replace(examples, rows=marked, width=members, class_count=0), settings, held_out)
+            return Forest._fit(self, replace(examples, source=marked, width=members, class_count=0), settings, held_out)
 
         return PerClassModel(concurrently(for_class, range(classes)), members)
 

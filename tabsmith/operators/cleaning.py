@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tabsmith.functions.sql import column, quoted, replace_columns, select_columns
-from tabsmith.functions.values import is_integer, non_finite_as_null, present
+from tabsmith.cluster import together
+from tabsmith.functions.sql import column, exceeds, quoted, replace_columns, select_columns
+from tabsmith.functions.values import fingerprint, is_integer, non_finite_as_null, present
 from tabsmith.operators.step import Step
 from tabsmith.stats.profile import Profile, decisive_profiles
 
@@ -62,26 +63,36 @@ def column_verdict(field: StructField, profile: Profile) -> str:
 
 def useless_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The constant and identifier columns, each with that word."""
-
-    def decide(name: str, profile: Profile) -> str | None:
-        return uselessness(rows.schema[name], profile)
-
-    profiles = decisive_profiles(rows, columns, decide)
-    return {name: reason for name in columns if (reason := decide(name, profiles[name]))}
+    integers = [name for name in columns if is_integer(rows.schema[name])]
+    constants, profiles = together(
+        lambda: constant_columns(rows, columns),
+        lambda: decisive_profiles(rows, integers, lambda name, profile: uselessness(rows.schema[name], profile)),
+    )
+    reasons = {name: uselessness(rows.schema[name], profile) for name, profile in profiles.items()}
+    reasons |= dict.fromkeys(constants, "constant")
+    return {name: reasons[name] for name in columns if reasons.get(name)}
 
 
 def constant_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns with at most one distinct value, missing ones not counted."""
-    profiles = decisive_profiles(rows, columns, lambda _, profile: profile.distinct <= 1)
-    return [name for name in columns if profiles[name].distinct <= 1]
+    hashes = {name: fingerprint(rows.schema[name]) for name in columns}
+    varying = _columns_where(rows, hashes, "min(cell) != max(cell)")
+    return [name for name in columns if name not in varying]
 
 
 def sparse_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns that are missing in too many rows."""
-    flags = ", ".join(f"{present(rows.schema[name])} IS NULL" for name in columns)
-    cells = rows.selectExpr(f"posexplode(CAST(array({flags}) AS ARRAY<BOOLEAN>)) AS (position, missing)")
-    counts = cells.groupBy("position").agg(F.count_if("missing"), F.count("*")).collect()
-    return [columns[position] for position, missing, total in sorted(counts) if is_sparse(missing, total)]
+    gaps = {name: f"{present(rows.schema[name])} IS NULL" for name in columns}
+    return _columns_where(rows, gaps, exceeds("count_if(cell)", MAX_MISSING_SHARE, "count(*)"))
+
+
+def _columns_where(rows: DataFrame, cells: Mapping[str, str], condition: str) -> list[str]:
+    """The names for whose ``cell`` expression an aggregate condition holds, in their order."""
+    if not cells:
+        return []
+    exploded = rows.selectExpr(f"posexplode(array({', '.join(cells.values())})) AS (position, cell)")
+    holds = dict(exploded.groupBy("position").agg(F.expr(condition)).collect())
+    return [name for position, name in enumerate(cells) if holds.get(position)]
 
 
 def distinct_rows(rows: DataFrame, id_column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tabsmith.plans.reports import column_quality
 from tabsmith.sources.state import save_state
 from tabsmith.sources.tables import write_report
 from tabsmith.stats.cells import named_cells
-from tabsmith.stats.quantiles import QUARTILES, quantile_grids
+from tabsmith.stats.quantiles import QUARTILES, quantile_histograms
 
 MEASURED = [*CLAIM_AMOUNTS, "repair_hours"]
 Z_SCORED = ["claim_amount", "odometer_km", "balance"]
@@ -43,12 +43,13 @@ def robust_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch every sensor's quartiles and fences, and count exactly the readings outside those."""
+    """Estimate every sensor's quartiles to 0.1% of its ranks, and count the readings outside their fences."""
     runs = sensor_runs(spark, data_dir)
-    grids = quantile_grids(runs, SENSORS)
-    fences = {name: quartile_fences(grid.at(0.25), grid.at(0.75)) for name, grid in grids.items()}
+    histograms = quantile_histograms(runs, SENSORS, QUARTILES, rank_error=0.001)
+    quartiles = {name: list(map(histogram.quantile, QUARTILES)) for name, histogram in histograms.items()}
+    fences = {name: quartile_fences(first, third) for name, (first, _, third) in quartiles.items()}
     outside = count_outside(runs, fences)
-    found = {name: (grid.count, *map(grid.at, QUARTILES), *fences[name], outside[name]) for name, grid in grids.items()}
+    found = {name: (histograms[name].count, *quartiles[name], *fences[name], outside[name]) for name in histograms}
     schema = (
         "column_name string, value_count bigint, q1 double, median double, q3 double,"
         " low_fence double, high_fence double, outside_count bigint"

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize, task_slots
 from tabsmith.functions.sql import add_columns
-from tabsmith.functions.values import finite, first_highest, linear_value
+from tabsmith.functions.values import finite, first_highest, linear_value, softmax_share
 from tabsmith.models.linear import cross_validate_ridge, fit_quality, ridge_weights
 from tabsmith.models.metrics import mean_score
-from tabsmith.models.softmax import balanced_logistic_weights
+from tabsmith.models.softmax import fit_on_counts
 from tabsmith.models.stacking import FINAL_SCORES, STACK_SIZES, STANDARD
 from tabsmith.runs.scores import SCORE_DECIMALS
 from tabsmith.stats.lookup import Lookup
@@ -52,7 +52,7 @@ def stack_classes(guesses: DataFrame, id_column: str, members: Sequence[str]) ->
         id_column,
         "run_id",
         f"classes[{first_highest('margins')}] AS predicted",
-        "1 / aggregate(margins, 0.0D, (sum, margin) -> sum + exp(margin - array_max(margins))) AS confidence",
+        f"{softmax_share('array_max(margins)', 'margins')} AS confidence",
     )
     return CrossFit(predictions, fits.table.where("fold IS NULL").drop("fold"))
 
@@ -111,16 +111,12 @@ def _fold_moments(rows: pd.DataFrame) -> dict[int, Moments]:
 
 
 def _fit_logistic(members: list[str], counts: pd.DataFrame) -> list[tuple]:
-    points, point_of = np.unique(counts[members].to_numpy(float), axis=0, return_inverse=True)
-    classes, class_of = np.unique(counts["actual"], return_inverse=True)
+    points, folds, labels, sizes = (counts[names].to_numpy() for names in (members, "fold", "actual", "count"))
     fits = []
-    for fold in [*counts["fold"].unique().tolist(), None]:
-        table = np.zeros((len(points), len(classes)))
-        np.add.at(table, (point_of, class_of), counts["count"].to_numpy() * (counts["fold"].to_numpy() != fold))
-        occurring = table.any(axis=0)
-        if occurring.any():
-            weights = balanced_logistic_weights(points, table[:, occurring])
-            fits.append((fold, classes[occurring].tolist(), weights.tolist()))
+    for fold in [*np.unique(folds).tolist(), None]:
+        if (used := folds != fold).any():
+            classes, weights = fit_on_counts(points[used], labels[used], sizes[used])
+            fits.append((fold, classes.tolist(), weights.tolist()))
     return fits
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,11 @@ def ragged_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def chunks(items: Sequence, size: int) -> list[Sequence]:
+    """Consecutive pieces of at most ``size`` items."""
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
 def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the ascending positions at which it occurs."""
     order = np.argsort(keys, kind="stable")

@@ -7,19 +7,22 @@ aggregate. One aggregate per column would instead grow the generated code with t
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabsmith.cluster import concurrently
 from tabsmith.functions.sql import constant, quoted
 from tabsmith.functions.values import SLOT_TYPES, category_key, finite, slot_of
+from tabsmith.stats.arrays import chunks
 
 SLOTS = tuple(SLOT_TYPES)
 IS_PRESENT = "(" + " OR ".join(f"{slot} IS NOT NULL" for slot in SLOTS) + ")"
 
 # Beyond this many groups in a task, Spark sorts its input to compute sketches.
-SKETCH_GROUPS = 120
+SKETCHES_PER_SCAN = 120
 
 
 def numeric_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -49,13 +52,27 @@ def named_cells(rows: DataFrame, id_column: str, columns: Sequence[str]) -> Data
     return cells.selectExpr(quoted(id_column), f"{names}[position] AS feature", "value")
 
 
+def with_bin(rows: DataFrame, value: str, position: str, cuts: Sequence[Sequence[float]], name: str) -> DataFrame:
+    """Add the number of ascending ``cuts[position]`` at or below ``value``, by a binary search that compiles.
+
+    Group by the result rather than filtering on it: a filter would get its own copy of every step.
+    """
+    bits = max(map(len, cuts)).bit_length()
+    table = constant([cut for own in cuts for cut in [*own, *[math.inf] * (2**bits - len(own))]], "array<double>")
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**bit for bit in reversed(range(bits))):
+        # Bit operations, because the overflow checks of integer arithmetic would cost more than the search.
+        cut = f"{table}[shiftleft({position}, {bits}) | {name} | {step - 1}]"
+        rows = rows.withColumn(name, F.expr(f"{name} | IF({cut} <= {value}, {step}, 0)"))
+    return rows
+
+
 def in_column_batches(statistic: Callable[..., dict]) -> Callable[..., dict]:
-    """Run a per-column sketch on at most :data:`SKETCH_GROUPS` columns per scan, and merge the results."""
+    """Run a per-column sketch on at most :data:`SKETCHES_PER_SCAN` columns at a time, and merge the results."""
 
     @functools.wraps(statistic)
     def batched(rows: DataFrame, columns: Sequence[str], *arguments) -> dict:
-        batches = [columns[start : start + SKETCH_GROUPS] for start in range(0, len(columns), SKETCH_GROUPS)]
-        results = concurrently(lambda batch: statistic(rows, batch, *arguments), batches)
+        results = concurrently(lambda batch: statistic(rows, batch, *arguments), chunks(columns, SKETCHES_PER_SCAN))
         return {name: value for result in results for name, value in result.items()}
 
     return batched

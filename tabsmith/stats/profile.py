@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.functions.values import category_key
+from tabsmith.functions.values import fingerprint, present
 from tabsmith.stats.cells import IS_PRESENT, SLOTS, in_column_batches, typed_cells
 
 # 2^14 registers give a standard error of 0.8%; the margin is twelve times that.
@@ -48,14 +48,13 @@ def exact_profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Profile
 @in_column_batches
 def sketched_profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Profile]:
     """Exact row and missing counts with an estimated distinct count; only sketches are shuffled."""
-    profiles = dict.fromkeys(columns, Profile())
-    keys = rows.selectExpr(*(f"{category_key(rows.schema[name])} AS key_{i}" for i, name in enumerate(columns)))
-    hashes = ", ".join(f"IF({key} IS NULL, NULL, xxhash64({key}))" for key in keys.columns)
-    cells = keys.selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
-    measured = cells.groupBy("position").agg(F.count("*"), F.count("hash"), F.expr(distinct_estimate("hash")))
-    for position, row_count, count, estimate in measured.collect():
-        profiles[columns[position]] = Profile(row_count, row_count - count, min(estimate, count))
-    return profiles
+    fields = [rows.schema[name] for name in columns]
+    measures = (f"struct(count({present(field)}), {distinct_estimate(fingerprint(field))})" for field in fields)
+    row_count, *measured = rows.selectExpr("count(*)", *measures).collect()[0]
+    return {
+        name: Profile(row_count, row_count - count, min(estimate, count))
+        for name, (count, estimate) in zip(columns, measured)
+    }
 
 
 def decisive_profiles(

@@ -1,98 +1,103 @@
-"""Exact quantiles of many columns without sorting or gathering their values.
+"""Quantiles of many columns, exact or within a stated rank error, without sorting their values.
 
-Spark's ``percentile`` merges all distinct values of a column in one task. Here a sketch instead
-brackets each wanted rank, and the next scan counts what lies below the bracket and looks only inside
-it. Each scan narrows a bracket some 300 times, until its content is small enough to sort: two scans
-for millions of rows, five for a hundred billion. The counts decide every answer, so the sketch
-affects only the speed.
+Spark's ``percentile`` merges all distinct values of a column in one task. Here a first scan instead
+counts each column in buckets of logarithmic width, which shows the bucket that holds each wanted rank.
+Further scans look only inside those buckets, and cut them some thousand times finer each time: two
+scans for small tables, four for a hundred billion rows. Only bucket counts are ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import concurrently
-from tabsmith.functions.sql import constant
-from tabsmith.stats.cells import SKETCH_GROUPS, in_column_batches, numeric_cells
+from tabsmith.functions.sql import add_columns, constant
+from tabsmith.stats.arrays import groups_of
+from tabsmith.stats.cells import numeric_cells, with_bin
 
 QUARTILES = (0.25, 0.5, 0.75)
-GRID_STEPS = 1000
-# A sketched quantile is off by at most the number of values over this.
-SKETCH_ACCURACY = 2000
-SORTABLE_VALUES = 20_000
+# The most parts that one scan cuts a bucket into; a smaller bucket is cut into its single values.
+MAX_PARTS = 4096
+_BUCKETS_PER_DECADE = 100
 
 
 @dataclass(frozen=True)
-class Grid:
-    """Estimates of the quantiles 0, 1/GRID_STEPS, ..., 1 of ``count`` values."""
-
-    count: int
-    points: Sequence[float]
-
-    def at(self, share: float) -> float:
-        return self.points[round(share * GRID_STEPS)]
-
-
-@dataclass(frozen=True)
-class _Bracket:
-    """A range expected to hold some 0-based ranks of a column, with at most ``size`` values inside."""
-
-    column: str
-    ranks: Sequence[int]
-    low: float = -math.inf
-    high: float = math.inf
-    size: float = math.inf
-
-    def narrowed(self, ranks: Sequence[int], before: int, grid: Grid) -> _Bracket:
-        """The part around ``ranks``, given a grid of the inside and the number of values before it."""
-        step, error = grid.count / GRID_STEPS, grid.count / SKETCH_ACCURACY + 2
-        first = math.floor((min(ranks) - before - error) / step)
-        last = math.ceil((max(ranks) - before + error) / step)
-        low = grid.points[first] if first >= 0 else self.low
-        high = grid.points[last] if last <= GRID_STEPS else self.high
-        return _Bracket(self.column, ranks, low, high, min((last - first) * step + 2 * error, grid.count))
-
-
-def _grid_of(value: str) -> str:
-    shares = constant([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "array<double>")
-    return f"approx_percentile({value}, {shares}, {SKETCH_ACCURACY})"
-
-
-@in_column_batches
-def quantile_grids(rows: DataFrame, columns: Sequence[str]) -> dict[str, Grid]:
-    """Sketch the distribution of every column that has a finite value, in one scan."""
-    cells = numeric_cells(rows, columns).groupBy("position").agg(F.count("value"), F.expr(_grid_of("value")))
-    return {columns[position]: Grid(count, points) for position, count, points in cells.collect() if count}
-
-
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], sortable: int = SORTABLE_VALUES
-) -> dict[str, list[float]]:
+class Histogram:
+    """A column's finite values as disjoint, ascending buckets, each with its count and extremes."""
+
+    counts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Histogram:
+        order = np.argsort(lows)
+        return cls(counts[order], lows[order], highs[order])
+
+    @property
+    def count(self) -> int:
+        return int(self.counts.sum())
+
+    def buckets_of(self, ranks: Sequence[int]) -> np.ndarray:
+        """The bucket that holds each 0-based rank."""
+        return np.searchsorted(np.cumsum(self.counts), ranks, side="right")
+
+    def quantile(self, share: float) -> float:
+        """Interpolated between the two neighbouring ranks; exact if their buckets hold one value each."""
+        lower, upper = self.lows[self.buckets_of(_neighbouring_ranks([share], self.count))].tolist()
+        return lower + (upper - lower) * (share * (self.count - 1) % 1)
+
+    def refined(self, buckets: np.ndarray, parts: Histogram) -> Histogram:
+        """The histogram with ``parts`` in the place of ``buckets``."""
+        pairs = ((self.counts, parts.counts), (self.lows, parts.lows), (self.highs, parts.highs))
+        return Histogram.of(*(np.concatenate([np.delete(old, buckets), new]) for old, new in pairs))
+
+
+def histograms(
+    rows: DataFrame,
+    columns: Sequence[str],
+    wanted: Callable[[int], tuple[Sequence[int], float]],
+    max_parts: int = MAX_PARTS,
+) -> dict[str, Histogram]:
+    """A histogram of every column that has a finite value, fine where it is ``wanted`` to be.
+
+    Given a column's number of values, ``wanted`` names some ranks and a tolerance. In the result, the
+    bucket of each such rank holds only one distinct value, or else no more values than the tolerance.
+    """
+    if not columns:
+        return {}
+    magnitude = f"IF(value = 0, 0, floor(log10(abs(value)) * {_BUCKETS_PER_DECADE}))"
+    found = _counted(numeric_cells(rows, columns), columns, "CAST(signum(value) AS INT)", magnitude)
+    while True:
+        coarse, cuts = {}, {}
+        for name, histogram in found.items():
+            ranks, tolerance = wanted(histogram.count)
+            buckets = np.unique(histogram.buckets_of(ranks))
+            too_wide = (histogram.counts[buckets] > tolerance) & (histogram.lows[buckets] < histogram.highs[buckets])
+            if too_wide.any():
+                coarse[name] = buckets[too_wide]
+                cuts[name] = [_cut(histogram, bucket, tolerance, max_parts) for bucket in coarse[name]]
+        if not coarse:
+            return found
+        found |= {name: found[name].refined(coarse[name], parts) for name, parts in _parts(rows, cuts).items()}
+
+
+def quantile_histograms(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
+) -> dict[str, Histogram]:
+    """Histograms whose quantiles at ``shares`` are off by at most ``rank_error`` of the values."""
+    return histograms(rows, columns, lambda count: (_neighbouring_ranks(shares, count), rank_error * count))
+
+
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of every column that has a finite value."""
-    grids = quantile_grids(rows, columns)
-    brackets = []
-    for name, grid in grids.items():
-        for share in shares:
-            ranks = _neighbouring_ranks(share, grid.count)
-            brackets.append(_Bracket(name, ranks).narrowed(ranks, 0, grid))
-
-    found: dict[tuple[str, int], float] = {}
-    while brackets:
-        batches = [brackets[start : start + SKETCH_GROUPS] for start in range(0, len(brackets), SKETCH_GROUPS)]
-        scans = concurrently(lambda batch: _scan(rows, batch, sortable), batches)
-        brackets = [rest for scan in scans for bracket, seen in scan for rest in _resolve(bracket, seen, found)]
-
-    def interpolated(name: str, share: float) -> float:
-        count = grids[name].count
-        lower, upper = (found[name, rank] for rank in _neighbouring_ranks(share, count))
-        return lower + (upper - lower) * (share * (count - 1) % 1)
-
-    return {name: [interpolated(name, share) for share in shares] for name in columns if name in grids}
+    found = quantile_histograms(rows, columns, shares)
+    return {name: [histogram.quantile(share) for share in shares] for name, histogram in found.items()}
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -101,46 +106,37 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {name: medians[name][0] if name in medians else None for name in columns}
 
 
-def _neighbouring_ranks(share: float, count: int) -> tuple[int, int]:
-    return math.floor(share * (count - 1)), math.ceil(share * (count - 1))
-
-
-def _scan(rows: DataFrame, brackets: Sequence[_Bracket], sortable: int) -> list[tuple[_Bracket, Row]]:
-    """Count the values up to each bracket's ends, and sort or sketch those strictly inside."""
-    by_column: dict[str, list[dict]] = {}
-    for number, bracket in enumerate(brackets):
-        ends = {"bracket": number, "low": bracket.low, "high": bracket.high, "small": bracket.size <= sortable}
-        by_column.setdefault(bracket.column, []).append(ends)
-    table = constant(list(by_column.values()), "array<array<struct<bracket:int,low:double,high:double,small:boolean>>>")
-    cells = numeric_cells(rows, list(by_column)).selectExpr("value", f"inline({table}[position])")
-    inside = "value > low AND value < high"
-    seen = cells.groupBy("bracket").agg(
-        F.expr("count_if(value < low) AS below_low"),
-        F.expr("count_if(value <= low) AS through_low"),
-        F.expr("count_if(value < high) AS below_high"),
-        F.expr("count_if(value <= high) AS through_high"),
-        F.expr(f"sort_array(collect_list(IF(small AND {inside}, value, NULL))) AS sorted"),
-        F.expr(f"{_grid_of(f'IF(NOT small AND {inside}, value, NULL)')} AS points"),
-    )
-    return [(brackets[row.bracket], row) for row in seen.collect()]
-
-
-def _resolve(bracket: _Bracket, seen: Row, found: dict[tuple[str, int], float]) -> Iterator[_Bracket]:
-    """Record the ranks that a scan settled, and yield brackets for the others."""
-    name, unsettled = bracket.column, []
-    for rank in set(bracket.ranks):
-        if rank < seen.below_low:
-            yield _Bracket(name, [rank], high=bracket.low, size=seen.below_low)
-        elif rank >= seen.through_high:
-            yield _Bracket(name, [rank], low=bracket.high)
-        elif rank < seen.through_low:
-            found[name, rank] = bracket.low
-        elif rank >= seen.below_high:
-            found[name, rank] = bracket.high
-        elif seen.sorted:
-            found[name, rank] = seen.sorted[rank - seen.through_low]
-        else:
-            unsettled.append(rank)
-    if unsettled:
-        inside = Grid(seen.below_high - seen.through_low, seen.points)
-        yield bracket.narrowed(unsettled, seen.through_low, inside)
+def _neighbouring_ranks(shares: Sequence[float], count: int) -> list[int]:
+    return [nearest(share * (count - 1)) for share in shares for nearest in (math.floor, math.ceil)]
+
+
+def _cut(histogram: Histogram, bucket: int, tolerance: float, max_parts: int) -> list[float]:
+    """A bucket's ends, and the number of equally wide parts to cut it into; 0 for its single values."""
+    count = int(histogram.counts[bucket])
+    needed = 4 * count / tolerance if tolerance else math.inf
+    if needed <= min(max_parts, count):
+        parts = math.ceil(needed)
+    else:
+        # The next scan has to finish the job anyway, so this one need only leave it small parts.
+        parts = 0 if count <= max_parts else min(math.ceil(16 * count / max_parts), max_parts)
+    return [float(histogram.lows[bucket]), float(histogram.highs[bucket]), parts]
+
+
+def _parts(rows: DataFrame, cuts: Mapping[str, Sequence[Sequence[float]]]) -> dict[str, Histogram]:
+    columns = list(cuts)
+    lows = [[low for low, _, _ in own] for own in cuts.values()]
+    cells = with_bin(numeric_cells(rows, columns), "value", "position", lows, "bin")
+    own_cut = constant([[None, *own] for own in cuts.values()], "array<array<array<double>>>") + "[position][bin]"
+    low, high, parts = "cut[0]", "cut[1]", "cut[2]"
+    part = f"IF({parts} = 0, value, floor((value - {low}) / ({high} - {low}) * {parts}))"
+    return _counted(add_columns(cells, {"cut": own_cut}), columns, "bin", f"IF(value <= {high}, {part}, NULL)")
+
+
+def _counted(cells: DataFrame, columns: Sequence[str], region: str, part: str) -> dict[str, Histogram]:
+    """One bucket per column, ``region`` and ``part``; cells whose part is null are left out."""
+    measures = ("count(*) AS count", "min(value) AS low", "max(value) AS high")
+    buckets = cells.groupBy("position", F.expr(f"{region} AS region"), F.expr(f"{part} AS part")).agg(*map(F.expr, measures))
+    table = buckets.toArrow().drop_null()
+    counts, lows, highs = (table[name].to_numpy() for name in ("count", "low", "high"))
+    groups = groups_of(table["position"].to_numpy())
+    return {columns[position]: Histogram.of(counts[own], lows[own], highs[own]) for position, own in groups}

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
 from tabsmith.functions.parsing import parse_comma_number, parse_separated_date
-from tabsmith.functions.sql import add_columns
+from tabsmith.functions.sql import add_columns, exceeds, is_under
 from tabsmith.functions.values import finite
+from tabsmith.operators.cleaning import MAX_MISSING_SHARE
 from tabsmith.operators.conversion import MAX_FAILED_SHARE
 from tabsmith.operators.outliers import DEVIATIONS
 from tabsmith.operators.roles import FREE_TEXT_RATIO
-from tabsmith.uploads.profiling import USELESSNESS, in_file_order, is_sparse, value_counts
+from tabsmith.uploads.profiling import USELESSNESS, in_file_order, value_counts
 
 # A label column gets an indicator for each of its most frequent values; the rest share all zeros.
 MAX_CATEGORIES = 16
@@ -75,11 +76,11 @@ def _readings(values: DataFrame) -> DataFrame:
         F.expr("count(value) AS distinct_values"),
         F.expr(f"struct({', '.join(sums)}) AS sums"),
     ).select("*", "sums.*")
-    enough = f"length_rows * {float(1 - MAX_FAILED_SHARE)}D"
-    reading = f"""CASE WHEN {is_sparse('(row_count - length_rows)', 'row_count')} THEN 'missing'
-        WHEN date_rows > {enough} THEN 'date'
-        WHEN number_rows > {enough} THEN 'number'
-        WHEN distinct_values > greatest({MAX_CATEGORIES}, row_count * {float(FREE_TEXT_RATIO)}D) THEN 'length'
+    # Every present value has a length, so ``length_rows`` counts them.
+    reading = f"""CASE WHEN {exceeds("row_count - length_rows", MAX_MISSING_SHARE, "row_count")} THEN 'missing'
+        WHEN {is_under("length_rows - date_rows", MAX_FAILED_SHARE, "length_rows")} THEN 'date'
+        WHEN {is_under("length_rows - number_rows", MAX_FAILED_SHARE, "length_rows")} THEN 'number'
+        WHEN distinct_values > {MAX_CATEGORIES} AND {exceeds("distinct_values", FREE_TEXT_RATIO, "row_count")} THEN 'length'
         ELSE 'category' END"""
 
     def mean_of(part: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
 from tabsmith.functions.parsing import type_of_kinds, value_kind
-from tabsmith.functions.sql import literal
+from tabsmith.functions.sql import exceeds, literal
 from tabsmith.operators.cleaning import MAX_MISSING_SHARE
 from tabsmith.stats.lookup import Lookup
 
@@ -18,10 +18,6 @@ USELESSNESS = f"""CASE WHEN count(value) <= 1 THEN 'constant'
     WHEN count_if(value RLIKE {literal(_INTEGER)}) = sum(count) THEN 'identifier' END"""
 
 
-def is_sparse(missing: str, rows: str) -> str:
-    return f"{missing} * {MAX_MISSING_SHARE.denominator} > {rows} * {MAX_MISSING_SHARE.numerator}"
-
-
 def cells_of(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("file_id", "posexplode(cells) AS (position, value)")
 
@@ -63,7 +59,7 @@ def file_summaries(rows: DataFrame, layouts: Lookup) -> DataFrame:
     useful_cells = "zip_with(cells, useless, (cell, reason) -> IF(reason IS NULL, cell, NULL)) AS cells"
     distinct = files.join(rows, "inner").selectExpr("file_id", useful_cells).distinct()
     gaps = cells_of(distinct).groupBy("file_id", "position").agg(
-        F.count("*").alias("distinct_rows"), F.expr(f"{is_sparse('count_if(value IS NULL)', 'count(*)')} AS sparse")
+        F.count("*").alias("distinct_rows"), F.expr(f"{exceeds('count_if(value IS NULL)', MAX_MISSING_SHARE, 'count(*)')} AS sparse")
     )
     remaining = gaps.groupBy("file_id").agg(F.max("distinct_rows").alias("distinct_rows"), in_file_order("sparse").alias("sparse"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions.parsing import parse_decimal
+from tabsmith.functions.sql import is_under
 from tabsmith.operators.conversion import MAX_FAILED_SHARE
 from tabsmith.operators.roles import MIN_CONTINUOUS_RATIO, MIN_CONTINUOUS_VALUES
 from tabsmith.operators.target import CLASSIFICATION, REGRESSION
@@ -46,9 +47,8 @@ def detect_tasks(targets: DataFrame, rows: DataFrame, layouts: Lookup) -> DataFr
         F.expr("count(number) AS distinct_numbers"),
     )
     is_continuous = (
-        f"failed * {MAX_FAILED_SHARE.denominator} < row_count * {MAX_FAILED_SHARE.numerator}"
-        f" AND distinct_numbers >= {MIN_CONTINUOUS_VALUES}"
-        f" AND distinct_numbers * {MIN_CONTINUOUS_RATIO.denominator} >= row_count * {MIN_CONTINUOUS_RATIO.numerator}"
+        f"{is_under('failed', MAX_FAILED_SHARE, 'row_count')} AND distinct_numbers >= {MIN_CONTINUOUS_VALUES}"
+        f" AND NOT {is_under('distinct_numbers', MIN_CONTINUOUS_RATIO, 'row_count')}"
     )
     task = f"""CASE WHEN row_count IS NULL THEN 'no_data'
         WHEN position < 0 THEN 'no_target'
