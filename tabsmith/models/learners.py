@@ -41,7 +41,7 @@ from tabsmith.models.fitted import (
 )
 from tabsmith.models.linear import ridge_weights
 from tabsmith.models.softmax import fit_on_counts
-from tabsmith.operators.splits import SEED
+from tabsmith.operators.splits import FOLD, SEED
 from tabsmith.operators.target import CLASSIFICATION, LABEL, REGRESSION
 from tabsmith.stats.moments import merged
 

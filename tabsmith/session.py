@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The code that Spark generates for a wide table exceeds the size up to which the JVM compiles a method.
+_COMPILE_WIDE_ROWS = "-XX:-DontCompileHugeMethods"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,6 +16,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.executor.defaultJavaOptions": _COMPILE_WIDE_ROWS,
+    # A recipe runs hundreds of small plans, many of them alike.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -20,3 +27,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Return a session; without ``master`` the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("tabsmith").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "6g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session on this machine alone."""
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"{_COMPILE_WIDE_ROWS} -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:+IgnoreUnrecognizedVMOptions",
+    }
+    return get_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -26,16 +26,13 @@ _SPARK_TYPES = {"boolean": "BOOLEAN", "integer": "BIGINT", "float": "DOUBLE"}
 def read_delimited(spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Read a file, or a folder of files with the same header, as a typed table.
 
-    The delimiter is the first that splits the header. Missing tokens become null before types are
-    inferred from all rows, so they never turn a number column into text. Blank lines and rows
-    without any value are skipped.
+    The delimiter is the first that splits the header and gives no line more fields than that. Missing
+    tokens become null before types are inferred from all rows, so they never turn a number column into
+    text. Blank lines and rows without any value are skipped.
     """
-    lines = spark.read.text(path).where("value != ''")
-    delimiter, spans_lines = together(lambda: _detect_delimiter(lines), lambda: _has_open_quotes(lines))
+    delimiter, spans_lines = _detect_layout(spark.read.text(path).where("value != ''"))
     # Spark can split a file between tasks only if no record spans lines, so that mode is a last resort.
-    fields = spark.read.csv(
-        path, sep=delimiter, header=True, escape='"', multiLine=spans_lines, enforceSchema=True
-    )
+    fields = spark.read.csv(path, sep=delimiter, header=True, escape='"', multiLine=spans_lines)
     names = [quoted(name) for name in fields.columns]
     texts = fields.selectExpr(*(f"IF({is_in(name, ['', *missing_tokens])}, NULL, {name}) AS {name}" for name in names))
     casts = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in _infer_types(texts).items()}
@@ -49,17 +46,16 @@ def load_delimited(
     return write_table(read_delimited(spark, path, missing_tokens), root)
 
 
-def _detect_delimiter(lines: DataFrame) -> str:
-    widths = lines.selectExpr(*(field_count("value", delimiter) for delimiter in DELIMITERS)).first()
-    for delimiter, width in zip(DELIMITERS, widths or ()):
-        if width > 1:
-            return delimiter
-    raise UnreadableInput(f"none of the delimiters {DELIMITERS} splits the header")
-
-
-def _has_open_quotes(lines: DataFrame) -> bool:
+def _detect_layout(lines: DataFrame) -> tuple[str, bool]:
+    """The delimiter, and whether a record spans lines. Then lines are no records, and the header alone decides."""
+    widths = [field_count("value", delimiter) for delimiter in DELIMITERS]
     quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    return not lines.where(f"({quotes}) & 1 = 1").isEmpty()
+    extremes = lines.selectExpr(f"bool_or(({quotes}) & 1 = 1)", *(f"max({width})" for width in widths))
+    header, (spans_lines, *widest) = together(lines.selectExpr(*widths).first, extremes.first)
+    for delimiter, columns, most in zip(DELIMITERS, header or (), widest):
+        if columns > 1 and (spans_lines or most == columns):
+            return delimiter, spans_lines
+    raise UnreadableInput(f"none of the delimiters {DELIMITERS} splits the lines into the header's columns")
 
 
 def _infer_types(texts: DataFrame) -> dict[str, str]:
