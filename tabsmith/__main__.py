@@ -13,7 +13,7 @@ from tabsmith.plans.job import BUDGET_RANGES, Budget, TrainingJob
 from tabsmith.plans.prediction import RUN_TYPES, run
 from tabsmith.plans.trained import ModelStore
 from tabsmith.session import get_session
-from tabsmith.sources.delimited import read_delimited
+from tabsmith.sources.delimited import read_delimited, write_delimited
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,6 +65,8 @@ def _serve(options: argparse.Namespace) -> None:
     if training:
         print(f"{training.model.method}: held-out {training.model.metric} {training.score}")
     if scoring:
+        if options.format == "delimited":
+            write_delimited(scoring.rows, f"{scoring.folder}/predictions-delimited")
         print(f"run {scoring.number}: {scoring.metric} {scoring.score}, written to {scoring.folder}")
 
 

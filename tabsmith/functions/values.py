@@ -35,6 +35,11 @@ def is_temporal(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
+def is_scalar(field: T.StructField) -> bool:
+    """Whether the column has a type that recipes can prepare."""
+    return is_numeric(field) or is_text(field) or is_boolean(field) or is_temporal(field)
+
+
 def finite(value: str) -> str:
     """A floating-point value, or null for NaN and the infinities."""
     return f"IF(abs({value}) < CAST('inf' AS DOUBLE), {value}, NULL)"

@@ -61,7 +61,9 @@ def lasso_weights(seen: Moments, iterations: int = 200) -> np.ndarray:
     weights = start[:-1]
     for _ in range(iterations):
         moved = weights + step * (pull - gram @ weights)
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0.0)
+        weights, before = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0.0), weights
+        if np.abs(weights - before).sum() <= 1e-4 * np.abs(weights).sum():
+            break
     return np.append(weights, seen.mean[width] - seen.mean[:width] @ weights)[None]
 
 

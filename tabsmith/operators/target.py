@@ -35,6 +35,8 @@ class Target:
     @property
     def class_count(self) -> int:
         """The number of classes; 0 for regression."""
+        if self.classes and not self.classes.size:
+            raise InvalidTarget(f"{self.column} has no class to learn")
         return self.classes.size if self.classes else 0
 
     def with_label(self, rows: DataFrame) -> DataFrame:
@@ -77,13 +79,11 @@ def fit_target(rows: DataFrame, name: str, task: str | None = None) -> Target:
     both = rows.selectExpr(f"{quoted(name)} AS value", f"{_as_number(rows, name)} AS number")
     profiles = decisive_profiles(both, both.columns, lambda own, seen: own == "number" and is_continuous(seen))
     values, numbers = profiles["value"], profiles["number"]
-    if not values.rows:
-        raise InvalidTarget("there are no rows to learn from")
     if values.missing:
         raise InvalidTarget(f"{name} is missing in {values.missing} rows")
     is_number = numbers.missing < MAX_FAILED_SHARE * numbers.rows
     if task == REGRESSION and not is_number:
-        raise InvalidTarget(f"{name} must be numeric for regression")
+        raise InvalidTarget(f"{name} must hold numbers for regression")
     if task == REGRESSION or task is None and is_number and is_continuous(numbers):
         return Target(name, "double")
     return class_target(rows, name)

@@ -20,7 +20,7 @@ from tabsmith.operators.target import CLASSIFICATION, LABEL, REGRESSION
 from tabsmith.queries.inputs import ID, saved_and_loaded, score_claims, table, train_claims
 from tabsmith.queries.models import standard_claims
 from tabsmith.runs import stacks
-from tabsmith.runs.scores import by_model, ranking
+from tabsmith.runs.scores import by_model, ranking, scoreboard
 from tabsmith.sources.tables import write_table
 
 CLASSIFIERS = [learner.name for learner in LEARNERS[CLASSIFICATION]]
@@ -36,8 +36,17 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model of every regression run by R-squared and nRMSE."""
-    guesses = _fold_values(spark, data_dir).where(f"{finite('actual')} IS NOT NULL")
-    return regression_scores(by_model(guesses, REGRESSORS), ["run_id", "model"]).drop("rmse")
+    return regression_scores(by_model(_fold_values(spark, data_dir), REGRESSORS), ["run_id", "model"]).drop("rmse")
+
+
+def regression_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every model of every regression run in each fold, and in all folds together as fold -1."""
+    return scoreboard(_fold_values(spark, data_dir), REGRESSORS, "r2").drop("rmse")
+
+
+def rank_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each regression run's models by their mean nRMSE over the folds, lowest first."""
+    return ranking(_fold_values(spark, data_dir), REGRESSORS, "nrmse")
 
 
 def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +124,4 @@ def _fold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "fold_values").dropDuplicates([ID])
+    return table(spark, data_dir, "fold_values").where(f"{finite('actual')} IS NOT NULL").dropDuplicates([ID])

@@ -4,6 +4,7 @@ from tabsmith.queries.ensembles import CLASSIFIERS, REGRESSORS
 from tabsmith.queries.inputs_sql import cells
 
 GUESSES = cells("(SELECT DISTINCT * FROM fold_classes)", CLASSIFIERS, "INT", keep="run_id, fold, actual")
+_VALUES = cells("(SELECT DISTINCT * FROM fold_values)", REGRESSORS, keep="run_id, fold, actual")
 WEIGHTED_F1 = "sum(truths * 2 * hits / (truths + claims)) / sum(truths)"
 
 
@@ -16,6 +17,26 @@ def class_counts(guesses: str, keys: str) -> str:
         LEFT JOIN (SELECT {keys}, x AS actual, count(*) AS claims FROM {guesses} GROUP BY ALL) USING ({keys}, actual))"""
 
 
+def _regression_metrics(guesses: str, keys: str) -> str:
+    return f"""
+    WITH sums AS (
+        SELECT {keys}, count(*) AS row_count, count(*) FILTER (isfinite(x)) AS predicted_count,
+               avg((x - actual) ^ 2) FILTER (isfinite(x)) AS error, var_pop(actual) AS variance,
+               max(actual) - min(actual) AS width, row_count = predicted_count AND width > 0 AS defined
+        FROM (SELECT *, name AS model FROM {guesses} WHERE isfinite(actual)) GROUP BY {keys})
+    SELECT {keys}, row_count, predicted_count, CASE WHEN defined THEN 1 - error / variance END AS r2,
+           CASE WHEN defined THEN sqrt(error) / width END AS nrmse
+    FROM sums"""
+
+
+def _ranking(folds: str, direction: str, models: list[str]) -> str:
+    order = f"round(score, 9) {direction}, list_position({models}, model)"
+    return f"""
+    SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY {order}))::INT AS place,
+           place <= 3 AS in_top_3, place <= 2 AS in_top_2
+    FROM (SELECT run_id, model, avg(score) AS score FROM ({folds}) GROUP BY ALL HAVING sum(failures) = 0)"""
+
+
 CLASSIFICATION_METRICS = f"""
 SELECT run_id, name AS model, sum(truths)::BIGINT AS row_count, sum(answers)::BIGINT AS predicted_count,
        CASE WHEN row_count = predicted_count THEN avg(hits / truths) END AS balanced_accuracy,
@@ -26,25 +47,16 @@ SELECT run_id, name AS model, sum(truths)::BIGINT AS row_count, sum(answers)::BI
 FROM {class_counts(GUESSES, "run_id, name")} GROUP BY run_id, name
 """
 
-REGRESSION_METRICS = f"""
-WITH sums AS (
-    SELECT run_id, name AS model, count(*) AS row_count, count(*) FILTER (isfinite(x)) AS predicted_count,
-           avg((x - actual) ^ 2) FILTER (isfinite(x)) AS error, var_pop(actual) AS variance,
-           max(actual) - min(actual) AS width, row_count = predicted_count AND width > 0 AS defined
-    FROM {cells("(SELECT DISTINCT * FROM fold_values)", REGRESSORS, keep="run_id, actual")}
-    WHERE isfinite(actual) GROUP BY run_id, name)
-SELECT run_id, model, row_count, predicted_count, CASE WHEN defined THEN 1 - error / variance END AS r2,
-       CASE WHEN defined THEN sqrt(error) / width END AS nrmse
-FROM sums
-"""
-
-MODEL_RANKING = f"""
-WITH folds AS (
-    SELECT run_id, name, {WEIGHTED_F1} AS score, sum(truths - answers) AS failures
-    FROM {class_counts(GUESSES, "run_id, name, fold")} GROUP BY run_id, name, fold),
-means AS (SELECT run_id, name AS model, avg(score) AS score FROM folds GROUP BY ALL HAVING sum(failures) = 0)
-SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY round(score, 9) DESC, list_position({CLASSIFIERS}, model)))::INT
-              AS place,
-       place <= 3 AS in_top_3, place <= 2 AS in_top_2
-FROM means
-"""
+REGRESSION_METRICS = _regression_metrics(_VALUES, "run_id, model")
+REGRESSION_SCOREBOARD = _regression_metrics(
+    f"({_VALUES} UNION ALL SELECT * REPLACE (-1 AS fold) FROM {_VALUES})", "run_id, model, fold"
+)
+
+_F1_BY_FOLD = f"""
+    SELECT run_id, name AS model, {WEIGHTED_F1} AS score, sum(truths - answers) AS failures
+    FROM {class_counts(GUESSES, "run_id, name, fold")} GROUP BY run_id, name, fold"""
+_NRMSE_BY_FOLD = f"""
+    SELECT run_id, model, nrmse AS score, row_count - predicted_count AS failures
+    FROM ({_regression_metrics(_VALUES, "run_id, model, fold")})"""
+CLASSIFIER_RANKING = _ranking(_F1_BY_FOLD, "DESC", CLASSIFIERS)
+REGRESSOR_RANKING = _ranking(_NRMSE_BY_FOLD, "ASC", REGRESSORS)

@@ -114,6 +114,11 @@ def scale_max_abs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scale_sensors(spark, data_dir, "max_abs")
 
 
+def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale each sensor by its training mean and population deviation."""
+    return _scale_sensors(spark, data_dir, "standard")
+
+
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each sensor by its exact training median and interquartile range."""
     return _scale_sensors(spark, data_dir, "robust")

@@ -61,6 +61,7 @@ def _scaled(values: str, training: str, centre: str, width: str) -> str:
 
 _TRAINING_READINGS = f"{READINGS} WHERE NOT is_test"
 MAX_ABS_SCALED = wide(_scaled(READINGS, _TRAINING_READINGS, "0", "max(abs(x))"), SENSORS)
+STANDARD_SCALED = wide(_scaled(READINGS, _TRAINING_READINGS, "avg(x)", "stddev_pop(x)"), SENSORS)
 ROBUST_SCALED = wide(
     _scaled(READINGS, _TRAINING_READINGS, "median(x)", "quantile_cont(x, 0.75) - quantile_cont(x, 0.25)"), SENSORS
 )

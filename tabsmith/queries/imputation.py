@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsmith.cluster import work_folder
-from tabsmith.operators.imputation import fit_median_fill, fit_mode_fill
+from tabsmith.operators.imputation import FillNumbers, fit_mean_fill, fit_median_fill, fit_mode_fill
 from tabsmith.operators.neighbour_fill import fit_neighbour_category_fill, fit_neighbour_fill
 from tabsmith.queries.inputs import ID, SENSORS, score_claims, sensor_runs, train_claims, training_part
 from tabsmith.sources.state import save_state
@@ -16,12 +16,14 @@ MODE_FILLED = ["broker_id", "district", "channel", "garage", "cover_level"]
 NEIGHBOUR_FILLED = ["claim_amount", "vehicle_value", "odometer_km"]
 
 
+def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill every sensor's gaps with its training mean."""
+    return _fill_sensors(spark, data_dir, fit_mean_fill)
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every sensor's gaps with its exact training median."""
-    runs = sensor_runs(spark, data_dir)
-    step = fit_median_fill(training_part(runs), SENSORS)
-    save_state(spark, step, work_folder(spark, "medians"))
-    return step.apply(runs.select(ID, *SENSORS))
+    return _fill_sensors(spark, data_dir, fit_median_fill)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,15 @@ def approx_impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_neighbour_fill(training_part(runs), SENSORS[:12], ID, slack=1.2).gaps(runs, [ID])
 
 
+def _fill_sensors(
+    spark: SparkSession, data_dir: str, fit: Callable[[DataFrame, Sequence[str]], FillNumbers]
+) -> DataFrame:
+    runs = sensor_runs(spark, data_dir)
+    step = fit(training_part(runs), SENSORS)
+    save_state(spark, step, work_folder(spark, "fills"))
+    return step.apply(runs.select(ID, *SENSORS))
+
+
 def _all_claims(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The training claims, and those together with the claims to score, told apart by ``source``."""
     training = train_claims(spark, data_dir).selectExpr("'train' AS source", ID, *columns)

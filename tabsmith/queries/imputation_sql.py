@@ -8,6 +8,11 @@ from tabsmith.queries.inputs import SENSORS
 from tabsmith.queries.inputs_sql import READINGS, SCORE, TRAIN, each, mode_of, union, wide
 
 
+def _filled_by(aggregate: str) -> str:
+    fill = f"{aggregate}(x) FILTER (NOT is_test) OVER (PARTITION BY name)"
+    return wide(f"(SELECT row_id, name, coalesce(x, {fill}) AS x FROM {READINGS})", SENSORS)
+
+
 def _distance(names: list[str]) -> str:
     squares = each("coalesce((r.@ - d.@) * (r.@ - d.@), 0)", names, " + ")
     return f"({squares}) / nullif({each('(r.@ - d.@ IS NOT NULL)::INT', names, ' + ')}, 0)"
@@ -15,10 +20,8 @@ def _distance(names: list[str]) -> str:
 
 _ALL_CLAIMS = f"(SELECT 'train' AS source, * FROM {TRAIN} UNION ALL SELECT 'score', * EXCLUDE (batch_no) FROM {SCORE})"
 
-MEDIAN_FILLED = wide(
-    f"(SELECT row_id, name, coalesce(x, median(x) FILTER (NOT is_test) OVER (PARTITION BY name)) AS x FROM {READINGS})",
-    SENSORS,
-)
+MEAN_FILLED = _filled_by("avg")
+MEDIAN_FILLED = _filled_by("median")
 
 _MODE = mode_of("@", "train_claims", "@::VARCHAR != ''")
 MODE_FILLED_CLAIMS = f"SELECT row_id, {each(f'coalesce(@, {_MODE}) AS @', MODE_FILLED)} FROM {SCORE}"

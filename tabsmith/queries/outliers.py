@@ -8,8 +8,8 @@ from tabsmith.cluster import materialize, small_table, work_folder
 from tabsmith.operators.cleaning import distinct_rows
 from tabsmith.operators.outliers import count_outside, fit_outliers, quartile_fences, with_robust_z_scores
 from tabsmith.operators.rare import fit_rare_categories
-from tabsmith.queries.inputs import CLAIM_AMOUNTS, ID, SENSORS, score_claims, sensor_runs, train_claims
 from tabsmith.plans.reports import column_quality
+from tabsmith.queries.inputs import CLAIM_AMOUNTS, ID, SENSORS, saved_and_loaded, score_claims, sensor_runs, train_claims
 from tabsmith.sources.state import save_state
 from tabsmith.sources.tables import write_report
 from tabsmith.stats.cells import named_cells
@@ -72,6 +72,13 @@ def rare_categories_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return step.recounted(claims).apply(claims)
 
 
+def rare_categories_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank the categories that were rare in training, which needs no count of the claims to score."""
+    fitted = fit_rare_categories(train_claims(spark, data_dir), CHECKED_CATEGORIES)
+    step = saved_and_loaded(spark, fitted, work_folder(spark, "rare-categories"))
+    return step.apply(score_claims(spark, data_dir).select(ID, *CHECKED_CATEGORIES))
+
+
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each column's outliers, gaps and limits of normal values, over the distinct training claims."""
     claims = materialize(distinct_rows(train_claims(spark, data_dir), ID).select(*MEASURED, *REPORTED_CATEGORIES))

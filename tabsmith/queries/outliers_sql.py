@@ -30,12 +30,12 @@ def _thresholds(source: str, names: list[str]) -> str:
         GROUP BY name)"""
 
 
-def _without_rare(source: str, comparison: str) -> str:
+def _without_rare(source: str, comparison: str, frequency: str = "count(*) OVER (PARTITION BY @)") -> str:
     checked = "name = '@' AND (name IN ('broker_id', 'cover_level') OR 10 * k < (SELECT count(*) FROM train_claims))"
-    rare = f"count(*) OVER (PARTITION BY @) {comparison} (SELECT threshold FROM thresholds WHERE {checked})"
+    rare = f"{frequency} {comparison} (SELECT threshold FROM thresholds WHERE {checked})"
     return f"""
     WITH thresholds AS {_thresholds("train_claims", CHECKED_CATEGORIES)}
-    SELECT row_id, {each(f"if({rare}, NULL, @) AS @", CHECKED_CATEGORIES)} FROM {source}"""
+    SELECT row_id, {each(f"if({rare}, NULL, @) AS @", CHECKED_CATEGORIES)} FROM {source} s"""
 
 
 _RANGE = "(quantile_cont(x, 0.75) - quantile_cont(x, 0.25))"
@@ -45,6 +45,7 @@ READINGS_WITHOUT_OUTLIERS = _blanked(READINGS, three_std_outliers(READINGS))
 CLAIMS_WITHOUT_OUTLIERS = _blanked(cells(SCORE, MEASURED), outliers(cells(TRAIN, MEASURED), *_FENCES))
 TRAINING_WITHOUT_RARE = _without_rare("train_claims", "<")
 SCORING_WITHOUT_RARE = _without_rare(SCORE, "<=")
+SCORING_WITHOUT_STORED_RARE = _without_rare(SCORE, "<", "(SELECT sum(1) FROM train_claims t WHERE t.@ = s.@)")
 
 ROBUST_Z_SCORES = f"""
 WITH offsets AS (SELECT row_id, name, x - median(x) OVER (PARTITION BY name) AS gap FROM {cells(TRAIN, Z_SCORED)}),

@@ -13,6 +13,7 @@ from tabsmith.models.stacking import STACK_SIZES
 
 # Scores are compared to this many decimals, so that the order of a sum never decides a rank.
 SCORE_DECIMALS = 9
+ALL_FOLDS = -1
 
 
 def by_model(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
@@ -20,6 +21,12 @@ def by_model(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
     return guesses.unpivot(["run_id", "fold", "actual"], list(models), "model", "predicted")
 
 
+def scoreboard(guesses: DataFrame, models: Sequence[str], metric: str) -> DataFrame:
+    """The metrics of ``metric``'s task per run, model and fold, and over all folds as fold -1."""
+    twice = by_model(guesses, models).withColumn("fold", F.explode(F.array("fold", F.lit(ALL_FOLDS))))
+    return scores(twice, ["run_id", "model", "fold"], metric)
+
+
 def ranking(guesses: DataFrame, models: Sequence[str], metric: str) -> DataFrame:
     """Each run's models by their mean score over the folds, with the groups that would be stacked.
 

@@ -1,4 +1,4 @@
-"""Reading one delimited data set whose delimiter and column types are unknown."""
+"""Delimited data sets, read without being told their delimiter or column types."""
 
 from __future__ import annotations
 
@@ -46,6 +46,19 @@ def load_delimited(
     return write_table(read_delimited(spark, path, missing_tokens), root)
 
 
+def write_delimited(rows: DataFrame, folder: str, delimiter: str = ",") -> None:
+    """Write files with a header that :func:`read_delimited` reads back, outer spaces included."""
+    rows.write.csv(
+        folder,
+        sep=delimiter,
+        header=True,
+        escape='"',
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def _detect_layout(lines: DataFrame) -> tuple[str, bool]:
     """The delimiter, and whether a record spans lines. Then lines are no records, and the header alone decides."""
     widths = [field_count("value", delimiter) for delimiter in DELIMITERS]

@@ -7,27 +7,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsmith.cluster import task_slots
 from tabsmith.sources import files
 from tabsmith.sources.versions import Versions
 
-_ROW_GROUP_BYTES = 128 * 2**20
+# A Parquet input below this size may well be a single row group.
+_SMALL_INPUT_BYTES = 256 * 2**20
+_LEAST_TASK_BYTES = 128 * 2**10
 
 
 def read_parquet(spark: SparkSession, path: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Read a Parquet file or folder.
 
-    A scan has one busy task per row group. With ``spread_by``, an input too small to occupy the
-    cluster is repartitioned by these columns, so that costly row-level work runs on every core. A
-    large input is never shuffled for this.
+    A scan has one busy task per row group. With ``spread_by``, a small input is repartitioned by these
+    columns, so that costly row-level work runs on more cores. A large input is never shuffled for this.
     """
     rows = spark.read.parquet(path)
-    slots = task_slots(spark)
-    if spread_by and files.size_in_bytes(spark, path) < slots * _ROW_GROUP_BYTES / 2:
-        if len(rows.inputFiles()) < slots:
-            return rows.repartition(slots, *spread_by)
-    return rows
+    if not spread_by or (size := files.size_in_bytes(spark, path)) > _SMALL_INPUT_BYTES:
+        return rows
+    tasks = min(task_slots(spark), size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *spread_by) if tasks > len(rows.inputFiles()) else rows
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -71,7 +71,8 @@ def merged(folds: Mapping[int, Moments], without: int | None = None) -> Moments
 
 
 def vector_of(columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'CAST({quoted(name)} AS DOUBLE)' for name in columns)})")
+    """Numeric columns as one array of doubles."""
+    return F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)")
 
 
 def moment_aggregates(columns: Sequence[str]) -> list[Column]:

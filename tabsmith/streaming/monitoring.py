@@ -12,12 +12,10 @@ from tabsmith.functions.sql import column, literal, quoted
 from tabsmith.functions.values import finite_number
 from tabsmith.models.metrics import CLASS_METRICS, TALLIES, class_tallies
 from tabsmith.operators.outliers import BlankOutliers
-from tabsmith.runs.scores import by_model
+from tabsmith.runs.scores import ALL_FOLDS, by_model
 from tabsmith.sources.tables import UpsertTable
 from tabsmith.streaming.inbox import Inbox
 
-ALL_FOLDS = -1
-
 
 def track_quality(spark: SparkSession, inbox: Inbox, outliers: BlankOutliers, group: str, folder: str) -> DataFrame:
     """Count rows, gaps and outliers per ``group`` and column in a report table, and return that table."""

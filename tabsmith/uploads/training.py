@@ -53,7 +53,7 @@ def train_data_sets(
     ``features``, ``classes`` (null for regression) and the ``weights`` refitted on all rows.
     """
     rows = materialize(parse_rows(lines, only_files(layouts, targets), missing_tokens).select("file_id", "cells"))
-    tasks, preparations = together(lambda: materialize(detect_tasks(targets, rows, layouts)), lambda: file_preparations(rows))
+    tasks, preparations = together(lambda: materialize(detect_tasks(targets, rows, layouts)), lambda: materialize(file_preparations(rows)))
     is_task = f"task_type IN ('{CLASSIFICATION}', '{REGRESSION}')"
     refused = tasks.where(f"NOT {is_task} OR row_count < {MIN_ROWS}").selectExpr(
         "file_id", "target_column", f"IF({is_task}, 'too_few_rows', task_type) AS reason"

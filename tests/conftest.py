@@ -28,6 +28,11 @@ def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tiny_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("hostile")

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 ODD_TEXTS = [
     "it's", "${env:HOME}", "back\\slash", 'say "hi"; twice', " padded ", "two\nlines", "tab\there", "#hash", "N/A",
     "1,5", "-", "1,5\n", "the", "THE END.", "ÄÖÜ straße", "日本語 テキスト", "🚗🚗 ok", "a_b 12 x", "n'mt I'd've", "...", "",
+    "cr\r\nlf", "lone\rcr", 'slash\\"quote', '"', '""', "nul\0byte", "\ufeffmark", "ends\n",
 ]
 ODD_NUMBERS = ["1e999", "12\n", " 7 ", "+.5", "5.", "1e3", "NaN", "Infinity", "0x10", "１２", "-0"]
 ODD_FILES = {

@@ -14,7 +14,7 @@ from tabsmith.operators.encoding import BINARY, ONE_HOT, ORDINAL, fit_encoders
 from tabsmith.operators.imputation import fit_mode_fill
 from tabsmith.operators.outliers import Outliers, fit_outliers
 from tabsmith.operators.rare import fit_rare_categories
-from tabsmith.operators.scaling import SCALING_METHODS, fit_scaler
+from tabsmith.operators.scaling import fit_scaler
 from tabsmith.operators.selection import discard_unimportant
 from tabsmith.operators.skew import SkewChoice
 from tabsmith.operators.splits import with_folds, with_hashed_folds, with_test_flag
@@ -82,7 +82,7 @@ def test_the_mode_is_never_empty_and_keeps_its_type(frame):
     assert fit_mode_fill(rows, rows.columns).apply(rows.where("t IS NULL")).first() == ("B", moment, None)
 
 
-@pytest.mark.parametrize("method, expected", zip(SCALING_METHODS, [(1.25, 1.5), (1.125, 1.0), (5 / (32 / 3) ** 0.5, 1.0), (1.25, 1.0)]))
+@pytest.mark.parametrize("method, expected", [("max_abs", (1.25, 1.5)), ("min_max", (1.125, 1.0)), ("standard", (5 / (32 / 3) ** 0.5, 1.0)), ("robust", (1.25, 1.0))])
 def test_scalers_treat_a_width_of_zero_as_one(frame, method, expected):
     schema = "x double, constant int, none double"
     step = fit_scaler(frame(schema, [(-4.0, 2, None), (0.0, 2, None), (4.0, 2, None)]), ["x", "constant", "none"], method)

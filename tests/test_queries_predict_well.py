@@ -111,8 +111,8 @@ def test_boosting_finds_the_informative_features(spark, small_dir):
 
 
 @pytest.mark.slow
-def test_construction_finds_the_hidden_product(spark, small_dir):
-    found = local(features.construct_features(spark, small_dir.replace("sf0.01", "sf0.1")), "feature")
+def test_construction_finds_the_hidden_product(spark, large_dir):
+    found = local(features.construct_features(spark, large_dir), "feature")
     assert {"s01", "s02"} in [{row.first_parent, row.second_parent} for row in found.itertuples()]
     assert len(found) <= 3 and found.importance.is_monotonic_decreasing
 
