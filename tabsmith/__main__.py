@@ -17,9 +17,13 @@ from tabsmith.sources.delimited import read_delimited, write_delimited
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tabsmith", description="Train on a table, or predict with what was trained.")
+    parser = argparse.ArgumentParser(
+        prog="tabsmith", description="Train on a table, or predict with what was trained."
+    )
     parser.add_argument("run_type", choices=[*RUN_TYPES, "delete"])
-    parser.add_argument("--store", required=True, help="shared folder for models, reports and predictions")
+    parser.add_argument(
+        "--store", required=True, help="shared folder for models, reports and predictions"
+    )
     parser.add_argument("--dataset", required=True, help="the name that the models are kept under")
     parser.add_argument("--target", help="the column to predict")
     parser.add_argument("--train", metavar="PATH", help="the training table")
@@ -28,11 +32,17 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--task", help="classification or regression; detected if not given")
     parser.add_argument("--metric", help="defaults to f1_weighted or r2")
     parser.add_argument("--id-column", help="a unique integer column")
-    parser.add_argument("--ignore", nargs="*", default=[], metavar="COLUMN", help="columns that are no features")
+    parser.add_argument(
+        "--ignore", nargs="*", default=[], metavar="COLUMN", help="columns that are no features"
+    )
     parser.add_argument("--models", nargs="+", metavar="MODEL", help="try only these models")
-    parser.add_argument("--strict", action="store_true", help="fail on test rows with a missing or unknown target")
+    parser.add_argument(
+        "--strict", action="store_true", help="fail on test rows with a missing or unknown target"
+    )
     for name, (least, most) in BUDGET_RANGES.items():
-        parser.add_argument(f"--{name.replace('_', '-')}", type=int, help=f"part of the budget, {least} to {most}")
+        parser.add_argument(
+            f"--{name.replace('_', '-')}", type=int, help=f"part of the budget, {least} to {most}"
+        )
     return parser
 
 
@@ -56,7 +66,13 @@ def _serve(options: argparse.Namespace) -> None:
         options.id_column,
         options.ignore,
         stop_words=StopWordsRemover.loadDefaultStopWords("english"),
-        budget=Budget(**{name: value for name in BUDGET_RANGES if (value := getattr(options, name)) is not None}),
+        budget=Budget(
+            **{
+                name: value
+                for name in BUDGET_RANGES
+                if (value := getattr(options, name)) is not None
+            }
+        ),
         models=options.models,
         explain=True,
     )
@@ -67,7 +83,9 @@ def _serve(options: argparse.Namespace) -> None:
     if scoring:
         if options.format == "delimited":
             write_delimited(scoring.rows, f"{scoring.folder}/predictions-delimited")
-        print(f"run {scoring.number}: {scoring.metric} {scoring.score}, written to {scoring.folder}")
+        print(
+            f"run {scoring.number}: {scoring.metric} {scoring.score}, written to {scoring.folder}"
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -54,6 +54,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a large shuffle is split into."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(
     action: Callable[[Item], Result], items: Iterable[Item], workers: int = PARALLEL_ACTIONS
 ) -> list[Result]:

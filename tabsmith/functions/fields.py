@@ -35,9 +35,3 @@ def fields(line: str, delimiter: str) -> str:
     unquoted = f"""IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field)"""
     with_quotes = f"transform({_raw_fields(line, delimiter)}, field -> {unquoted})"
     return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, {literal(delimiter)}))"""
-
-
-def fields_by(line: str, delimiter_column: str) -> str:
-    """The unquoted fields of a line whose delimiter stands in another column."""
-    cases = " ".join(f"WHEN {literal(delimiter)} THEN {fields(line, delimiter)}" for delimiter in DELIMITERS)
-    return f"CASE {delimiter_column} {cases} END"

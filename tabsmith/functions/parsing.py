@@ -42,7 +42,9 @@ def parse_number(text: str) -> str:
     """Like :func:`parse_decimal`, but a number too large for a double is null as well."""
     value = f"try_cast({text} AS DOUBLE)"
     # Only an exponent or hundreds of digits can overflow, which spares most values a second cast.
-    is_plain = f"octet_length({text}) < 300 AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
+    is_plain = (
+        f"octet_length({text}) < 300 AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
+    )
     return f"IF({_looks_like(text, _DECIMAL)} AND ({is_plain} OR abs({value}) < CAST('inf' AS DOUBLE)), {value}, NULL)"
 
 
@@ -60,7 +62,9 @@ def parse_comma_number(text: str) -> str:
 def parse_date(text: str, layout: str) -> str:
     """An existing date written exactly in ``layout``, zero-padded."""
     pattern = "^" + re.sub("yyyy|MM|dd", lambda field: _DATE_FIELDS[field[0]], layout) + r"\z"
-    year, month, day = (f"substr({text}, {layout.index(field) + 1}, {len(field)})" for field in _DATE_FIELDS)
+    year, month, day = (
+        f"substr({text}, {layout.index(field) + 1}, {len(field)})" for field in _DATE_FIELDS
+    )
     fits = (
         f"octet_length({text}) = {len(layout)} AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'"
         f" AND {text} RLIKE {literal(pattern)}"

@@ -56,6 +56,12 @@ def is_in(value: str, choices: Sequence[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})" if choices else "FALSE"
 
 
+def case(value: str, branches: Mapping[str, str]) -> str:
+    """The expression that ``branches`` gives for the text ``value``; null for any other text."""
+    whens = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in branches.items())
+    return f"CASE {value} {whens} END"
+
+
 def exceeds(count: str, share: Fraction, whole: str) -> str:
     """Whether one count is more than a share of another, in exact integer arithmetic."""
     return f"({count}) * {share.denominator} > ({whole}) * {share.numerator}"
@@ -74,6 +80,12 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per group, with its ``keys`` and the named aggregate expressions."""
+    named = (F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items())
+    return rows.groupBy(*keys).agg(*named)
+
+
 def add_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Append one column per name."""
     if not expressions:

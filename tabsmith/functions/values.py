@@ -57,7 +57,9 @@ def present(field: T.StructField) -> str:
 
 def non_finite_as_null(rows: DataFrame) -> DataFrame:
     """Leave null as the only way in which a value can be missing."""
-    return update_columns(rows, {field.name: present(field) for field in rows.schema if is_floating(field)})
+    return update_columns(
+        rows, {field.name: present(field) for field in rows.schema if is_floating(field)}
+    )
 
 
 def slot_of(field: T.StructField) -> str:
@@ -77,19 +79,3 @@ def category_key(field: T.StructField) -> str:
 def fingerprint(field: T.StructField) -> str:
     """A 64-bit hash of the column's value, null where it is missing."""
     return f"IF({present(field)} IS NULL, NULL, xxhash64({quoted(field.name)}))"
-
-
-def first_highest(scores: str) -> str:
-    """The 0-based position of an array's highest value, the first on ties."""
-    return f"CAST(array_position({scores}, array_max({scores})) - 1 AS INT)"
-
-
-def linear_value(weights: str, features: str) -> str:
-    """A linear model's value, for an array of one weight per feature followed by the intercept."""
-    products = f"zip_with({weights}, {features}, (w, x) -> w * coalesce(x, 1.0D))"
-    return f"aggregate({products}, 0.0D, (sum, product) -> sum + product)"
-
-
-def softmax_share(margin: str, margins: str) -> str:
-    """The probability of the class whose margin, among all classes' ``margins``, is ``margin``."""
-    return f"1 / aggregate({margins}, 0.0D, (sum, other) -> sum + exp(other - {margin}))"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize, task_slots
 from tabsmith.errors import TooLarge
-from tabsmith.functions.sql import column
+from tabsmith.functions.sql import add_columns, aggregate, column
 from tabsmith.functions.values import finite_number
 from tabsmith.operators.splits import FOLD
 from tabsmith.operators.target import LABEL
@@ -24,18 +24,21 @@ from tabsmith.stats.moments import Moments, moments_by_fold
 
 Result = TypeVar("Result")
 
-ID = "_id"
+EXAMPLE_ID = "_id"
 FEATURES = "_features"
 # Every model holds something per class, so their number must be bounded.
 MAX_CLASSES = 1000
 
 _NUMBERS_PER_PARTITION = 8_000_000
 _LEAST_PARTITION_ROWS = 1_000
+# Much wider vectors are sparse term weights, and take no more room.
+_DENSE_WIDTH = 500
 
 
 def feature_vector(values: Column, width: int) -> Column:
     """An array as ``_features``. Stating the width saves Spark ML a job per fit."""
-    return array_to_vector(values.cast("array<double>")).alias(FEATURES, metadata={"ml_attr": {"num_attrs": width}})
+    vector = array_to_vector(values.cast("array<double>"))
+    return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": width}})
 
 
 def with_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -73,32 +76,42 @@ class Examples:
     _memory: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
-    def of_columns(cls, rows: DataFrame, id_column: str, features: Sequence[str], class_count: int) -> Examples:
+    def of_columns(
+        cls, rows: DataFrame, id_column: str, features: Sequence[str], class_count: int
+    ) -> Examples:
+        """Like :meth:`of_vectors`, from one numeric column per feature."""
         return cls.of_vectors(with_features(rows, features), id_column, len(features), class_count)
 
     @classmethod
     def of_vectors(cls, rows: DataFrame, id_column: str, width: int, class_count: int) -> Examples:
         """From rows with ``_features``, ``_label`` and, for cross-validation, ``_fold``."""
         if class_count > MAX_CLASSES:
-            raise TooLarge(f"the target has {class_count} classes; at most {MAX_CLASSES} can be modelled")
+            raise TooLarge(f"the target has {class_count} classes; the most is {MAX_CLASSES}")
         classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}} if class_count else {}
         rows = rows.where(F.col(LABEL).isNotNull()).select(
-            column(id_column).alias(ID),
+            column(id_column).alias(EXAMPLE_ID),
             F.col(FOLD) if FOLD in rows.columns else F.lit(0).alias(FOLD),
             F.col(LABEL).cast("double").alias(LABEL, metadata=classes),
             FEATURES,
         )
-        keys = (f"{FOLD} AS fold", f"CAST({LABEL if class_count else 0} AS INT) AS code")
-        measures = ("count(*) AS size", f"avg({LABEL}) AS mean", f"min({LABEL}) AS low", f"max({LABEL}) AS high")
-        groups = rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures)).collect()
-        return cls(rows, width, class_count, groups)
+        keys = {"fold": FOLD, "code": f"CAST({LABEL} AS INT)" if class_count else "0"}
+        groups = aggregate(
+            add_columns(rows, keys),
+            list(keys),
+            size="count(*)",
+            mean=f"avg({LABEL})",
+            low=f"min({LABEL})",
+            high=f"max({LABEL})",
+        )
+        return cls(rows, width, class_count, groups.collect())
 
     @property
     @_computed_once
     def rows(self) -> DataFrame:
-        """The rows materialized for iterative fits, in an order that does not depend on the input's."""
-        partitions = _partition_count(self.source, self.size(), self.width, _LEAST_PARTITION_ROWS)
-        return materialize(self.source.repartition(partitions, ID).sortWithinPartitions(ID))
+        """The rows materialized for iterative fits, in an order independent of the input's."""
+        partitions = self._partition_count(self.size(), _LEAST_PARTITION_ROWS)
+        spread = self.source.repartition(partitions, EXAMPLE_ID)
+        return materialize(spread.sortWithinPartitions(EXAMPLE_ID))
 
     @property
     def folds(self) -> list[int]:
@@ -106,10 +119,12 @@ class Examples:
 
     @property
     def label_range(self) -> float:
-        highs, lows = [group.high for group in self.groups], [group.low for group in self.groups]
+        highs = [group.high for group in self.groups]
+        lows = [group.low for group in self.groups]
         return max(highs, default=0.0) - min(lows, default=0.0)
 
     def size(self, held_out: int | None = None) -> int:
+        """The number of rows outside the fold ``held_out``, as for the methods below."""
         return sum(group.size for group in self.groups if group.fold != held_out)
 
     def class_sizes(self, held_out: int | None = None) -> list[int]:
@@ -131,22 +146,23 @@ class Examples:
     def training_rows(self, held_out: int | None, least_rows_per_task: int) -> DataFrame:
         """All folds but one, in no more tasks than are worth their overhead in an iterative fit."""
         rows = self.rows if held_out is None else self.rows.where(f"{FOLD} != {held_out}")
-        return rows.coalesce(_partition_count(rows, self.size(held_out), self.width, least_rows_per_task))
+        return rows.coalesce(self._partition_count(self.size(held_out), least_rows_per_task))
 
     @_computed_once
     def fold_moments(self) -> dict[int, Moments]:
         """Each fold's moments of the features followed by the label, or by its class indicators."""
-        outputs = [f"CAST({LABEL} = {code} AS DOUBLE)" for code in range(self.class_count)] or [LABEL]
-        vector = F.concat(vector_to_array(F.col(FEATURES)), F.expr(f"array({', '.join(outputs)})"))
+        indicators = [f"CAST({LABEL} = {code} AS DOUBLE)" for code in range(self.class_count)]
+        outputs = F.expr(f"array({', '.join(indicators or [LABEL])})")
+        vector = F.concat(vector_to_array(F.col(FEATURES)), outputs)
         return moments_by_fold(self.source, vector, F.col(FOLD))
 
     @_computed_once
     def cell_counts(self) -> pd.DataFrame:
-        """The ``count`` of each distinct fold, label and ``point``; for features known to have few values."""
+        """The ``count`` of each fold, label and ``point``; only for features with few values."""
         cells = self.source.groupBy(FOLD, LABEL, vector_to_array(F.col(FEATURES)).alias("point"))
         return cells.count().toArrow().to_pandas()
 
-
-def _partition_count(rows: DataFrame, size: int, width: int, least_rows: int) -> int:
-    to_use_cluster = min(task_slots(rows.sparkSession), size // least_rows)
-    return max(1, to_use_cluster, math.ceil(size * (width + 3) / _NUMBERS_PER_PARTITION))
+    def _partition_count(self, size: int, least_rows: int) -> int:
+        to_use_cluster = min(task_slots(self.source.sparkSession), size // least_rows)
+        numbers = size * (min(self.width, _DENSE_WIDTH) + 3)
+        return max(1, to_use_cluster, math.ceil(numbers / _NUMBERS_PER_PARTITION))

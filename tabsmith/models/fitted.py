@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions.sql import add_columns, constant, number, total
-from tabsmith.functions.values import softmax_share
+from tabsmith.functions.vectors import softmax_share
 from tabsmith.models.examples import FEATURES, feature_vector
 
 # The columns that Spark ML models write; ``score`` removes them again.
-ML_PREDICTION, ML_PROBABILITY, ML_MARGIN = "_ml_prediction", "_ml_probability", "_ml_margin"
+ML_PREDICTION = "_ml_prediction"
+ML_PROBABILITY = "_ml_probability"
+ML_MARGIN = "_ml_margin"
 
 
 class Model(ABC):
+    """A fitted model. Scoring is a projection, so it works on streams too."""
+
     @abstractmethod
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add ``output`` from ``_features``: a number, or for a classifier one value per class."""
@@ -41,8 +45,9 @@ class ConstantModel(Model):
     value: float | Sequence[float] | None
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        is_shares = isinstance(self.value, Sequence)
-        return add_columns(rows, {output: constant(self.value, "array<double>") if is_shares else number(self.value)})
+        if isinstance(self.value, Sequence):
+            return add_columns(rows, {output: constant(self.value, "array<double>")})
+        return add_columns(rows, {output: number(self.value)})
 
 
 @dataclass(frozen=True)
@@ -51,14 +56,8 @@ class LinearModel(Model):
 
     weights: Sequence[float]
 
-    def of(self, values: Sequence[str]) -> str:
-        products = [f"{number(weight)} * {value}" for weight, value in zip(self.weights, values)]
-        return total([*products, number(self.weights[-1])])
-
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        values = [f"_values[{place}]" for place in range(len(self.weights) - 1)]
-        unpacked = rows.withColumn("_values", vector_to_array(F.col(FEATURES)))
-        return add_columns(unpacked, {output: self.of(values)}).drop("_values")
+        return add_columns(_unpacked(rows), {output: _weighted_sum(self.weights)}).drop("_values")
 
 
 @dataclass(frozen=True)
@@ -68,10 +67,9 @@ class SoftmaxModel(Model):
     weights: Sequence[Sequence[float]]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        values = [f"_values[{place}]" for place in range(len(self.weights[0]) - 1)]
-        margins = ", ".join(LinearModel(own).of(values) for own in self.weights)
-        rows = add_columns(rows.withColumn("_values", vector_to_array(F.col(FEATURES))), {"_margins": f"array({margins})"})
+        margins = f"array({', '.join(map(_weighted_sum, self.weights))})"
         chances = f"transform(_margins, own -> {softmax_share('own', '_margins')})"
+        rows = add_columns(_unpacked(rows), {"_margins": margins})
         return add_columns(rows, {output: chances}).drop("_values", "_margins")
 
 
@@ -111,8 +109,9 @@ class OneAgainstRest(Model):
             rows = model.score(rows, part)
         # The floor keeps the shares defined when every model is certain of "no".
         chances = [f"greatest({part}[1], 1e-300D)" for part in parts]
-        rows = add_columns(rows, {"_chances": f"array({', '.join(chances)})", "_sum": total(chances)})
-        return add_columns(rows, {output: "transform(_chances, chance -> chance / _sum)"}).drop(*parts, "_chances", "_sum")
+        shares = f"array({', '.join(f'{chance} / _sum' for chance in chances)})"
+        rows = add_columns(rows, {"_sum": total(chances)})
+        return add_columns(rows, {output: shares}).drop(*parts, "_sum")
 
     def importances(self, width: int) -> list[float]:
         summed = np.sum([model.importances(width) for model in self.models], axis=0)
@@ -131,14 +130,24 @@ class PerClassModel(Model):
 
     @staticmethod
     def features_of(values: str, code: int, class_count: int, members: int) -> Column:
+        """One class's ``_features``, from an array of all members' values for all classes."""
         own = ", ".join(f"{values}[{member * class_count + code}]" for member in range(members))
         return feature_vector(F.expr(f"array({own})"), members)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         parts = [f"_part_{code}" for code in range(len(self.models))]
-        rows = rows.withColumn("_all", vector_to_array(F.col(FEATURES))).withColumnRenamed(FEATURES, "_given")
+        rows = _unpacked(rows).withColumnsRenamed({"_values": "_all", FEATURES: "_given"})
         for code, (model, part) in enumerate(zip(self.models, parts)):
             own = self.features_of("_all", code, len(self.models), self.members)
             rows = model.score(rows.select("*", own), part).drop(FEATURES)
         scored = add_columns(rows, {output: f"array({', '.join(parts)})"})
         return scored.drop("_all", *parts).withColumnRenamed("_given", FEATURES)
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_values", vector_to_array(F.col(FEATURES)))
+
+
+def _weighted_sum(weights: Sequence[float]) -> str:
+    *slopes, intercept = map(number, weights)
+    return total([*(f"{slope} * _values[{i}]" for i, slope in enumerate(slopes)), intercept])

@@ -39,7 +39,11 @@ def fit_quality(seen: Moments, weights: np.ndarray) -> FoldFit:
     bias = residual @ seen.mean + weights[-1]
     squared_error = max(float(residual @ seen.scatter @ residual + seen.count * bias**2), 0.0)
     variation = float(seen.scatter[-1, -1])
-    return FoldFit(seen.count, 1 - squared_error / variation if variation else None, math.sqrt(squared_error / seen.count))
+    return FoldFit(
+        seen.count,
+        1 - squared_error / variation if variation else None,
+        math.sqrt(squared_error / seen.count),
+    )
 
 
 def cross_validate_ridge(folds: Mapping[int, Moments], penalty: float) -> dict[int, FoldFit]:
@@ -47,7 +51,9 @@ def cross_validate_ridge(folds: Mapping[int, Moments], penalty: float) -> dict[i
     fits = {}
     for fold, own in folds.items():
         others = merged(folds, without=fold)
-        fits[fold] = fit_quality(own, ridge_weights(others, penalty)[0]) if others else FoldFit(own.count)
+        fits[fold] = (
+            fit_quality(own, ridge_weights(others, penalty)[0]) if others else FoldFit(own.count)
+        )
     return fits
 
 
@@ -57,7 +63,8 @@ def lasso_weights(seen: Moments, iterations: int = 200) -> np.ndarray:
     gram, pull = seen.scatter[:width, :width], seen.scatter[:width, width]
     start = ridge_weights(seen, 1.0)[0]
     noise = fit_quality(seen, start).rmse * math.sqrt(seen.count / max(seen.count - width, 1))
-    penalty, step = noise * np.sqrt(np.diag(gram)), 1 / (np.linalg.eigvalsh(gram).max(initial=0.0) + 1.0)
+    penalty = noise * np.sqrt(np.diag(gram))
+    step = 1 / (np.linalg.eigvalsh(gram).max(initial=0.0) + 1.0)
     weights = start[:-1]
     for _ in range(iterations):
         moved = weights + step * (pull - gram @ weights)
@@ -79,4 +86,6 @@ def discriminant_weights(seen: Moments, classes: int, independent: bool = False)
     within = seen.scatter[:width, :width] - seen.count * (offsets.T * shares) @ offsets
     within = np.diag(np.diag(within)) if independent else within
     weights = np.linalg.solve((within + np.eye(width)) / seen.count, offsets.T).T
-    return np.column_stack([weights, np.log(shares) - (weights * (seen.mean[:width] + offsets / 2)).sum(axis=1)])
+    return np.column_stack(
+        [weights, np.log(shares) - (weights * (seen.mean[:width] + offsets / 2)).sum(axis=1)]
+    )

@@ -1,7 +1,7 @@
 """Metrics for any number of groups at once, such as every fold of every model of every run.
 
-They take rows with ``actual`` and ``predicted``. A group in which a prediction is missing gets null
-metrics, since a score on part of the rows could not be compared with the others.
+They take rows with ``actual`` and ``predicted`` of one type. A group in which a prediction is missing
+gets null metrics, since a score on part of the rows could not be compared with the others.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabsmith.errors import InvalidRequest
-from tabsmith.functions.values import finite
+from tabsmith.functions.sql import add_columns, aggregate
+from tabsmith.functions.values import finite_number
 from tabsmith.operators.target import CLASSIFICATION, REGRESSION
 
 # Each task's metrics; the first is its default, which "-" also asks for.
@@ -24,14 +24,15 @@ METRICS = {
 DEFAULT_METRIC = "-"
 TALLIES = ("true_rows", "predicted_rows", "correct_rows")
 
+_RECALL = "try_divide(correct_rows, true_rows)"
+_PRECISION = "correct_rows / greatest(predicted_rows, 1)"
+_F1 = "try_divide(2 * correct_rows, true_rows + predicted_rows)"
 # Aggregates over one row of tallies per class.
 CLASS_METRICS = {
-    "balanced_accuracy": "avg(try_divide(correct_rows, true_rows))",
-    "precision_weighted": "try_divide(sum(correct_rows / greatest(predicted_rows, 1) * true_rows), sum(true_rows))",
+    "balanced_accuracy": f"avg({_RECALL})",
+    "precision_weighted": f"try_divide(sum({_PRECISION} * true_rows), sum(true_rows))",
     "recall_weighted": "try_divide(sum(correct_rows), sum(true_rows))",
-    "f1_weighted": (
-        "try_divide(sum(try_divide(2 * correct_rows, true_rows + predicted_rows) * true_rows), sum(true_rows))"
-    ),
+    "f1_weighted": f"try_divide(sum({_F1} * true_rows), sum(true_rows))",
 }
 
 
@@ -60,37 +61,44 @@ def mean_score(scores: Iterable[float | None]) -> float | None:
 def class_tallies(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and ``class``: its true rows, the rows predicted as it, and those that are both."""
     confusion = predictions.groupBy(*keys, "actual", "predicted").count()
-    as_truth = "actual AS class, count AS true_rows, 0L AS predicted_rows, IF(actual = predicted, count, 0) AS correct_rows"
-    as_guess = "predicted AS class, 0L AS true_rows, count AS predicted_rows, 0L AS correct_rows"
-    sides = confusion.selectExpr(*keys, f"inline(array(struct({as_truth}), struct({as_guess})))")
+    # Each cell of the confusion table counts once for its true class and once for its predicted one.
+    both_sides = f"""stack(2,
+        actual, count, 0L, IF(actual = predicted, count, 0L),
+        predicted, 0L, count, 0L
+    ) AS (class, {", ".join(TALLIES)})"""
     # Rows without a class still make their group appear, with nothing counted.
-    counted = (F.expr(f"sum(IF(class IS NULL, 0, {tally})) AS {tally}") for tally in TALLIES)
-    return sides.groupBy(*keys, "class").agg(*counted)
+    sums = {tally: f"sum(IF(class IS NULL, 0, {tally}))" for tally in TALLIES}
+    return aggregate(confusion.selectExpr(*keys, both_sides), [*keys, "class"], **sums)
 
 
 def classification_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``row_count``, ``predicted_count`` and the four classification metrics."""
-    complete = "sum(true_rows) = sum(predicted_rows)"
-    return class_tallies(predictions, keys).groupBy(*keys).agg(
-        F.expr("coalesce(sum(true_rows), 0) AS row_count"),
-        F.expr("coalesce(sum(predicted_rows), 0) AS predicted_count"),
-        *(F.expr(f"IF({complete}, {formula}, NULL) AS {name}") for name, formula in CLASS_METRICS.items()),
+    is_complete = "sum(true_rows) = sum(predicted_rows)"
+    return aggregate(
+        class_tallies(predictions, keys),
+        keys,
+        row_count="coalesce(sum(true_rows), 0)",
+        predicted_count="coalesce(sum(predicted_rows), 0)",
+        **{name: f"IF({is_complete}, {formula}, NULL)" for name, formula in CLASS_METRICS.items()},
     )
 
 
 def regression_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``row_count``, ``predicted_count``, ``r2``, ``nrmse`` (by the group's range) and ``rmse``."""
-    errors = predictions.selectExpr(*keys, "CAST(actual AS DOUBLE)", f"{finite('predicted')} - actual AS error")
+    """Per group: ``row_count``, ``predicted_count``, ``r2``, ``rmse``, and ``nrmse`` by its range."""
     mean_square = "IF(count(error) = count(*), avg(error * error), NULL)"
-    return errors.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(error) AS predicted_count"),
-        F.expr(f"IF(max(actual) > min(actual), 1 - try_divide({mean_square}, var_pop(actual)), NULL) AS r2"),
-        F.expr(f"try_divide(sqrt({mean_square}), max(actual) - min(actual)) AS nrmse"),
-        F.expr(f"sqrt({mean_square}) AS rmse"),
+    return aggregate(
+        add_columns(predictions, {"error": f"{finite_number('predicted')} - actual"}),
+        keys,
+        row_count="count(*)",
+        predicted_count="count(error)",
+        r2=f"IF(max(actual) > min(actual), 1 - try_divide({mean_square}, var_pop(actual)), NULL)",
+        nrmse=f"try_divide(sqrt({mean_square}), max(actual) - min(actual))",
+        rmse=f"sqrt({mean_square})",
     )
 
 
 def scores(predictions: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
     """All metrics of the task that ``metric`` belongs to."""
-    return (classification_scores if metric in CLASS_METRICS else regression_scores)(predictions, keys)
+    if metric in CLASS_METRICS:
+        return classification_scores(predictions, keys)
+    return regression_scores(predictions, keys)

@@ -14,6 +14,7 @@ from tabsmith.cluster import together
 from tabsmith.functions.sql import column, exceeds, quoted, replace_columns, select_columns
 from tabsmith.functions.values import fingerprint, is_integer, non_finite_as_null, present
 from tabsmith.operators.step import Step
+from tabsmith.stats.cells import per_column
 from tabsmith.stats.profile import Profile, decisive_profiles
 
 # A column that is missing in more than this share of the rows is not worth filling.
@@ -58,7 +59,9 @@ def uselessness(field: StructField, profile: Profile) -> str | None:
 
 def column_verdict(field: StructField, profile: Profile) -> str:
     """Why a feature column is dropped ('constant', 'identifier', 'sparse'), or 'keep'."""
-    return uselessness(field, profile) or ("sparse" if is_sparse(profile.missing, profile.rows) else "keep")
+    return uselessness(field, profile) or (
+        "sparse" if is_sparse(profile.missing, profile.rows) else "keep"
+    )
 
 
 def useless_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -66,7 +69,9 @@ def useless_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     integers = [name for name in columns if is_integer(rows.schema[name])]
     constants, profiles = together(
         lambda: constant_columns(rows, columns),
-        lambda: decisive_profiles(rows, integers, lambda name, profile: uselessness(rows.schema[name], profile)),
+        lambda: decisive_profiles(
+            rows, integers, lambda name, profile: uselessness(rows.schema[name], profile)
+        ),
     )
     reasons = {name: uselessness(rows.schema[name], profile) for name, profile in profiles.items()}
     reasons |= dict.fromkeys(constants, "constant")
@@ -88,11 +93,11 @@ def sparse_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def _columns_where(rows: DataFrame, cells: Mapping[str, str], condition: str) -> list[str]:
     """The names for whose ``cell`` expression an aggregate condition holds, in their order."""
-    if not cells:
-        return []
-    exploded = rows.selectExpr(f"posexplode(array({', '.join(cells.values())})) AS (position, cell)")
-    holds = dict(exploded.groupBy("position").agg(F.expr(condition)).collect())
-    return [name for position, name in enumerate(cells) if holds.get(position)]
+    exploded = rows.selectExpr(
+        f"posexplode(array({', '.join(cells.values())})) AS (position, cell)"
+    )
+    measured = per_column(exploded, list(cells), holds=condition)
+    return [name for name, found in measured.items() if found["holds"]]
 
 
 def distinct_rows(rows: DataFrame, id_column: str) -> DataFrame:
@@ -105,4 +110,6 @@ def distinct_rows(rows: DataFrame, id_column: str) -> DataFrame:
         F.min(column(id_column)).alias(id_column), F.count("*").alias(COPIES)
     )
     # Without value columns, even no rows form a group.
-    return select_columns(groups if values else groups.where(f"{COPIES} > 0"), [*rows.columns, COPIES])
+    return select_columns(
+        groups if values else groups.where(f"{COPIES} > 0"), [*rows.columns, COPIES]
+    )

@@ -72,11 +72,15 @@ class ConvertTypes(Step):
     conversions: Mapping[str, Conversion]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        converted = update_columns(rows, {name: how.of(quoted(name)) for name, how in self.conversions.items()})
+        converted = update_columns(
+            rows, {name: how.of(quoted(name)) for name, how in self.conversions.items()}
+        )
         types = dict(converted.dtypes)
         for name, how in self.conversions.items():
             if types.get(name) != _RESULT_TYPES[how.kind]:
-                raise SchemaMismatch(f"{name} should be {_RESULT_TYPES[how.kind]} but is {types.get(name, 'absent')}")
+                raise SchemaMismatch(
+                    f"{name} should be {_RESULT_TYPES[how.kind]} but is {types.get(name, 'absent')}"
+                )
         return converted
 
 
@@ -89,7 +93,10 @@ def fit_conversions(rows: DataFrame, columns: Sequence[str]) -> ConvertTypes:
     texts = ", ".join(f"CAST({quoted(field.name)} AS STRING)" for field in fields)
     cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, text)")
     measures = (F.expr(f"count({reading.of('text')})") for reading in READINGS)
-    counts = {row[0]: row[1:] for row in cells.groupBy("position").agg(F.count("text"), *measures).collect()}
+    counts = {
+        row[0]: row[1:]
+        for row in cells.groupBy("position").agg(F.count("text"), *measures).collect()
+    }
 
     conversions = {}
     for position, field in enumerate(fields):
@@ -97,7 +104,8 @@ def fit_conversions(rows: DataFrame, columns: Sequence[str]) -> ConvertTypes:
         passing = (
             replace(reading, present_count=present, failed_count=present - fits)
             for reading, fits in zip(READINGS, fitting)
-            if (is_text(field) or reading.kind == "compact_date") and present - fits < MAX_FAILED_SHARE * present
+            if (is_text(field) or reading.kind == "compact_date")
+            and present - fits < MAX_FAILED_SHARE * present
         )
         as_it_is = "boolean" if is_boolean(field) else "integer" if is_integer(field) else "text"
         conversions[field.name] = next(passing, Conversion(as_it_is, present_count=present))

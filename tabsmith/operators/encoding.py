@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tabsmith.errors import InvalidRequest
-from tabsmith.functions.sql import literal, quoted, replace_columns, select_columns
+from tabsmith.functions.sql import literal, quoted, replace_columns
 from tabsmith.functions.values import is_numeric
 from tabsmith.operators.roles import is_free_text
 from tabsmith.operators.step import Step
@@ -17,6 +17,8 @@ from tabsmith.stats.profile import decisive_profiles
 
 BINARY, ONE_HOT, ORDINAL = "binary", "one_hot", "ordinal"
 
+_CODE_PREFIX = "_code_"
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -32,13 +34,16 @@ class Encoder:
 
     @property
     def width(self) -> int:
-        return {BINARY: self.codebook.size.bit_length(), ONE_HOT: self.codebook.size, ORDINAL: 1}[self.kind]
+        """The number of features."""
+        if self.kind == BINARY:
+            return self.codebook.size.bit_length()
+        return self.codebook.size if self.kind == ONE_HOT else 1
 
     def features(self, name: str, code: str) -> dict[str, str]:
         """One named expression per digit or position."""
         if self.kind == ORDINAL:
             return {f"{name}_enc": self.packed(code)}
-        return {f"{name}_enc_{place}": self._digit(code, str(place)) for place in range(self.width)}
+        return {f"{name}_enc_{place}": self._digit(code, place) for place in range(self.width)}
 
     def packed(self, code: str) -> str:
         """The rank, or one array of all digits."""
@@ -56,10 +61,10 @@ class Encoder:
             return [(f"concat({literal(f'{name}_enc_')}, {code})", f"IF({code} IS NULL, 0, 1)")]
         return [(literal(feature), value) for feature, value in self.features(name, code).items()]
 
-    def _digit(self, code: str, place: str) -> str:
+    def _digit(self, code: str, place: int) -> str:
         if self.kind == ONE_HOT:
             return f"IF({code} = {place}, 1, 0)"
-        return f"CAST(shiftright(coalesce({code} + 1, 0), {self.width - 1} - {place}) & 1 AS INT)"
+        return f"IF(bit_get({code} + 1, {self.width - 1 - place}) = 1, 1, 0)"
 
 
 @dataclass(frozen=True)
@@ -69,33 +74,40 @@ class EncodeCategories(Step):
     encoders: Mapping[str, Encoder]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return self._replaced(rows, {name: self.encoders[name].features(name, code) for name, code in self._codes()})
+        return self._replaced(rows, self._features())
 
     def parents(self) -> Mapping[str, Sequence[str]]:
-        return {feature: [name] for name, code in self._codes() for feature in self.encoders[name].features(name, code)}
+        return {feature: [name] for name, own in self._features().items() for feature in own}
 
     def packed(self, rows: DataFrame) -> DataFrame:
-        """Replace each column by the single column ``<column>_enc``, an array unless it is ordinal."""
-        packed = {name: {f"{name}_enc": self.encoders[name].packed(code)} for name, code in self._codes()}
+        """Replace each column by the single ``<column>_enc``, an array unless it is ordinal."""
+        packed = {
+            name: {f"{name}_enc": encoder.packed(_code(name))}
+            for name, encoder in self.encoders.items()
+        }
         return self._replaced(rows, packed)
 
     def sparse(self, rows: DataFrame, id_column: str, unchanged: Sequence[str] = ()) -> DataFrame:
-        """One row per id and non-zero ``feature``, so that thousands of categories cost no more than ten."""
+        """One row per id and non-zero ``feature``; thousands of categories cost no more than ten."""
         entries = [(literal(name), quoted(name)) for name in unchanged]
-        entries += [entry for name, code in self._codes() for entry in self.encoders[name].entries(name, code)]
-        structs = ", ".join(f"struct({feature} AS feature, {value} AS value)" for feature, value in entries)
-        return self._coded(rows).selectExpr(quoted(id_column), f"inline(array({structs}))").where("value != 0")
+        for name, encoder in self.encoders.items():
+            entries += encoder.entries(name, _code(name))
+        structs = ", ".join(
+            f"struct({name} AS feature, {value} AS value)" for name, value in entries
+        )
+        cells = self._coded(rows).selectExpr(quoted(id_column), f"inline(array({structs}))")
+        return cells.where("value != 0")
 
-    def _codes(self) -> list[tuple[str, str]]:
-        return [(name, f"_code_{number}") for number, name in enumerate(self.encoders)]
+    def _features(self) -> dict[str, dict[str, str]]:
+        return {name: own.features(name, _code(name)) for name, own in self.encoders.items()}
 
     def _coded(self, rows: DataFrame) -> DataFrame:
-        codes = dict(self._codes())
-        coded = with_codes(rows, {name: encoder.codebook for name, encoder in self.encoders.items()}, codes)
-        return select_columns(coded, [*rows.columns, *codes.values()])
+        codebooks = {name: encoder.codebook for name, encoder in self.encoders.items()}
+        return with_codes(rows, codebooks, {name: _CODE_PREFIX + name for name in codebooks})
 
-    def _replaced(self, rows: DataFrame, replacements: Mapping[str, Mapping[str, str]]) -> DataFrame:
-        return replace_columns(self._coded(rows), {**replacements, **{code: {} for _, code in self._codes()}})
+    def _replaced(self, rows: DataFrame, features: dict[str, dict[str, str]]) -> DataFrame:
+        without_codes = {_CODE_PREFIX + name: {} for name in self.encoders}
+        return replace_columns(self._coded(rows), features | without_codes)
 
 
 def fit_encoders(rows: DataFrame, kinds: Mapping[str, str], id_column: str) -> EncodeCategories:
@@ -117,5 +129,11 @@ def choose_encoders(
     texts = [name for name in columns if not is_numeric(rows.schema[name])]
     profiles = decisive_profiles(rows, texts, lambda _, profile: is_free_text(profile))
     kinds = dict.fromkeys(columns, numbers)
-    kinds |= {name: free_text if is_free_text(profile) else labels for name, profile in profiles.items()}
+    kinds |= {
+        name: free_text if is_free_text(profile) else labels for name, profile in profiles.items()
+    }
     return {name: kind for name, kind in kinds.items() if kind}
+
+
+def _code(name: str) -> str:
+    return quoted(_CODE_PREFIX + name)

@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabsmith.errors import InvalidRequest
-from tabsmith.functions.sql import add_columns, constant, number, quoted, update_columns
+from tabsmith.functions.sql import add_columns, number, quoted, update_columns
 from tabsmith.functions.values import finite_number
 from tabsmith.operators.cleaning import DropColumns, MissingIndicators, is_sparse
 from tabsmith.operators.step import Step
-from tabsmith.stats.cells import in_column_batches, numeric_cells
+from tabsmith.stats.cells import by_position, in_column_batches, numeric_cells, per_column
 from tabsmith.stats.profile import SKETCH_MARGIN, distinct_estimate
 from tabsmith.stats.quantiles import exact_medians, exact_quantiles
 from tabsmith.stats.summary import summarize
@@ -55,8 +54,10 @@ class BlankOutliers(Step):
     indicators: bool = True
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        values = {name: f"CAST({quoted(name)} AS DOUBLE)" for name in self.found if name not in self.dropped}
-        blanked = {name: f"IF({self.found[name].is_normal(value)}, {value}, NULL)" for name, value in values.items()}
+        blanked = {}
+        for name in self.found.keys() - set(self.dropped):
+            value = f"CAST({quoted(name)} AS DOUBLE)"
+            blanked[name] = f"IF({self.found[name].is_normal(value)}, {value}, NULL)"
         return self._removal().apply(update_columns(rows, blanked))
 
     def parents(self) -> Mapping[str, Sequence[str]]:
@@ -67,71 +68,96 @@ class BlankOutliers(Step):
 
 
 def fit_outliers(
-    rows: DataFrame, columns: Sequence[str], method: str = "three_std", drop_sparse: bool = True, indicators: bool = True
+    rows: DataFrame,
+    columns: Sequence[str],
+    method: str = "three_std",
+    drop_sparse: bool = True,
+    indicators: bool = True,
 ) -> BlankOutliers:
     """Learn outlier boundaries by 'three_std' or 'iqr' fences.
 
     With ``drop_sparse``, a column that outliers and gaps together leave too empty is dropped.
     """
     found = _find_outliers(rows, columns, _fences(rows, columns, method))
-    too_empty = [name for name, seen in found.items() if is_sparse(seen.missing + seen.count, seen.rows)]
+    too_empty = [
+        name for name, seen in found.items() if is_sparse(seen.missing + seen.count, seen.rows)
+    ]
     return BlankOutliers(found, too_empty if drop_sparse else [], indicators)
 
 
 def quartile_fences(first: float, third: float) -> tuple[float, float]:
+    """The limits of normal values, given the first and the third quartile."""
     return first - IQR_FACTOR * (third - first), third + IQR_FACTOR * (third - first)
 
 
 def count_outside(rows: DataFrame, fences: Fences) -> dict[str, int]:
     """How many finite values of each column lie strictly outside its fences."""
     columns = list(fences)
-    counts = _fenced_cells(rows, columns, fences).groupBy("position").agg(F.count("outlier")).collect()
-    return {columns[position]: count for position, count in counts}
+    measured = per_column(_fenced_cells(rows, columns, fences), columns, outside="count(outlier)")
+    return {name: found["outside"] for name, found in measured.items()}
 
 
 def _fences(rows: DataFrame, columns: Sequence[str], method: str) -> Fences:
     if method == "iqr":
-        return {name: quartile_fences(*ends) for name, ends in exact_quantiles(rows, columns, [0.25, 0.75]).items()}
+        quartiles = exact_quantiles(rows, columns, [0.25, 0.75])
+        return {name: quartile_fences(*ends) for name, ends in quartiles.items()}
     if method != "three_std":
         raise InvalidRequest(f"unknown outlier method {method!r}")
     return {
-        name: (summary.mean - DEVIATIONS * summary.deviation, summary.mean + DEVIATIONS * summary.deviation)
-        for name, summary in summarize(rows, columns).items()
-        if summary.count
+        name: (own.mean - DEVIATIONS * own.deviation, own.mean + DEVIATIONS * own.deviation)
+        for name, own in summarize(rows, columns).items()
+        if own.count
     }
 
 
 def _fenced_cells(rows: DataFrame, columns: Sequence[str], fences: Fences) -> DataFrame:
-    ends = [fences.get(name, (None, None)) for name in columns]
-    low, high = (f"{constant([pair[side] for pair in ends], 'array<double>')}[position]" for side in (0, 1))
-    sides = {"below": f"IF(value < {low}, value, NULL)", "above": f"IF(value > {high}, value, NULL)"}
-    return add_columns(add_columns(numeric_cells(rows, columns), sides), {"outlier": "coalesce(below, above)"})
+    """Cells whose value is repeated as ``below``, ``above`` and ``outlier`` where it is such."""
+    ends = by_position([fences.get(name) for name in columns], "array<double>")
+    below = f"IF(value < {ends}[0], value, NULL) AS below"
+    above = f"IF(value > {ends}[1], value, NULL) AS above"
+    sided = numeric_cells(rows, columns).selectExpr("*", below, above)
+    return add_columns(sided, {"outlier": "coalesce(below, above)"})
 
 
 @in_column_batches
 def _find_outliers(rows: DataFrame, columns: Sequence[str], fences: Fences) -> dict[str, Outliers]:
     """Sketches settle the share of distinct outliers; only a close call is counted exactly."""
-    estimates = (distinct_estimate(f"IF({name} IS NULL, NULL, xxhash64({name}))") for name in ("outlier", "value"))
-    measures = ("count(*)", "count_if(value IS NULL)", "count(outlier)", "max(below)", "min(above)", *estimates)
-    measured = _fenced_cells(rows, columns, fences).groupBy("position").agg(*map(F.expr, measures))
-    found, shares = dict.fromkeys(columns, Outliers()), {}
-    for position, *seen, distinct_outliers, distinct_values in measured.collect():
-        found[columns[position]] = Outliers(*seen)
-        shares[columns[position]] = Fraction(distinct_outliers, max(distinct_values, 1))
-
-    if close := [name for name, share in shares.items() if abs(share / MAX_OUTLIER_SHARE - 1) <= 2 * SKETCH_MARGIN]:
-        distinct = _fenced_cells(rows, close, fences).select("position", "value", "outlier").distinct()
-        for position, *counts in distinct.groupBy("position").agg(F.count("outlier"), F.count("value")).collect():
-            shares[close[position]] = Fraction(*counts)
-
-    too_many = (name for name, share in shares.items() if share >= MAX_OUTLIER_SHARE)
-    return found | {name: Outliers(found[name].rows, found[name].missing) for name in too_many}
+    distinct_outliers = distinct_estimate("IF(outlier IS NULL, NULL, xxhash64(outlier))")
+    distinct_values = distinct_estimate("IF(value IS NULL, NULL, xxhash64(value))")
+    measured = per_column(
+        _fenced_cells(rows, columns, fences),
+        columns,
+        rows="count(*)",
+        missing="count_if(value IS NULL)",
+        count="count(outlier)",
+        low="max(below)",
+        high="min(above)",
+        distinct=f"array({distinct_outliers}, greatest({distinct_values}, 1))",
+    )
+    shares = {name: Fraction(*found.pop("distinct")) for name, found in measured.items()}
+    margin = 2 * SKETCH_MARGIN * MAX_OUTLIER_SHARE
+    close = [name for name, share in shares.items() if abs(share - MAX_OUTLIER_SHARE) <= margin]
+    if close:
+        shares |= _exact_shares(rows, close, fences)
+
+    for name, share in shares.items():
+        if share >= MAX_OUTLIER_SHARE:
+            measured[name] |= {"count": 0, "low": None, "high": None}
+    return {name: Outliers(**measured.get(name, {})) for name in columns}
+
+
+def _exact_shares(rows: DataFrame, columns: Sequence[str], fences: Fences) -> dict[str, Fraction]:
+    cells = _fenced_cells(rows, columns, fences).select("position", "value", "outlier").distinct()
+    measured = per_column(cells, columns, outliers="count(outlier)", values="count(value)")
+    return {name: Fraction(found["outliers"], found["values"]) for name, found in measured.items()}
 
 
 def with_robust_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_z``, the distance from the median in median absolute deviations; null if that is 0."""
     medians = exact_medians(rows, columns)
-    offsets = {f"{name}_z": f"({finite_number(name)} - {number(medians[name])})" for name in columns}
+    offsets = {
+        f"{name}_z": f"({finite_number(name)} - {number(medians[name])})" for name in columns
+    }
     distances = add_columns(rows, {name: f"abs{offset}" for name, offset in offsets.items()})
     spreads = exact_medians(distances, list(offsets))
     return add_columns(rows, {

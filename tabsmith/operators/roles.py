@@ -11,6 +11,8 @@ from tabsmith.stats.profile import Profile
 
 CATEGORICAL = "categorical"
 CONTINUOUS = "continuous"
+# One position of a binary or one-hot code.
+DIGIT = "digit"
 
 # A numeric column is continuous with at least this many distinct values, and this share of the rows.
 MIN_CONTINUOUS_VALUES = 5

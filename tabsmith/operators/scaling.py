@@ -56,27 +56,42 @@ class Standardize(Step):
     left_out: Sequence[str]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        scaled = {name: {name: f"coalesce({scale.of(name)}, 0.0D)"} for name, scale in self.scales.items()}
+        scaled = {
+            name: {name: f"coalesce({scale.of(name)}, 0.0D)"} for name, scale in self.scales.items()
+        }
         return replace_columns(rows, scaled | dict.fromkeys(self.left_out, {}))
 
 
 def fit_scaler(
-    rows: DataFrame, columns: Sequence[str], method: str, summaries: Mapping[str, Summary] | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    method: str,
+    summaries: Mapping[str, Summary] | None = None,
 ) -> ScaleColumns:
     """Learn one of :data:`SCALING_METHODS`. Given ``summaries`` of the rows, only 'robust' scans them."""
     if method not in SCALING_METHODS:
         raise InvalidRequest(f"unknown scaling method {method!r}")
     if method == "robust":
         quartiles = exact_quantiles(rows, columns, QUARTILES)
-        scales = {name: Scale(median, third - first) for name, (first, median, third) in quartiles.items()}
+        scales = {
+            name: Scale(median, third - first) for name, (first, median, third) in quartiles.items()
+        }
     else:
         summaries = summaries or summarize(rows, columns)
-        scales = {name: _FROM_SUMMARY[method](summaries[name]) for name in columns if summaries[name].count}
+        scales = {
+            name: _FROM_SUMMARY[method](summaries[name])
+            for name in columns
+            if summaries[name].count
+        }
     return ScaleColumns({name: scales.get(name, Scale()) for name in columns})
 
 
 def fit_standardize(rows: DataFrame, columns: Sequence[str]) -> Standardize:
     """The usual input of a linear model, from one scan. Constant and valueless columns are left out."""
     summaries = summarize(rows, columns)
-    scales = {name: _FROM_SUMMARY["standard"](seen.after_mean_fill()) for name, seen in summaries.items() if seen.varies}
+    scales = {
+        name: _FROM_SUMMARY["standard"](seen.after_mean_fill())
+        for name, seen in summaries.items()
+        if seen.varies
+    }
     return Standardize(scales, [name for name in columns if name not in scales])

@@ -27,14 +27,21 @@ def default_fold_count(row_count: int) -> int:
 
 
 def with_folds(
-    rows: DataFrame, id_column: str, folds: int, stratify: str | None = None, seed: int = SEED, name: str = FOLD
+    rows: DataFrame,
+    id_column: str,
+    folds: int,
+    stratify: str | None = None,
+    seed: int = SEED,
+    name: str = FOLD,
 ) -> DataFrame:
     """Add folds whose sizes differ by at most one, overall and within each class of ``stratify``."""
     dealt = _shuffled(rows, id_column, stratify, seed)
     return dealt.withColumn(name, (F.col("_turn") % folds).cast("int")).drop("_turn")
 
 
-def with_hashed_folds(rows: DataFrame, id_column: str, folds: int, seed: int = SEED, name: str = FOLD) -> DataFrame:
+def with_hashed_folds(
+    rows: DataFrame, id_column: str, folds: int, seed: int = SEED, name: str = FOLD
+) -> DataFrame:
     """Add folds without any shuffle. They balance only on average, which is enough for very many rows."""
     return rows.withColumn(name, F.pmod(_lot(id_column, seed), F.lit(folds)).cast("int"))
 
@@ -49,7 +56,9 @@ def with_test_flag(
         return rows.withColumn("is_test", F.lit(False))
     tests, out_of = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
     dealt = _shuffled(rows, id_column, stratify, seed)
-    return dealt.withColumn("is_test", (F.col("_turn") % out_of + 1) * tests % out_of < tests).drop("_turn")
+    return dealt.withColumn(
+        "is_test", (F.col("_turn") % out_of + 1) * tests % out_of < tests
+    ).drop("_turn")
 
 
 def _lot(id_column: str, seed: int) -> Column:

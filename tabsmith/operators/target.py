@@ -25,7 +25,7 @@ class Target:
     """A target column and, for classification, its ``classes`` in ascending order."""
 
     column: str
-    data_type: str
+    data_type: str = "double"
     classes: Codebook | None = None
 
     @property
@@ -49,8 +49,12 @@ class Target:
         """Add ``output``: the value of the target that the expression ``label`` stands for."""
         if not self.classes:
             return add_columns(rows, {output: label})
-        named = with_values(add_columns(rows, {"_code": label}), {"_code": self.classes}, {"_code": "_class"})
-        return add_columns(named, {output: f"CAST(_class AS {self.data_type})"}).drop("_code", "_class")
+        named = with_values(
+            add_columns(rows, {"_code": label}), {"_code": self.classes}, {"_code": "_class"}
+        )
+        return add_columns(
+            named, {output: f"CAST(_class AS {self.data_type})"}
+        ).drop("_code", "_class")
 
     def split_known(self, rows: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
         """The labelled rows with a known target, and the others, which ``strict`` does not allow."""
@@ -77,7 +81,9 @@ def fit_target(rows: DataFrame, name: str, task: str | None = None) -> Target:
     if name not in rows.columns:
         raise InvalidTarget(f"there is no column {name}")
     both = rows.selectExpr(f"{quoted(name)} AS value", f"{_as_number(rows, name)} AS number")
-    profiles = decisive_profiles(both, both.columns, lambda own, seen: own == "number" and is_continuous(seen))
+    profiles = decisive_profiles(
+        both, both.columns, lambda own, seen: own == "number" and is_continuous(seen)
+    )
     values, numbers = profiles["value"], profiles["number"]
     if values.missing:
         raise InvalidTarget(f"{name} is missing in {values.missing} rows")
@@ -85,7 +91,7 @@ def fit_target(rows: DataFrame, name: str, task: str | None = None) -> Target:
     if task == REGRESSION and not is_number:
         raise InvalidTarget(f"{name} must hold numbers for regression")
     if task == REGRESSION or task is None and is_number and is_continuous(numbers):
-        return Target(name, "double")
+        return Target(name)
     return class_target(rows, name)
 
 

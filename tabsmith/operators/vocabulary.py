@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
-from tabsmith.functions.sql import column, constant, literal, number, quoted
+from tabsmith.functions.sql import add_columns, aggregate, column, constant, literal, number, quoted
 from tabsmith.functions.text import terms
+from tabsmith.stats.cells import by_position
 from tabsmith.stats.lookup import ROW_OVERHEAD_BYTES, Lookup
 from tabsmith.stats.ranking import with_row_number
 
@@ -53,19 +54,19 @@ class Vocabulary:
         return self.table.where(f"column_name = {literal(name)}").selectExpr("term", idf)
 
     def listing(self) -> DataFrame:
-        """The table with each term's alphabetical ``term_index`` in its column, and the bounds used."""
-        start, facts = 0, {}
+        """The table with each term's alphabetical ``term_index`` in its column, and the bounds."""
+        start, starts, bounds = 0, {}, {}
         for name, found in sorted(self.columns.items()):
-            facts[name] = {"start": start, "min_share": found.min_share, "max_share": found.max_share}
+            starts[name], bounds[name] = start, [found.min_share, found.max_share]
             start += found.size
-        own = constant(facts, "map<string,struct<start:bigint,min_share:double,max_share:double>>") + "[column_name]"
+        shares = f"{constant(bounds, 'map<string,array<double>>')}[column_name]"
         return with_row_number(self.table, ["column_name", "term"], "rank").selectExpr(
             "column_name",
             "term",
-            f"rank - {own}.start AS term_index",
+            f"rank - {constant(starts, 'map<string,bigint>')}[column_name] AS term_index",
             "doc_count",
-            f"{own}.min_share AS min_share",
-            f"{own}.max_share AS max_share",
+            f"{shares}[0] AS min_share",
+            f"{shares}[1] AS max_share",
         )
 
     def weights(self, rows: DataFrame, id_column: str, name: str) -> DataFrame:
@@ -82,35 +83,48 @@ class Vocabulary:
 def relaxing_bounds(min_share: float, max_share: float) -> list[Bounds]:
     """The given document-frequency bounds, followed by ever looser ones down to none at all."""
     lower = np.linspace(min_share - min_share / 10, _LEAST_SHARE, _RELAXING_STEPS).round(3).tolist()
-    return [(min_share, max_share), *((low, high) for high in _UPPER_SHARES for low in lower), (0.0, 1.0)]
+    return [
+        (min_share, max_share),
+        *((low, high) for high in _UPPER_SHARES for low in lower),
+        (0.0, 1.0),
+    ]
 
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str], bounds: Sequence[Bounds]) -> Vocabulary:
-    """Keep each column's terms whose share of the rows meets the first ``bounds`` that any term meets.
+    """Keep the terms whose share of the rows meets the first ``bounds`` that any of the column's do.
 
     The text is read once; all bounds are judged on the resulting counts.
     """
-    # The extra null term of each text counts the rows in the same scan.
-    term_sets = ", ".join(f"array_append(array_distinct({terms(quoted(name))}), NULL)" for name in columns)
-    texts = rows.selectExpr(f"posexplode(array({term_sets})) AS (position, terms)")
-    occurrences = texts.selectExpr("position", "explode(terms) AS term")
-    counts = materialize(occurrences.groupBy("position", "term").agg(F.count("*").alias("doc_count")))
-    documents = max((row.doc_count for row in counts.where("term IS NULL").collect()), default=0)
+    counts, documents = _document_counts(rows, columns)
+    judged = add_columns(counts, {"attempt": _first_bounds_met(bounds, documents)}).dropna()
+    table_bytes = f"sum(octet_length(term) + {ROW_OVERHEAD_BYTES})"
+    sizes = aggregate(judged, ["position", "attempt"], size="count(*)", table_bytes=table_bytes)
 
-    cases = (
-        f"WHEN doc_count BETWEEN {math.ceil(Fraction(str(low)) * documents)}"
-        f" AND {math.floor(Fraction(str(high)) * documents)} THEN {attempt}"
-        for attempt, (low, high) in enumerate(bounds)
-    )
-    judged = counts.where("term IS NOT NULL").selectExpr("*", f"CASE {' '.join(cases)} END AS attempt")
-    sizes = judged.where("attempt IS NOT NULL").groupBy("position", "attempt").agg(
-        F.count("*"), F.expr(f"sum(octet_length(term) + {ROW_OVERHEAD_BYTES})")
-    )
     attempts, found = [None] * len(columns), {}
-    for position, attempt, size, table_bytes in sorted(sizes.collect()):
+    for position, attempt, *measured in sorted(sizes.collect()):
         if attempts[position] is None:
             attempts[position] = attempt
-            found[columns[position]] = ColumnTerms(*bounds[attempt], size, table_bytes)
-    survivors = judged.where(f"attempt = {constant(attempts, 'array<int>')}[position]")
-    names = constant(list(columns), "array<string>")
-    return Vocabulary(survivors.selectExpr(f"{names}[position] AS column_name", "term", "doc_count"), documents, found)
+            found[columns[position]] = ColumnTerms(*bounds[attempt], *measured)
+    survivors = judged.where(f"attempt = {by_position(attempts, 'int')}")
+    column_name = f"{by_position(columns, 'string')} AS column_name"
+    return Vocabulary(survivors.selectExpr(column_name, "term", "doc_count"), documents, found)
+
+
+def _document_counts(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """The ``doc_count`` of every column ``position`` and ``term``, and the number of rows."""
+    # An extra null term in each text counts the rows in the same scan.
+    term_sets = (f"array_append(array_distinct({terms(quoted(name))}), NULL)" for name in columns)
+    texts = rows.selectExpr(f"posexplode(array({', '.join(term_sets)})) AS (position, terms)")
+    occurrences = texts.selectExpr("position", "explode(terms) AS term")
+    counts = materialize(aggregate(occurrences, ["position", "term"], doc_count="count(*)"))
+    documents = max((row.doc_count for row in counts.where("term IS NULL").collect()), default=0)
+    return counts.where("term IS NOT NULL"), documents
+
+
+def _first_bounds_met(bounds: Sequence[Bounds], documents: int) -> str:
+    """Shares are read as exact decimals, so that 0.07 of 100 rows is 7 and not slightly more."""
+    cases = []
+    for attempt, shares in enumerate(bounds):
+        least, most = (Fraction(str(share)) * documents for share in shares)
+        cases.append(f"WHEN doc_count BETWEEN {math.ceil(least)} AND {int(most)} THEN {attempt}")
+    return f"CASE {' '.join(cases)} END"

@@ -52,12 +52,19 @@ class Preparation(Step):
         self.check_inputs(rows)
         types = dict(rows.dtypes)
         differing = {name: kind for name, kind in self.inputs.items() if types[name] != kind}
-        return update_columns(rows, {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in differing.items()})
+        return update_columns(
+            rows, {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in differing.items()}
+        )
 
     def _checked(self, prepared: DataFrame) -> DataFrame:
         expected = [(name, feature.data_type) for name, feature in self.features.items()]
-        if (found := [(name, kind) for name, kind in prepared.dtypes if name in self.features]) != expected:
-            raise SchemaMismatch(f"the prepared columns {found} differ from those of training, {expected}")
+        if (
+            (found := [(name, kind) for name, kind in prepared.dtypes if name in self.features])
+            != expected
+        ):
+            raise SchemaMismatch(
+                f"the prepared columns {found} differ from those of training, {expected}"
+            )
         return prepared
 
 
@@ -66,7 +73,9 @@ def replay_all(preparations: Sequence[Preparation], rows: DataFrame) -> list[Dat
     in_step = zip(*(preparation.steps for preparation in preparations))
     common = [steps[0] for steps in takewhile(lambda steps: len(set(map(id, steps))) == 1, in_step)]
     rows = materialize(_through(common, preparations[0]._typed(rows)))
-    return concurrently(lambda own: own._checked(_through(own.steps[len(common) :], rows)), preparations)
+    return concurrently(
+        lambda own: own._checked(_through(own.steps[len(common) :], rows)), preparations
+    )
 
 
 def _through(steps: Sequence[Step], rows: DataFrame) -> DataFrame:
@@ -95,11 +104,24 @@ class PreparedTable:
         inputs = {name: kind for name, kind in rows.dtypes if name in roles}
         carried = [name for name in (id_column, LABEL, FOLD) if name in rows.columns]
         features = {name: Feature(kind, roles[name], [name]) for name, kind in inputs.items()}
-        return cls(select_columns(rows, [*carried, *inputs]), id_column, Preparation(inputs, [], features), class_count)
+        return cls(
+            select_columns(rows, [*carried, *inputs]),
+            id_column,
+            Preparation(inputs, [], features),
+            class_count,
+        )
 
     def names(self, *roles: str | None) -> list[str]:
         """The features with one of these roles; all of them if none is given."""
-        return [name for name, feature in self.preparation.features.items() if not roles or feature.role in roles]
+        return [
+            name
+            for name, feature in self.preparation.features.items()
+            if not roles or feature.role in roles
+        ]
+
+    def input_names(self, role: str) -> list[str]:
+        """The features with this role that are input columns, as opposed to derived ones."""
+        return [name for name in self.names(role) if name in self.preparation.inputs]
 
     def then(self, *steps: Step, role: str | None = None) -> PreparedTable:
         """Apply more steps. The columns that they add take ``role``, or else their first parent's."""
@@ -107,15 +129,26 @@ class PreparedTable:
         for step in steps:
             rows = step.apply(rows)
             for name, parents in step.parents().items():
-                sources = dict.fromkeys(source for parent in parents for source in known[parent].sources)
+                sources = dict.fromkeys(
+                    source for parent in parents for source in known[parent].sources
+                )
                 known[name] = Feature("", role or known[parents[0]].role, list(sources))
-        features = {name: replace(known[name], data_type=kind) for name, kind in rows.dtypes if name in known}
-        preparation = Preparation(self.preparation.inputs, [*self.preparation.steps, *steps], features)
+        features = {
+            name: replace(known[name], data_type=kind)
+            for name, kind in rows.dtypes
+            if name in known
+        }
+        preparation = Preparation(
+            self.preparation.inputs, [*self.preparation.steps, *steps], features
+        )
         return replace(self, rows=rows, preparation=preparation)
 
     def with_roles(self, roles: Mapping[str, str]) -> PreparedTable:
         known = self.preparation.features
-        features = {name: replace(feature, role=roles.get(name, feature.role)) for name, feature in known.items()}
+        features = {
+            name: replace(feature, role=roles.get(name, feature.role))
+            for name, feature in known.items()
+        }
         return replace(self, preparation=replace(self.preparation, features=features))
 
     def in_folds(self, folds: int | None = None, row_count: int | None = None) -> PreparedTable:
@@ -124,7 +157,10 @@ class PreparedTable:
         folds = folds or default_fold_count(row_count)
         if row_count > _SORTED_FOLD_ROWS:
             return replace(self, rows=with_hashed_folds(self.rows, self.id_column, folds))
-        return replace(self, rows=with_folds(self.rows, self.id_column, folds, LABEL if self.class_count else None))
+        return replace(
+            self,
+            rows=with_folds(self.rows, self.id_column, folds, LABEL if self.class_count else None),
+        )
 
     def materialized(self) -> PreparedTable:
         """The same table with its rows computed, so that later scans do not repeat the steps so far."""

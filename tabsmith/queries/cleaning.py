@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabsmith.cluster import concurrently, small_table, together, work_folder
-from tabsmith.functions.sql import replace_columns
+from tabsmith.functions.sql import constant, replace_columns
 from tabsmith.operators.cleaning import (
     COPIES,
     DropColumns,
@@ -36,7 +35,7 @@ from tabsmith.queries.inputs import (
 from tabsmith.sources.state import save_state
 from tabsmith.sources.tables import write_report, write_table
 from tabsmith.stats.cells import named_cells
-from tabsmith.stats.profile import Profile, exact_profiles, sketched_profiles
+from tabsmith.stats.profile import exact_profiles, sketched_profiles
 
 CLAIM_CONVERSIONS = {
     "police_report": Conversion("boolean"),
@@ -50,13 +49,16 @@ CLAIM_CONVERSIONS = {
 
 def drop_useless_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every claims column, and write the claims without the constant, identifying and sparse ones."""
-    claims, folder = train_claims(spark, data_dir, spread=True), work_folder(spark, "useful-columns")
+    claims = train_claims(spark, data_dir, spread=True)
+    folder = work_folder(spark, "useful-columns")
     profiles = exact_profiles(claims, claims.columns)
     verdicts = {
         name: "target" if name in CLAIM_TARGETS else column_verdict(claims.schema[name], profile)
         for name, profile in profiles.items()
     }
-    step = DropColumns([name for name, verdict in verdicts.items() if verdict not in ("target", "keep")])
+    step = DropColumns(
+        [name for name, verdict in verdicts.items() if verdict not in ("target", "keep")]
+    )
     save_state(spark, step, f"{folder}/state")
     write_table(step.apply(claims), f"{folder}/claims")
     records = (
@@ -64,34 +66,43 @@ def drop_useless_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for place, (name, profile) in enumerate(profiles.items(), start=1)
     )
     return small_table(
-        spark, records, "column_name string, column_no int, distinct_count bigint, missing_count bigint, verdict string"
+        spark,
+        records,
+        "column_name string, column_no int, distinct_count bigint, missing_count bigint, verdict string",
     )
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first of the claims that agree in everything but their id and the constant columns."""
-    claims, folder = train_claims(spark, data_dir), work_folder(spark, "distinct-rows")
-    constants = DropColumns(constant_columns(claims, [name for name in claims.columns if name != ID]))
-    kept = write_table(distinct_rows(constants.apply(claims), ID).withColumnRenamed(COPIES, "copies"), f"{folder}/claims")
-    write_report(kept.selectExpr("count(*) AS rows_kept", "coalesce(sum(copies - 1), 0) AS rows_removed"), f"{folder}/report")
-    return kept.select(ID, "copies")
+    """Keep the first of the claims that agree in all but their id and the constant columns."""
+    claims = train_claims(spark, data_dir)
+    folder = work_folder(spark, "distinct-rows")
+    compared = DropColumns(constant_columns(claims, claims.drop(ID).columns)).apply(claims)
+    kept = write_table(distinct_rows(compared, ID), f"{folder}/claims")
+    copies = kept.selectExpr(ID, f"{COPIES} AS copies")
+    removed = "coalesce(sum(copies - 1), 0) AS rows_removed"
+    write_report(copies.selectExpr("count(*) AS rows_kept", removed), f"{folder}/report")
+    return copies
 
 
 def sparse_column_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In the claims to score, replace each column that training mostly lacked by a missing indicator."""
+    """In the claims to score, put an indicator in place of each column that training mostly lacked."""
     claims = train_claims(spark, data_dir)
     step = MissingIndicators(sparse_columns(claims, claims.columns))
-    written = write_table(step.apply(score_claims(spark, data_dir)), work_folder(spark, "indicators"))
-    place = F.array_position(F.lit([f"{name}_is_missing" for name in claims.columns]), F.col("feature"))
-    cells = named_cells(written, ID, list(step.parents()))
-    return cells.select(ID, "feature", place.cast("int").alias("column_no"), F.col("value").cast("int"))
+    replaced = step.apply(score_claims(spark, data_dir))
+    written = write_table(replaced, work_folder(spark, "indicators"))
+    places = {new: claims.columns.index(old) + 1 for new, (old,) in step.parents().items()}
+    column_no = f"{constant(places, 'map<string,int>')}[feature] AS column_no"
+    cells = named_cells(written, ID, list(places))
+    return cells.selectExpr(ID, "feature", column_no, "CAST(value AS INT)")
 
 
 def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the sensor readings, expand their date, and drop the features that training leaves constant."""
     runs = sensor_runs(spark, data_dir, spread=True)
     training = training_part(runs)
-    medians, mode = together(lambda: fit_median_fill(training, SENSORS), lambda: fit_mode_fill(training, ["started_at"]))
+    medians, mode = together(
+        lambda: fit_median_fill(training, SENSORS), lambda: fit_mode_fill(training, ["started_at"])
+    )
     calendar = {f"started_at_{part}": f"{part}(started_at)" for part in ("year", "month", "day")}
     features = replace_columns(mode.apply(medians.apply(runs)), {"started_at": calendar})
     profiles = exact_profiles(training_part(features), [*SENSORS, *calendar])
@@ -103,21 +114,28 @@ def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_unknown_classes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Code the outcomes of the claims to score as in training, setting aside those that it never saw."""
-    target, folder = class_target(train_claims(spark, data_dir), "outcome"), work_folder(spark, "unknown-classes")
+    target = class_target(train_claims(spark, data_dir), "outcome")
+    folder = work_folder(spark, "unknown-classes")
     known, unknown = target.split_known(score_claims(spark, data_dir), strict)
     ids = write_table(unknown.select(ID, "outcome"), f"{folder}/rows")
     write_report(ids.selectExpr("count(*) AS unknown_rows"), f"{folder}/report")
-    return known.selectExpr(ID, "batch_no", "outcome", f"CAST({LABEL} AS INT) AS outcome_enc_target")
+    return known.selectExpr(
+        ID, "batch_no", "outcome", f"CAST({LABEL} AS INT) AS outcome_enc_target"
+    )
 
 
 def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates and numbers in the claims' integer and text columns, and write the converted claims."""
-    claims, folder = train_claims(spark, data_dir, spread=True), work_folder(spark, "column-types")
-    step = fit_conversions(claims, [name for name in claims.columns if name not in (ID, *CLAIM_TARGETS)])
+    claims = train_claims(spark, data_dir, spread=True)
+    folder = work_folder(spark, "column-types")
+    step = fit_conversions(
+        claims, [name for name in claims.columns if name not in (ID, *CLAIM_TARGETS)]
+    )
     save_state(spark, step, f"{folder}/state")
     write_table(step.apply(claims), f"{folder}/claims")
     records = (
-        (name, how.kind, how.date_format, how.present_count, how.failed_count) for name, how in step.conversions.items()
+        (name, how.kind, how.date_format, how.present_count, how.failed_count)
+        for name, how in step.conversions.items()
     )
     schema = "column_name string, conversion string, date_format string, present_count bigint, failed_count bigint"
     return small_table(spark, records, schema)
@@ -125,38 +143,42 @@ def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_scoring_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored type conversions on the claims to score; a value that fails becomes null."""
-    step = saved_and_loaded(spark, ConvertTypes(CLAIM_CONVERSIONS), work_folder(spark, "conversions"))
+    step = saved_and_loaded(
+        spark, ConvertTypes(CLAIM_CONVERSIONS), work_folder(spark, "conversions")
+    )
     return step.apply(score_claims(spark, data_dir).select(ID, *CLAIM_CONVERSIONS))
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide from exact distinct counts whether each column of three tables is categorical or continuous."""
+    """Decide from exact distinct counts which columns of three tables are categorical."""
     keys = {"train_claims": ID, "sensor_runs": ID, "lineitem": "l_orderkey"}
-    roles = _roles(list(keys), lambda name: table(spark, data_dir, name, [keys[name]]), exact_profiles)
-    records = ((source, name, profile.distinct, profile.unique_ratio, role) for source, name, profile, role in roles)
-    schema = "table_name string, column_name string, distinct_count bigint, unique_ratio double, role string"
-    return small_table(spark, records, schema)
+
+    def judge(source: str) -> list[tuple]:
+        rows = table(spark, data_dir, source, spread_by=[keys[source]])
+        return [
+            (source, name, own.distinct, own.unique_ratio, role_of(rows.schema[name], own))
+            for name, own in exact_profiles(rows, rows.columns).items()
+        ]
+
+    schema = (
+        "table_name string, column_name string, distinct_count bigint, unique_ratio double,"
+        " role string"
+    )
+    return small_table(spark, chain(*concurrently(judge, keys)), schema)
 
 
 def approx_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the same from sketches, in one scan per table and without shuffling any values."""
-    roles = _roles(["train_claims", "sensor_runs"], lambda name: table(spark, data_dir, name), sketched_profiles)
-    records = ((source, name, seen.rows, seen.missing, seen.distinct, role) for source, name, seen, role in roles)
+
+    def judge(source: str) -> list[tuple]:
+        rows = table(spark, data_dir, source)
+        return [
+            (source, name, own.rows, own.missing, own.distinct, role_of(rows.schema[name], own))
+            for name, own in sketched_profiles(rows, rows.columns).items()
+        ]
+
     schema = (
         "table_name string, column_name string, row_count bigint, missing_count bigint,"
         " distinct_estimate bigint, role string"
     )
-    return small_table(spark, records, schema)
-
-
-def _roles(
-    tables: Sequence[str],
-    read: Callable[[str], DataFrame],
-    profile_of: Callable[[DataFrame, Sequence[str]], dict[str, Profile]],
-) -> Iterator[tuple[str, str, Profile, str]]:
-    def judge(source: str) -> list[tuple[str, str, Profile, str]]:
-        rows = read(source)
-        profiles = profile_of(rows, rows.columns)
-        return [(source, name, profile, role_of(rows.schema[name], profile)) for name, profile in profiles.items()]
-
-    return (judged for columns in concurrently(judge, tables) for judged in columns)
+    return small_table(spark, chain(*concurrently(judge, ["train_claims", "sensor_runs"])), schema)

@@ -34,14 +34,17 @@ _LINEITEM = [
 
 
 def _profiles(source: str, names: list[str]) -> str:
-    measures = "count(*) AS n, count(DISTINCT @) AS distinct_count, count(*) - count(@) AS missing_count"
+    measures = (
+        "count(*) AS n, count(DISTINCT @) AS distinct_count, count(*) - count(@) AS missing_count"
+    )
     return union(f"SELECT '@' AS name, typeof(min(@)) AS kind, {measures} FROM {source}", names)
 
 
 COLUMN_VERDICTS = f"""
 WITH claims AS {TRAIN}
 SELECT name AS column_name, {_PLACE} AS column_no, distinct_count, missing_count,
-       CASE WHEN name IN ('outcome', 'disputed', 'final_cost') THEN 'target' WHEN distinct_count <= 1 THEN 'constant'
+       CASE WHEN name IN ('outcome', 'disputed', 'final_cost') THEN 'target'
+           WHEN distinct_count <= 1 THEN 'constant'
             WHEN kind IN ('INTEGER', 'BIGINT') AND distinct_count = n THEN 'identifier'
             WHEN 10 * missing_count > 3 * n THEN 'sparse' ELSE 'keep' END AS verdict
 FROM {_profiles("claims", CLAIM_COLUMNS)}
@@ -67,17 +70,22 @@ dates AS (SELECT coalesce(started_at, {mode_of("started_at", "training")}) AS mo
 features AS (
     SELECT name, coalesce(x, median(x) OVER (PARTITION BY name)) AS x FROM {READINGS} WHERE NOT is_test
     UNION ALL {union("SELECT 'started_at_@', @(moment) FROM dates", ["year", "month", "day"])})
-SELECT name AS feature, count(DISTINCT x) AS distinct_count, distinct_count = 1 AS dropped FROM features GROUP BY name
+SELECT name AS feature, count(DISTINCT x) AS distinct_count, distinct_count = 1 AS dropped FROM features
+GROUP BY name
 """
 
 KNOWN_CLASSES = f"""
 SELECT row_id, batch_no, outcome, code::INT AS outcome_enc_target
-FROM {SCORE} JOIN (SELECT DISTINCT outcome, dense_rank() OVER (ORDER BY outcome) - 1 AS code FROM train_claims) USING (outcome)
+FROM {SCORE} JOIN (SELECT DISTINCT outcome, dense_rank() OVER (ORDER BY outcome) - 1 AS code
+    FROM train_claims) USING (outcome)
 """
 
 _READINGS = [
     ("date", "NULL", date_of("x", *_SEPARATED)),
-    *(("compact_date", f"'{layout}'", date_of("x", pattern)) for layout, pattern in _COMPACT.items()),
+    *(
+        ("compact_date", f"'{layout}'", date_of("x", pattern))
+        for layout, pattern in _COMPACT.items()
+    ),
     ("number", "NULL", number_of("x")),
     ("comma_number", "NULL", comma_number_of("x")),
 ]
@@ -90,7 +98,8 @@ CONVERSIONS = f"""
 WITH texts AS {cells("train_claims", _CONVERTIBLE, "VARCHAR")},
 trials AS ({_TRIALS})
 SELECT p.name AS column_name,
-       coalesce(reading, CASE kind WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'text' ELSE 'integer' END) AS conversion,
+       coalesce(reading,
+           CASE kind WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'text' ELSE 'integer' END) AS conversion,
        layout AS date_format, n - missing_count AS present_count, coalesce(failed, 0) AS failed_count
 FROM {_profiles("train_claims", _CONVERTIBLE)} p LEFT JOIN trials t
   ON t.name = p.name AND 20 * failed < n - missing_count AND (kind = 'VARCHAR' OR reading = 'compact_date')
@@ -99,7 +108,8 @@ QUALIFY row_number() OVER (PARTITION BY p.name ORDER BY turn) = 1
 
 CONVERTED_CLAIMS = f"""
 SELECT row_id, if(police_report, 1, 0) AS police_report,
-       {date_of("policy_start::VARCHAR", "%Y%m%d")} AS policy_start, {date_of("renewal_day", "%d%m%Y")} AS renewal_day,
+       {date_of("policy_start::VARCHAR", "%Y%m%d")} AS policy_start,
+       {date_of("renewal_day", "%d%m%Y")} AS renewal_day,
        {date_of("incident_date", *_SEPARATED)} AS incident_date, {number_of("premium")} AS premium,
        {comma_number_of("deductible")} AS deductible
 FROM {SCORE}
@@ -111,6 +121,7 @@ SELECT table_name, name AS column_name, distinct_count, distinct_count / greates
        if(kind IN ('INTEGER', 'BIGINT', 'DOUBLE') AND distinct_count >= greatest(5, 0.002 * n),
           'continuous', 'categorical') AS role
 FROM (SELECT 'train_claims' AS table_name, * FROM {_profiles("claims", CLAIM_COLUMNS)}
-      UNION ALL SELECT 'sensor_runs', * FROM {_profiles("runs", ["row_id", "is_test", "started_at", *SENSORS, "output_grams"])}
+      UNION ALL SELECT 'sensor_runs', *
+      FROM {_profiles("runs", ["row_id", "is_test", "started_at", *SENSORS, "output_grams"])}
       UNION ALL SELECT 'lineitem', * FROM {_profiles("lineitem", _LINEITEM)})
 """

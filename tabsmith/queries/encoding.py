@@ -38,7 +38,9 @@ def encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = train_claims(spark, data_dir)
     kinds = choose_encoders(claims, MIXED, numbers=None, labels=ONE_HOT, free_text=BINARY)
     step = saved_and_loaded(spark, fit_encoders(claims, kinds, ID), work_folder(spark, "encoders"))
-    return step.sparse(score_claims(spark, data_dir), ID, unchanged=[name for name in MIXED if name not in kinds])
+    return step.sparse(
+        score_claims(spark, data_dir), ID, unchanged=[name for name in MIXED if name not in kinds]
+    )
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,29 @@ from tabsmith.queries.encoding import BINARY_CODED, MIXED, ONE_HOT_CODED, RANKED
 from tabsmith.queries.inputs_sql import SCORE, cells, each, rank_of
 
 _BY_APPEARANCE = """(
-    SELECT coalesce(list(@ ORDER BY first_id), []) AS @_values, if(count(*) = 0, 0, length(bin(count(*)))) AS @_width
+    SELECT coalesce(list(@ ORDER BY first_id), []) AS @_values,
+           if(count(*) = 0, 0, length(bin(count(*)))) AS @_width
     FROM (SELECT @, min(row_id) AS first_id FROM train_claims WHERE @ IS NOT NULL GROUP BY @))"""
-_DIGITS = """list_transform(range(@_width), lambda i: ((coalesce(list_position(@_values, @), 0) >> (@_width - 1 - i)) & 1)::INT)
-    AS @_enc"""
+_DIGITS = """list_transform(
+    range(@_width), lambda i: ((coalesce(list_position(@_values, @), 0) >> (@_width - 1 - i)) & 1)::INT
+) AS @_enc"""
 BINARY_DIGITS = f"SELECT row_id, {each(_DIGITS, BINARY_CODED)} FROM {SCORE}, {each(_BY_APPEARANCE, BINARY_CODED)}"
 
 ONE_HOT_LISTS = f"""
 SELECT row_id, {each("list_transform(@_values, lambda v: if(v = @, 1, 0)) AS @_enc", ONE_HOT_CODED)}
-FROM {SCORE}, (SELECT {each("coalesce(list_sort(list_distinct(list(@))), []) AS @_values", ONE_HOT_CODED)} FROM train_claims)
+FROM {SCORE},
+    (SELECT {each("coalesce(list_sort(list_distinct(list(@))), []) AS @_values", ONE_HOT_CODED)}
+        FROM train_claims)
 """
 
-ORDINAL_CODES = f"SELECT row_id, {each(rank_of('@', 's.@', 'train_claims') + '::BIGINT AS @_enc', RANKED)} FROM {SCORE} s"
+_RANK = rank_of("@", "s.@", "train_claims") + "::BIGINT AS @_enc"
+ORDINAL_CODES = f"SELECT row_id, {each(_RANK, RANKED)} FROM {SCORE} s"
 
 NON_ZERO_FEATURES = f"""
 WITH categories AS (
     SELECT name, x, row_number() OVER (PARTITION BY name ORDER BY x) - 1 AS place,
-           row_number() OVER (PARTITION BY name ORDER BY min(row_id)) AS appearance, count(*) OVER (PARTITION BY name) AS k
+           row_number() OVER (PARTITION BY name ORDER BY min(row_id)) AS appearance,
+           count(*) OVER (PARTITION BY name) AS k
     FROM {cells("train_claims", MIXED[2:], "VARCHAR")} WHERE x IS NOT NULL GROUP BY name, x),
 known AS (
     SELECT *, 10 * k > (SELECT count(*) FROM train_claims) AS is_binary, length(bin(k)) AS width

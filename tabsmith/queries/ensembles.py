@@ -6,20 +6,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import concurrently, materialize, together, work_folder
+from tabsmith.cluster import concurrently, materialize, work_folder
 from tabsmith.functions.sql import literal
-from tabsmith.functions.values import finite, first_highest
-from tabsmith.models import examples as example_columns
-from tabsmith.models.examples import FEATURES, with_features
+from tabsmith.functions.values import finite
+from tabsmith.functions.vectors import first_highest
+from tabsmith.models.examples import EXAMPLE_ID, FEATURES, with_features
 from tabsmith.models.learners import LEARNERS, LOG_REG, RFC, Learner
 from tabsmith.models.metrics import classification_scores, regression_scores
-from tabsmith.models.stacking import PROB_BASED, STANDARD, MetaModel, meta_examples, meta_learner, side_by_side
+from tabsmith.models.stacking import fit_stacks
 from tabsmith.models.validation import OUTPUT, out_of_fold
 from tabsmith.operators.splits import FOLD
 from tabsmith.operators.target import CLASSIFICATION, LABEL, REGRESSION
 from tabsmith.queries.inputs import ID, saved_and_loaded, score_claims, table, train_claims
 from tabsmith.queries.models import standard_claims
-from tabsmith.runs import stacks
+from tabsmith.runs import class_stacks, value_stacks
 from tabsmith.runs.scores import by_model, ranking, scoreboard
 from tabsmith.sources.tables import write_table
 
@@ -31,12 +31,14 @@ _BASE_LEARNERS = (LOG_REG, RFC)
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model of every classification run over all its folds together."""
-    return classification_scores(by_model(_fold_classes(spark, data_dir), CLASSIFIERS), ["run_id", "model"])
+    guesses = by_model(_fold_classes(spark, data_dir), CLASSIFIERS)
+    return classification_scores(guesses, ["run_id", "model"])
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model of every regression run by R-squared and nRMSE."""
-    return regression_scores(by_model(_fold_values(spark, data_dir), REGRESSORS), ["run_id", "model"]).drop("rmse")
+    guesses = by_model(_fold_values(spark, data_dir), REGRESSORS)
+    return regression_scores(guesses, ["run_id", "model"]).drop("rmse")
 
 
 def regression_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,32 +58,34 @@ def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_standard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, cross-fit a logistic meta-model on three models' classes, and save its refit."""
-    stack = stacks.stack_classes(_fold_classes(spark, data_dir), ID, STACKED)
+    stack = class_stacks.stack_classes(_fold_classes(spark, data_dir), ID, STACKED)
     write_table(stack.refitted, work_folder(spark, "class-stacks"))
     return stack.predictions
 
 
 def stack_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every run, cross-fit a ridge meta-model per class on three models' probabilities, and save the refits."""
-    stack = stacks.stack_probabilities(_fold_classes(spark, data_dir), ID, [f"{name}_probs" for name in STACKED])
+    """For every run, cross-fit a ridge meta-model per class on three models' probabilities."""
+    members = [f"{name}_probs" for name in STACKED]
+    stack = class_stacks.stack_probabilities(_fold_classes(spark, data_dir), ID, members)
     write_table(stack.refitted, work_folder(spark, "probability-stacks"))
     return stack.predictions
 
 
 def choose_best_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every regression run, choose between its best model and two stacks, and save the choice."""
-    methods = materialize(stacks.compare_ensembles(_fold_values(spark, data_dir), REGRESSORS))
+    methods = materialize(value_stacks.compare_ensembles(_fold_values(spark, data_dir), REGRESSORS))
     write_table(methods.where("chosen").drop("chosen"), work_folder(spark, "chosen-ensembles"))
     return methods.drop("weights")
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each training claim's outcome as predicted by two models that never saw its fold."""
-    examples = standard_claims(train_claims(spark, data_dir), "outcome")[0].in_folds().examples()
+    prepared, _ = standard_claims(train_claims(spark, data_dir), "outcome")
+    examples = prepared.in_folds().examples()
 
     def predict(learner: Learner) -> DataFrame:
         return out_of_fold(learner, examples).selectExpr(
-            f"{example_columns.ID} AS {ID}",
+            f"{EXAMPLE_ID} AS {ID}",
             f"{literal(learner.name)} AS model",
             f"{FOLD} AS fold",
             f"CAST({LABEL} AS INT) AS actual",
@@ -89,34 +93,25 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{OUTPUT} AS probabilities",
         )
 
-    return write_table(reduce(DataFrame.union, concurrently(predict, _BASE_LEARNERS)), work_folder(spark, "out-of-fold"))
+    predictions = reduce(DataFrame.union, concurrently(predict, _BASE_LEARNERS))
+    return write_table(predictions, work_folder(spark, "out-of-fold"))
 
 
 def stacked_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train two base models and both kinds of stack on them, save all four, and predict new claims with each."""
+    """Train two base models and both kinds of stack, save all four, and predict with each."""
     prepared, target = standard_claims(train_claims(spark, data_dir), "outcome")
-    examples, members, classes = prepared.in_folds(3).examples(), len(_BASE_LEARNERS), target.class_count
-    refits, held_out = together(
-        lambda: concurrently(lambda learner: (learner.name, learner.fit(examples)), _BASE_LEARNERS),
-        lambda: side_by_side(concurrently(lambda learner: out_of_fold(learner, examples), _BASE_LEARNERS)),
-    )
-
-    def fit_top(kind: str) -> tuple[str, MetaModel]:
-        model = meta_learner(kind, classes).fit(meta_examples(held_out, members, kind, classes))
-        return f"{kind}_{members}", MetaModel(kind, classes, model)
+    fitted = [
+        target,
+        prepared.preparation,
+        fit_stacks(_BASE_LEARNERS, prepared.in_folds(3).examples()),
+    ]
+    target, preparation, stacks = saved_and_loaded(spark, fitted, work_folder(spark, "stacks"))
 
-    stack = [target, prepared.preparation, dict(refits), dict(concurrently(fit_top, (STANDARD, PROB_BASED)))]
-    target, preparation, bases, tops = saved_and_loaded(spark, stack, work_folder(spark, "stack"))
-
-    rows = with_features(preparation.apply(score_claims(spark, data_dir, spread=True)), list(preparation.features))
-    for name, model in bases.items():
-        rows = model.score(rows, f"_{name}")
-    rows = rows.drop(FEATURES)
-    for name, top in tops.items():
-        rows = top.score(rows, [f"_{base}" for base in bases], f"_{name}")
-    for name in (*bases, *tops):
-        rows = target.with_decoded(rows, first_highest(f"_{name}"), name)
-    return rows.select(ID, *bases, *tops)
+    claims = preparation.apply(score_claims(spark, data_dir, spread=True))
+    scored = stacks.score(with_features(claims, list(preparation.features)).select(ID, FEATURES))
+    for name in stacks.names:
+        scored = target.with_decoded(scored, first_highest(name), f"{name}_class")
+    return scored.selectExpr(ID, *(f"{name}_class AS {name}" for name in stacks.names))
 
 
 def _fold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +119,8 @@ def _fold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "fold_values").where(f"{finite('actual')} IS NOT NULL").dropDuplicates([ID])
+    return (
+        table(spark, data_dir, "fold_values")
+        .where(f"{finite('actual')} IS NOT NULL")
+        .dropDuplicates([ID])
+    )

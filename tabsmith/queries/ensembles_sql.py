@@ -3,7 +3,9 @@
 from tabsmith.queries.ensembles import CLASSIFIERS, REGRESSORS
 from tabsmith.queries.inputs_sql import cells
 
-GUESSES = cells("(SELECT DISTINCT * FROM fold_classes)", CLASSIFIERS, "INT", keep="run_id, fold, actual")
+GUESSES = cells(
+    "(SELECT DISTINCT * FROM fold_classes)", CLASSIFIERS, "INT", keep="run_id, fold, actual"
+)
 _VALUES = cells("(SELECT DISTINCT * FROM fold_values)", REGRESSORS, keep="run_id, fold, actual")
 WEIGHTED_F1 = "sum(truths * 2 * hits / (truths + claims)) / sum(truths)"
 
@@ -12,9 +14,11 @@ def class_counts(guesses: str, keys: str) -> str:
     """Per group and true class: its ``truths``, ``hits`` and the ``claims`` that a row is of it."""
     return f"""(
         SELECT * REPLACE (coalesce(claims, 0) AS claims)
-        FROM (SELECT {keys}, actual, count(*) AS truths, count(x) AS answers, count(*) FILTER (x = actual) AS hits
+        FROM (SELECT {keys}, actual, count(*) AS truths, count(x) AS answers,
+            count(*) FILTER (x = actual) AS hits
               FROM {guesses} GROUP BY ALL)
-        LEFT JOIN (SELECT {keys}, x AS actual, count(*) AS claims FROM {guesses} GROUP BY ALL) USING ({keys}, actual))"""
+        LEFT JOIN (SELECT {keys}, x AS actual, count(*) AS claims FROM {guesses}
+            GROUP BY ALL) USING ({keys}, actual))"""
 
 
 def _regression_metrics(guesses: str, keys: str) -> str:

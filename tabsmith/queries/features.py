@@ -8,13 +8,18 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsmith.cluster import materialize, small_table, work_folder
-from tabsmith.operators.construction import Combination, ConstructFeatures, fit_construction, screen_combinations
-from tabsmith.operators.conversion import Conversion, ConvertTypes
+from tabsmith.operators.construction import (
+    Combination,
+    ConstructFeatures,
+    fit_construction,
+    screen_combinations,
+)
 from tabsmith.operators.imputation import FillNumbers, fit_mean_fill
 from tabsmith.operators.scaling import fit_scaler, fit_standardize
 from tabsmith.operators.skew import ReduceSkew, fit_skew
 from tabsmith.queries.inputs import (
     ID,
+    POLICE_REPORT_AS_NUMBER,
     SENSOR_TARGET,
     SENSORS,
     saved_and_loaded,
@@ -32,24 +37,38 @@ from tabsmith.stats.moments import moments, vector_of
 from tabsmith.stats.summary import summarize
 
 RANGE_SCALED = ["claim_amount", "balance", "cover_level", "prior_claims", "form_version"]
-STORED_COMBINATIONS = [Combination("s01", "s02", "*"), Combination("s04", "s05", "-rev"), Combination("s03", "s27", "/")]
+STORED_COMBINATIONS = [
+    Combination("s01", "s02", "*"),
+    Combination("s04", "s05", "-rev"),
+    Combination("s03", "s27", "/"),
+]
 
 
 def skew_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a transform for each sensor's skew, keeping it only if it correlates better with the output."""
-    training, folder = training_part(sensor_runs(spark, data_dir)), work_folder(spark, "skew")
+    training = training_part(sensor_runs(spark, data_dir))
+    folder = work_folder(spark, "skew")
     fill, step = _fit_skew(training)
     save_state(spark, [fill, step], f"{folder}/state")
     write_table(step.apply(fill.apply(training)), f"{folder}/runs")
     found = {
-        name: (choice.skewness, choice.shift, choice.transform, choice.corr_before, choice.corr_after, choice.kept)
+        name: (
+            choice.skewness,
+            choice.shift,
+            choice.transform,
+            choice.corr_before,
+            choice.corr_after,
+            choice.kept,
+        )
         for name, choice in step.choices.items()
     }
     schema = (
         "column_name string, skewness double, shift double, transform_name string,"
         " corr_before double, corr_after double, kept boolean"
     )
-    return small_table(spark, ((name, *found.get(name, (*[None] * 5, False))) for name in SENSORS), schema)
+    return small_table(
+        spark, ((name, *found.get(name, (*[None] * 5, False))) for name in SENSORS), schema
+    )
 
 
 def skew_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +81,17 @@ def skew_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of mean-filled sensors and the output, from one matrix of moments."""
-    training, columns = training_part(sensor_runs(spark, data_dir)), sorted([*SENSORS, SENSOR_TARGET])
+    training = training_part(sensor_runs(spark, data_dir))
+    columns = sorted([*SENSORS, SENSOR_TARGET])
     seen = moments(fit_mean_fill(training, columns).or_zero().apply(training), vector_of(columns))
     matrix = seen.correlations().tolist() if seen else [[math.nan] * len(columns)] * len(columns)
     records = (
         (first, second, None if math.isnan(matrix[i][j]) else matrix[i][j])
         for (i, first), (j, second) in combinations(enumerate(columns), 2)
     )
-    return small_table(spark, records, "first_column string, second_column string, correlation double")
+    return small_table(
+        spark, records, "first_column string, second_column string, correlation double"
+    )
 
 
 def screen_pairwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,23 +100,30 @@ def screen_pairwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     standard = fit_standardize(training, SENSORS)
     parents = [name for name in SENSORS[:7] if name in standard.scales]
     judged = screen_combinations(standard.apply(training), list(standard.scales), parents)
-    records = ((one.first, one.second, one.operation, one.max_correlation, one.accepted) for one in judged)
+    records = (
+        (one.first, one.second, one.operation, one.max_correlation, one.accepted) for one in judged
+    )
     schema = "first_parent string, second_parent string, operation string, max_correlation double, accepted boolean"
     return small_table(spark, records, schema)
 
 
 def construct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose parents by mutual information, screen their combinations, and keep the three best."""
-    training, folder = training_part(sensor_runs(spark, data_dir, spread=True)), work_folder(spark, "constructed")
+    training = training_part(sensor_runs(spark, data_dir, spread=True))
+    folder = work_folder(spark, "constructed")
     standard = fit_standardize(training, SENSORS)
-    rows, features = materialize(standard.apply(training)), list(standard.scales)
+    rows = materialize(standard.apply(training))
+    features = list(standard.scales)
     information = estimated_information(rows, features, SENSOR_TARGET, continuous_target=True)
     importances = {name: found.nats for name, found in information.items()}
     step = fit_construction(rows, features, importances, SENSOR_TARGET, continuous_target=True)
     scaler = fit_scaler(step.apply(rows), list(step.named()), "standard")
     save_state(spark, [standard, step, scaler], f"{folder}/state")
     write_table(scaler.apply(step.apply(rows)), f"{folder}/runs")
-    records = ((name, one.first, one.second, one.operation, one.importance) for name, one in step.named().items())
+    records = (
+        (name, one.first, one.second, one.operation, one.importance)
+        for name, one in step.named().items()
+    )
     schema = "feature string, first_parent string, second_parent string, operation string, importance double"
     return small_table(spark, records, schema)
 
@@ -102,7 +131,9 @@ def construct_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_constructed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute stored combinations on the test runs, and scale them as in training."""
     runs = sensor_runs(spark, data_dir)
-    step = saved_and_loaded(spark, ConstructFeatures(STORED_COMBINATIONS), work_folder(spark, "combinations"))
+    step = saved_and_loaded(
+        spark, ConstructFeatures(STORED_COMBINATIONS), work_folder(spark, "combinations")
+    )
     parents = sorted({parent for pair in step.parents().values() for parent in pair})
     constructed = step.apply(fit_mean_fill(training_part(runs), parents).or_zero().apply(runs))
     scaler = fit_scaler(training_part(constructed), list(step.named()), "standard")
@@ -128,8 +159,8 @@ def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the claims' measures to their training range; the police report flag stays 0 or 1."""
     step = fit_scaler(train_claims(spark, data_dir), RANGE_SCALED, "min_max")
     save_state(spark, step, work_folder(spark, "scales"))
-    flag = ConvertTypes({"police_report": Conversion("boolean")})
-    return flag.apply(step.apply(score_claims(spark, data_dir).select(ID, *RANGE_SCALED, "police_report")))
+    claims = score_claims(spark, data_dir).select(ID, *RANGE_SCALED, "police_report")
+    return POLICE_REPORT_AS_NUMBER.apply(step.apply(claims))
 
 
 def _scale_sensors(spark: SparkSession, data_dir: str, method: str) -> DataFrame:

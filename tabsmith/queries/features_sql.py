@@ -5,12 +5,14 @@ from tabsmith.queries.inputs import SENSOR_TARGET, SENSORS
 from tabsmith.queries.inputs_sql import READINGS, RUNS, SCORE, TRAIN, cells, each, wide
 
 _SKEW = f"""
-means AS (SELECT name, avg(x) AS mean, count(DISTINCT x) > 1 AS varies FROM {READINGS} WHERE NOT is_test GROUP BY name),
+means AS (SELECT name, avg(x) AS mean, count(DISTINCT x) > 1 AS varies FROM {READINGS} WHERE NOT is_test
+    GROUP BY name),
 filled AS (SELECT * REPLACE (coalesce(x, mean) AS x) FROM {READINGS} LEFT JOIN means USING (name)),
 shapes AS (
     SELECT name, avg((x - mean) ^ 3) / stddev_pop(x) ^ 3 AS skewness, if(min(x) < 1, 1 - min(x), 0) AS shift,
            max(x) + shift AS top,
-           CASE WHEN abs(skewness) < 0.5 THEN 'sqrt' WHEN abs(skewness) < 1 THEN 'ln' ELSE 'log10' END AS transform_name
+           CASE WHEN abs(skewness) < 0.5 THEN 'sqrt' WHEN abs(skewness) < 1 THEN 'ln' ELSE 'log10' END
+               AS transform_name
     FROM filled WHERE NOT is_test AND varies GROUP BY name),
 transformed AS (
     SELECT *, greatest(if(skewness < 0, top + 1 - (x + shift), x + shift), 1) AS v,
@@ -35,37 +37,50 @@ CORRELATIONS = f"""
 WITH filled AS (
     SELECT row_id, name, coalesce(x, avg(x) OVER own) AS x, min(x) OVER own < max(x) OVER own AS varies
     FROM {cells(f"{RUNS} WHERE NOT is_test", [*SENSORS, SENSOR_TARGET])} WINDOW own AS (PARTITION BY name))
-SELECT a.name AS first_column, b.name AS second_column, corr(a.x, b.x) FILTER (a.varies AND b.varies) AS correlation
+SELECT a.name AS first_column, b.name AS second_column,
+       corr(a.x, b.x) FILTER (a.varies AND b.varies) AS correlation
 FROM filled a JOIN filled b ON a.row_id = b.row_id AND a.name < b.name GROUP BY ALL
 """
 
+_PARENTS = ["s01", "s02", "s03", "s04", "s05", "s27"]
 _NEW = ["new_feat_0", "new_feat_1", "new_feat_2"]
 CONSTRUCTED_FEATURES = f"""
 WITH filled AS (
     SELECT row_id, is_test,
-           {each("coalesce(@, avg(@) FILTER (NOT is_test) OVER (), 0) AS @", ["s01", "s02", "s03", "s04", "s05", "s27"])}
+           {each("coalesce(@, avg(@) FILTER (NOT is_test) OVER (), 0) AS @", _PARENTS)}
     FROM {RUNS}),
 combined AS (
-    SELECT row_id, is_test, s01 * s02 AS new_feat_0, s05 - s04 AS new_feat_1, s03 / if(s27 = 0, pow(2, -52), s27) AS new_feat_2
+    SELECT row_id, is_test, s01 * s02 AS new_feat_0, s05 - s04 AS new_feat_1,
+           s03 / if(s27 = 0, pow(2, -52), s27) AS new_feat_2
     FROM filled),
 entries AS {cells("combined", _NEW, keep="row_id, is_test")},
-scales AS (SELECT name, avg(x) AS mean, if(min(x) < max(x), stddev_pop(x), 1) AS width FROM entries WHERE NOT is_test GROUP BY name)
+scales AS (SELECT name, avg(x) AS mean, if(min(x) < max(x), stddev_pop(x), 1) AS width FROM entries
+    WHERE NOT is_test GROUP BY name)
 {wide("(SELECT row_id, name, (x - mean) / width AS x FROM entries LEFT JOIN scales USING (name) WHERE is_test)", _NEW)}
 """
 
 
 def _scaled(values: str, training: str, centre: str, width: str) -> str:
-    scales = f"(SELECT name, {centre} AS centre, {width} AS width FROM {training} GROUP BY name)"
-    return f"(SELECT row_id, name, (x - centre) / if(width = 0, 1, width) AS x FROM {values} LEFT JOIN {scales} USING (name))"
+    return f"""(
+        SELECT row_id, name, (x - centre) / if(width = 0, 1, width) AS x
+        FROM {values}
+        LEFT JOIN (SELECT name, {centre} AS centre, {width} AS width FROM {training} GROUP BY name)
+        USING (name))"""
 
 
 _TRAINING_READINGS = f"{READINGS} WHERE NOT is_test"
 MAX_ABS_SCALED = wide(_scaled(READINGS, _TRAINING_READINGS, "0", "max(abs(x))"), SENSORS)
 STANDARD_SCALED = wide(_scaled(READINGS, _TRAINING_READINGS, "avg(x)", "stddev_pop(x)"), SENSORS)
 ROBUST_SCALED = wide(
-    _scaled(READINGS, _TRAINING_READINGS, "median(x)", "quantile_cont(x, 0.75) - quantile_cont(x, 0.25)"), SENSORS
+    _scaled(
+        READINGS, _TRAINING_READINGS, "median(x)", "quantile_cont(x, 0.75) - quantile_cont(x, 0.25)"
+    ),
+    SENSORS,
+)
+_RANGES = _scaled(
+    cells(SCORE, RANGE_SCALED), cells(TRAIN, RANGE_SCALED), "min(x)", "max(x) - min(x)"
 )
-_RANGES = _scaled(cells(SCORE, RANGE_SCALED), cells(TRAIN, RANGE_SCALED), "min(x)", "max(x) - min(x)")
 RANGE_SCALED_CLAIMS = f"""
-FROM ({wide(_RANGES, RANGE_SCALED)}) JOIN (SELECT row_id, if(police_report, 1, 0) AS police_report FROM {SCORE}) USING (row_id)
+FROM ({wide(_RANGES, RANGE_SCALED)})
+JOIN (SELECT row_id, if(police_report, 1, 0) AS police_report FROM {SCORE}) USING (row_id)
 """

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsmith.cluster import work_folder
 from tabsmith.operators.imputation import FillNumbers, fit_mean_fill, fit_median_fill, fit_mode_fill
 from tabsmith.operators.neighbour_fill import fit_neighbour_category_fill, fit_neighbour_fill
-from tabsmith.queries.inputs import ID, SENSORS, score_claims, sensor_runs, train_claims, training_part
+from tabsmith.queries.inputs import (
+    ID,
+    SENSORS,
+    score_claims,
+    sensor_runs,
+    train_claims,
+    training_part,
+)
 from tabsmith.sources.state import save_state
 
 MODE_FILLED = ["broker_id", "district", "channel", "garage", "cover_level"]
@@ -36,12 +43,17 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing amount of all claims with the mean of its exactly five nearest training claims."""
     training, claims = _all_claims(spark, data_dir, NEIGHBOUR_FILLED)
-    return fit_neighbour_fill(training, NEIGHBOUR_FILLED, ID).gaps(claims, ["source", ID]).drop("donors")
+    return (
+        fit_neighbour_fill(training, NEIGHBOUR_FILLED, ID)
+        .gaps(claims, ["source", ID])
+        .drop("donors")
+    )
 
 
 def impute_knn_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing channel and district of all claims from the exactly nearest training claim."""
-    categories, numbers = ["channel", "district"], ["claim_amount", "odometer_km"]
+    categories = ["channel", "district"]
+    numbers = ["claim_amount", "odometer_km"]
     training, claims = _all_claims(spark, data_dir, categories + numbers)
     step = fit_neighbour_category_fill(training, categories, numbers, ID)
     return step.gaps(claims, ["source", ID]).withColumnRenamed("donor", "donor_row_id")
@@ -62,7 +74,11 @@ def _fill_sensors(
     return step.apply(runs.select(ID, *SENSORS))
 
 
-def _all_claims(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _all_claims(
+    spark: SparkSession, data_dir: str, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """The training claims, and those together with the claims to score, told apart by ``source``."""
     training = train_claims(spark, data_dir).selectExpr("'train' AS source", ID, *columns)
-    return training, training.union(score_claims(spark, data_dir).selectExpr("'score'", ID, *columns))
+    return training, training.union(
+        score_claims(spark, data_dir).selectExpr("'score'", ID, *columns)
+    )

@@ -24,7 +24,9 @@ MEAN_FILLED = _filled_by("avg")
 MEDIAN_FILLED = _filled_by("median")
 
 _MODE = mode_of("@", "train_claims", "@::VARCHAR != ''")
-MODE_FILLED_CLAIMS = f"SELECT row_id, {each(f'coalesce(@, {_MODE}) AS @', MODE_FILLED)} FROM {SCORE}"
+MODE_FILLED_CLAIMS = (
+    f"SELECT row_id, {each(f'coalesce(@, {_MODE}) AS @', MODE_FILLED)} FROM {SCORE}"
+)
 
 _MEAN_OF_FIVE = f"""
     SELECT r.source, r.row_id, '@' AS column_name,
@@ -33,15 +35,20 @@ _MEAN_OF_FIVE = f"""
     FROM (FROM claims WHERE @ IS NULL) r
     LEFT JOIN (FROM donors WHERE @ IS NOT NULL) d ON {_distance(NEIGHBOUR_FILLED)} IS NOT NULL
     GROUP BY r.source, r.row_id"""
-NEIGHBOUR_MEANS = f"WITH claims AS {_ALL_CLAIMS}, donors AS {TRAIN} FROM {union(_MEAN_OF_FIVE, NEIGHBOUR_FILLED)}"
+NEIGHBOUR_MEANS = (
+    f"WITH claims AS {_ALL_CLAIMS}, donors AS {TRAIN} FROM {union(_MEAN_OF_FIVE, NEIGHBOUR_FILLED)}"
+)
 
 _CODE = "list_position((SELECT list_sort(list_distinct(list(@))) FROM train_claims), @)::DOUBLE AS @_code"
 _FILLED = f"coalesce(@, (SELECT avg(@) FROM {TRAIN}), 0) AS @"
-_ORDER = f"({_distance(['channel_code', 'district_code', 'claim_amount', 'odometer_km'])}, d.row_id)"
+_ORDER = (
+    f"({_distance(['channel_code', 'district_code', 'claim_amount', 'odometer_km'])}, d.row_id)"
+)
 _NEAREST = f"""
     SELECT r.source, r.row_id, '@' AS column_name, min_by(d.row_id, {_ORDER}) AS donor_row_id,
            min_by(d.@, {_ORDER}) AS filled
-    FROM (FROM coded WHERE @ IS NULL) r LEFT JOIN (FROM coded WHERE source = 'train' AND @ IS NOT NULL) d ON TRUE
+    FROM (FROM coded WHERE @ IS NULL) r
+    LEFT JOIN (FROM coded WHERE source = 'train' AND @ IS NOT NULL) d ON TRUE
     GROUP BY r.source, r.row_id"""
 NEAREST_CATEGORIES = f"""
 WITH coded AS (

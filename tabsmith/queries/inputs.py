@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsmith.cluster import collect_at_most
+from tabsmith.operators.conversion import Conversion, ConvertTypes
 from tabsmith.sources.state import load_state, save_state
 from tabsmith.sources.tables import read_parquet
 
@@ -20,6 +21,7 @@ ID = "row_id"
 CLAIM_TARGETS = ["outcome", "disputed", "final_cost"]
 CLAIM_AMOUNTS = ["claim_amount", "vehicle_value", "odometer_km", "trust_score", "balance"]
 CLAIM_NUMBERS = [*CLAIM_AMOUNTS, "cover_level", "prior_claims"]
+POLICE_REPORT_AS_NUMBER = ConvertTypes({"police_report": Conversion("boolean")})
 SENSORS = [f"s{number:02d}" for number in range(1, 33)]
 SENSOR_TARGET = "output_grams"
 TICKET_TEXTS = ["subject", "device_tag", "body"]
@@ -27,7 +29,9 @@ TICKET_TEXTS = ["subject", "device_tag", "body"]
 _MAX_WORDS = 10_000
 
 
-def table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+def table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", spread_by)
 
 

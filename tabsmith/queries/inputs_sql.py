@@ -23,7 +23,9 @@ def union(template: str, names: Iterable[str]) -> str:
     return "(" + each(f"({template})", names, " UNION ALL ") + ")"
 
 
-def cells(source: str, names: Sequence[str], data_type: str = "DOUBLE", keep: str = "row_id") -> str:
+def cells(
+    source: str, names: Sequence[str], data_type: str = "DOUBLE", keep: str = "row_id"
+) -> str:
     """One row per row and column, with the column's ``name`` and its value ``x``."""
     labels, values = each("'@'", names), each(f"@::{data_type}", names)
     return f"(SELECT {keep}, unnest([{labels}]) AS name, unnest([{values}]) AS x FROM {source})"
@@ -37,11 +39,15 @@ def wide(source: str, names: Sequence[str]) -> str:
 def number_of(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    )
 
 
 def comma_number_of(text: str) -> str:
-    return number_of(f"CASE WHEN regexp_full_match({text}, '[0-9,+-]+') THEN replace({text}, ',', '.') ELSE {text} END")
+    return number_of(
+        f"CASE WHEN regexp_full_match({text}, '[0-9,+-]+') THEN replace({text}, ',', '.') ELSE {text} END"
+    )
 
 
 def date_of(text: str, *formats: str) -> str:
@@ -71,7 +77,9 @@ def three_std_outliers(values: str) -> str:
 
 
 def mode_of(name: str, source: str, condition: str = "TRUE") -> str:
-    return f"(SELECT {name} FROM {source} WHERE {name} IS NOT NULL AND {condition} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+    return f"""(
+        SELECT {name} FROM {source} WHERE {name} IS NOT NULL AND {condition}
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 
 
 def rank_of(name: str, value: str, source: str) -> str:

@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsmith.cluster import materialize, small_table, work_folder
 from tabsmith.operators.cleaning import distinct_rows
-from tabsmith.operators.outliers import count_outside, fit_outliers, quartile_fences, with_robust_z_scores
+from tabsmith.operators.outliers import (
+    count_outside,
+    fit_outliers,
+    quartile_fences,
+    with_robust_z_scores,
+)
 from tabsmith.operators.rare import fit_rare_categories
 from tabsmith.plans.reports import column_quality
-from tabsmith.queries.inputs import CLAIM_AMOUNTS, ID, SENSORS, saved_and_loaded, score_claims, sensor_runs, train_claims
+from tabsmith.queries.inputs import (
+    CLAIM_AMOUNTS,
+    ID,
+    SENSORS,
+    saved_and_loaded,
+    score_claims,
+    sensor_runs,
+    train_claims,
+)
 from tabsmith.sources.state import save_state
 from tabsmith.sources.tables import write_report
 from tabsmith.stats.cells import named_cells
@@ -18,7 +31,15 @@ from tabsmith.stats.quantiles import QUARTILES, quantile_histograms
 MEASURED = [*CLAIM_AMOUNTS, "repair_hours"]
 Z_SCORED = ["claim_amount", "odometer_km", "balance"]
 CHECKED_CATEGORIES = ["broker_id", "district", "channel", "vehicle_model", "cover_level"]
-REPORTED_CATEGORIES = ["broker_id", "district", "channel", "vehicle_model", "garage", "cover_level", "prior_claims"]
+REPORTED_CATEGORIES = [
+    "broker_id",
+    "district",
+    "channel",
+    "vehicle_model",
+    "garage",
+    "cover_level",
+    "prior_claims",
+]
 
 
 def outliers_three_std(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +60,31 @@ def outliers_iqr_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each claim's values are, in a way that the outliers themselves cannot distort."""
-    return with_robust_z_scores(train_claims(spark, data_dir).select(ID, *Z_SCORED), Z_SCORED).drop(*Z_SCORED)
+    return with_robust_z_scores(
+        train_claims(spark, data_dir).select(ID, *Z_SCORED), Z_SCORED
+    ).drop(*Z_SCORED)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every sensor's quartiles to 0.1% of its ranks, and count the readings outside their fences."""
     runs = sensor_runs(spark, data_dir)
     histograms = quantile_histograms(runs, SENSORS, QUARTILES, rank_error=0.001)
-    quartiles = {name: list(map(histogram.quantile, QUARTILES)) for name, histogram in histograms.items()}
+    quartiles = {
+        name: list(map(histogram.quantile, QUARTILES)) for name, histogram in histograms.items()
+    }
     fences = {name: quartile_fences(first, third) for name, (first, _, third) in quartiles.items()}
     outside = count_outside(runs, fences)
-    found = {name: (histograms[name].count, *quartiles[name], *fences[name], outside[name]) for name in histograms}
+    found = {
+        name: (histograms[name].count, *quartiles[name], *fences[name], outside[name])
+        for name in histograms
+    }
     schema = (
         "column_name string, value_count bigint, q1 double, median double, q3 double,"
         " low_fence double, high_fence double, outside_count bigint"
     )
-    return small_table(spark, ((name, *found.get(name, (0, *[None] * 5, 0))) for name in SENSORS), schema)
+    return small_table(
+        spark, ((name, *found.get(name, (0, *[None] * 5, 0))) for name in SENSORS), schema
+    )
 
 
 def rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +111,9 @@ def rare_categories_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each column's outliers, gaps and limits of normal values, over the distinct training claims."""
-    claims = materialize(distinct_rows(train_claims(spark, data_dir), ID).select(*MEASURED, *REPORTED_CATEGORIES))
+    claims = materialize(
+        distinct_rows(train_claims(spark, data_dir), ID).select(*MEASURED, *REPORTED_CATEGORIES)
+    )
     report = column_quality(claims, MEASURED, REPORTED_CATEGORIES)
     write_report(report, work_folder(spark, "column-quality"))
     return report

@@ -26,11 +26,14 @@ def _thresholds(source: str, names: list[str]) -> str:
         SELECT name, list(f ORDER BY f) AS frequencies, count(*) AS k,
                frequencies[(k - 1) // 100 + 1] AS at_rank, frequencies[(k - 1) // 100 + 2] AS after_rank,
                if(k < 3, 0, at_rank + (after_rank - at_rank) * ((k - 1) % 100) // 100) AS threshold
-        FROM (SELECT name, count(*) AS f FROM {cells(source, names, "VARCHAR")} WHERE x IS NOT NULL GROUP BY name, x)
+        FROM (SELECT name, count(*) AS f FROM {cells(source, names, "VARCHAR")} WHERE x IS NOT NULL
+            GROUP BY name, x)
         GROUP BY name)"""
 
 
-def _without_rare(source: str, comparison: str, frequency: str = "count(*) OVER (PARTITION BY @)") -> str:
+def _without_rare(
+    source: str, comparison: str, frequency: str = "count(*) OVER (PARTITION BY @)"
+) -> str:
     checked = "name = '@' AND (name IN ('broker_id', 'cover_level') OR 10 * k < (SELECT count(*) FROM train_claims))"
     rare = f"{frequency} {comparison} (SELECT threshold FROM thresholds WHERE {checked})"
     return f"""
@@ -42,22 +45,29 @@ _RANGE = "(quantile_cont(x, 0.75) - quantile_cont(x, 0.25))"
 _FENCES = (f"quantile_cont(x, 0.25) - 1.5 * {_RANGE}", f"quantile_cont(x, 0.75) + 1.5 * {_RANGE}")
 
 READINGS_WITHOUT_OUTLIERS = _blanked(READINGS, three_std_outliers(READINGS))
-CLAIMS_WITHOUT_OUTLIERS = _blanked(cells(SCORE, MEASURED), outliers(cells(TRAIN, MEASURED), *_FENCES))
+CLAIMS_WITHOUT_OUTLIERS = _blanked(
+    cells(SCORE, MEASURED), outliers(cells(TRAIN, MEASURED), *_FENCES)
+)
 TRAINING_WITHOUT_RARE = _without_rare("train_claims", "<")
 SCORING_WITHOUT_RARE = _without_rare(SCORE, "<=")
-SCORING_WITHOUT_STORED_RARE = _without_rare(SCORE, "<", "(SELECT sum(1) FROM train_claims t WHERE t.@ = s.@)")
+SCORING_WITHOUT_STORED_RARE = _without_rare(
+    SCORE, "<", "(SELECT sum(1) FROM train_claims t WHERE t.@ = s.@)"
+)
 
 ROBUST_Z_SCORES = f"""
-WITH offsets AS (SELECT row_id, name, x - median(x) OVER (PARTITION BY name) AS gap FROM {cells(TRAIN, Z_SCORED)}),
+WITH offsets AS (SELECT row_id, name, x - median(x) OVER (PARTITION BY name) AS gap
+    FROM {cells(TRAIN, Z_SCORED)}),
 scores AS (
-    SELECT row_id, name || '_z' AS name, 0.6475 * gap / nullif(median(abs(gap)) OVER (PARTITION BY name), 0) AS x
+    SELECT row_id, name || '_z' AS name,
+           0.6475 * gap / nullif(median(abs(gap)) OVER (PARTITION BY name), 0) AS x
     FROM offsets)
 {wide("scores", [f"{name}_z" for name in Z_SCORED])}
 """
 
 COLUMN_QUALITY = f"""
 WITH claims AS {DISTINCT_TRAIN},
-gaps AS (SELECT name, count(*) - count(x) AS missing FROM {cells("claims", REPORTED_CATEGORIES, "VARCHAR")} GROUP BY name)
+gaps AS (SELECT name, count(*) - count(x) AS missing FROM {cells("claims", REPORTED_CATEGORIES, "VARCHAR")}
+    GROUP BY name)
 SELECT name AS column_name, 'continuous' AS role, outliers AS outlier_count, missing AS missing_count,
        low AS lower_limit, high AS upper_limit
 FROM {three_std_outliers(cells("claims", MEASURED))}

@@ -15,15 +15,18 @@ from tabsmith.queries.recipes import FIXED_FEATURES, FIXED_MEASURES
 
 _PREPARED = f"""
 typed AS (
-    SELECT * REPLACE ({number_of("premium")} AS premium, {date_of("policy_start::VARCHAR", "%Y%m%d")} AS policy_start)
-    FROM (SELECT TRUE AS trains, * FROM {DISTINCT_TRAIN} UNION ALL BY NAME SELECT FALSE AS trains, * FROM {SCORE})),
+    SELECT * REPLACE ({number_of("premium")} AS premium,
+        {date_of("policy_start::VARCHAR", "%Y%m%d")} AS policy_start)
+    FROM (SELECT TRUE AS trains, * FROM {DISTINCT_TRAIN} UNION ALL BY NAME SELECT FALSE AS trains, *
+        FROM {SCORE})),
 training AS (FROM typed WHERE trains),
 blanked AS (
     SELECT trains, row_id, name, CASE WHEN x <= low OR x >= high THEN NULL ELSE x END AS x
     FROM {cells("typed", FIXED_MEASURES, keep="trains, row_id")}
     JOIN {three_std_outliers(cells("training", FIXED_MEASURES))} USING (name)),
 derived AS (
-    SELECT trains, row_id, (tow_cost IS NULL)::INT AS tow_cost_is_missing, if(police_report, 1, 0) AS police_report,
+    SELECT trains, row_id, (tow_cost IS NULL)::INT AS tow_cost_is_missing,
+           if(police_report, 1, 0) AS police_report,
            {rank_of("cover_level", "t.cover_level", "training")} AS cover_level_enc,
            year(coalesce(policy_start, {mode_of("policy_start", "training")})) AS policy_start_year
     FROM typed t),
@@ -32,13 +35,15 @@ features AS (
     UNION ALL {cells("derived", FIXED_FEATURES[3:], keep="trains, row_id")}),
 scaled AS (
     SELECT trains, row_id, name, (x - mean) / if(deviation < 1e-9, 1, deviation) AS x
-    FROM features JOIN (SELECT name, avg(x) AS mean, stddev_pop(x) AS deviation FROM features WHERE trains GROUP BY name)
+    FROM features
+    JOIN (SELECT name, avg(x) AS mean, stddev_pop(x) AS deviation FROM features WHERE trains GROUP BY name)
     USING (name))"""
 
 PREPARED_TRAINING = f"""
 WITH {_PREPARED}
 FROM ({wide("scaled WHERE trains", FIXED_FEATURES)})
-JOIN (SELECT row_id, (dense_rank() OVER (ORDER BY outcome) - 1)::INT AS outcome_enc_target FROM training) USING (row_id)
+JOIN (SELECT row_id, (dense_rank() OVER (ORDER BY outcome) - 1)::INT AS outcome_enc_target
+    FROM training) USING (row_id)
 """
 
 PREPARED_SCORING = f"WITH {_PREPARED} {wide('scaled WHERE NOT trains', FIXED_FEATURES)}"

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsmith.cluster import small_table, together, work_folder
 from tabsmith.models.importance import BOOSTED, FOREST, feature_importances
 from tabsmith.operators.cleaning import DropColumns
-from tabsmith.operators.conversion import Conversion, ConvertTypes
 from tabsmith.operators.imputation import fit_median_fill
-from tabsmith.operators.selection import MIN_RELATIVE_INFORMATION, discard_unimportant, relative_to_best
+from tabsmith.operators.selection import (
+    MIN_RELATIVE_INFORMATION,
+    discard_unimportant,
+    relative_to_best,
+)
 from tabsmith.operators.target import Target, class_target
 from tabsmith.queries.inputs import (
     CLAIM_AMOUNTS,
     CLAIM_NUMBERS,
     ID,
+    POLICE_REPORT_AS_NUMBER,
     SENSOR_TARGET,
     SENSORS,
     sensor_runs,
@@ -41,7 +45,9 @@ def mutual_info_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_info_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much each of the claims' amounts says about the outcome."""
-    information = estimated_information(train_claims(spark, data_dir), CLAIM_AMOUNTS, "outcome", continuous_target=False)
+    information = estimated_information(
+        train_claims(spark, data_dir), CLAIM_AMOUNTS, "outcome", continuous_target=False
+    )
     records = ((name, found.rows, found.nats) for name, found in information.items())
     return small_table(spark, records, "feature string, row_count bigint, mutual_info double")
 
@@ -49,40 +55,57 @@ def mutual_info_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select sensors for linear models by their mutual information with the output."""
     runs = sensor_runs(spark, data_dir, spread=True)
-    information = estimated_information(training_part(runs), SENSORS, SENSOR_TARGET, continuous_target=True)
+    information = estimated_information(
+        training_part(runs), SENSORS, SENSOR_TARGET, continuous_target=True
+    )
     step, report = _judge_information(spark, information)
     _store(step, runs)
     return report
 
 
 def select_features_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select claim features for tree models by their importance in a class-balanced random forest."""
-    claims, numbers = train_claims(spark, data_dir), [*CLAIM_NUMBERS, "form_version"]
-    fill, target = together(lambda: fit_median_fill(claims, numbers), lambda: class_target(claims, "outcome"))
-    rows = target.with_label(fill.apply(ConvertTypes({"police_report": Conversion("boolean")}).apply(claims)))
-    return _judge_shares(feature_importances(rows, ID, [*numbers, "police_report"], target.class_count, FOREST), claims)
+    """Select claim features for tree models by their importance in a class-balanced forest."""
+    claims = train_claims(spark, data_dir)
+    numbers = [*CLAIM_NUMBERS, "form_version"]
+    fill, target = together(
+        lambda: fit_median_fill(claims, numbers), lambda: class_target(claims, "outcome")
+    )
+    rows = target.with_label(fill.apply(POLICE_REPORT_AS_NUMBER.apply(claims)))
+    features = [*numbers, "police_report"]
+    importances = feature_importances(rows, ID, features, target.class_count, FOREST)
+    return _judge_shares(importances, claims)
 
 
 def select_features_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select sensors by their importance in boosted regression trees."""
     runs = sensor_runs(spark, data_dir)
-    training = Target(SENSOR_TARGET, "double").with_label(training_part(runs))
+    training = Target(SENSOR_TARGET).with_label(training_part(runs))
     filled = fit_median_fill(training, SENSORS).apply(training)
     return _judge_shares(feature_importances(filled, ID, SENSORS, 0, BOOSTED), runs)
 
 
-def _judge_information(spark: SparkSession, information: Mapping[str, Information]) -> tuple[DropColumns, DataFrame]:
+def _judge_information(
+    spark: SparkSession, information: Mapping[str, Information]
+) -> tuple[DropColumns, DataFrame]:
     relative = relative_to_best({name: found.nats for name, found in information.items()})
     step = discard_unimportant(relative, MIN_RELATIVE_INFORMATION)
-    records = ((name, found.rows, found.nats, relative[name], name not in step.columns) for name, found in information.items())
-    return step, small_table(spark, records, "feature string, row_count bigint, mutual_info double, relative double, kept boolean")
+    records = (
+        (name, found.rows, found.nats, relative[name], name not in step.columns)
+        for name, found in information.items()
+    )
+    schema = "feature string, row_count bigint, mutual_info double, relative double, kept boolean"
+    return step, small_table(spark, records, schema)
 
 
 def _judge_shares(importances: Mapping[str, float], rows: DataFrame) -> DataFrame:
     step = discard_unimportant(importances, 0.0)
     _store(step, rows)
-    records = ((name, importance, name not in step.columns) for name, importance in importances.items())
-    return small_table(rows.sparkSession, records, "feature string, importance double, kept boolean")
+    records = (
+        (name, importance, name not in step.columns) for name, importance in importances.items()
+    )
+    return small_table(
+        rows.sparkSession, records, "feature string, importance double, kept boolean"
+    )
 
 
 def _store(step: DropColumns, rows: DataFrame) -> None:

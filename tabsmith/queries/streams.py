@@ -36,34 +36,53 @@ def fit_claim_preparation(claims: DataFrame, folder: str) -> None:
         lambda: fit_scaler(claims, STREAMED_AMOUNTS, "min_max"),
         lambda: fit_encoders(claims, {"cover_level": ORDINAL}, ID),
     )
-    table = PreparedTable.start(claims, ID, dict.fromkeys([*STREAMED_AMOUNTS, "cover_level", "tow_cost", "remarks"]))
-    table = table.then(*fitted, MissingIndicators(["tow_cost"]), TextLengths(["remarks"]), DropColumns(["remarks"]))
+    table = PreparedTable.start(
+        claims, ID, dict.fromkeys([*STREAMED_AMOUNTS, "cover_level", "tow_cost", "remarks"])
+    )
+    table = table.then(
+        *fitted, MissingIndicators(["tow_cost"]), TextLengths(["remarks"]), DropColumns(["remarks"])
+    )
     save_state(claims.sparkSession, table.preparation, f"{folder}/state")
 
 
 def prepare_arriving_claims(spark: SparkSession, inbox: Inbox, folder: str) -> DataFrame:
     """Append each arriving claim's prepared features to a table, once."""
-    prepared = prepare_arrivals(spark, inbox, load_state(spark, f"{folder}/state"), folder, carried=["batch_no"])
+    prepared = prepare_arrivals(
+        spark, inbox, load_state(spark, f"{folder}/state"), folder, carried=["batch_no"]
+    )
     return prepared.selectExpr(
-        ID, "batch_no", *STREAMED_AMOUNTS, "CAST(cover_level_enc AS INT)", "tow_cost_is_missing", "remarks_chars_no"
+        ID,
+        "batch_no",
+        *STREAMED_AMOUNTS,
+        "CAST(cover_level_enc AS INT)",
+        "tow_cost_is_missing",
+        "remarks_chars_no",
     )
 
 
 def fit_cost_model(claims: DataFrame, folder: str) -> None:
     """Save a ridge regression of the final cost, with its preparation."""
     table, target = standard_claims(claims, "final_cost")
-    model = TrainedModel.single(target, "r2", table.preparation, RIDGE_REG.name, RIDGE_REG.fit(table.examples()))
+    model = TrainedModel.single(
+        target, "r2", table.preparation, RIDGE_REG.name, RIDGE_REG.fit(table.examples())
+    )
     save_state(claims.sparkSession, model, f"{folder}/state")
 
 
 def predict_arriving_claims(spark: SparkSession, inbox: Inbox, folder: str) -> DataFrame:
     """Append each arriving claim's predicted final cost to a table, once."""
-    return predict_arrivals(spark, inbox, load_state(spark, f"{folder}/state"), folder, carried=["batch_no"])
+    return predict_arrivals(
+        spark, inbox, load_state(spark, f"{folder}/state"), folder, carried=["batch_no"]
+    )
 
 
 def fit_quality_limits(claims: DataFrame, folder: str) -> None:
     """Save the outlier boundaries of the claims' amounts."""
-    save_state(claims.sparkSession, fit_outliers(claims, CLAIM_AMOUNTS, drop_sparse=False), f"{folder}/state")
+    save_state(
+        claims.sparkSession,
+        fit_outliers(claims, CLAIM_AMOUNTS, drop_sparse=False),
+        f"{folder}/state",
+    )
 
 
 def watch_arriving_claims(spark: SparkSession, inbox: Inbox, folder: str) -> DataFrame:

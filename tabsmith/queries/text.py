@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsmith.cluster import materialize, together, work_folder
 from tabsmith.functions.sql import number
-from tabsmith.functions.values import first_highest
+from tabsmith.functions.vectors import first_highest
 from tabsmith.models.examples import FEATURES, Examples
 from tabsmith.models.learners import LOG_REG
 from tabsmith.operators.target import class_target
 from tabsmith.operators.text import NormalizeText, fit_text_lengths
 from tabsmith.operators.text_vectors import TextVectors
 from tabsmith.operators.vocabulary import fit_vocabulary, relaxing_bounds
-from tabsmith.queries.inputs import ID, TICKET_TEXTS, help_tickets, stop_words, testing_part, training_part
+from tabsmith.queries.inputs import (
+    ID,
+    TICKET_TEXTS,
+    help_tickets,
+    stop_words,
+    testing_part,
+    training_part,
+)
 from tabsmith.sources.state import save_state
 from tabsmith.stats.cells import named_cells
 
@@ -33,7 +40,9 @@ def text_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each text column's terms in 5% to 99% of the training tickets, relaxing that until some are."""
-    return fit_vocabulary(training_part(help_tickets(spark, data_dir)), TICKET_TEXTS, relaxing_bounds(0.05, 0.99)).listing()
+    return fit_vocabulary(
+        training_part(help_tickets(spark, data_dir)), TICKET_TEXTS, relaxing_bounds(0.05, 0.99)
+    ).listing()
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +57,9 @@ def text_svd_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the bodies' TF-IDF vectors to components that explain 90% of their training variance."""
     tickets = materialize(help_tickets(spark, data_dir).select(ID, "is_test", "body"))
     training = training_part(tickets)
-    step = TextVectors.of(fit_vocabulary(training, ["body"], [(0.05, 0.99)]), "body").reduced(training)
+    step = TextVectors.of(
+        fit_vocabulary(training, ["body"], [(0.05, 0.99)]), "body"
+    ).reduced(training)
     save_state(spark, step, work_folder(spark, "text-components"))
     return step.with_array(tickets, "features").selectExpr(
         ID,

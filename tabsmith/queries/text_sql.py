@@ -10,7 +10,8 @@ NORMALIZED_BODIES = rf"""
 WITH cleaned AS (
     SELECT row_id, body,
            regexp_replace(
-               list_reduce(['''m', '''re', '''s', 'n''t', '''ve', '''d', '''ll'], lambda t, part: replace(t, part, ''),
+               list_reduce(['''m', '''re', '''s', 'n''t', '''ve', '''d', '''ll'], lambda t,
+                   part: replace(t, part, ''),
                            lower(regexp_replace(body, '[^\x00-\x7f]', '', 'g'))),
                '[[:punct:]]', ' ', 'g') AS plain
     FROM {TICKETS})
@@ -18,19 +19,22 @@ SELECT row_id,
        CASE WHEN regexp_full_match(body, '[0-9,+-]+') THEN replace(body, ',', '.')
             WHEN NOT contains(plain, ' ') THEN plain
             WHEN body IS NOT NULL THEN coalesce(array_to_string(
-                list_filter(string_split(plain, ' '), lambda w: w != '' AND NOT list_contains(words, w)), ' '), '')
+                list_filter(string_split(plain, ' '), lambda w: w != '' AND NOT list_contains(words, w)),
+                ' '), '')
        END AS normalized
 FROM cleaned, (SELECT list(word) AS words FROM stop_words)
 """
 
 TEXT_LENGTHS = f"""
 WITH measured AS (
-    SELECT row_id, is_test, name, coalesce(x, 'nan') AS t, length(t) AS chars, len(string_split(t, ' ')) AS pieces
+    SELECT row_id, is_test, name, coalesce(x, 'nan') AS t, length(t) AS chars,
+           len(string_split(t, ' ')) AS pieces
     FROM {_TEXTS}),
 varied AS (
     SELECT name, count(DISTINCT chars) > 1 AS by_chars, count(DISTINCT pieces) > 1 AS by_pieces
     FROM measured WHERE NOT is_test GROUP BY name HAVING 10 * count(DISTINCT t) > count(*))
-SELECT row_id, name || '_chars_no' AS feature, chars::DOUBLE AS value FROM measured JOIN varied USING (name) WHERE by_chars
+SELECT row_id, name || '_chars_no' AS feature, chars::DOUBLE AS value FROM measured JOIN varied USING (name)
+WHERE by_chars
 UNION ALL
 SELECT row_id, name || '_avg_word_len', chars / pieces FROM measured JOIN varied USING (name) WHERE by_pieces
 """
@@ -42,11 +46,13 @@ WITH counts AS (
 bounds(low, high) AS (
     VALUES (0.05, 0.99), (0, 1)
     UNION ALL
-    FROM unnest([0.045, 0.04, 0.034, 0.029, 0.023, 0.018, 0.012, 0.006, 0.001]) lows, unnest([0.99, 0.999]) highs),
+    FROM unnest([0.045, 0.04, 0.034, 0.029, 0.023, 0.018, 0.012, 0.006, 0.001]) lows,
+        unnest([0.99, 0.999]) highs),
 survivors AS (
     FROM counts, bounds, {_TRAINING_ROWS} WHERE doc_count BETWEEN low * n AND high * n
     QUALIFY rank() OVER (PARTITION BY name ORDER BY high, low DESC) = 1)
-SELECT name AS column_name, term, row_number() OVER (PARTITION BY name ORDER BY term) - 1 AS term_index, doc_count,
+SELECT name AS column_name, term, row_number() OVER (PARTITION BY name ORDER BY term) - 1 AS term_index,
+       doc_count,
        low::DOUBLE AS min_share, high::DOUBLE AS max_share
 FROM survivors
 """
@@ -57,7 +63,8 @@ WITH counts AS (
     FROM (SELECT row_id, is_test, unnest({terms_of("body")}) AS term FROM {TICKETS}) GROUP BY ALL),
 products AS (
     SELECT row_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS product
-    FROM counts JOIN (SELECT term, count(*) AS df FROM counts WHERE NOT is_test GROUP BY term) USING (term), {_TRAINING_ROWS}
+    FROM counts JOIN (SELECT term, count(*) AS df FROM counts WHERE NOT is_test GROUP BY term) USING (term),
+        {_TRAINING_ROWS}
     WHERE df BETWEEN 0.01 * n AND 0.99 * n)
 SELECT row_id, term, product / sqrt(sum(product * product) OVER (PARTITION BY row_id)) AS weight FROM products
 """

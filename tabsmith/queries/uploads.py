@@ -8,88 +8,95 @@ from tabsmith.cluster import materialize, together, work_folder
 from tabsmith.operators.splits import SEED
 from tabsmith.queries.inputs import missing_tokens, table
 from tabsmith.sources.tables import write_table
-from tabsmith.stats.lookup import Lookup
+from tabsmith.uploads import requests
 from tabsmith.uploads.ingest import ParsedUploads
-from tabsmith.uploads.parsing import file_layouts, parse_rows
+from tabsmith.uploads.parsing import Uploads, file_layouts
 from tabsmith.uploads.profiling import column_types, file_summaries
-from tabsmith.uploads.requests import scoring_runs, with_column_verdicts, with_training_files, with_verdicts
 from tabsmith.uploads.scoring import models_needed, serve_runs
 from tabsmith.uploads.store import DatasetStore, with_line_counts
-from tabsmith.uploads.tasks import detect_tasks, only_files, training_targets
+from tabsmith.uploads.tasks import detect_tasks, training_targets
 from tabsmith.uploads.training import train_data_sets
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every file with its own delimiter and header, and store its rows as arrays of cells."""
-    uploads = ParsedUploads(spark, work_folder(spark, "parsed-uploads"))
-    uploads.load(_lines(spark, data_dir), missing_tokens(spark, data_dir))
-    return uploads.rows()
+    parsed = ParsedUploads(spark, work_folder(spark, "parsed-uploads"))
+    parsed.load(_uploads(spark, data_dir))
+    return parsed.rows()
 
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the name, type and number of gaps of every column of every readable file."""
-    lines, layouts, tokens = _uploads(spark, data_dir)
-    return write_table(column_types(parse_rows(lines, layouts, tokens), layouts), work_folder(spark, "upload-schemas"))
+    uploads = _uploads(spark, data_dir)
+    schemas = column_types(uploads.rows(), uploads.layouts)
+    return write_table(schemas, work_folder(spark, "upload-schemas"))
 
 
 def upload_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each file's size, its useless and mostly missing columns, and its repeated rows."""
-    lines, layouts, tokens = _uploads(spark, data_dir)
-    return write_table(file_summaries(parse_rows(lines, layouts, tokens), layouts), work_folder(spark, "upload-summary"))
+    uploads = _uploads(spark, data_dir)
+    summaries = file_summaries(uploads.rows(), uploads.layouts)
+    return write_table(summaries, work_folder(spark, "upload-summary"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request its verdict and metric, and write the refused ones out for follow-up."""
-    judged = materialize(with_verdicts(_requests(spark, data_dir), table(spark, data_dir, "upload_lines")))
+    lines = table(spark, data_dir, "upload_lines")
+    judged = materialize(requests.with_verdicts(_requests(spark, data_dir), lines))
     write_table(judged.where("verdict != 'ok'"), work_folder(spark, "refused-requests"))
     return judged.select("request_id", "verdict", "metric")
 
 
 def detect_task_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store for each file and target asked for whether it is a classification, a regression or unusable."""
-    lines, layouts, tokens = _uploads(spark, data_dir)
+    """Store whether each file and target asked for is a classification, a regression or unusable."""
+    uploads = _uploads(spark, data_dir)
     targets = training_targets(_requests(spark, data_dir))
-    tasks = detect_tasks(targets, parse_rows(lines, only_files(layouts, targets), tokens), layouts)
+    tasks = detect_tasks(targets, uploads.rows(only=targets), uploads.layouts)
     return write_table(tasks.drop("position"), work_folder(spark, "task-types"))
 
 
 def check_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each file sent for scoring has the columns of the file that its model learned from."""
+    """Check that each file sent for scoring has the columns of the file its model learned from."""
     tests, layouts = together(
-        lambda: with_training_files(_requests(spark, data_dir)), lambda: file_layouts(_lines(spark, data_dir))
+        lambda: requests.with_training_files(_requests(spark, data_dir)),
+        lambda: file_layouts(_lines(spark, data_dir)),
     )
-    return with_column_verdicts(tests, layouts).select("request_id", "train_file_id", "verdict", "has_target")
+    checked = requests.with_column_verdicts(tests, layouts)
+    return checked.select("request_id", "train_file_id", "verdict", "has_target")
 
 
 def number_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each scoring request to the model in force at its time, and number the runs."""
-    runs = scoring_runs(_requests(spark, data_dir))
+    runs = requests.scoring_runs(_requests(spark, data_dir))
     return runs.select("request_id", "dataset", "status", "model_request_id", "run_no")
 
 
 def dataset_store_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """Merge all requests into the store of files, in several loads that share only the written state."""
+    """Merge all requests into the store of files, in loads that share only the written state."""
     root = work_folder(spark, "dataset-store")
     for load in _requests(spark, data_dir).randomSplit([1.0] * loads, SEED):
         DatasetStore(spark, root).merge(load)
-    return with_line_counts(DatasetStore(spark, root).files(), table(spark, data_dir, "upload_lines"))
+    files = DatasetStore(spark, root).files()
+    return with_line_counts(files, table(spark, data_dir, "upload_lines"))
 
 
 def train_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the best model for every file and target asked for; refusals are recorded."""
     folder = work_folder(spark, "upload-models")
-    models = _train_and_save(training_targets(_requests(spark, data_dir)), *_uploads(spark, data_dir), folder)
+    targets = training_targets(_requests(spark, data_dir))
+    models = _train_and_save(targets, _uploads(spark, data_dir), folder)
     return models.select("file_id", "target_column", "row_count", "metric", "model", "score")
 
 
 def score_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the file of every scoring request with the saved model in force; one row per request."""
+    """Predict every scoring request's file with the saved model in force; one row per request."""
     folder = work_folder(spark, "upload-scoring")
     runs, uploads = together(
-        lambda: materialize(scoring_runs(_requests(spark, data_dir))), lambda: _uploads(spark, data_dir)
+        lambda: materialize(requests.scoring_runs(_requests(spark, data_dir))),
+        lambda: _uploads(spark, data_dir),
     )
-    models = _train_and_save(models_needed(runs), *uploads, folder)
-    return write_table(serve_runs(runs, models, *uploads, f"{folder}/predictions"), f"{folder}/runs")
+    models = _train_and_save(models_needed(runs), uploads, folder)
+    return write_table(serve_runs(runs, models, uploads, f"{folder}/predictions"), f"{folder}/runs")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +104,17 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "upload_lines", ["file_id", "line_no"])
+    return table(spark, data_dir, "upload_lines", spread_by=["file_id", "line_no"])
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup, list[str]]:
-    """The lines, the files' layouts and the missing tokens."""
-    lines = _lines(spark, data_dir)
-    return lines, *together(lambda: file_layouts(lines), lambda: missing_tokens(spark, data_dir))
+def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    return Uploads.of(_lines(spark, data_dir), missing_tokens(spark, data_dir))
 
 
-def _train_and_save(targets: DataFrame, lines: DataFrame, layouts: Lookup, tokens: list[str], folder: str) -> DataFrame:
-    models, refused = train_data_sets(targets, lines, layouts, tokens)
-    return together(lambda: write_table(models, f"{folder}/models"), lambda: write_table(refused, f"{folder}/refused"))[0]
+def _train_and_save(targets: DataFrame, uploads: Uploads, folder: str) -> DataFrame:
+    models, refused = train_data_sets(targets, uploads)
+    saved, _ = together(
+        lambda: write_table(models, f"{folder}/models"),
+        lambda: write_table(refused, f"{folder}/refused"),
+    )
+    return saved

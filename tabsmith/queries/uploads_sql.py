@@ -20,12 +20,14 @@ _ROWS = f"""{_FILES},
 tokens AS (SELECT list(token) AS missing FROM missing_tokens),
 parsed AS (
     SELECT file_id, line_no, mark, names,
-           list_transform(list_resize(fields, len(names)), lambda f: if(list_contains(missing, f), NULL, f)) AS cells
+           list_transform(list_resize(fields, len(names)), lambda f: if(list_contains(missing, f), NULL, f))
+               AS cells
     FROM splits JOIN layouts USING (file_id, choice, mark), tokens
     WHERE line_no > header_line),
 records AS (FROM parsed WHERE list_count(cells) > 0),
 entries AS (
-    SELECT file_id, line_no, generate_subscripts(cells, 1) AS column_no, unnest(names) AS name, unnest(cells) AS v
+    SELECT file_id, line_no, generate_subscripts(cells, 1) AS column_no, unnest(names) AS name,
+           unnest(cells) AS v
     FROM records)"""
 
 _EVENTS = """
@@ -41,12 +43,14 @@ PARSED_ROWS = f"WITH {_ROWS} SELECT file_id, line_no, mark AS delimiter, names A
 
 COLUMN_TYPES = rf"""
 WITH {_ROWS},
-header AS (SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM layouts)
+header AS (SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
+    FROM layouts)
 SELECT file_id, column_no, column_name,
        CASE WHEN count(v) = 0 THEN 'empty'
             WHEN bool_and(v IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) THEN 'boolean'
             WHEN bool_and(regexp_full_match(v, ' *[+-]?[0-9]{{1,18}} *')) THEN 'integer'
-            WHEN bool_and(regexp_full_match(v, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')) THEN 'float'
+            WHEN bool_and(regexp_full_match(v,
+                ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')) THEN 'float'
             ELSE 'text' END AS data_type,
        count(line_no) - count(v) AS missing_count
 FROM header LEFT JOIN entries USING (file_id, column_no) GROUP BY ALL
@@ -72,7 +76,8 @@ SELECT file_id, max(n) AS row_count, count(*)::INT AS column_count,
        coalesce(list(name ORDER BY column_no) FILTER (kind = 'constant'), []) AS constant_columns,
        coalesce(list(name ORDER BY column_no) FILTER (kind = 'id'), []) AS id_columns,
        max(n - kept) AS duplicate_rows,
-       coalesce(list(name ORDER BY column_no) FILTER (kind = 'useful' AND 10 * missing > 3 * kept), []) AS sparse_columns
+       coalesce(list(name ORDER BY column_no) FILTER (kind = 'useful' AND 10 * missing > 3 * kept), [])
+           AS sparse_columns
 FROM kinds JOIN gaps USING (file_id, column_no) GROUP BY file_id
 """
 
@@ -88,7 +93,8 @@ targets AS (
 SELECT file_id, target_column,
        CASE WHEN count(line_no) = 0 THEN 'no_data' WHEN count(place) = 0 THEN 'no_target'
             WHEN count(v) < count(*) THEN 'missing_values'
-            WHEN count(x) > 0.95 * count(*) AND count(DISTINCT x) >= greatest(5, 0.002 * count(*)) THEN 'regression'
+            WHEN count(x) > 0.95 * count(*) AND count(DISTINCT x) >= greatest(5,
+                0.002 * count(*)) THEN 'regression'
             ELSE 'classification' END AS task_type,
        count(line_no) AS row_count
 FROM targets GROUP BY ALL
@@ -97,7 +103,8 @@ FROM targets GROUP BY ALL
 REQUEST_VERDICTS = """
 WITH judged AS (
     SELECT *, CASE WHEN metric_name IN ('r2', 'nrmse') THEN 'regression'
-                   WHEN metric_name IN ('f1_weighted', 'balanced_accuracy', 'precision_weighted', 'recall_weighted')
+                   WHEN metric_name IN ('f1_weighted', 'balanced_accuracy', 'precision_weighted',
+                       'recall_weighted')
                    THEN 'classification' END AS metric_task,
            CASE WHEN run_type IS NULL OR run_type NOT IN ('train', 'test', 'delete') THEN 'bad_run_type'
                 WHEN run_type = 'delete' THEN if(dataset_name IS NULL, 'missing_field', 'ok')
@@ -112,13 +119,15 @@ WITH judged AS (
     FROM (SELECT DISTINCT * FROM upload_requests))
 SELECT request_id, verdict,
        CASE WHEN verdict != 'ok' OR run_type = 'delete' THEN NULL WHEN metric_name != '-' THEN metric_name
-            WHEN task_type = 'classification' THEN 'f1_weighted' WHEN task_type = 'regression' THEN 'r2' END AS metric
+            WHEN task_type = 'classification' THEN 'f1_weighted' WHEN task_type = 'regression' THEN 'r2' END
+                AS metric
 FROM judged
 """
 
 COLUMN_VERDICTS = f"""
 WITH {_FILES},
-requests AS (SELECT *, row_number() OVER (ORDER BY received_at, request_id) AS turn FROM (SELECT DISTINCT * FROM upload_requests)),
+requests AS (SELECT *, row_number() OVER (ORDER BY received_at, request_id) AS turn
+    FROM (SELECT DISTINCT * FROM upload_requests)),
 matched AS (
     SELECT t.request_id, t.file_id, t.target_column AS target, arg_max(m.file_id, m.turn) AS train_file_id
     FROM requests t LEFT JOIN (FROM requests WHERE run_type = 'train' AND file_id IS NOT NULL) m
@@ -146,20 +155,24 @@ latest AS (
     SELECT dataset, file_name, arg_max(request_id, turn) AS request_id, arg_max(file_id, turn) AS file_id,
            count(*) AS uploads
     FROM alive GROUP BY ALL)
-SELECT *, (SELECT count(DISTINCT line_no) FROM upload_lines l WHERE l.file_id = latest.file_id) AS line_count FROM latest
+SELECT *, (SELECT count(DISTINCT line_no) FROM upload_lines l WHERE l.file_id = latest.file_id) AS line_count
+FROM latest
 """
 
 NUMBERED_RUNS = f"""
 WITH {_EVENTS},
-lives AS (SELECT *, count(*) FILTER (run_type = 'delete') OVER (PARTITION BY dataset ORDER BY turn) AS life FROM events),
+lives AS (SELECT *, count(*) FILTER (run_type = 'delete') OVER (PARTITION BY dataset ORDER BY turn) AS life
+    FROM events),
 matched AS (
     SELECT *, count(*) FILTER (run_type = 'train') OVER (PARTITION BY dataset, life ORDER BY turn) AS models,
            arg_max(request_id, turn) FILTER (run_type = 'train')
                OVER (PARTITION BY dataset, life, target_column ORDER BY turn) AS model_request_id
     FROM lives)
 SELECT request_id, dataset,
-       CASE WHEN models = 0 THEN 'no_dataset' WHEN model_request_id IS NULL THEN 'no_target' ELSE 'scored' END AS status,
+       CASE WHEN models = 0 THEN 'no_dataset' WHEN model_request_id IS NULL THEN 'no_target'
+           ELSE 'scored' END AS status,
        model_request_id,
-       nullif(count(model_request_id) OVER (PARTITION BY dataset, life, target_column ORDER BY turn), 0) - 1 AS run_no
+       nullif(count(model_request_id) OVER (PARTITION BY dataset, life, target_column ORDER BY turn), 0) - 1
+           AS run_no
 FROM matched WHERE run_type = 'test'
 """

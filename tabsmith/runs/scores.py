@@ -23,7 +23,9 @@ def by_model(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def scoreboard(guesses: DataFrame, models: Sequence[str], metric: str) -> DataFrame:
     """The metrics of ``metric``'s task per run, model and fold, and over all folds as fold -1."""
-    twice = by_model(guesses, models).withColumn("fold", F.explode(F.array("fold", F.lit(ALL_FOLDS))))
+    twice = by_model(guesses, models).withColumn(
+        "fold", F.explode(F.array("fold", F.lit(ALL_FOLDS)))
+    )
     return scores(twice, ["run_id", "model", "fold"], metric)
 
 
@@ -41,5 +43,7 @@ def ranking(guesses: DataFrame, models: Sequence[str], metric: str) -> DataFrame
         rounded.asc_nulls_last() if metric == "nrmse" else rounded.desc(),
         F.expr(f"array_position({constant(list(models), 'array<string>')}, model)"),
     )
-    placed = means.where("complete").select("run_id", "model", "score", F.row_number().over(order).alias("place"))
+    placed = means.where("complete").select(
+        "run_id", "model", "score", F.row_number().over(order).alias("place")
+    )
     return placed.withColumns({f"in_top_{size}": F.col("place") <= size for size in STACK_SIZES})

@@ -23,13 +23,17 @@ _SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session; without ``master`` the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("tabsmith").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "6g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, memory: str = "6g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session on this machine alone."""
     local = {
         "spark.sql.shuffle.partitions": str(cores),

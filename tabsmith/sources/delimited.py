@@ -23,7 +23,9 @@ MISSING_TOKENS = (
 _SPARK_TYPES = {"boolean": "BOOLEAN", "integer": "BIGINT", "float": "DOUBLE"}
 
 
-def read_delimited(spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """Read a file, or a folder of files with the same header, as a typed table.
 
     The delimiter is the first that splits the header and gives no line more fields than that. Missing
@@ -34,8 +36,12 @@ def read_delimited(spark: SparkSession, path: str, missing_tokens: Sequence[str]
     # Spark can split a file between tasks only if no record spans lines, so that mode is a last resort.
     fields = spark.read.csv(path, sep=delimiter, header=True, escape='"', multiLine=spans_lines)
     names = [quoted(name) for name in fields.columns]
-    texts = fields.selectExpr(*(f"IF({is_in(name, ['', *missing_tokens])}, NULL, {name}) AS {name}" for name in names))
-    casts = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in _infer_types(texts).items()}
+    texts = fields.selectExpr(
+        *(f"IF({is_in(name, ['', *missing_tokens])}, NULL, {name}) AS {name}" for name in names)
+    )
+    casts = {
+        name: f"try_cast({quoted(name)} AS {kind})" for name, kind in _infer_types(texts).items()
+    }
     return update_columns(texts.where(f"coalesce({', '.join(names)}) IS NOT NULL"), casts)
 
 
@@ -63,17 +69,27 @@ def _detect_layout(lines: DataFrame) -> tuple[str, bool]:
     """The delimiter, and whether a record spans lines. Then lines are no records, and the header alone decides."""
     widths = [field_count("value", delimiter) for delimiter in DELIMITERS]
     quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    extremes = lines.selectExpr(f"bool_or(({quotes}) & 1 = 1)", *(f"max({width})" for width in widths))
+    extremes = lines.selectExpr(
+        f"bool_or(({quotes}) & 1 = 1)", *(f"max({width})" for width in widths)
+    )
     header, (spans_lines, *widest) = together(lines.selectExpr(*widths).first, extremes.first)
     for delimiter, columns, most in zip(DELIMITERS, header or (), widest):
         if columns > 1 and (spans_lines or most == columns):
             return delimiter, spans_lines
-    raise UnreadableInput(f"none of the delimiters {DELIMITERS} splits the lines into the header's columns")
+    raise UnreadableInput(
+        f"none of the delimiters {DELIMITERS} splits the lines into the header's columns"
+    )
 
 
 def _infer_types(texts: DataFrame) -> dict[str, str]:
     """The Spark type of each column that is not text."""
-    cells = texts.selectExpr(f"posexplode(array({', '.join(map(quoted, texts.columns))})) AS (position, text)")
+    cells = texts.selectExpr(
+        f"posexplode(array({', '.join(map(quoted, texts.columns))})) AS (position, text)"
+    )
     kinds = cells.groupBy("position").agg(F.expr(f"bit_or({value_kind('text')}) AS kinds"))
     types = kinds.selectExpr("position", type_of_kinds("kinds")).collect()
-    return {texts.columns[position]: _SPARK_TYPES[name] for position, name in types if name in _SPARK_TYPES}
+    return {
+        texts.columns[position]: _SPARK_TYPES[name]
+        for position, name in types
+        if name in _SPARK_TYPES
+    }

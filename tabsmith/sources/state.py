@@ -40,13 +40,19 @@ def save_state(spark: SparkSession, state: Any, root: str) -> None:
         if id(value) in numbers:
             return {_TAG: "repeat", _NUMBER: numbers[id(value)]}
         fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
-        return {_TAG: _class_name(value), _NUMBER: numbers.setdefault(id(value), len(numbers)), **fields}
+        return {
+            _TAG: _class_name(value),
+            _NUMBER: numbers.setdefault(id(value), len(numbers)),
+            **fields,
+        }
 
     text = json.dumps(state, default=encode, indent=1)
     with Versions(spark, root).publish() as folder:
         if parts:
             numbered = enumerate(parts.values())
-            listing = concurrently(lambda part: _write_part(part[1], f"{folder}/part-{part[0]}"), numbered)
+            listing = concurrently(
+                lambda part: _write_part(part[1], f"{folder}/part-{part[0]}"), numbered
+            )
             files.create_text(spark, f"{folder}/parts.json", json.dumps(listing))
         files.create_text(spark, f"{folder}/state.json", text)
 
@@ -57,7 +63,9 @@ def load_state(spark: SparkSession, root: str) -> Any:
     parts, loaded = [], {}
     if files.exists(spark, f"{folder}/parts.json"):
         numbered = enumerate(json.loads(files.read_text(spark, f"{folder}/parts.json")))
-        parts = concurrently(lambda part: _read_part(spark, part[1], f"{folder}/part-{part[0]}"), numbered)
+        parts = concurrently(
+            lambda part: _read_part(spark, part[1], f"{folder}/part-{part[0]}"), numbered
+        )
 
     def decode(fields: dict[str, Any]) -> Any:
         kind = fields.pop(_TAG, None)

@@ -51,7 +51,9 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 def write_report(report: DataFrame, root: str) -> None:
     """Write a report of a few rows as one delimited file with a header; lists are joined by bars."""
-    lists = {name: F.array_join(name, "|") for name, kind in report.dtypes if kind.startswith("array")}
+    lists = {
+        name: F.array_join(name, "|") for name, kind in report.dtypes if kind.startswith("array")
+    }
     with Versions(report.sparkSession, root).publish() as folder:
         report.withColumns(lists).coalesce(1).write.csv(folder, header=True, escape='"')
 
@@ -69,7 +71,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_every: int = 16,
     ):
         self._reader = lambda *folders: spark.read.schema(schema).parquet(*folders)
         self._versions = Versions(spark, root)
@@ -93,7 +100,9 @@ class UpsertTable:
     def _batches(self) -> list[DataFrame]:
         numbers = self._versions.numbers()
         start = max((number for number in numbers if number % self._compact_every == 0), default=0)
-        return [self._reader(self._versions.folder(number)) for number in numbers if number >= start]
+        return [
+            self._reader(self._versions.folder(number)) for number in numbers if number >= start
+        ]
 
     def _newest(self, batches: Sequence[DataFrame]) -> DataFrame:
         if len(batches) == 1:

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tabsmith.functions.sql import add_columns, constant, quoted
+from tabsmith.functions.sql import add_columns, aggregate, constant, quoted
 from tabsmith.functions.values import SLOT_TYPES, category_key, slot_of
-from tabsmith.stats.cells import IS_PRESENT, SLOTS, typed_cells
+from tabsmith.stats.cells import IS_PRESENT, SLOTS, by_position, per_column, typed_cells
 from tabsmith.stats.lookup import ROW_OVERHEAD_BYTES, Lookup
 from tabsmith.stats.ranking import with_row_number
 
@@ -36,10 +36,12 @@ class Codebook:
     table_bytes: int = 0
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str], id_column: str | None = None) -> DataFrame:
-    """One row per column ``position`` and value (missing included), with its ``count`` and ``first_id``."""
+def category_counts(
+    rows: DataFrame, columns: Sequence[str], id_column: str | None = None
+) -> DataFrame:
+    """Per column ``position`` and value, missing included: its ``count`` and lowest ``first_id``."""
     cells = typed_cells(rows, columns, keep=[f"{quoted(id_column) if id_column else '0L'} AS id"])
-    return cells.groupBy("position", *SLOTS).agg(F.count("*").alias("count"), F.min("id").alias("first_id"))
+    return aggregate(cells, ["position", *SLOTS], count="count(*)", first_id="min(id)")
 
 
 def most_frequent(
@@ -61,7 +63,10 @@ def most_frequent(
 
 
 def fit_codebooks(
-    rows: DataFrame, columns: Sequence[str], by_appearance: Sequence[str] = (), id_column: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    by_appearance: Sequence[str] = (),
+    id_column: str | None = None,
 ) -> dict[str, Codebook]:
     """Number each column's categories in ascending order, or by their lowest id for ``by_appearance``."""
     leaders = most_frequent(rows, columns, INLINE_CATEGORIES + 1, id_column)
@@ -78,45 +83,63 @@ def fit_codebooks(
 def _fit_tables(
     rows: DataFrame, columns: Sequence[str], by_appearance: Sequence[str], id_column: str | None
 ) -> dict[str, Codebook]:
-    uses_id = constant([name in by_appearance for name in columns], "array<boolean>")
-    order = ["position", F.expr(f"IF({uses_id}[position], first_id, NULL)"), *SLOTS]
-    ranked = with_row_number(category_counts(rows, columns, id_column).where(IS_PRESENT), order, "rank")
-    measures = ("count(*)", "min(rank)", "min_by(rank, struct(-count, rank))", LOOKUP_BYTES)
+    """One sort ranks the categories of all columns; each column's codes start at its first rank."""
+    uses_id = by_position([name in by_appearance for name in columns], "boolean")
+    order = ["position", F.expr(f"IF({uses_id}, first_id, NULL)"), *SLOTS]
+    counts = category_counts(rows, columns, id_column).where(IS_PRESENT)
+    ranked = with_row_number(counts, order, "rank")
+    measured = per_column(
+        ranked,
+        columns,
+        start="min(rank)",
+        size="count(*)",
+        mode_code="min_by(rank, struct(-count, rank)) - min(rank)",
+        table_bytes=LOOKUP_BYTES,
+    )
     codebooks = {}
-    for position, size, start, mode, table_bytes in ranked.groupBy("position").agg(*map(F.expr, measures)).collect():
-        slot = slot_of(rows.schema[columns[position]])
-        table = ranked.where(f"position = {position}").selectExpr(f"{slot} AS key", f"rank - {start} AS code")
-        codebooks[columns[position]] = Codebook(slot, size, mode - start, (), table, table_bytes)
+    for name, facts in measured.items():
+        slot = slot_of(rows.schema[name])
+        own = ranked.where(f"position = {columns.index(name)}")
+        table = own.selectExpr(f"{slot} AS key", f"rank - {facts.pop('start')} AS code")
+        codebooks[name] = Codebook(slot, table=table, **facts)
     return codebooks
 
 
-def with_codes(rows: DataFrame, codebooks: Mapping[str, Codebook], outputs: Mapping[str, str]) -> DataFrame:
-    """Add each column's bigint code under the name in ``outputs``; null for missing and unseen values."""
-    inline = {}
+def with_codes(
+    rows: DataFrame, codebooks: Mapping[str, Codebook], outputs: Mapping[str, str]
+) -> DataFrame:
+    """Add each column's bigint code under its name in ``outputs``; null if missing or unseen."""
+    coded, inline = rows, {}
     for name, book in codebooks.items():
         key = f"try_cast({category_key(rows.schema[name])} AS {SLOT_TYPES[book.slot]})"
         if book.table is None:
             inline[outputs[name]] = f"nullif(array_position({_listed(book)}, {key}), 0) - 1"
         else:
-            rows = _translate(rows, book, key, "key", f"code AS {quoted(outputs[name])}")
-    return add_columns(rows, inline)
+            table = book.table.select("key", "code").toDF("_probe", outputs[name])
+            coded = _looked_up(coded, rows, key, Lookup(table, ["_probe"], book.table_bytes))
+    return add_columns(coded, inline)
 
 
-def with_values(rows: DataFrame, codebooks: Mapping[str, Codebook], outputs: Mapping[str, str]) -> DataFrame:
-    """The reverse of :func:`with_codes`: add the category, in its slot's type, of each code column."""
-    inline = {}
+def with_values(
+    rows: DataFrame, codebooks: Mapping[str, Codebook], outputs: Mapping[str, str]
+) -> DataFrame:
+    """The reverse of :func:`with_codes`: add each code column's category, in its slot's type."""
+    decoded, inline = rows, {}
     for name, book in codebooks.items():
+        code = f"CAST({quoted(name)} AS BIGINT)"
         if book.table is None:
-            inline[outputs[name]] = f"get({_listed(book)}, CAST({quoted(name)} AS INT))"
+            inline[outputs[name]] = f"get({_listed(book)}, CAST({code} AS INT))"
         else:
-            rows = _translate(rows, book, f"CAST({quoted(name)} AS BIGINT)", "code", f"key AS {quoted(outputs[name])}")
-    return add_columns(rows, inline)
+            table = book.table.select("code", "key").toDF("_probe", outputs[name])
+            decoded = _looked_up(decoded, rows, code, Lookup(table, ["_probe"], book.table_bytes))
+    return add_columns(decoded, inline)
 
 
 def _listed(book: Codebook) -> str:
     return constant(list(book.values), f"array<{SLOT_TYPES[book.slot]}>")
 
 
-def _translate(rows: DataFrame, book: Codebook, probe: str, known: str, wanted: str) -> DataFrame:
-    lookup = Lookup(book.table.selectExpr(f"{known} AS _probe", wanted), ["_probe"], book.table_bytes)
-    return lookup.join(add_columns(rows, {"_probe": probe})).drop("_probe")
+def _looked_up(joined: DataFrame, plain: DataFrame, probe: str, lookup: Lookup) -> DataFrame:
+    """One more join for ``joined``; the ``plain`` rows have the same keys without the earlier joins."""
+    keys = plain.selectExpr(f"{probe} AS _probe")
+    return lookup.join(add_columns(joined, {"_probe": probe}), keys_of=keys).drop("_probe")

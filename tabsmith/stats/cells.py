@@ -9,12 +9,13 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import concurrently
-from tabsmith.functions.sql import constant, quoted
+from tabsmith.functions.sql import aggregate, constant, quoted, update_columns
 from tabsmith.functions.values import SLOT_TYPES, category_key, finite, slot_of
 from tabsmith.stats.arrays import chunks
 
@@ -28,40 +29,56 @@ SKETCHES_PER_SCAN = 120
 def numeric_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``position`` and a double ``value``, null where missing, beside the ``keep`` expressions."""
     values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in columns)
-    cells = rows.selectExpr(*keep, f"posexplode(CAST(array({values}) AS ARRAY<DOUBLE>)) AS (position, value)")
-    return cells.selectExpr(*map(quoted, cells.columns[:-1]), f"{finite('value')} AS value")
+    exploded = f"posexplode(CAST(array({values}) AS ARRAY<DOUBLE>)) AS (position, value)"
+    return update_columns(rows.selectExpr(*keep, exploded), {"value": finite("value")})
 
 
 def typed_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """``position`` and the value in the slot for its type; all slots are null where it is missing."""
+    """``position`` and the value in the slot for its type; all slots are null if it is missing."""
     structs = []
     for position, name in enumerate(columns):
         field = rows.schema[name]
-        slots = (
-            f"{category_key(field) if slot == slot_of(field) else f'CAST(NULL AS {kind})'} AS {slot}"
-            for slot, kind in SLOT_TYPES.items()
-        )
-        structs.append(f"struct({position} AS position, {', '.join(slots)})")
+        slots = {slot: f"CAST(NULL AS {kind})" for slot, kind in SLOT_TYPES.items()}
+        slots[slot_of(field)] = category_key(field)
+        values = ", ".join(f"{value} AS {slot}" for slot, value in slots.items())
+        structs.append(f"struct({position} AS position, {values})")
     return rows.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
 
 
 def named_cells(rows: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
-    """Numeric columns as rows of id, ``feature`` name and ``value``: a shape that no fit can change."""
+    """Numeric columns as rows of id, ``feature`` and ``value``: a shape that no fit can change."""
     cells = numeric_cells(rows, columns, keep=[quoted(id_column)])
-    names = constant(list(columns), "array<string>")
-    return cells.selectExpr(quoted(id_column), f"{names}[position] AS feature", "value")
+    feature = by_position(columns, "string")
+    return cells.selectExpr(quoted(id_column), f"{feature} AS feature", "value")
+
+
+def by_position(values: Sequence[Any], data_type: str) -> str:
+    """The one of ``values`` that belongs to a cell's column."""
+    return f"{constant(list(values), f'array<{data_type}>')}[position]"
 
 
-def with_bin(rows: DataFrame, value: str, position: str, cuts: Sequence[Sequence[float]], name: str) -> DataFrame:
-    """Add the number of ascending ``cuts[position]`` at or below ``value``, by a binary search that compiles.
+def per_column(
+    cells: DataFrame, columns: Sequence[str], /, **measures: str
+) -> dict[str, dict[str, Any]]:
+    """Collect the named aggregates of each column that has cells."""
+    measured = aggregate(cells, ["position"], **measures).collect() if columns else []
+    by_place = {position: dict(zip(measures, values)) for position, *values in measured}
+    return {columns[position]: by_place[position] for position in sorted(by_place)}
+
+
+def with_bin(
+    rows: DataFrame, value: str, position: str, cuts: Sequence[Sequence[float]], name: str
+) -> DataFrame:
+    """Add the number of ascending ``cuts[position]`` at or below ``value``, by a binary search.
 
     Group by the result rather than filtering on it: a filter would get its own copy of every step.
     """
     bits = max(map(len, cuts)).bit_length()
-    table = constant([cut for own in cuts for cut in [*own, *[math.inf] * (2**bits - len(own))]], "array<double>")
+    padded = [[*own, *[math.inf] * (2**bits - len(own))] for own in cuts]
+    table = constant([cut for own in padded for cut in own], "array<double>")
     rows = rows.withColumn(name, F.lit(0))
     for step in (2**bit for bit in reversed(range(bits))):
-        # Bit operations, because the overflow checks of integer arithmetic would cost more than the search.
+        # Bit operations, because the overflow checks of + and * would cost more than the search.
         cut = f"{table}[shiftleft({position}, {bits}) | {name} | {step - 1}]"
         rows = rows.withColumn(name, F.expr(f"{name} | IF({cut} <= {value}, {step}, 0)"))
     return rows
@@ -72,7 +89,9 @@ def in_column_batches(statistic: Callable[..., dict]) -> Callable[..., dict]:
 
     @functools.wraps(statistic)
     def batched(rows: DataFrame, columns: Sequence[str], *arguments) -> dict:
-        results = concurrently(lambda batch: statistic(rows, batch, *arguments), chunks(columns, SKETCHES_PER_SCAN))
+        results = concurrently(
+            lambda batch: statistic(rows, batch, *arguments), chunks(columns, SKETCHES_PER_SCAN)
+        )
         return {name: value for result in results for name, value in result.items()}
 
     return batched

@@ -6,14 +6,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import materialize, small_table, task_slots
+from tabsmith.cluster import materialize, shuffle_tasks, small_table
 from tabsmith.functions.sql import column
 
+# The session setting for the largest lookup that is broadcast, and its default.
 BROADCAST_SETTING = "spark.tabsmith.broadcastBytes"
 _BROADCAST_BYTES = 64 * 2**20
+_SLICES_PER_TASK = 4
 
 # What a row takes in a broadcast hash table apart from its content.
 ROW_OVERHEAD_BYTES = 48
@@ -35,32 +37,44 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Measure a table that is already written or materialized."""
-        size = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").collect()[0][0]
+        row_bytes = f"octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}"
+        [(size,)] = table.selectExpr(f"sum({row_bytes})").collect()
         return cls(table, list(keys), size or 0)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add the table's other columns to ``rows``: by broadcast if it is small, else by shuffle."""
+    def join(
+        self, rows: DataFrame, how: str = "left", keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the table's other columns to ``rows``: by broadcast if it is small, else by shuffle.
+
+        A shuffle first counts the rows by key; ``keys_of`` can name a cheaper source of those keys.
+        """
         if self.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if rows.isStreaming:
             return rows.join(self.table, list(self.keys), how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Split each key that would overfill a task, and repeat only those keys' table rows."""
-        spark = rows.sparkSession
-        fingerprint = F.xxhash64(*(column(key).cast(self.table.schema[key].dataType) for key in self.keys))
-        parts = 4 * max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        share = max(math.ceil(rows.count() / parts), 1)
-        # Fewer than ``parts`` keys can each hold more than one part of the rows.
-        hot = rows.groupBy(fingerprint).count().where(F.col("count") > share).collect()
-        slices = small_table(spark, [(key, math.ceil(count / share)) for key, count in hot], "_hot bigint, _slices int")
-
-        def with_slices(side: DataFrame) -> DataFrame:
-            return side.join(F.broadcast(slices), fingerprint == F.col("_hot"), "left").drop("_hot")
-
-        count = F.coalesce("_slices", F.lit(1))
-        salt = F.pmod(F.hash(*map(column, rows.columns)), count)
-        salted = with_slices(rows).withColumn("_salt", salt).drop("_slices")
-        repeated = with_slices(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-        return salted.join(repeated.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
+        return self._salted_join(rows, how, self._hot_keys(rows if keys_of is None else keys_of))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(column(key).cast(self.table.schema[key].dataType) for key in self.keys))
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The hashes of the keys that would overfill a task, and the slices to cut each into."""
+        counts = materialize(rows.groupBy(self._key_hash().alias("hash")).count())
+        [(total,)] = counts.selectExpr("coalesce(sum(count), 1)").collect()
+        # Fewer than n keys can each hold more than an n-th of the rows, which bounds this list.
+        share = math.ceil(total / (_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)))
+        hot = counts.where(F.col("count") > share).collect()
+        slices = [(key_hash, math.ceil(count / share)) for key_hash, count in hot]
+        return small_table(rows.sparkSession, slices, "_hot bigint, _slices int")
+
+    def _salted_join(self, rows: DataFrame, how: str, hot_keys: DataFrame) -> DataFrame:
+        """Deal each hot key's rows into its slices, and repeat its table row for each slice."""
+        slices = F.coalesce("_slices", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(F.broadcast(hot_keys), self._key_hash() == F.col("_hot"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot", "_slices")
+
+        dealt = salted(rows, F.pmod(F.hash(*map(column, rows.columns)), slices))
+        repeated = salted(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return dealt.join(repeated, [*self.keys, "_salt"], how).drop("_salt")

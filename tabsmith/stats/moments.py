@@ -52,10 +52,14 @@ class Moments:
     def __add__(self, other: Moments) -> Moments:
         count, gap = self.count + other.count, other.mean - self.mean
         between = np.outer(gap, gap) * (self.count * other.count / count)
-        return type(self)(count, self.mean + gap * (other.count / count), self.scatter + other.scatter + between)
+        return type(self)(
+            count, self.mean + gap * (other.count / count), self.scatter + other.scatter + between
+        )
 
     def select(self, positions: Sequence[int]) -> Moments:
-        return type(self)(self.count, self.mean[list(positions)], self.scatter[np.ix_(positions, positions)])
+        return type(self)(
+            self.count, self.mean[list(positions)], self.scatter[np.ix_(positions, positions)]
+        )
 
     def correlations(self) -> np.ndarray:
         """Pearson's correlations; NaN in the row and column of a constant."""
@@ -78,9 +82,15 @@ def vector_of(columns: Sequence[str]) -> Column:
 def moment_aggregates(columns: Sequence[str]) -> list[Column]:
     """``count``, ``mean`` and ``scatter`` as SQL aggregates: the cheaper way for a handful of columns."""
     pairs = (sorted((first, second)) for first in columns for second in columns)
-    products = ", ".join(f"covar_pop({quoted(first)}, {quoted(second)}) * count(*)" for first, second in pairs)
+    products = ", ".join(
+        f"covar_pop({quoted(first)}, {quoted(second)}) * count(*)" for first, second in pairs
+    )
     means = ", ".join(f"avg({quoted(name)})" for name in columns)
-    return [F.expr("count(*) AS count"), F.expr(f"array({means}) AS mean"), F.expr(f"array({products}) AS scatter")]
+    return [
+        F.expr("count(*) AS count"),
+        F.expr(f"array({means}) AS mean"),
+        F.expr(f"array({products}) AS scatter"),
+    ]
 
 
 def grouped_moments(rows: DataFrame, vector: Column, group: Column) -> DataFrame:

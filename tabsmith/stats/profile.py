@@ -7,10 +7,9 @@ from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabsmith.functions.values import fingerprint, present
-from tabsmith.stats.cells import IS_PRESENT, SLOTS, in_column_batches, typed_cells
+from tabsmith.stats.cells import IS_PRESENT, SLOTS, in_column_batches, per_column, typed_cells
 
 # 2^14 registers give a standard error of 0.8%; the margin is twelve times that.
 _SKETCH_BITS = 14
@@ -19,6 +18,8 @@ SKETCH_MARGIN = 0.1
 
 @dataclass(frozen=True)
 class Profile:
+    """A column's number of rows, of missing values, and of distinct values that are not missing."""
+
     rows: int = 0
     missing: int = 0
     distinct: int = 0
@@ -34,22 +35,27 @@ def distinct_estimate(hashed: str) -> str:
 
 
 def exact_profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Profile]:
-    """Exact counts. Every task's distinct values are shuffled once; frequent ones combine before that."""
-    profiles = dict.fromkeys(columns, Profile())
+    """Exact counts. Each task shuffles its distinct values, so a frequent one costs no more."""
     if not columns:
-        return profiles
-    values = typed_cells(rows, columns).groupBy("position", *SLOTS).count()
-    measures = ("sum(count)", f"sum(IF({IS_PRESENT}, 0, count))", f"count_if({IS_PRESENT})")
-    for position, *counts in values.groupBy("position").agg(*map(F.expr, measures)).collect():
-        profiles[columns[position]] = Profile(*counts)
-    return profiles
+        return {}
+    measured = per_column(
+        typed_cells(rows, columns).groupBy("position", *SLOTS).count(),
+        columns,
+        rows="sum(count)",
+        missing=f"sum(IF({IS_PRESENT}, 0, count))",
+        distinct=f"count_if({IS_PRESENT})",
+    )
+    return {name: Profile(**measured.get(name, {})) for name in columns}
 
 
 @in_column_batches
 def sketched_profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Profile]:
     """Exact row and missing counts with an estimated distinct count; only sketches are shuffled."""
     fields = [rows.schema[name] for name in columns]
-    measures = (f"struct(count({present(field)}), {distinct_estimate(fingerprint(field))})" for field in fields)
+    measures = (
+        f"struct(count({present(field)}), {distinct_estimate(fingerprint(field))})"
+        for field in fields
+    )
     row_count, *measured = rows.selectExpr("count(*)", *measures).collect()[0]
     return {
         name: Profile(row_count, row_count - count, min(estimate, count))
@@ -65,11 +71,14 @@ def decisive_profiles(
     All columns are sketched. Only those whose decision changes within the sketch's margin of error
     are counted exactly, so most tables are profiled without shuffling their values.
     """
-    profiles = sketched_profiles(rows, columns)
 
     def is_close(name: str, profile: Profile) -> bool:
         error = math.floor(profile.distinct * SKETCH_MARGIN)
-        counts = (profile.distinct - error, min(profile.distinct + error, profile.rows - profile.missing))
-        return len({decide(name, replace(profile, distinct=count)) for count in counts}) > 1
+        values = profile.rows - profile.missing
+        least = replace(profile, distinct=profile.distinct - error)
+        most = replace(profile, distinct=min(profile.distinct + error, values))
+        return decide(name, least) != decide(name, most)
 
-    return profiles | exact_profiles(rows, [name for name, profile in profiles.items() if is_close(name, profile)])
+    profiles = sketched_profiles(rows, columns)
+    close = [name for name, profile in profiles.items() if is_close(name, profile)]
+    return profiles | exact_profiles(rows, close)

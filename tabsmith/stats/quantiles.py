@@ -78,26 +78,39 @@ def histograms(
         for name, histogram in found.items():
             ranks, tolerance = wanted(histogram.count)
             buckets = np.unique(histogram.buckets_of(ranks))
-            too_wide = (histogram.counts[buckets] > tolerance) & (histogram.lows[buckets] < histogram.highs[buckets])
+            too_wide = (histogram.counts[buckets] > tolerance) & (
+                histogram.lows[buckets] < histogram.highs[buckets]
+            )
             if too_wide.any():
                 coarse[name] = buckets[too_wide]
-                cuts[name] = [_cut(histogram, bucket, tolerance, max_parts) for bucket in coarse[name]]
+                cuts[name] = [
+                    _cut(histogram, bucket, tolerance, max_parts) for bucket in coarse[name]
+                ]
         if not coarse:
             return found
-        found |= {name: found[name].refined(coarse[name], parts) for name, parts in _parts(rows, cuts).items()}
+        found |= {
+            name: found[name].refined(coarse[name], parts)
+            for name, parts in _parts(rows, cuts).items()
+        }
 
 
 def quantile_histograms(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, Histogram]:
     """Histograms whose quantiles at ``shares`` are off by at most ``rank_error`` of the values."""
-    return histograms(rows, columns, lambda count: (_neighbouring_ranks(shares, count), rank_error * count))
+    return histograms(
+        rows, columns, lambda count: (_neighbouring_ranks(shares, count), rank_error * count)
+    )
 
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of every column that has a finite value."""
     found = quantile_histograms(rows, columns, shares)
-    return {name: [histogram.quantile(share) for share in shares] for name, histogram in found.items()}
+    return {
+        name: [histogram.quantile(share) for share in shares] for name, histogram in found.items()
+    }
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -126,17 +139,29 @@ def _parts(rows: DataFrame, cuts: Mapping[str, Sequence[Sequence[float]]]) -> di
     columns = list(cuts)
     lows = [[low for low, _, _ in own] for own in cuts.values()]
     cells = with_bin(numeric_cells(rows, columns), "value", "position", lows, "bin")
-    own_cut = constant([[None, *own] for own in cuts.values()], "array<array<array<double>>>") + "[position][bin]"
+    own_cut = (
+        constant([[None, *own] for own in cuts.values()], "array<array<array<double>>>")
+        + "[position][bin]"
+    )
     low, high, parts = "cut[0]", "cut[1]", "cut[2]"
     part = f"IF({parts} = 0, value, floor((value - {low}) / ({high} - {low}) * {parts}))"
-    return _counted(add_columns(cells, {"cut": own_cut}), columns, "bin", f"IF(value <= {high}, {part}, NULL)")
+    return _counted(
+        add_columns(cells, {"cut": own_cut}), columns, "bin", f"IF(value <= {high}, {part}, NULL)"
+    )
 
 
-def _counted(cells: DataFrame, columns: Sequence[str], region: str, part: str) -> dict[str, Histogram]:
+def _counted(
+    cells: DataFrame, columns: Sequence[str], region: str, part: str
+) -> dict[str, Histogram]:
     """One bucket per column, ``region`` and ``part``; cells whose part is null are left out."""
     measures = ("count(*) AS count", "min(value) AS low", "max(value) AS high")
-    buckets = cells.groupBy("position", F.expr(f"{region} AS region"), F.expr(f"{part} AS part")).agg(*map(F.expr, measures))
+    buckets = cells.groupBy(
+        "position", F.expr(f"{region} AS region"), F.expr(f"{part} AS part")
+    ).agg(*map(F.expr, measures))
     table = buckets.toArrow().drop_null()
     counts, lows, highs = (table[name].to_numpy() for name in ("count", "low", "high"))
     groups = groups_of(table["position"].to_numpy())
-    return {columns[position]: Histogram.of(counts[own], lows[own], highs[own]) for position, own in groups}
+    return {
+        columns[position]: Histogram.of(counts[own], lows[own], highs[own])
+        for position, own in groups
+    }

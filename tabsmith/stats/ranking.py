@@ -26,7 +26,9 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     numbered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offsets = accumulate(
+        (sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0
+    )
     offset = F.expr(constant(list(offsets), "array<bigint>"))[partition]
     return numbered.withColumn(name, offset + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
@@ -53,7 +55,9 @@ def with_running(
     totals = valued.groupBy(*keys, "_block").agg(
         *(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items())
     )
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     carried = totals.withColumns(over(earlier_blocks))
 
     so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(row_number))

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabsmith.functions.values import finite_number
-from tabsmith.stats.cells import numeric_cells
+from tabsmith.stats.cells import numeric_cells, per_column
 
 
 @dataclass(frozen=True)
@@ -40,25 +39,28 @@ class Summary:
 
 
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
-    summaries = dict.fromkeys(columns, Summary())
-    if not columns:
-        return summaries
-    measures = (F.expr(f"{name}(value)") for name in ("count", "avg", "stddev_pop", "skewness", "min", "max"))
-    measured = numeric_cells(rows, columns).groupBy("position").agg(F.count("*"), *measures)
-    for position, row_count, count, mean, deviation, skewness, low, high in measured.collect():
+    """Summarize all the columns in one scan."""
+    measured = per_column(
+        numeric_cells(rows, columns),
+        columns,
+        rows="count(*)",
+        count="count(value)",
         # Rounding can leave the mean of a constant column just beside its only value.
-        mean = min(max(mean, low), high) if count else None
-        summaries[columns[position]] = Summary(row_count, count, mean, deviation, skewness, low, high)
-    return summaries
+        mean="least(greatest(avg(value), min(value)), max(value))",
+        deviation="stddev_pop(value)",
+        skewness="skewness(value)",
+        low="min(value)",
+        high="max(value)",
+    )
+    return {name: Summary(**measured.get(name, {})) for name in columns}
 
 
-def correlations_with(rows: DataFrame, columns: Sequence[str], target: str) -> dict[str, float | None]:
+def correlations_with(
+    rows: DataFrame, columns: Sequence[str], target: str
+) -> dict[str, float | None]:
     """Pearson's correlation of each column with ``target``; null where either is constant."""
-    correlations = dict.fromkeys(columns)
-    if not columns:
-        return correlations
     cells = numeric_cells(rows, columns, keep=[f"{finite_number(target)} AS target"]).dropna()
-    ratio = F.expr("try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target))")
-    for position, correlation in cells.groupBy("position").agg(ratio).collect():
-        correlations[columns[position]] = correlation and min(max(correlation, -1.0), 1.0)
-    return correlations
+    # Spark's own corr raises an error on a constant.
+    ratio = "try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target))"
+    measured = per_column(cells, columns, corr=f"IF(abs({ratio}) > 1, signum({ratio}), {ratio})")
+    return {name: measured.get(name, {}).get("corr") for name in columns}

@@ -32,7 +32,9 @@ class Inbox:
         A copy may come at any time, so there is no watermark: the state holds one id per row, spread
         evenly by that id. Long-running streams should use Spark's RocksDB state store.
         """
-        files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        files = spark.readStream.schema(self.schema).option(
+            "maxFilesPerTrigger", self.files_per_batch
+        )
         return files.parquet(self.folder).dropDuplicates([self.id_column])
 
     def append(self, stream: DataFrame, folder: str) -> DataFrame:
@@ -60,4 +62,6 @@ class Inbox:
 
     def _run(self, writer: DataStreamWriter, folder: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start().awaitTermination()
+        writer.option(
+            "checkpointLocation", f"{folder}/progress"
+        ).trigger(**trigger).start().awaitTermination()

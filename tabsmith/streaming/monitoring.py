@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
-from tabsmith.functions.sql import column, literal, quoted
+from tabsmith.functions.sql import aggregate, literal
 from tabsmith.functions.values import finite_number
 from tabsmith.models.metrics import CLASS_METRICS, TALLIES, class_tallies
 from tabsmith.operators.outliers import BlankOutliers
@@ -16,17 +16,23 @@ from tabsmith.runs.scores import ALL_FOLDS, by_model
 from tabsmith.sources.tables import UpsertTable
 from tabsmith.streaming.inbox import Inbox
 
+_SCORE_KEYS = ["run_id", "model", "scope", "fold"]
 
-def track_quality(spark: SparkSession, inbox: Inbox, outliers: BlankOutliers, group: str, folder: str) -> DataFrame:
-    """Count rows, gaps and outliers per ``group`` and column in a report table, and return that table."""
+
+def track_quality(
+    spark: SparkSession, inbox: Inbox, outliers: BlankOutliers, group: str, folder: str
+) -> DataFrame:
+    """Count rows, gaps and outliers per ``group`` and column in a report table, and return that."""
     cells = ", ".join(
-        f"struct({literal(name)} AS column_name, {seen.is_normal(finite_number(name))} AS is_normal)"
-        for name, seen in outliers.found.items()
+        f"struct({literal(name)} AS column_name, {own.is_normal(finite_number(name))} AS is_normal)"
+        for name, own in outliers.found.items()
     )
-    counts = inbox.rows(spark).selectExpr(quoted(group), f"inline(array({cells}))").groupBy(column(group), "column_name").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(is_normal IS NULL) AS missing_count"),
-        F.expr("count_if(NOT is_normal) AS outlier_count"),
+    counts = aggregate(
+        inbox.rows(spark).selectExpr(group, f"inline(array({cells}))"),
+        [group, "column_name"],
+        row_count="count(*)",
+        missing_count="count_if(is_normal IS NULL)",
+        outlier_count="count_if(NOT is_normal)",
     )
     report = UpsertTable(spark, f"{folder}/report", counts.schema, [group, "column_name"])
     inbox.upsert(counts, report, folder)
@@ -34,32 +40,47 @@ def track_quality(spark: SparkSession, inbox: Inbox, outliers: BlankOutliers, gr
 
 
 def track_fold_scores(
-    spark: SparkSession, inbox: Inbox, models: Sequence[str], folder: str, metric: str = "f1_weighted"
+    spark: SparkSession,
+    inbox: Inbox,
+    models: Sequence[str],
+    folder: str,
+    metric: str = "f1_weighted",
 ) -> DataFrame:
     """Keep a score per run, model and fold, and a 'total' over the folds; returns the scoreboard.
 
-    Scores do not add up, but the tallies per class behind them do. So each row of the scoreboard keeps
-    its tallies, and a batch rescores only the rows that it touches.
+    Scores do not add up, but the tallies per class behind them do. So each row of the scoreboard
+    keeps its tallies, and a batch rescores only the rows that it touches.
     """
-    keys = ["run_id", "model", "scope", "fold"]
     schema = (
         f"run_id bigint, model string, scope string, fold int, row_count bigint, {metric} double,"
         f" tallies array<struct<class:int,{','.join(f'{tally}:bigint' for tally in TALLIES)}>>"
     )
-    scoreboard = UpsertTable(spark, f"{folder}/scoreboard", schema, keys)
-
-    def rescored(batch: DataFrame) -> DataFrame:
-        guesses = by_model(batch, models).withColumn("actual", F.expr("IF(predicted IS NULL, NULL, actual)"))
-        scopes = f"inline(array(struct('fold' AS scope, fold), struct('total' AS scope, {ALL_FOLDS} AS fold)))"
-        tallies = class_tallies(guesses, ["run_id", "model", "fold"])
-        added = materialize(tallies.selectExpr("run_id", "model", scopes, "class", *TALLIES))
-        earlier = scoreboard.read().join(added, keys, "semi").selectExpr(*keys, "inline(tallies)")
-        totals = added.unionByName(earlier).groupBy(*keys, "class").agg(*(F.sum(name).alias(name) for name in TALLIES))
-        return totals.groupBy(*keys).agg(
-            F.sum("true_rows").alias("row_count"),
-            F.expr(CLASS_METRICS[metric]).alias(metric),
-            F.collect_list(F.struct("class", *TALLIES)).alias("tallies"),
-        )
-
-    inbox.upsert(inbox.rows(spark).select("run_id", "fold", "actual", *models), scoreboard, folder, rescored)
+    scoreboard = UpsertTable(spark, f"{folder}/scoreboard", schema, _SCORE_KEYS)
+
+    def changes_of(batch: DataFrame) -> DataFrame:
+        return _rescored(scoreboard.read(), materialize(_tallies(batch, models)), metric)
+
+    guesses = inbox.rows(spark).select("run_id", "fold", "actual", *models)
+    inbox.upsert(guesses, scoreboard, folder, changes_of)
     return scoreboard.read().drop("tallies")
+
+
+def _tallies(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
+    """A batch's tallies, once for their fold and once for the total. A failed guess is not counted."""
+    answered = F.expr("IF(predicted IS NULL, NULL, actual)")
+    pairs = by_model(guesses, models).withColumn("actual", answered)
+    scopes = f"stack(2, 'fold', fold, 'total', {ALL_FOLDS}) AS (scope, fold)"
+    tallies = class_tallies(pairs, ["run_id", "model", "fold"])
+    return tallies.selectExpr("run_id", "model", scopes, "class", *TALLIES)
+
+
+def _rescored(scoreboard: DataFrame, added: DataFrame, metric: str) -> DataFrame:
+    touched = scoreboard.join(added, _SCORE_KEYS, "semi")
+    both = added.unionByName(touched.selectExpr(*_SCORE_KEYS, "inline(tallies)"))
+    sums = {tally: f"sum({tally})" for tally in TALLIES}
+    measures = {
+        "row_count": "sum(true_rows)",
+        metric: CLASS_METRICS[metric],
+        "tallies": f"collect_list(struct(class, {', '.join(TALLIES)}))",
+    }
+    return aggregate(aggregate(both, [*_SCORE_KEYS, "class"], **sums), _SCORE_KEYS, **measures)

@@ -13,11 +13,17 @@ from tabsmith.streaming.inbox import Inbox
 
 
 def prepare_arrivals(
-    spark: SparkSession, inbox: Inbox, preparation: Preparation, folder: str, carried: Sequence[str] = ()
+    spark: SparkSession,
+    inbox: Inbox,
+    preparation: Preparation,
+    folder: str,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Append each new row's id, ``carried`` columns and features to a table; returns the whole table."""
     prepared = preparation.apply(inbox.rows(spark))
-    return inbox.append(select_columns(prepared, [inbox.id_column, *carried, *preparation.features]), folder)
+    return inbox.append(
+        select_columns(prepared, [inbox.id_column, *carried, *preparation.features]), folder
+    )
 
 
 def predict_arrivals(
@@ -28,4 +34,6 @@ def predict_arrivals(
     The inbox's schema is checked against the training columns before any file is read.
     """
     predicted = model.predict(inbox.rows(spark))
-    return inbox.append(select_columns(predicted, [inbox.id_column, *carried, model.prediction_column]), folder)
+    return inbox.append(
+        select_columns(predicted, [inbox.id_column, *carried, model.prediction_column]), folder
+    )

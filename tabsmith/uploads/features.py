@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
 from tabsmith.functions.parsing import parse_comma_number, parse_separated_date
-from tabsmith.functions.sql import add_columns, exceeds, is_under
+from tabsmith.functions.sql import add_columns, aggregate, case, exceeds, is_under
 from tabsmith.functions.values import finite
 from tabsmith.operators.cleaning import MAX_MISSING_SHARE
 from tabsmith.operators.conversion import MAX_FAILED_SHARE
 from tabsmith.operators.outliers import DEVIATIONS
 from tabsmith.operators.roles import FREE_TEXT_RATIO
-from tabsmith.uploads.profiling import USELESSNESS, in_file_order, value_counts
+from tabsmith.uploads.profiling import COLUMN_KEYS, USELESSNESS, in_file_order, value_counts
 
 # A label column gets an indicator for each of its most frequent values; the rest share all zeros.
 MAX_CATEGORIES = 16
@@ -25,76 +25,90 @@ MAX_CATEGORIES = 16
 MAX_CLASSES = 64
 
 
-def _measures(cell: str) -> dict[str, str]:
-    """The readings that give a number to standardise."""
-    return {
-        "number": parse_comma_number(cell),
-        "date": f"CAST(unix_date({parse_separated_date(f'trim({cell})')}) AS DOUBLE)",
-        "length": f"ln(1 + length({cell}))",
-    }
-
-
 def file_preparations(rows: DataFrame) -> DataFrame:
-    """Per file: its ``features``, and by column whether it is ``useless`` and its most ``frequent`` values.
+    """Per file: its ``features``, and by column whether it is ``useful`` and its ``frequent`` values.
 
     A mostly missing column becomes an indicator, numbers and dates are standardised, labels are
     one-hot encoded, and free text gives its length.
     """
     values = materialize(value_counts(rows))
-    columns = _readings(values).join(_frequent_values(values), ["file_id", "position"], "left")
-    categories = f"IF(reading = 'category', slice(frequent, 1, {MAX_CATEGORIES}), array(CAST(NULL AS STRING)))"
-    features = f"transform({categories}, category -> struct(position, reading, category AS category, centre, scale))"
-    return columns.groupBy("file_id").agg(
-        in_file_order("useless IS NOT NULL").alias("useless"),
-        in_file_order("frequent").alias("frequent"),
-        F.flatten(in_file_order(f"IF(useless IS NULL, {features}, array())")).alias("features"),
+    columns = _readings(values).join(_frequent_values(values), COLUMN_KEYS, "left")
+    categories = f"IF(reading = 'category', slice(frequent, 1, {MAX_CATEGORIES}), array(NULL))"
+    feature = "struct(position, reading, category AS category, centre, scale)"
+    features = f"IF(is_useful, transform({categories}, category -> {feature}), array())"
+    return aggregate(
+        columns,
+        ["file_id"],
+        useful=in_file_order("is_useful"),
+        frequent=in_file_order("frequent"),
+        features=f"flatten({in_file_order(features)})",
     )
 
 
 def feature_values(cells: str, features: str) -> str:
-    """The feature vector of a row. Gaps take the mean, and outliers are pulled in to three deviations."""
+    """A row's feature vector. Gaps take the mean, and outliers are pulled in to three deviations."""
     cell = f"{cells}[feature.position]"
-    measured = " ".join(f"WHEN '{reading}' THEN {value}" for reading, value in _measures(cell).items())
-    standard = f"coalesce(try_divide(CASE feature.reading {measured} END - feature.centre, feature.scale), 0.0D)"
+    measure = case("feature.reading", _measures(cell))
+    standard = f"coalesce(try_divide({measure} - feature.centre, feature.scale), 0.0D)"
     return f"""transform({features}, feature -> CASE feature.reading
         WHEN 'category' THEN IF({cell} = feature.category, 1.0D, 0.0D)
         WHEN 'missing' THEN IF({cell} IS NULL, 1.0D, 0.0D)
         ELSE least(greatest({standard}, -{DEVIATIONS}.0D), {DEVIATIONS}.0D) END)"""
 
 
+def relocated(features: str, trained_names: str, names: str) -> str:
+    """The features for a file that has the training file's columns in other places."""
+    position = f"CAST(array_position({names}, {trained_names}[f.position]) - 1 AS INT)"
+    moved = f"struct({position} AS position, f.reading, f.category, f.centre, f.scale)"
+    return f"transform({features}, f -> {moved})"
+
+
+def _measures(cell: str) -> dict[str, str]:
+    """The readings that give a number to standardise."""
+    return {
+        "number": parse_comma_number(cell),
+        "date": f"CAST(unix_date({parse_separated_date(f'trim({cell})')}) AS DOUBLE)",
+        "length": f"ln(1 + length({cell}))",
+    }
+
+
 def _readings(values: DataFrame) -> DataFrame:
+    """Each column's ``reading`` and, for one that gives a number, its ``centre`` and ``scale``."""
     measures = _measures("value")
-    sums = [
-        f"sum(IF(as_{reading} IS NULL, 0, count)) AS {reading}_rows, sum(count * as_{reading}) AS {reading}_sum,"
-        f" sum(count * as_{reading} * as_{reading}) AS {reading}_squares"
-        for reading in measures
-    ]
-    measured = add_columns(values, {f"as_{reading}": value for reading, value in measures.items()})
-    columns = measured.groupBy("file_id", "position").agg(
-        F.expr(f"{USELESSNESS} AS useless"),
-        F.expr("sum(count) AS row_count"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr(f"struct({', '.join(sums)}) AS sums"),
-    ).select("*", "sums.*")
-    # Every present value has a length, so ``length_rows`` counts them.
-    reading = f"""CASE WHEN {exceeds("row_count - length_rows", MAX_MISSING_SHARE, "row_count")} THEN 'missing'
-        WHEN {is_under("length_rows - date_rows", MAX_FAILED_SHARE, "length_rows")} THEN 'date'
-        WHEN {is_under("length_rows - number_rows", MAX_FAILED_SHARE, "length_rows")} THEN 'number'
-        WHEN distinct_values > {MAX_CATEGORIES} AND {exceeds("distinct_values", FREE_TEXT_RATIO, "row_count")} THEN 'length'
+    sums = {}
+    for name in measures:
+        rows = f"sum(IF({name} IS NULL, 0, count))"
+        mean = finite(f"try_divide(sum(count * {name}), {rows})")
+        mean_square = finite(f"try_divide(sum(count * {name} * {name}), {rows})")
+        sums[name] = f"struct({rows} AS rows, {mean} AS mean, {mean_square} AS mean_square)"
+    columns = aggregate(
+        add_columns(values, measures),
+        COLUMN_KEYS,
+        is_useful=f"({USELESSNESS}) IS NULL",
+        cells="sum(count)",
+        present="sum(IF(value IS NULL, 0, count))",
+        kinds="count(value)",
+        **sums,
+    )
+    reading = f"""CASE WHEN {exceeds("cells - present", MAX_MISSING_SHARE, "cells")} THEN 'missing'
+        WHEN {is_under("present - date.rows", MAX_FAILED_SHARE, "present")} THEN 'date'
+        WHEN {is_under("present - number.rows", MAX_FAILED_SHARE, "present")} THEN 'number'
+        WHEN kinds > {MAX_CATEGORIES} AND {exceeds("kinds", FREE_TEXT_RATIO, "cells")} THEN 'length'
         ELSE 'category' END"""
-
-    def mean_of(part: str) -> str:
-        cases = " ".join(f"WHEN '{name}' THEN try_divide({name}_{part}, {name}_rows)" for name in measures)
-        return finite(f"CASE reading {cases} END")
-
-    columns = add_columns(add_columns(columns, {"reading": reading}), {"centre": mean_of("sum")})
-    scale = f"sqrt(greatest({mean_of('squares')} - centre * centre, 0.0D)) AS scale"
-    return columns.selectExpr("file_id", "position", "useless", "reading", "centre", scale)
+    columns = add_columns(columns, {"reading": reading})
+    columns = add_columns(columns, {"own": case("reading", {name: name for name in measures})})
+    return columns.selectExpr(
+        *COLUMN_KEYS,
+        "is_useful",
+        "reading",
+        "own.mean AS centre",
+        "sqrt(greatest(own.mean_square - own.mean * own.mean, 0.0D)) AS scale",
+    )
 
 
 def _frequent_values(values: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("file_id", "position").orderBy(F.desc("count"), "value"))
-    leaders = values.where("value IS NOT NULL").withColumn("place", place).where(F.col("place") <= MAX_CLASSES)
-    return leaders.groupBy("file_id", "position").agg(
-        F.expr("sort_array(collect_list(struct(place, value))).value AS frequent")
-    )
+    by_frequency = Window.partitionBy(*COLUMN_KEYS).orderBy(F.desc("count"), "value")
+    ranked = values.dropna().withColumn("place", F.row_number().over(by_frequency))
+    leaders = ranked.where(F.col("place") <= MAX_CLASSES)
+    frequent = "sort_array(collect_list(struct(place, value))).value"
+    return aggregate(leaders, COLUMN_KEYS, frequent=frequent)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import together
+from tabsmith.cluster import concurrently
+from tabsmith.functions.sql import aggregate
 from tabsmith.sources.versions import Versions
 from tabsmith.stats.lookup import Lookup
-from tabsmith.uploads.parsing import file_layouts, parse_rows
+from tabsmith.uploads.parsing import Uploads
 
 _SCHEMAS = {
-    "rows": "file_id bigint, line_no bigint, delimiter string, column_names array<string>, cells array<string>, load int",
+    "rows": (
+        "file_id bigint, line_no bigint, delimiter string, column_names array<string>,"
+        " cells array<string>, load int"
+    ),
     "files": "file_id bigint, readable boolean, load int",
 }
 
@@ -25,13 +27,17 @@ class ParsedUploads:
         self._spark = spark
         self._loads = Versions(spark, root)
 
-    def load(self, lines: DataFrame, missing_tokens: Sequence[str]) -> None:
-        """Parse and store whole files, along with the list of which of them were readable."""
-        layouts, number = file_layouts(lines), self._loads.next_number()
-        rows = parse_rows(lines, layouts, missing_tokens).withColumn("load", F.lit(number))
-        listed = layouts.table.selectExpr("file_id", "delimiter IS NOT NULL AS readable", f"{number} AS load")
+    def load(self, uploads: Uploads) -> None:
+        """Store the files' rows, along with the list of which files were readable."""
+        files = uploads.layouts.table.selectExpr("file_id", "delimiter IS NOT NULL AS readable")
+        parts = {"rows": uploads.rows(), "files": files}
+        number = self._loads.next_number()
         with self._loads.publish(number) as folder:
-            together(lambda: rows.write.parquet(f"{folder}/rows"), lambda: listed.write.parquet(f"{folder}/files"))
+
+            def write(part: str) -> None:
+                parts[part].withColumn("load", F.lit(number)).write.parquet(f"{folder}/{part}")
+
+            concurrently(write, parts)
 
     def rows(self) -> DataFrame:
         """The current rows of every readable file."""
@@ -44,8 +50,8 @@ class ParsedUploads:
     def _current(self, part: str) -> DataFrame:
         rows = self._all_loads(part)
         if len(self._loads.numbers()) > 1:
-            latest = Lookup.of(self._all_loads("files").groupBy("file_id").agg(F.max("load").alias("latest")), ["file_id"])
-            rows = latest.join(rows).where("load = latest").drop("latest")
+            latest = aggregate(self._all_loads("files"), ["file_id"], latest="max(load)")
+            rows = Lookup.of(latest, ["file_id"]).join(rows).where("load = latest").drop("latest")
         return rows.drop("load")
 
     def _all_loads(self, part: str) -> DataFrame:

@@ -3,44 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabsmith.functions.fields import DELIMITERS, field_count, fields_by
-from tabsmith.functions.sql import is_in, literal
+from tabsmith.functions.fields import DELIMITERS, field_count, fields
+from tabsmith.functions.sql import add_columns, aggregate, case, is_in, literal
 from tabsmith.stats.lookup import Lookup
 
 
 def file_layouts(lines: DataFrame) -> Lookup:
-    """Per file: ``header_line``, ``delimiter`` and ``column_names``; the last two are null if unreadable.
+    """Per file: its ``header_line`` and, unless it is unreadable, ``delimiter`` and ``column_names``.
 
-    The header is the first non-empty line. The delimiter is the first that splits it and gives no line
-    more fields than it has. One aggregate tries all delimiters on all lines.
+    The header is the first non-empty line. The delimiter is the first that splits it and gives no
+    line more fields than it has. One aggregate tries all delimiters on all lines.
     """
-    widest = (F.expr(f"max({field_count('line_text', mark)}) AS widest_{i}") for i, mark in enumerate(DELIMITERS))
-    files = lines.where("line_text != ''").groupBy("file_id").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header"), *widest
+    widest = {f"widest_{number}": delimiter for number, delimiter in enumerate(DELIMITERS)}
+    files = aggregate(
+        lines.where("line_text != ''"),
+        ["file_id"],
+        header_line="min(line_no)",
+        header="min_by(line_text, line_no)",
+        **{name: f"max({field_count('line_text', mark)})" for name, mark in widest.items()},
     )
-    cases = (
-        f"WHEN widest_{i} > 1 AND widest_{i} = {field_count('header', mark)} THEN {literal(mark)}"
-        for i, mark in enumerate(DELIMITERS)
+    choices = (
+        f"WHEN {name} > 1 AND {name} = {field_count('header', mark)} THEN {literal(mark)}"
+        for name, mark in widest.items()
+    )
+    layouts = add_columns(files, {"delimiter": f"CASE {' '.join(choices)} END"}).selectExpr(
+        "file_id", "header_line", "delimiter", f"{_own_fields('header')} AS column_names"
     )
-    chosen = files.selectExpr("file_id", "header_line", "header", f"CASE {' '.join(cases)} END AS delimiter")
-    layouts = chosen.withColumn("column_names", F.expr(fields_by("header", "delimiter"))).drop("header")
     return Lookup.of(layouts, ["file_id"])
 
 
-def parse_rows(lines: DataFrame, layouts: Lookup, missing_tokens: Sequence[str]) -> DataFrame:
-    """One row per data line of each readable file in ``layouts``, with its layout and ``cells``.
+@dataclass(frozen=True)
+class Uploads:
+    """The ``lines`` of whole files, with their ``layouts`` and the texts that mean "no value"."""
 
-    There are as many cells as columns; absent fields and missing tokens are null. A line delivered
-    twice counts once, and a line without any value is dropped.
-    """
-    once = lines.where("line_text != ''").select("file_id", "line_no", "line_text").distinct()
-    data = layouts.join(once, "inner").where("delimiter IS NOT NULL AND line_no > header_line")
-    cell = f"IF({is_in('field', missing_tokens)}, NULL, field)"
-    cells = f"zip_with({fields_by('line_text', 'delimiter')}, column_names, (field, name) -> {cell})"
-    # Filtering inside the generator keeps the optimizer from parsing each line again for the filter.
-    with_values = f"filter(array({cells}), cells -> exists(cells, cell -> cell IS NOT NULL))"
-    return data.selectExpr("*", f"explode({with_values}) AS cells").drop("line_text", "header_line")
+    lines: DataFrame
+    layouts: Lookup
+    missing_tokens: Sequence[str]
+
+    @classmethod
+    def of(cls, lines: DataFrame, missing_tokens: Sequence[str]) -> Uploads:
+        return cls(lines, file_layouts(lines), missing_tokens)
+
+    def rows(self, only: DataFrame | None = None) -> DataFrame:
+        """One row per data line of each readable file, or of ``only`` the ``file_id`` values given.
+
+        A row has its layout and as many ``cells`` as columns; absent fields and missing tokens are
+        null. A line delivered twice counts once, and a line without any value is dropped.
+        """
+        layouts = self.layouts
+        if only is not None:
+            wanted = layouts.table.join(only.select("file_id").distinct(), "file_id", "semi")
+            layouts = replace(layouts, table=wanted)
+        lines = self.lines.where("line_text != ''").select("file_id", "line_no", "line_text")
+        data = layouts.join(lines.distinct(), "inner")
+        data = data.where("delimiter IS NOT NULL AND line_no > header_line")
+
+        cell = f"IF({is_in('field', self.missing_tokens)}, NULL, field)"
+        cells = f"zip_with({_own_fields('line_text')}, column_names, (field, name) -> {cell})"
+        # A filter outside the generator would get its own copy of the parsing.
+        with_values = f"filter(array({cells}), cells -> exists(cells, cell -> cell IS NOT NULL))"
+        return data.selectExpr(
+            "file_id", "line_no", "delimiter", "column_names", f"explode({with_values}) AS cells"
+        )
+
+
+def _own_fields(line: str) -> str:
+    """The fields of a line by the ``delimiter`` in its row."""
+    return case("delimiter", {delimiter: fields(line, delimiter) for delimiter in DELIMITERS})

@@ -2,76 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tabsmith.cluster import materialize
 from tabsmith.functions.parsing import type_of_kinds, value_kind
-from tabsmith.functions.sql import exceeds, literal
+from tabsmith.functions.sql import aggregate, exceeds, literal
 from tabsmith.operators.cleaning import MAX_MISSING_SHARE
 from tabsmith.stats.lookup import Lookup
 
 _INTEGER = r"^[+-]?[0-9]++\z"
 
-# An aggregate over one column's value counts: 'constant', 'identifier', or null for a useful column.
+COLUMN_KEYS = ["file_id", "position"]
+# An aggregate over one column's value counts: 'constant', 'identifier', or null if it is useful.
 USELESSNESS = f"""CASE WHEN count(value) <= 1 THEN 'constant'
     WHEN count_if(value RLIKE {literal(_INTEGER)}) = sum(count) THEN 'identifier' END"""
 
 
-def cells_of(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("file_id", "posexplode(cells) AS (position, value)")
-
-
 def value_counts(rows: DataFrame) -> DataFrame:
     """The ``count`` of every ``value``, null included, at every ``position`` of every file."""
-    return cells_of(rows).groupBy("file_id", "position", "value").count()
+    return _cells(rows).groupBy(*COLUMN_KEYS, "value").count()
 
 
-def in_file_order(value: str) -> Column:
+def in_file_order(value: str) -> str:
     """An aggregate over a file's columns: an array with one value each, as long as the header."""
-    return F.expr(f"sort_array(collect_list(struct(position, {value} AS value))).value")
+    return f"sort_array(collect_list(struct(position, {value} AS value))).value"
+
+
+def masked(cells: str, used: str) -> str:
+    """The cells with nulls where ``used`` is false, so that rows compare on the others alone."""
+    return f"zip_with({cells}, {used}, (cell, is_used) -> IF(is_used, cell, NULL))"
 
 
 def column_types(rows: DataFrame, layouts: Lookup) -> DataFrame:
     """Every column of every readable file, with the narrowest type that fits all its values."""
-    seen = cells_of(rows).groupBy("file_id", "position").agg(
-        F.expr(f"bit_or({value_kind('value')}) AS kinds"), F.expr("count_if(value IS NULL) AS missing")
+    seen = aggregate(
+        _cells(rows),
+        COLUMN_KEYS,
+        kinds=f"bit_or({value_kind('value')})",
+        missing="count_if(value IS NULL)",
     )
-    columns = layouts.table.selectExpr("file_id", "posexplode(column_names) AS (position, column_name)")
-    return columns.join(seen, ["file_id", "position"], "left").selectExpr(
+    header = layouts.table.selectExpr("file_id", "posexplode(column_names) AS (position, name)")
+    return header.join(seen, COLUMN_KEYS, "left").selectExpr(
         "file_id",
         "position + 1 AS column_no",
-        "column_name",
+        "name AS column_name",
         f"{type_of_kinds('kinds')} AS data_type",
         "coalesce(missing, 0) AS missing_count",
     )
 
 
 def file_summaries(rows: DataFrame, layouts: Lookup) -> DataFrame:
-    """Each file's size, its constant and identifier columns, then its repeated rows and sparse columns."""
+    """Each file's size and useless columns and, apart from those, its copies and sparse columns."""
     rows = materialize(rows.select("file_id", "cells"))
-    columns = value_counts(rows).groupBy("file_id", "position").agg(
-        F.sum("count").alias("row_count"), F.expr(f"{USELESSNESS} AS useless")
+    files = Lookup.of(_useless_columns(rows), ["file_id"])
+    compared = files.join(rows, "inner").selectExpr(
+        "file_id", f"{masked('cells', 'used')} AS cells"
     )
-    per_file = columns.groupBy("file_id").agg(F.max("row_count").alias("row_count"), in_file_order("useless").alias("useless"))
-    files = Lookup.of(per_file, ["file_id"])
-
-    useful_cells = "zip_with(cells, useless, (cell, reason) -> IF(reason IS NULL, cell, NULL)) AS cells"
-    distinct = files.join(rows, "inner").selectExpr("file_id", useful_cells).distinct()
-    gaps = cells_of(distinct).groupBy("file_id", "position").agg(
-        F.count("*").alias("distinct_rows"), F.expr(f"{exceeds('count_if(value IS NULL)', MAX_MISSING_SHARE, 'count(*)')} AS sparse")
-    )
-    remaining = gaps.groupBy("file_id").agg(F.max("distinct_rows").alias("distinct_rows"), in_file_order("sparse").alias("sparse"))
-
-    def names_where(condition: str) -> str:
-        return f"filter(column_names, (name, i) -> {condition})"
-
-    return remaining.join(files.table, "file_id").join(layouts.table, "file_id").selectExpr(
+    found = _sparse_columns(compared.distinct()).join(files.table, "file_id")
+    return found.join(layouts.table, "file_id").selectExpr(
         "file_id",
         "row_count",
         "size(column_names) AS column_count",
-        f"{names_where('''useless[i] = 'constant' ''')} AS constant_columns",
-        f"{names_where('''useless[i] = 'identifier' ''')} AS id_columns",
+        "filter(column_names, (name, i) -> reasons[i] = 'constant') AS constant_columns",
+        "filter(column_names, (name, i) -> reasons[i] = 'identifier') AS id_columns",
         "row_count - distinct_rows AS duplicate_rows",
-        f"{names_where('useless[i] IS NULL AND sparse[i]')} AS sparse_columns",
+        "filter(column_names, (name, i) -> used[i] AND sparse[i]) AS sparse_columns",
+    )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("file_id", "posexplode(cells) AS (position, value)")
+
+
+def _useless_columns(rows: DataFrame) -> DataFrame:
+    columns = aggregate(value_counts(rows), COLUMN_KEYS, cells="sum(count)", reason=USELESSNESS)
+    return aggregate(
+        columns,
+        ["file_id"],
+        row_count="max(cells)",
+        reasons=in_file_order("reason"),
+        used=in_file_order("reason IS NULL"),
+    )
+
+
+def _sparse_columns(distinct_rows: DataFrame) -> DataFrame:
+    is_sparse = exceeds("count_if(value IS NULL)", MAX_MISSING_SHARE, "count(*)")
+    columns = aggregate(_cells(distinct_rows), COLUMN_KEYS, cells="count(*)", is_sparse=is_sparse)
+    return aggregate(
+        columns, ["file_id"], distinct_rows="max(cells)", sparse=in_file_order("is_sparse")
     )

@@ -6,52 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
-from tabsmith.functions.sql import is_in
+from tabsmith.functions.sql import add_columns, case, is_in, literal
 from tabsmith.models.metrics import DEFAULT_METRIC, METRICS
 from tabsmith.plans.job import BUDGET_RANGES
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import BLOCK_ROWS, with_row_number, with_running
 
-# The fields of a request's budget, by the part of a training budget that each sets.
-_BUDGET_FIELDS = {"recipes": "configurations_no", "trials": "iterations", "folds": "folds_number"}
+# The fields of a request's budget, with the least and the most that each may be.
+_BUDGET_FIELDS = {
+    "configurations_no": BUDGET_RANGES["recipes"],
+    "iterations": BUDGET_RANGES["trials"],
+    "folds_number": BUDGET_RANGES["folds"],
+}
 
 _HAS_UPLOAD = "file_id IS NOT NULL AND file_name IS NOT NULL AND target_column IS NOT NULL"
 # Null for an unknown run type.
-_IS_COMPLETE = f"""CASE run_type WHEN 'train' THEN {_HAS_UPLOAD}
+_IS_COMPLETE = f"""CASE run_type
+    WHEN 'train' THEN {_HAS_UPLOAD}
     WHEN 'test' THEN {_HAS_UPLOAD} AND train_file_name IS NOT NULL
     WHEN 'delete' THEN dataset_name IS NOT NULL END"""
 _TRAINING_FILE = "IF(run_type = 'train', file_name, train_file_name)"
 # A data set is named after its training file, without the extension.
-_DATASET = f"IF(run_type = 'delete', dataset_name, left({_TRAINING_FILE}, length({_TRAINING_FILE}) - 4))"
+_DATASET = f"""IF(run_type = 'delete', dataset_name,
+    left({_TRAINING_FILE}, length({_TRAINING_FILE}) - length('.csv')))"""
 
 
 def with_verdicts(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each distinct request with its ``verdict`` ('ok' or the first fault) and the ``metric`` to use."""
-    contents = Lookup.of(lines.select("file_id").distinct().withColumn("has_content", F.lit(True)), ["file_id"])
+    """Each distinct request with its ``verdict`` ('ok' or its first fault) and its ``metric``."""
     metric_fits = " OR ".join(
-        f"(coalesce(task_type, '{task}') = '{task}' AND {is_in('metric_name', [DEFAULT_METRIC, *names])})"
-        for task, names in METRICS.items()
+        f"coalesce(task_type, '{task}') = '{task}'"
+        f" AND {is_in('metric_name', [DEFAULT_METRIC, *metrics])}"
+        for task, metrics in METRICS.items()
     )
     out_of_range = " OR ".join(
-        f"budget.{field} NOT BETWEEN {BUDGET_RANGES[part][0]} AND {min(BUDGET_RANGES[part][1], 2**31)}"
-        for part, field in _BUDGET_FIELDS.items()
+        f"budget.{field} NOT BETWEEN {literal(least)} AND {literal(most)}"
+        for field, (least, most) in _BUDGET_FIELDS.items()
     )
     verdict = f"""CASE WHEN ({_IS_COMPLETE}) IS NULL THEN 'bad_run_type'
         WHEN NOT ({_IS_COMPLETE}) THEN 'missing_field'
         WHEN run_type = 'delete' THEN 'ok'
         WHEN has_content IS NULL THEN 'no_content'
-        WHEN NOT {is_in('task_type', list(METRICS))} THEN 'bad_task'
+        WHEN NOT {is_in("task_type", list(METRICS))} THEN 'bad_task'
         WHEN NOT ({metric_fits}) THEN 'bad_metric'
         WHEN {out_of_range} THEN 'bad_budget'
         ELSE 'ok' END"""
-    defaults = " ".join(f"WHEN '{task}' THEN '{names[0]}'" for task, names in METRICS.items())
-    metric = f"coalesce(nullif(metric_name, '{DEFAULT_METRIC}'), CASE task_type {defaults} END)"
-    judged = contents.join(requests.dropDuplicates(["request_id"])).selectExpr(*requests.columns, f"{verdict} AS verdict")
-    return judged.selectExpr("*", f"IF(verdict = 'ok' AND run_type != 'delete', {metric}, NULL) AS metric")
+    default = case("task_type", {task: literal(metrics[0]) for task, metrics in METRICS.items()})
+    metric = f"""IF(verdict = 'ok' AND run_type != 'delete',
+        coalesce(nullif(metric_name, '{DEFAULT_METRIC}'), {default}), NULL)"""
+
+    contents = lines.selectExpr("file_id", "TRUE AS has_content").distinct()
+    checked = Lookup.of(contents, ["file_id"]).join(requests.dropDuplicates(["request_id"]))
+    judged = checked.selectExpr(*requests.columns, f"{verdict} AS verdict")
+    return add_columns(judged, {"metric": metric})
 
 
 def dataset_events(requests: DataFrame) -> DataFrame:
-    """The distinct requests that have all their fields, each with the ``dataset`` that it concerns."""
+    """The distinct requests that have all their fields, each with the ``dataset`` it concerns."""
     fields = ("request_id", "received_at", "run_type", "file_id", "file_name", "target_column")
     return requests.where(_IS_COMPLETE).selectExpr(f"{_DATASET} AS dataset", *fields).distinct()
 
@@ -62,17 +72,25 @@ def scoring_runs(requests: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     A model is in force from its train request until its data set is deleted. Runs count from 0 per
     data set and target; retraining continues the count and a delete restarts it.
     """
+    latest = {
+        "last_train": (F.max, F.expr("IF(run_type = 'train', turn, -1)")),
+        "last_delete": (F.max, F.expr("IF(run_type = 'delete', turn, -1)")),
+    }
     events = _in_order(dataset_events(requests))
-    last = {f"last_{kind}": (F.max, F.expr(f"IF(run_type = '{kind}', turn, -1)")) for kind in ("train", "delete")}
-    events = materialize(with_running(events, ["dataset"], "turn", last, block_rows).where("run_type != 'delete'"))
+    events = materialize(with_running(events, ["dataset"], "turn", latest, block_rows))
 
     # Keyed by the last delete as well, a data set's lives before and after it never meet.
     life = ["dataset", "last_delete", "target_column"]
     model = F.expr("IF(run_type = 'train', struct(turn, request_id, file_id), NULL)")
-    tests = materialize(with_running(events, life, "turn", {"model": (F.max, model)}, block_rows).where("run_type = 'test'"))
-    counted = with_running(tests, life, "turn", {"runs": (F.sum, F.expr("IF(model IS NULL, NULL, 1L)"))}, block_rows)
-    status = "CASE WHEN last_train <= last_delete THEN 'no_dataset' WHEN model IS NULL THEN 'no_target' ELSE 'scored' END"
-    return counted.selectExpr(
+    events = with_running(events, life, "turn", {"model": (F.max, model)}, block_rows)
+    tests = materialize(events.where("run_type = 'test'"))
+    is_scored = F.expr("IF(model IS NULL, NULL, 1L)")
+    tests = with_running(tests, life, "turn", {"runs": (F.sum, is_scored)}, block_rows)
+
+    status = """CASE WHEN last_train <= last_delete THEN 'no_dataset'
+        WHEN model IS NULL THEN 'no_target'
+        ELSE 'scored' END"""
+    return tests.selectExpr(
         "request_id",
         "dataset",
         "target_column",
@@ -84,26 +102,29 @@ def scoring_runs(requests: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     )
 
 
-def with_training_files(requests: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each distinct test request with the ``train_file_id`` last trained under its name and target."""
-    relevant = requests.where("run_type = 'test' OR run_type = 'train' AND file_id IS NOT NULL")
-    fields = ("request_id", "received_at", "run_type", "file_id", "target_column", f"{_TRAINING_FILE} AS name")
-    events = _in_order(relevant.selectExpr(*fields).distinct())
-    trained = F.expr("IF(run_type = 'train' AND name IS NOT NULL AND target_column IS NOT NULL, struct(turn, file_id), NULL)")
-    matched = with_running(events, ["name", "target_column"], "turn", {"trained": (F.max, trained)}, block_rows)
+def with_training_files(requests: DataFrame) -> DataFrame:
+    """Each distinct test request with the ``train_file_id`` last sent for its name and target."""
+    relevant = requests.where(f"run_type = 'test' OR run_type = 'train' AND {_HAS_UPLOAD}")
+    fields = ("request_id", "received_at", "run_type", "file_id", "target_column")
+    events = _in_order(relevant.selectExpr(*fields, f"{_TRAINING_FILE} AS name").distinct())
+    trained = F.expr("IF(run_type = 'train', struct(turn, file_id), NULL)")
+    matched = with_running(events, ["name", "target_column"], "turn", {"trained": (F.max, trained)})
     return matched.where("run_type = 'test'").selectExpr(
         "request_id", "file_id", "target_column", "trained.file_id AS train_file_id"
     )
 
 
 def with_column_verdicts(tests: DataFrame, layouts: Lookup) -> DataFrame:
-    """Compare the header of each row's ``file_id`` with that of its ``train_file_id``, apart from the target.
+    """Compare the headers of each row's ``file_id`` and ``train_file_id``, apart from the target.
 
     Adds both headers (``column_names``, ``train_names``), the ``verdict`` and ``has_target``.
     """
-    headers = Lookup(layouts.table.select("file_id", "column_names"), ["file_id"], layouts.size)
-    train_headers = Lookup(headers.table.toDF("train_file_id", "train_names"), ["train_file_id"], layouts.size)
-    given, wanted = (f"array_remove({names}, target_column)" for names in ("column_names", "train_names"))
+    headers = layouts.table.select("file_id", "column_names")
+    for names in (["file_id", "column_names"], ["train_file_id", "train_names"]):
+        tests = Lookup(headers.toDF(*names), names[:1], layouts.size).join(tests)
+
+    given = "array_remove(column_names, target_column)"
+    wanted = "array_remove(train_names, target_column)"
     verdict = f"""CASE WHEN train_file_id IS NULL THEN 'no_model'
         WHEN column_names IS NULL OR train_names IS NULL THEN 'unreadable'
         WHEN size(array_except({wanted}, {given})) > 0 THEN 'absent_columns'
@@ -111,7 +132,7 @@ def with_column_verdicts(tests: DataFrame, layouts: Lookup) -> DataFrame:
         WHEN {given} != {wanted} THEN 'other_order'
         ELSE 'match' END"""
     has_target = "IF(train_names IS NULL, NULL, array_contains(column_names, target_column))"
-    return train_headers.join(headers.join(tests)).selectExpr("*", f"{verdict} AS verdict", f"{has_target} AS has_target")
+    return add_columns(tests, {"verdict": verdict, "has_target": has_target})
 
 
 def _in_order(events: DataFrame) -> DataFrame:

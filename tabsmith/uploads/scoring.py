@@ -1,60 +1,51 @@
-"""Serving every scoring request in one job."""
+"""Serving every scoring request in one job.
 
-from __future__ import annotations
+Requests that send the same content to the same model share one numbered result, so the work grows
+with the different requests rather than with their repeats.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabsmith.cluster import materialize, task_slots
-from tabsmith.functions.values import first_highest
+from tabsmith.cluster import materialize, shuffle_tasks
+from tabsmith.functions.sql import add_columns, aggregate
 from tabsmith.sources.tables import write_table
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
-from tabsmith.uploads.features import feature_values
-from tabsmith.uploads.parsing import parse_rows
+from tabsmith.uploads.features import feature_values, relocated
+from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.requests import with_column_verdicts
-from tabsmith.uploads.tasks import only_files
-from tabsmith.uploads.training import default_scores, label_of, model_outputs
+from tabsmith.uploads.training import default_scores, label_of, with_predicted
 
-_PAIR = ["file_id", "train_file_id", "target_column"]
+_MODEL_KEYS = ["train_file_id", "target_column"]
+_RESULT_KEYS = ["file_id", *_MODEL_KEYS]
 _BLOCK_LINES = 2_000
 
 
 def models_needed(runs: DataFrame) -> DataFrame:
     """The ``file_id`` and ``target_column`` of every model that the scoring runs use."""
-    return runs.where("status = 'scored'").selectExpr("train_file_id AS file_id", "target_column").distinct()
+    scored = runs.where("status = 'scored'")
+    return scored.selectExpr("train_file_id AS file_id", "target_column").distinct()
 
 
-def serve_runs(
-    runs: DataFrame, models: DataFrame, lines: DataFrame, layouts: Lookup, missing_tokens: Sequence[str], root: str
-) -> DataFrame:
-    """Predict the file of each of :func:`~tabsmith.uploads.requests.scoring_runs` with its saved model.
+def serve_runs(runs: DataFrame, models: DataFrame, uploads: Uploads, root: str) -> DataFrame:
+    """Predict the file of each of the scoring ``runs`` with its saved model.
 
-    Rows and predictions go to a new table under ``root``, in one folder per ``result_no``. Requests
-    that send the same content to the same model share a result, so the work grows with the different
-    requests rather than with their repeats. Returns the runs with ``result_no``, ``row_count``,
-    ``metric`` and ``score``; ``status`` also tells of refused models and of unfitting columns.
+    Rows and predictions go to a new table under ``root``, in one folder per ``result_no``. Returns
+    the runs with that number, ``row_count``, ``metric`` and ``score``. Their ``status`` now also
+    tells of data sets that training refused ('no_model') and of columns that do not fit.
     """
-    pairs = with_column_verdicts(runs.where("status = 'scored'").select(*_PAIR).distinct(), layouts)
-    saved = models.selectExpr("file_id AS train_file_id", "target_column", "metric", "features", "classes", "weights")
-    pairs = Lookup.of_stored(saved, ["train_file_id", "target_column"]).join(pairs).withColumn(
-        "refusal", F.expr("IF(weights IS NULL, 'no_model', nullif(verdict, 'match'))")
+    results = _numbered_results(runs, models, uploads.layouts)
+    served = results.where("refusal IS NULL")
+    predictions = materialize(_predict(uploads.rows(only=served), served))
+    written = predictions.select("result_no", "line_no", "column_names", "cells", "prediction")
+    write_table(written, root, partition_by=["result_no"])
+
+    measured = results.select(*_RESULT_KEYS, "refusal", "result_no", "metric").join(
+        _measure(predictions), "result_no", "left"
     )
-    # Refusals sort last, which leaves the results numbered without gaps.
-    pairs = with_row_number(pairs, ["refusal", *_PAIR], "result_no")
-    served = pairs.where("refusal IS NULL")
-
-    rows = parse_rows(lines, only_files(layouts, served), missing_tokens)
-    written = write_table(_predict(rows, served), root, partition_by=["result_no"])
-    # One scan of the many small folders serves both the counts and the scores.
-    judged = materialize(written.select("result_no", "is_class", "actual", "predicted"))
-    sizes = judged.groupBy("result_no").agg(F.count("*").alias("row_count"))
-    known = judged.where("actual IS NOT NULL AND NOT (is_class AND actual < 0)")
-    measured = sizes.join(default_scores(known, ["result_no"]), "result_no", "left")
-    results = Lookup.of(pairs.select(*_PAIR, "refusal", "result_no", "metric").join(measured, "result_no", "left"), _PAIR)
-    return results.join(runs).selectExpr(
+    return Lookup.of(measured, _RESULT_KEYS).join(runs).selectExpr(
         "request_id",
         "dataset",
         "target_column",
@@ -67,30 +58,49 @@ def serve_runs(
     )
 
 
-def _predict(rows: DataFrame, served: DataFrame) -> DataFrame:
-    """Every row once per result of its file, with the ``prediction`` as text and as a number."""
-    # The target may be absent, so each feature finds its cell again by name.
-    place = "CAST(array_position(column_names, train_names[one.position]) - 1 AS INT) AS position"
-    features = f"transform(features, one -> struct({place}, one.reading, one.category, one.centre, one.scale)) AS features"
-    target = "CAST(array_position(column_names, target_column) - 1 AS INT) AS target"
-    results = Lookup.of_stored(served.selectExpr("result_no", features, target, "classes", "weights"), ["result_no"])
-
-    # A file meets its results block by block, so a long file with many results is spread over many tasks.
-    rows = materialize(rows.selectExpr("file_id", f"line_no DIV {_BLOCK_LINES} AS block", "line_no", "column_names", "cells"))
-    meetings = rows.select("file_id", "block").distinct().join(served.select("file_id", "result_no"), "file_id")
-    spark = rows.sparkSession
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    paired = rows.join(meetings, ["file_id", "block"]).repartition(tasks, "result_no", "block")
+def _numbered_results(runs: DataFrame, models: DataFrame, layouts: Lookup) -> DataFrame:
+    """Each different pair of content and model, with that model and any ``refusal``."""
+    pairs = runs.where("status = 'scored'").select(*_RESULT_KEYS).distinct()
+    saved = models.withColumnRenamed("file_id", "train_file_id")
+    saved = saved.select(*_MODEL_KEYS, "metric", "features", "classes", "weights")
+    pairs = Lookup.of_stored(saved, _MODEL_KEYS).join(with_column_verdicts(pairs, layouts))
+    refusal = "IF(weights IS NULL, 'no_model', nullif(verdict, 'match'))"
+    # Refusals sort last, which leaves the results numbered without gaps.
+    order = ["refusal", *_RESULT_KEYS]
+    return with_row_number(add_columns(pairs, {"refusal": refusal}), order, "result_no")
 
-    values = f"explode(array({feature_values('cells', 'features')})) AS values"
-    outputs = results.join(paired, "inner").selectExpr("*", values).selectExpr("*", f"{model_outputs('weights', 'values')} AS outputs")
-    return outputs.selectExpr(
+
+def _predict(rows: DataFrame, served: DataFrame) -> DataFrame:
+    """Every row once per result of its file, with its ``prediction`` as text and as a label."""
+    models = served.selectExpr(
         "result_no",
-        "line_no",
-        "column_names",
-        "cells",
-        f"coalesce(classes[{first_highest('outputs')}], CAST(outputs[0] AS STRING)) AS prediction",
+        "classes",
+        "weights",
         "classes IS NOT NULL AS is_class",
+        f"{relocated('features', 'train_names', 'column_names')} AS features",
+        "CAST(array_position(column_names, target_column) - 1 AS INT) AS target",
+    )
+    paired = Lookup.of_stored(models, ["result_no"]).join(_per_result(rows, served), "inner")
+    # As a generator the vector is computed once, not again inside the loop over the classes.
+    values = f"explode(array({feature_values('cells', 'features')})) AS values"
+    return with_predicted(paired.selectExpr("*", values)).selectExpr(
+        *("result_no", "line_no", "column_names", "cells", "is_class", "predicted"),
+        "IF(is_class, classes[CAST(predicted AS INT)], CAST(predicted AS STRING)) AS prediction",
         f"{label_of('get(cells, target)')} AS actual",
-        f"IF(classes IS NULL, outputs[0], {first_highest('outputs')}) AS predicted",
     )
+
+
+def _per_result(rows: DataFrame, served: DataFrame) -> DataFrame:
+    """A file meets its results block by block, so a long or popular one is spread over tasks."""
+    rows = materialize(add_columns(rows, {"block": f"line_no DIV {_BLOCK_LINES}"}))
+    blocks = rows.select("file_id", "block").distinct()
+    meetings = blocks.join(served.select("file_id", "result_no"), "file_id")
+    paired = rows.join(meetings, ["file_id", "block"])
+    return paired.repartition(shuffle_tasks(rows.sparkSession), "result_no", "block")
+
+
+def _measure(predictions: DataFrame) -> DataFrame:
+    """Each result's size, and its score on the rows that came with a known target."""
+    sizes = aggregate(predictions, ["result_no"], row_count="count(*)")
+    known = predictions.where("actual IS NOT NULL AND NOT (is_class AND actual < 0)")
+    return sizes.join(default_scores(known, ["result_no"]), "result_no", "left")

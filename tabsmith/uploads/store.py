@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsmith.functions.sql import aggregate
 from tabsmith.sources.tables import write_parquet
 from tabsmith.sources.versions import Versions
 from tabsmith.stats.lookup import Lookup
@@ -15,8 +16,8 @@ class DatasetStore:
     """Uploads replace files of the same name, and a delete removes its whole data set.
 
     The state is each data set's last delete and the uploads after it. Merging is then a union and a
-    filter, so it gives the same result however requests are cut into loads, and when they come late or
-    twice. Each load is published whole; a new instance continues from the last.
+    filter, so it gives the same result however requests are cut into loads, and when they come late
+    or twice. Each load is published whole; a new instance continues from the last.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -24,29 +25,39 @@ class DatasetStore:
         self._versions = Versions(spark, root)
 
     def merge(self, requests: DataFrame) -> None:
-        events = dataset_events(requests).withColumn("moment", F.struct("received_at", "request_id"))
-        deletes = events.where("run_type = 'delete'").select("dataset", F.col("moment").alias("deleted"))
-        uploads = events.where("run_type != 'delete'").select("dataset", "file_name", "moment", "file_id")
+        """Take in one load of requests."""
+        moment = F.struct("received_at", "request_id").alias("moment")
+        events = dataset_events(requests)
+        deletes = events.where("run_type = 'delete'").select("dataset", moment)
+        uploads = events.where("run_type != 'delete'")
+        uploads = uploads.select("dataset", "file_name", "file_id", moment)
         if self._versions.numbers():
-            stored = self._versions.latest()
-            deletes = deletes.union(self._spark.read.schema(deletes.schema).parquet(f"{stored}/deletes"))
-            uploads = uploads.union(self._spark.read.schema(uploads.schema).parquet(f"{stored}/uploads")).distinct()
+            deletes = deletes.union(self._stored("deletes"))
+            uploads = uploads.union(self._stored("uploads")).distinct()
 
         with self._versions.publish() as folder:
-            deletes = write_parquet(deletes.groupBy("dataset").agg(F.max("deleted").alias("deleted")), f"{folder}/deletes")
-            alive = Lookup.of_stored(deletes, ["dataset"]).join(uploads).where("deleted IS NULL OR moment > deleted")
+            last = aggregate(deletes, ["dataset"], deleted="max(moment)")
+            lookup = Lookup.of_stored(write_parquet(last, f"{folder}/deletes"), ["dataset"])
+            alive = lookup.join(uploads).where("deleted IS NULL OR moment > deleted")
             alive.drop("deleted").write.parquet(f"{folder}/uploads")
 
     def files(self) -> DataFrame:
-        """One row per stored file: its latest ``request_id`` and ``file_id``, and its number of ``uploads``."""
-        uploads = self._spark.read.parquet(f"{self._versions.latest()}/uploads")
-        latest = uploads.groupBy("dataset", "file_name").agg(
-            F.max(F.struct("moment", "file_id")).alias("last"), F.count("*").alias("uploads")
+        """One row per file: its latest ``request_id`` and ``file_id``, and its number of ``uploads``."""
+        files = aggregate(
+            self._stored("uploads"),
+            ["dataset", "file_name"],
+            last="max(struct(moment, file_id))",
+            uploads="count(*)",
         )
-        return latest.select("dataset", "file_name", "last.moment.request_id", "last.file_id", "uploads")
+        latest = ("last.moment.request_id", "last.file_id")
+        return files.select("dataset", "file_name", *latest, "uploads")
+
+    def _stored(self, part: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._versions.latest()}/{part}")
 
 
 def with_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the number of different lines of each row's ``file_id``."""
-    counts = Lookup.of(lines.groupBy("file_id").agg(F.count_distinct("line_no").alias("line_count")), ["file_id"])
-    return counts.join(files).selectExpr(*files.columns, "coalesce(line_count, 0) AS line_count")
+    counts = aggregate(lines, ["file_id"], lines="count(DISTINCT line_no)")
+    counted = Lookup.of(counts, ["file_id"]).join(files)
+    return counted.selectExpr(*files.columns, "coalesce(lines, 0) AS line_count")

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabsmith.functions.parsing import parse_decimal
-from tabsmith.functions.sql import is_under
+from tabsmith.functions.sql import add_columns, aggregate, is_under
 from tabsmith.operators.conversion import MAX_FAILED_SHARE
 from tabsmith.operators.roles import MIN_CONTINUOUS_RATIO, MIN_CONTINUOUS_VALUES
 from tabsmith.operators.target import CLASSIFICATION, REGRESSION
 from tabsmith.stats.lookup import Lookup
+from tabsmith.uploads.profiling import COLUMN_KEYS
+
+_TASK_TYPE = f"""CASE WHEN row_count IS NULL THEN 'no_data'
+    WHEN position < 0 THEN 'no_target'
+    WHEN has_missing THEN 'missing_values'
+    WHEN {is_under("failed", MAX_FAILED_SHARE, "row_count")}
+        AND distinct_numbers >= {MIN_CONTINUOUS_VALUES}
+        AND NOT {is_under("distinct_numbers", MIN_CONTINUOUS_RATIO, "row_count")}
+        THEN '{REGRESSION}'
+    ELSE '{CLASSIFICATION}' END"""
 
 
 def training_targets(requests: DataFrame) -> DataFrame:
     """The distinct ``file_id`` and ``target_column`` that some request wants to train on."""
-    return requests.where("run_type = 'train'").select("file_id", "target_column").dropna().distinct()
-
-
-def only_files(layouts: Lookup, wanted: DataFrame) -> Lookup:
-    """The layouts of the files in ``wanted``, so that no other file is parsed."""
-    return replace(layouts, table=layouts.table.join(wanted.select("file_id"), "file_id", "semi"))
+    trains = requests.where("run_type = 'train'")
+    return trains.select("file_id", "target_column").dropna().distinct()
 
 
 def detect_tasks(targets: DataFrame, rows: DataFrame, layouts: Lookup) -> DataFrame:
@@ -31,30 +34,28 @@ def detect_tasks(targets: DataFrame, rows: DataFrame, layouts: Lookup) -> DataFr
     That is regression for numbers with many distinct values, otherwise classification; or else the
     reason for refusal: 'no_data', 'no_target' or 'missing_values'.
     """
-    placed = targets.join(layouts.table, "file_id", "left").selectExpr(
-        "file_id", "target_column", "CAST(array_position(column_names, target_column) - 1 AS INT) AS position"
+    position = "CAST(array_position(column_names, target_column) - 1 AS INT) AS position"
+    placed = layouts.join(targets).selectExpr("file_id", "target_column", position)
+    return placed.join(_column_facts(rows, placed), COLUMN_KEYS, "left").selectExpr(
+        "file_id",
+        "target_column",
+        "position",
+        f"{_TASK_TYPE} AS task_type",
+        "coalesce(row_count, 0) AS row_count",
     )
-    wanted = Lookup.of(placed.groupBy("file_id").agg(F.collect_set("position").alias("positions")), ["file_id"])
-    picked = "inline(transform(positions, position -> struct(position, get(cells, position) AS value)))"
-    cells = wanted.join(rows.select("file_id", "cells"), "inner").selectExpr("file_id", f"{picked} AS (position, value)")
-    numbers = cells.groupBy(
-        "file_id", "position", F.expr("value IS NULL AS is_missing"), F.expr(f"{parse_decimal('value')} AS number")
-    ).count()
-    facts = numbers.groupBy("file_id", "position").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("bool_or(is_missing) AS has_missing"),
-        F.expr("sum(IF(number IS NULL, count, 0)) AS failed"),
-        F.expr("count(number) AS distinct_numbers"),
-    )
-    is_continuous = (
-        f"{is_under('failed', MAX_FAILED_SHARE, 'row_count')} AND distinct_numbers >= {MIN_CONTINUOUS_VALUES}"
-        f" AND NOT {is_under('distinct_numbers', MIN_CONTINUOUS_RATIO, 'row_count')}"
-    )
-    task = f"""CASE WHEN row_count IS NULL THEN 'no_data'
-        WHEN position < 0 THEN 'no_target'
-        WHEN has_missing THEN 'missing_values'
-        WHEN {is_continuous} THEN '{REGRESSION}'
-        ELSE '{CLASSIFICATION}' END"""
-    return placed.join(facts, ["file_id", "position"], "left").selectExpr(
-        "file_id", "target_column", "position", f"{task} AS task_type", "coalesce(row_count, 0) AS row_count"
+
+
+def _column_facts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What decides a task, for the ``wanted`` columns only. Position -1 just counts the rows."""
+    by_file = aggregate(wanted, ["file_id"], positions="collect_set(position)")
+    picked = "inline(transform(positions, i -> struct(i, get(cells, i)))) AS (position, value)"
+    cells = Lookup.of(by_file, ["file_id"]).join(rows, "inner").selectExpr("file_id", picked)
+    cells = add_columns(cells, {"is_missing": "value IS NULL", "number": parse_decimal("value")})
+    return aggregate(
+        cells.groupBy(*COLUMN_KEYS, "is_missing", "number").count(),
+        COLUMN_KEYS,
+        row_count="sum(count)",
+        has_missing="bool_or(is_missing)",
+        failed="sum(IF(number IS NULL, count, 0))",
+        distinct_numbers="count(number)",
     )

@@ -1,15 +1,14 @@
 """Training a model for every uploaded data set in one job.
 
-There are many data sets of very uneven size, so neither a Spark ML fit for each nor one task for each
-would do. Instead all rows are reduced together to moments per data set and fold. The models here need
-nothing else, so every fold of every model is solved from those few matrices, and a second pass over
-the rows scores them all.
+There are many data sets of very uneven size, so neither a Spark ML fit for each nor one task for
+each would do. Instead all rows are reduced together to moments per data set and fold. The models
+here need nothing else, so every fold of every model is solved from those few matrices, and a second
+pass over the rows scores them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,61 +16,78 @@ from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize, task_slots, together
 from tabsmith.functions.parsing import parse_number
-from tabsmith.functions.values import first_highest, linear_value
+from tabsmith.functions.sql import add_columns, aggregate, case, literal
+from tabsmith.functions.vectors import first_highest, linear_values
 from tabsmith.models.linear import discriminant_weights, lasso_weights, ridge_weights
 from tabsmith.models.metrics import METRICS, classification_scores, regression_scores
 from tabsmith.operators.splits import LARGE_TABLE_FOLDS, SEED, SMALL_TABLE_FOLDS, SMALL_TABLE_ROWS
-from tabsmith.operators.target import CLASSIFICATION, REGRESSION
+from tabsmith.operators.target import CLASSIFICATION
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.moments import Moments, grouped_moments, merged
 from tabsmith.stats.ranking import with_row_number
 from tabsmith.uploads.features import feature_values, file_preparations
-from tabsmith.uploads.parsing import parse_rows
-from tabsmith.uploads.tasks import detect_tasks, only_files
+from tabsmith.uploads.parsing import Uploads
+from tabsmith.uploads.profiling import masked
+from tabsmith.uploads.tasks import detect_tasks
 
 MIN_ROWS = 20
-_ALL_FOLDS = -1
 
+# Each takes moments and the number of classes, and gives one row of weights per output.
 _REGRESSORS = {
-    "ridge_reg": lambda seen, outputs: ridge_weights(seen, 1.0),
-    "lasso_reg": lambda seen, outputs: lasso_weights(seen),
+    "ridge_reg": lambda moments, _: ridge_weights(moments, 1.0),
+    "lasso_reg": lambda moments, _: lasso_weights(moments),
 }
 _CLASSIFIERS = {
     "discriminant": discriminant_weights,
-    "naive_bayes": lambda seen, outputs: discriminant_weights(seen, outputs, independent=True),
-    "ridge_class": lambda seen, outputs: ridge_weights(seen, 1.0, outputs),
+    "naive_bayes": lambda moments, count: discriminant_weights(moments, count, independent=True),
+    "ridge_class": lambda moments, count: ridge_weights(moments, 1.0, count),
 }
-_FITS = "dataset_no bigint, fold int, models array<struct<model:string,weights:array<array<double>>>>"
 
+_NO_FOLD = -1
+_FOLD_BITS = 4
+_FITS = (
+    "dataset_no bigint, fold int, models array<struct<model:string,weights:array<array<double>>>>"
+)
 
-def train_data_sets(
-    targets: DataFrame, lines: DataFrame, layouts: Lookup, missing_tokens: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Train for each ``file_id`` and ``target_column``; returns the models and the refused data sets.
+
+def train_data_sets(targets: DataFrame, uploads: Uploads) -> tuple[DataFrame, DataFrame]:
+    """Train for each ``file_id`` and ``target_column``; returns the models and the refusals.
 
     A model's row holds its ``metric`` and mean held-out ``score``, and all that predicting needs:
     ``features``, ``classes`` (null for regression) and the ``weights`` refitted on all rows.
     """
-    rows = materialize(parse_rows(lines, only_files(layouts, targets), missing_tokens).select("file_id", "cells"))
-    tasks, preparations = together(lambda: materialize(detect_tasks(targets, rows, layouts)), lambda: materialize(file_preparations(rows)))
-    is_task = f"task_type IN ('{CLASSIFICATION}', '{REGRESSION}')"
-    refused = tasks.where(f"NOT {is_task} OR row_count < {MIN_ROWS}").selectExpr(
-        "file_id", "target_column", f"IF({is_task}, 'too_few_rows', task_type) AS reason"
+    rows = materialize(uploads.rows(only=targets).select("file_id", "cells"))
+    tasks, preparations = together(
+        lambda: materialize(detect_tasks(targets, rows, uploads.layouts)),
+        lambda: materialize(file_preparations(rows)),
     )
-    data_sets = _data_sets(tasks.where(f"{is_task} AND row_count >= {MIN_ROWS}"), preparations)
+    default_metrics = {task: literal(metrics[0]) for task, metrics in METRICS.items()}
+    tasks = add_columns(tasks, {"metric": case("task_type", default_metrics)})
+    reason = f"IF(metric IS NULL, task_type, IF(row_count < {MIN_ROWS}, 'too_few_rows', NULL))"
+    tasks = add_columns(tasks, {"reason": reason})
+    refused = tasks.where("reason IS NOT NULL").select("file_id", "target_column", "reason")
+
+    data_sets = _data_sets(tasks.where("reason IS NULL"), preparations)
     examples = _examples(rows, data_sets)
     fits = _fit_all_folds(examples, data_sets)
+    refitted = fits.table.where(f"fold = {_NO_FOLD}").selectExpr("dataset_no", "inline(models)")
+    best = _best_models(examples, fits).join(refitted, ["dataset_no", "model"])
+    models = best.join(data_sets.table, "dataset_no").select(
+        *("file_id", "target_column", "row_count", "metric", "model", "score"),
+        *("features", "classes", "weights"),
+    )
+    return models, refused
 
-    refitted = fits.table.where(f"fold = {_ALL_FOLDS}").selectExpr("dataset_no", "inline(models)")
-    best = _best_models(examples, fits).join(refitted, ["dataset_no", "model"]).join(data_sets.table, "dataset_no")
-    metric = f"IF(classes IS NULL, '{METRICS[REGRESSION][0]}', '{METRICS[CLASSIFICATION][0]}') AS metric"
-    described = ("file_id", "target_column", "row_count", metric, "model", "score")
-    return best.selectExpr(*described, "features", "classes", "weights"), refused
 
+def label_of(cell: str) -> str:
+    """The target's number, or its code in ``classes``; -1 for a class that is not among them."""
+    return f"IF(classes IS NULL, {parse_number(cell)}, array_position(classes, {cell}) - 1)"
 
-def model_outputs(weights: str, values: str) -> str:
-    """One value per row of ``weights``: the prediction, or each class's score."""
-    return f"transform({weights}, own -> {linear_value('own', values)})"
+
+def with_predicted(rows: DataFrame) -> DataFrame:
+    """Add the label ``predicted`` by each row's ``weights`` from its feature ``values``."""
+    rows = add_columns(rows, {"outputs": linear_values("weights", "values")})
+    return add_columns(rows, {"predicted": f"IF(is_class, {first_highest('outputs')}, outputs[0])"})
 
 
 def default_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,80 +97,86 @@ def default_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return classes.selectExpr(*keys, "f1_weighted AS score").union(numbers.select(*keys, "r2"))
 
 
-def label_of(cell: str) -> str:
-    """The target's number or class code; -1 for a class that the model cannot predict."""
-    return f"IF(classes IS NULL, {parse_number(cell)}, array_position(classes, {cell}) - 1)"
-
-
 def _data_sets(tasks: DataFrame, preparations: DataFrame) -> Lookup:
+    """Each task with a number, and with its file's preparation less the target's own features."""
+    is_class = f"task_type = '{CLASSIFICATION}'"
     data_sets = tasks.join(preparations, "file_id").selectExpr(
         "monotonically_increasing_id() AS dataset_no",
-        "file_id",
-        "target_column",
-        "position",
-        "row_count",
+        *("file_id", "target_column", "position", "row_count", "metric"),
         f"IF(row_count <= {SMALL_TABLE_ROWS}, {SMALL_TABLE_FOLDS}, {LARGE_TABLE_FOLDS}) AS folds",
-        f"IF(task_type = '{CLASSIFICATION}', frequent[position], NULL) AS classes",
-        "transform(useless, (is_useless, i) -> NOT is_useless OR i = position) AS used",
+        f"IF({is_class}, frequent[position], NULL) AS classes",
+        f"IF({is_class}, size(frequent[position]), 0) AS class_count",
+        "transform(useful, (is_useful, i) -> is_useful OR i = position) AS used",
         "filter(features, feature -> feature.position != position) AS features",
     )
     return Lookup.of(data_sets, ["dataset_no"])
 
 
 def _examples(rows: DataFrame, data_sets: Lookup) -> DataFrame:
-    """Each data set's distinct rows as ``values`` and ``label``, dealt into stratified folds."""
-    uses = F.expr("collect_list(struct(dataset_no, used, IF(classes IS NULL, -1, position) AS stratum)) AS uses")
-    by_file = replace(data_sets, table=data_sets.table.groupBy("file_id").agg(uses), keys=["file_id"])
-    distinct = by_file.join(rows, "inner").selectExpr("cells", "inline(uses)").selectExpr(
-        "dataset_no", "get(cells, stratum) AS stratum", "zip_with(cells, used, (cell, keep) -> IF(keep, cell, NULL)) AS cells"
+    """Each data set's distinct rows as ``values`` and ``actual`` label, in stratified folds."""
+    uses = "collect_list(struct(dataset_no, used, position, class_count))"
+    by_file = Lookup(
+        aggregate(data_sets.table, ["file_id"], uses=uses), ["file_id"], data_sets.size
+    )
+    copies = by_file.join(rows, "inner").selectExpr("cells", "inline(uses)")
+    distinct = copies.selectExpr(
+        "dataset_no",
+        "IF(class_count > 0, cells[position], NULL) AS stratum",
+        f"{masked('cells', 'used')} AS cells",
     ).distinct()
-    dealt = with_row_number(distinct, ["dataset_no", "stratum", F.xxhash64("cells", F.lit(SEED)), "cells"], "turn")
-    examples = data_sets.join(dealt, "inner").selectExpr(
+
+    shuffled = ["dataset_no", "stratum", F.xxhash64("cells", F.lit(SEED)), "cells"]
+    examples = data_sets.join(with_row_number(distinct, shuffled, "turn"), "inner").selectExpr(
         "dataset_no",
+        "class_count",
         "CAST(turn % folds AS INT) AS fold",
-        "size(coalesce(classes, array())) AS class_count",
-        f"{label_of('cells[position]')} AS label",
+        f"{label_of('cells[position]')} AS actual",
         f"{feature_values('cells', 'features')} AS values",
     )
-    return materialize(examples.where("label IS NOT NULL"))
+    return materialize(examples.where("actual IS NOT NULL"))
 
 
 def _fit_all_folds(examples: DataFrame, data_sets: Lookup) -> Lookup:
-    outputs = "IF(class_count = 0, array(label), transform(sequence(0, class_count - 1), code -> IF(label = code, 1.0D, 0.0D)))"
-    stride = max(SMALL_TABLE_FOLDS, LARGE_TABLE_FOLDS)
-    folds = grouped_moments(examples, F.expr(f"concat(values, {outputs})"), F.expr(f"dataset_no * {stride} + fold"))
-    folds = folds.selectExpr(f"`group` DIV {stride} AS dataset_no", f"`group` % {stride} AS fold", "count", "mean", "scatter")
-    counts = data_sets.table.selectExpr("dataset_no", "size(coalesce(classes, array())) AS class_count")
-    spread = folds.join(counts, "dataset_no").repartition(task_slots(examples.sparkSession), "dataset_no")
-    return Lookup.of(spread.groupBy("dataset_no").applyInArrow(_solve, _FITS), ["dataset_no", "fold"])
+    """Every model of every data set, fitted without each ``fold`` in turn and with all folds."""
+    indicators = "transform(sequence(0, class_count - 1), code -> IF(actual = code, 1.0D, 0.0D))"
+    vector = F.expr(f"concat(values, IF(class_count = 0, array(actual), {indicators}))")
+    group = F.shiftleft("dataset_no", _FOLD_BITS) + F.col("fold")
+    folds = grouped_moments(examples, vector, group).withColumns({
+        "dataset_no": F.shiftright("group", _FOLD_BITS),
+        "fold": F.col("group") % 2**_FOLD_BITS,
+    })
+    folds = folds.join(data_sets.table.select("dataset_no", "class_count"), "dataset_no")
+    spread = folds.repartition(task_slots(examples.sparkSession), "dataset_no")
+    fits = spread.groupBy("dataset_no").applyInArrow(_solve, _FITS)
+    return Lookup.of(fits, ["dataset_no", "fold"])
 
 
 def _solve(folds: pa.Table) -> pa.Table:
-    """One data set's models without each fold, and with all, from its at most ten rows of moments."""
+    """The fits of one data set, from its at most ten rows of moments."""
     records = folds.to_pandas().to_dict("records")
     moments = {record["fold"]: Moments.from_record(record) for record in records}
-    class_count, fits = records[0]["class_count"], []
-    for fold in (*moments, _ALL_FOLDS):
-        seen = merged(moments, without=fold) or merged(moments)
-        learners = _CLASSIFIERS if class_count else _REGRESSORS
-        fits.append([{"model": name, "weights": fit(seen, class_count).tolist()} for name, fit in learners.items()])
-    numbers = pa.array([*moments, _ALL_FOLDS], pa.int32())
-    return pa.table({"dataset_no": [records[0]["dataset_no"]] * len(fits), "fold": numbers, "models": fits})
+    class_count = records[0]["class_count"]
+    learners = _CLASSIFIERS if class_count else _REGRESSORS
+
+    def fit_all(held_out: int) -> list[dict]:
+        training = merged(moments, without=held_out) or merged(moments)
+        fitted = {name: fit(training, class_count) for name, fit in learners.items()}
+        return [{"model": name, "weights": weights.tolist()} for name, weights in fitted.items()]
+
+    held_out = [*moments, _NO_FOLD]
+    return pa.table({
+        "dataset_no": [records[0]["dataset_no"]] * len(held_out),
+        "fold": pa.array(held_out, pa.int32()),
+        "models": list(map(fit_all, held_out)),
+    })
 
 
 def _best_models(examples: DataFrame, fits: Lookup) -> DataFrame:
-    tried = fits.join(examples, "inner").selectExpr("*", "inline(models)")
-    outputs = tried.selectExpr("*", f"{model_outputs('weights', 'values')} AS outputs")
-    predictions = outputs.selectExpr(
-        "dataset_no",
-        "model",
-        "fold",
-        "class_count > 0 AS is_class",
-        "label AS actual",
-        f"IF(class_count > 0, {first_highest('outputs')}, outputs[0]) AS predicted",
-    )
-    # R-squared is undefined in a fold with one target value; with only such folds nothing is explained.
-    means = default_scores(predictions, ["dataset_no", "model", "fold"]).groupBy("dataset_no", "model").agg(
-        F.expr("least(coalesce(avg(score), 0.0D), 1.0D) AS score")
-    )
-    return means.groupBy("dataset_no").agg(F.expr("max(struct(score, model)) AS best")).select("dataset_no", "best.*")
+    held_out = fits.join(examples, "inner")
+    tried = held_out.selectExpr("*", "class_count > 0 AS is_class", "inline(models)")
+    by_fold = default_scores(with_predicted(tried), ["dataset_no", "model", "fold"])
+    # R-squared is undefined in a fold with one target value; only such folds explain nothing.
+    mean = "least(coalesce(avg(score), 0.0D), 1.0D)"
+    by_model = aggregate(by_fold, ["dataset_no", "model"], score=mean)
+    best = aggregate(by_model, ["dataset_no"], best="max(struct(score, model))")
+    return best.select("dataset_no", "best.*")

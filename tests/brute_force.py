@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 def read(data_dir: str, name: str) -> pd.DataFrame:
     """A table's distinct rows in id order, with NaN for every missing number."""
-    rows = pd.read_parquet(f"{data_dir}/{name}.parquet").drop_duplicates("row_id").set_index("row_id").sort_index()
+    rows = (
+        pd.read_parquet(f"{data_dir}/{name}.parquet")
+        .drop_duplicates("row_id")
+        .set_index("row_id")
+        .sort_index()
+    )
     floats = rows.select_dtypes("float")
     return rows.assign(**floats.where(np.isfinite(floats)))
 
@@ -35,13 +40,22 @@ def standardised(training: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def claim_features(claims: pd.DataFrame) -> pd.DataFrame:
-    numbers = ["claim_amount", "vehicle_value", "odometer_km", "trust_score", "balance", "cover_level", "prior_claims"]
+    numbers = [
+        "claim_amount",
+        "vehicle_value",
+        "odometer_km",
+        "trust_score",
+        "balance",
+        "cover_level",
+        "prior_claims",
+    ]
     return claims[numbers].assign(police_report=claims.police_report.eq(True)).astype(float)
 
 
 def ridge(features, target, penalty: float, new) -> np.ndarray:
     """Predictions for ``new``, from least squares on rows extended by the penalty."""
-    features, target = np.asarray(features, float), np.asarray(target, float)
+    features = np.asarray(features, float)
+    target = np.asarray(target, float)
     centre, width = features.mean(axis=0), features.shape[1]
     extended = np.vstack([features - centre, np.sqrt(penalty) * np.eye(width)])
     weights = np.linalg.lstsq(extended, np.append(target - target.mean(), np.zeros(width)))[0]
@@ -52,7 +66,10 @@ def balanced_logistic(features, labels, new, steps: int = 6000) -> np.ndarray:
     """Class probabilities for ``new``, by accelerated gradient descent."""
     features = np.asarray(features, float)
     centre = features.mean(axis=0)
-    inputs, new = (np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (features, np.asarray(new, float)))
+    inputs, new = (
+        np.column_stack([rows - centre, np.ones(len(rows))])
+        for rows in (features, np.asarray(new, float))
+    )
     truth = pd.get_dummies(np.asarray(labels)).to_numpy(float)
     row_weights = truth @ (len(truth) / (truth.shape[1] * truth.sum(axis=0)))
     moves = np.array([0.0, 1.0]) if truth.shape[1] == 2 else 1.0
@@ -65,7 +82,9 @@ def balanced_logistic(features, labels, new, steps: int = 6000) -> np.ndarray:
 
     weights = ahead = np.zeros((inputs.shape[1], truth.shape[1]))
     for step in range(steps):
-        gradient = inputs.T @ ((chances(inputs, ahead) - truth) * row_weights[:, None]) + penalised * ahead
+        gradient = (
+            inputs.T @ ((chances(inputs, ahead) - truth) * row_weights[:, None]) + penalised * ahead
+        )
         weights, before = ahead - rate * gradient * moves, weights
         ahead = weights + min(step / (step + 3), 0.99) * (weights - before)
     return chances(new, weights)
@@ -78,7 +97,11 @@ def r_squared(actual, predicted) -> float:
 
 def weighted_f1(actual: pd.Series, predicted: pd.Series) -> float:
     def f1(label) -> float:
-        return 2 * ((actual == label) & (predicted == label)).sum() / ((actual == label).sum() + (predicted == label).sum())
+        return (
+            2
+            * ((actual == label) & (predicted == label)).sum()
+            / ((actual == label).sum() + (predicted == label).sum())
+        )
 
     return sum(f1(label) * share for label, share in actual.value_counts(normalize=True).items())
 
@@ -96,12 +119,17 @@ def nearest(point: np.ndarray, pool: np.ndarray, ids: np.ndarray, position: int)
 
 def _digamma(counts) -> np.ndarray:
     counts = np.asarray(counts)
-    return np.append(0.0, np.cumsum(1 / np.arange(1, counts.max() + 1)))[counts - 1] - np.euler_gamma
+    return (
+        np.append(0.0, np.cumsum(1 / np.arange(1, counts.max() + 1)))[counts - 1] - np.euler_gamma
+    )
 
 
 def _gaps(column, seed: int) -> np.ndarray:
     column = np.asarray(column, float)
-    column = (column - column.mean()) / column.std() + 1e-10 * np.random.default_rng(seed).normal(size=len(column))
+    column = (
+        (column - column.mean()) / column.std()
+        + 1e-10 * np.random.default_rng(seed).normal(size=len(column))
+    )
     return np.abs(column[:, None] - column)
 
 

@@ -23,8 +23,15 @@ def differences(found: pa.Table, expected: pa.Table) -> list[str]:
         return [f"columns {found.column_names} != {expected.column_names}"]
     if len(found) != len(expected):
         return [f"{len(found)} rows != {len(expected)}"]
-    exact = [field.name for field in found.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
-    ours, theirs = (table.sort_by([(name, "ascending") for name in exact]).to_pylist() for table in (found, expected))
+    exact = [
+        field.name
+        for field in found.schema
+        if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
+    ours, theirs = (
+        table.sort_by([(name, "ascending") for name in exact]).to_pylist()
+        for table in (found, expected)
+    )
     return [f"{one} != {other}" for one, other in zip(ours, theirs) if not _same(one, other)][:3]
 
 
@@ -35,4 +42,8 @@ def _same(one: Any, other: Any) -> bool:
         return _same(list(one.values()), list(other.values()))
     if isinstance(one, list) and isinstance(other, list):
         return len(one) == len(other) and all(map(_same, one, other))
-    return isinstance(one, float) and isinstance(other, float) and math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+    return (
+        isinstance(one, float)
+        and isinstance(other, float)
+        and math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+    )

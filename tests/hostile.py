@@ -45,7 +45,11 @@ def write_hostile_tables(source: Path, target: Path) -> None:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         changes.get(name, list)(rows)
-        pq.write_table(pa.Table.from_pylist(rows[::-1], table.schema), target / f"{name}.parquet", row_group_size=150)
+        pq.write_table(
+            pa.Table.from_pylist(rows[::-1], table.schema),
+            target / f"{name}.parquet",
+            row_group_size=150,
+        )
 
 
 def _pick(values: list, number: int):
@@ -58,20 +62,33 @@ def _claims(rows: list[dict]) -> None:
         if number % 3 == 0:
             row.update(claim_amount=1500.0, vehicle_value=15000.0, broker_id=2**60 + number % 2)
         if number % 17 == 0:
-            row.update(claim_amount=_pick([inf, -inf, nan], number), tow_cost=inf, balance=_pick([0.0, -0.0], number))
+            row.update(
+                claim_amount=_pick([inf, -inf, nan], number),
+                tow_cost=inf,
+                balance=_pick([0.0, -0.0], number),
+            )
         if number % 13 == 0:
             row.update(remarks=_pick(ODD_TEXTS, number), district=_pick(ODD_TEXTS, number + 1))
         if number % 41 == 0:
-            row.update(claim_amount=None, vehicle_value=nan, odometer_km=None, channel=None, district=None)
+            row.update(
+                claim_amount=None, vehicle_value=nan, odometer_km=None, channel=None, district=None
+            )
         if number % 53 == 0:
-            row.update(premium=_pick(ODD_NUMBERS, number), policy_start=_pick([16771231, 22620101, 20230229], number))
+            row.update(
+                premium=_pick(ODD_NUMBERS, number),
+                policy_start=_pick([16771231, 22620101, 20230229], number),
+            )
         row["row_id"] = number - 100
 
 
 def _sensor_runs(rows: list[dict]) -> None:
     for row in rows:
         number = row["row_id"]
-        row.update(s05=1.0 if row["is_test"] else None, s06=None if number % 9 == 0 else 0.1, row_id=number - 50)
+        row.update(
+            s05=1.0 if row["is_test"] else None,
+            s06=None if number % 9 == 0 else 0.1,
+            row_id=number - 50,
+        )
         row["s13"] = 1e5 + number % 11 + number / 64
         if number % 3 == 0:
             row.update(s08=3000.0, s10=_pick([0.0, -0.0], number))
@@ -87,32 +104,62 @@ def _tickets(rows: list[dict]) -> None:
 
 def _lines(rows: list[dict]) -> None:
     for file_id, lines in ODD_FILES.items():
-        rows += [{"file_id": file_id, "line_no": 2 * number + 1, "line_text": text} for number, text in enumerate(lines)] * 2
+        rows += (
+            [
+                {"file_id": file_id, "line_no": 2 * number + 1, "line_text": text}
+                for number, text in enumerate(lines)
+            ]
+            * 2
+        )
 
 
 def _requests(rows: list[dict]) -> None:
     for number in range(60):
-        rows.append({
-            "request_id": 1000 + number,
-            "received_at": datetime(2025, 3, 1 + number % 2),
-            "run_type": _pick(["train", "test", "test", "train", "test", "test", "test", "delete", "test", "test", "train"], number),
-            "file_id": _pick([*ODD_FILES, 999], number),
-            "file_name": _pick(["hot.csv", "hot.txt", "ab"], number),
-            "train_file_name": _pick(["hot.csv", "hot.csv", "ab", None, "hot.csv"], number),
-            "dataset_name": _pick(["hot", "", "hot"], number),
-            "target_column": _pick(["y", "y", "b", "y", "k"], number // 2),
-        })
+        rows.append(
+            {
+                "request_id": 1000 + number,
+                "received_at": datetime(2025, 3, 1 + number % 2),
+                "run_type": _pick(
+                    [
+                        "train",
+                        "test",
+                        "test",
+                        "train",
+                        "test",
+                        "test",
+                        "test",
+                        "delete",
+                        "test",
+                        "test",
+                        "train",
+                    ],
+                    number,
+                ),
+                "file_id": _pick([*ODD_FILES, 999], number),
+                "file_name": _pick(["hot.csv", "hot.txt", "ab"], number),
+                "train_file_name": _pick(["hot.csv", "hot.csv", "ab", None, "hot.csv"], number),
+                "dataset_name": _pick(["hot", "", "hot"], number),
+                "target_column": _pick(["y", "y", "b", "y", "k"], number // 2),
+            }
+        )
 
 
 def _fold_classes(rows: list[dict]) -> None:
     template = rows[0]
     for row in rows:
         if row["row_id"] % 23 == 0:
-            row["rfc_probs"] = _pick([None, [], [nan] * len(row["log_reg_probs"] or []), [0.5, None]], row["row_id"])
+            row["rfc_probs"] = _pick(
+                [None, [], [nan] * len(row["log_reg_probs"] or []), [0.5, None]], row["row_id"]
+            )
         if row["row_id"] % 31 == 0:
             row["mlpc"] = 99
-    rows += [template | {"row_id": 5000 + n, "run_id": 90, "fold": 0, "actual": n % 2} for n in range(4)]
-    rows += [template | {"row_id": 5010 + n, "run_id": 91, "fold": n % 2, "actual": 1, "mlpc": None} for n in range(4)]
+    rows += [
+        template | {"row_id": 5000 + n, "run_id": 90, "fold": 0, "actual": n % 2} for n in range(4)
+    ]
+    rows += [
+        template | {"row_id": 5010 + n, "run_id": 91, "fold": n % 2, "actual": 1, "mlpc": None}
+        for n in range(4)
+    ]
 
 
 def _fold_values(rows: list[dict]) -> None:
@@ -120,5 +167,11 @@ def _fold_values(rows: list[dict]) -> None:
     for row in rows:
         if row["row_id"] % 37 == 0:
             row["actual"] = _pick([inf, nan], row["row_id"])
-    rows += [template | {"row_id": 5000 + n, "run_id": 90, "fold": n % 2, "actual": 0.1} for n in range(6)]
-    rows += [template | {"row_id": 5010 + n, "run_id": 91, "fold": n % 2, "actual": n / 3, "rfr": n / 3} for n in range(6)]
+    rows += [
+        template | {"row_id": 5000 + n, "run_id": 90, "fold": n % 2, "actual": 0.1}
+        for n in range(6)
+    ]
+    rows += [
+        template | {"row_id": 5010 + n, "run_id": 91, "fold": n % 2, "actual": n / 3, "rfr": n / 3}
+        for n in range(6)
+    ]

@@ -24,24 +24,43 @@ def on_texts(frame):
 def test_literals_and_names_survive_any_characters(spark):
     texts = ["it's", "a\\b", "${env:HOME}", "line\nbreak", "🚗 `x`", ""]
     numbers = [0.1, -1e-320, 1e300, float("inf"), -(2**63)]
-    assert list(spark.range(1).selectExpr(*map(sql.literal, texts + numbers)).first()) == texts + numbers
-    assert sql.add_columns(spark.range(1), {"a.b `c`": sql.constant(texts, "array<string>")}).first()["a.b `c`"] == texts
+    assert (
+        list(spark.range(1).selectExpr(*map(sql.literal, texts + numbers)).first())
+        == texts + numbers
+    )
+    assert (
+        sql.add_columns(
+            spark.range(1), {"a.b `c`": sql.constant(texts, "array<string>")}
+        ).first()["a.b `c`"]
+        == texts
+    )
 
 
 def test_numbers_are_read_strictly(on_texts):
     expected = {"815.": 815.0, " -1.2e3 ": -1200.0, "+.5": 0.5}
-    expected |= dict.fromkeys(["12d", "1,204.50", "NaN", "1e999", "9" * 400, "12\n", "１２", "", ".", None])
+    expected |= dict.fromkeys(
+        ["12d", "1,204.50", "NaN", "1e999", "9" * 400, "12\n", "１２", "", ".", None]
+    )
     assert on_texts(parsing.parse_number("text"), list(expected)) == expected
 
 
 def test_a_decimal_comma_counts_only_among_digits(on_texts):
-    expected = {"249,50": 249.5, "-0,5": -0.5, "2.5": 2.5, "1,2,3": None, "1,204.50": None, " 1,5": None}
+    expected = {
+        "249,50": 249.5,
+        "-0,5": -0.5,
+        "2.5": 2.5,
+        "1,2,3": None,
+        "1,204.50": None,
+        " 1,5": None,
+    }
     assert on_texts(parsing.parse_comma_number("text"), list(expected)) == expected
 
 
 def test_dates_must_exist_and_be_padded(on_texts):
     expected = dict.fromkeys(["2024-02-29", "2024/02/29", "02/29/2024"], date(2024, 2, 29))
-    expected |= dict.fromkeys(["2023-02-29", "2024-2-29", "2023", "1677-12-31", "2262-01-01", " 2024-02-29", None])
+    expected |= dict.fromkeys(
+        ["2023-02-29", "2024-2-29", "2023", "1677-12-31", "2262-01-01", " 2024-02-29", None]
+    )
     assert on_texts(parsing.parse_separated_date("text"), list(expected)) == expected
 
 
@@ -68,12 +87,16 @@ def test_lengths_count_code_points_and_empty_pieces(on_texts):
 @settings(max_examples=6, deadline=None, database=None)
 @given(
     st.sampled_from(",;\t"),
-    st.lists(st.lists(st.text(',;\t" a🚗', max_size=6), min_size=2, max_size=5), min_size=30, max_size=40),
+    st.lists(
+        st.lists(st.text(',;\t" a🚗', max_size=6), min_size=2, max_size=5), min_size=30, max_size=40
+    ),
 )
 def test_lines_split_back_into_the_fields_that_were_written(on_texts, delimiter, records):
     buffer = io.StringIO()
     csv.writer(buffer, delimiter=delimiter).writerows(records)
-    expected = {line: (record, len(record)) for line, record in zip(buffer.getvalue().splitlines(), records)}
+    expected = {
+        line: (record, len(record)) for line, record in zip(buffer.getvalue().splitlines(), records)
+    }
     both = f"struct({fields.fields('text', delimiter)}, {fields.field_count('text', delimiter)})"
     assert on_texts(both, list(expected)) == expected
 

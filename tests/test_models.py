@@ -8,12 +8,18 @@ import pytest
 from pytest import approx
 
 from tabsmith.errors import InvalidRequest
-from tabsmith.models import learners
 from tabsmith.models.examples import Examples
-from tabsmith.models.learners import GBC, LEARNERS, LOG_REG, MLPC, RFC, RFR, RIDGE_REG, best_tree_count
+from tabsmith.models.learners import GBC, LEARNERS, LOG_REG, MLPC, RFC, RFR, RIDGE_REG, linear
+from tabsmith.models.learners.trees import best_tree_count
 from tabsmith.models.linear import discriminant_weights, lasso_weights
 from tabsmith.models.metrics import classification_scores, merit, settle_metric
-from tabsmith.models.stacking import PROB_BASED, STANDARD, best_method, compare_methods, meta_learner
+from tabsmith.models.stacking import (
+    PROB_BASED,
+    STANDARD,
+    best_method,
+    compare_methods,
+    meta_learner,
+)
 from tabsmith.models.tuning import Limits, proposals, run_trials
 from tabsmith.models.validation import cross_validate, held_out_score
 from tabsmith.sources.state import load_state, save_state
@@ -22,13 +28,19 @@ from tests.brute_force import values
 
 
 def make_examples(spark, label, class_count, features=("a", "b")):
-    rows = spark.range(0, 240, 1, 1).selectExpr("id", "randn(1) AS a", "randn(2) AS b", "randn(3) AS noise", "int(id % 3) AS _fold")
-    return Examples.of_columns(rows.selectExpr("*", f"{label} AS _label"), "id", features, class_count)
+    rows = spark.range(0, 240, 1, 1).selectExpr(
+        "id", "randn(1) AS a", "randn(2) AS b", "randn(3) AS noise", "int(id % 3) AS _fold"
+    )
+    return Examples.of_columns(
+        rows.selectExpr("*", f"{label} AS _label"), "id", features, class_count
+    )
 
 
 @pytest.fixture(scope="module")
 def classes(spark):
-    return make_examples(spark, "CASE WHEN a + noise / 3 > 0.5 THEN 2 WHEN b > 0 THEN 1 ELSE 0 END", 3)
+    return make_examples(
+        spark, "CASE WHEN a + noise / 3 > 0.5 THEN 2 WHEN b > 0 THEN 1 ELSE 0 END", 3
+    )
 
 
 def outputs(model, examples):
@@ -38,19 +50,32 @@ def outputs(model, examples):
 def test_metrics_on_a_worked_example(frame):
     pairs = [(0, 0), (0, 0), (0, 1), (1, 1), (2, 7)]
     found = classification_scores(frame("actual int, predicted int", pairs), []).first()
-    assert tuple(found) == approx((5, 5, (2 / 3 + 1) / 3, (3 + 0.5) / 5, 3 / 5, (3 * 0.8 + 2 / 3) / 5))
-    assert classification_scores(frame("actual int, predicted int", [(0, 0), (1, None)]), []).first() == (2, 1, *[None] * 4)
+    assert tuple(found) == approx(
+        (5, 5, (2 / 3 + 1) / 3, (3 + 0.5) / 5, 3 / 5, (3 * 0.8 + 2 / 3) / 5)
+    )
+    assert (
+        classification_scores(frame("actual int, predicted int", [(0, 0), (1, None)]), []).first()
+        == (2, 1, *[None] * 4)
+    )
 
 
 def test_metric_choice():
-    assert settle_metric("regression", "-") == "r2" and settle_metric("classification", None) == "f1_weighted"
+    assert (
+        settle_metric("regression", "-") == "r2"
+        and settle_metric("classification", None) == "f1_weighted"
+    )
     assert merit("nrmse", 0.1) > merit("nrmse", 0.2) > merit("nrmse", None)
     with pytest.raises(InvalidRequest):
         settle_metric("regression", "f1_weighted")
 
 
-@pytest.mark.parametrize("learner, settings", [(LOG_REG, {}), (RFC, {"trees": 5}), (GBC, {"trees": 2}), (MLPC, {"iterations": 8})])
-def test_classifiers_learn_and_predict_alike_once_saved(spark, classes, tmp_path, learner, settings):
+@pytest.mark.parametrize(
+    "learner, settings",
+    [(LOG_REG, {}), (RFC, {"trees": 5}), (GBC, {"trees": 2}), (MLPC, {"iterations": 8})],
+)
+def test_classifiers_learn_and_predict_alike_once_saved(
+    spark, classes, tmp_path, learner, settings
+):
     model = learner.fit(classes, settings)
     chances = outputs(model, classes)
     assert chances.sum(axis=1) == approx(1.0)
@@ -60,13 +85,16 @@ def test_classifiers_learn_and_predict_alike_once_saved(spark, classes, tmp_path
 
 
 def test_one_class_or_no_feature_gives_a_constant(spark):
-    one_class, no_features = make_examples(spark, "1", 2), make_examples(spark, "id", 0, features=())
+    one_class = make_examples(spark, "1", 2)
+    no_features = make_examples(spark, "id", 0, features=())
     assert (outputs(LOG_REG.fit(one_class), one_class) == [0, 1]).all()
     assert (outputs(RFR.fit(no_features), no_features) == 119.5).all()
 
 
 def test_early_stopping_cuts_a_model_to_its_best_trees(spark, tmp_path):
-    assert best_tree_count([3, 2, 1, *[5] * 20, 0]) == 3 and best_tree_count([3, *[5] * 19, 0]) == 21
+    assert (
+        best_tree_count([3, 2, 1, *[5] * 20, 0]) == 3 and best_tree_count([3, *[5] * 19, 0]) == 21
+    )
     examples = make_examples(spark, "IF(noise > 0, 1, 0)", 2)
     model = GBC.fit(examples, {"trees": 6, "learning_rate": 1.0, "early_stopping": True})
     save_state(spark, model, str(tmp_path))
@@ -75,11 +103,14 @@ def test_early_stopping_cuts_a_model_to_its_best_trees(spark, tmp_path):
 
 
 def test_logistic_on_counts_equals_logistic_on_rows(spark, monkeypatch):
-    rows = spark.range(300).selectExpr("id", "id % 3 AS _label", "IF(id % 5 = 0, 1, id % 3) AS a", "id % 2 AS b")
-    examples, learner = Examples.of_columns(rows, "id", ["a", "b"], 3), meta_learner(STANDARD, 3)
+    rows = spark.range(300).selectExpr(
+        "id", "id % 3 AS _label", "IF(id % 5 = 0, 1, id % 3) AS a", "id % 2 AS b"
+    )
+    examples = Examples.of_columns(rows, "id", ["a", "b"], 3)
+    learner = meta_learner(STANDARD, 3)
     settings = {"inverse_penalty": 0.1, "tolerance": 1e-9}
     on_counts = outputs(learner.fit(examples, settings), examples)
-    monkeypatch.setattr(learners, "_MAX_CODE_CELLS", 0)
+    monkeypatch.setattr(linear, "_MAX_CODE_CELLS", 0)
     assert on_counts == approx(outputs(learner.fit(examples, settings), examples), abs=1e-3)
 
 
@@ -94,9 +125,14 @@ def test_models_from_moments():
     random = np.random.default_rng(0)
     features = random.normal(size=(2000, 3))
     target = 2 * features[:, 0] + 5 + random.normal(size=2000)
-    assert lasso_weights(Moments.of(np.column_stack([features, target])))[0] == approx([2, 0, 0, 5], abs=0.08)
+    assert (
+        lasso_weights(Moments.of(np.column_stack([features, target])))[0]
+        == approx([2, 0, 0, 5], abs=0.08)
+    )
     labels = features.argmax(axis=1)
-    weights = discriminant_weights(Moments.of(np.column_stack([features, np.eye(4)[labels]])), classes=4)
+    weights = discriminant_weights(
+        Moments.of(np.column_stack([features, np.eye(4)[labels]])), classes=4
+    )
     assert ((features @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1) == labels).mean() > 0.95
 
 
@@ -109,20 +145,34 @@ def test_proposals_begin_with_the_defaults_and_never_repeat():
 
 def test_trials_stop_at_each_kind_of_limit(spark):
     assert run_trials(abs, count(), Limits(trials=6)) == [0, 1, 2, 3, 4, 5]
-    assert run_trials(abs, [1, 3, 2, 3, 1, 9], Limits(patience=3), merit_of=float) == [1, 3, 2, 3, 1]
+    assert (
+        run_trials(abs, [1, 3, 2, 3, 1, 9], Limits(patience=3), merit_of=float) == [1, 3, 2, 3, 1]
+    )
     assert len(run_trials(time.sleep, [0.05] * 9, Limits(seconds=0.01))) == 2
 
 
 def test_stacks_are_compared_with_the_single_models(classes):
-    models = [cross_validate(LOG_REG, classes, "f1_weighted"), cross_validate(RFC, classes, "f1_weighted", {"trees": 5})]
+    models = [
+        cross_validate(LOG_REG, classes, "f1_weighted"),
+        cross_validate(RFC, classes, "f1_weighted", {"trees": 5}),
+    ]
     methods = compare_methods(models, Limits(2))
     assert [method.name for method in methods[2:]] == ["standard_2", "prob_based_2"]
-    assert best_method(methods).validation.score == max(method.validation.score for method in methods)
+    assert best_method(methods).validation.score == max(
+        method.validation.score for method in methods
+    )
     assert min(method.validation.score for method in methods) > 0.7
 
 
 def test_a_forest_can_be_the_meta_model_of_each_class(spark):
-    rows = spark.range(120).selectExpr("id", "id % 2 AS _label", "1 - id % 2 AS a0", "id % 2 AS a1", "rand(1) AS b0", "rand(2) AS b1")
+    rows = spark.range(120).selectExpr(
+        "id",
+        "id % 2 AS _label",
+        "1 - id % 2 AS a0",
+        "id % 2 AS a1",
+        "rand(1) AS b0",
+        "rand(2) AS b1",
+    )
     examples = Examples.of_columns(rows, "id", ["a0", "a1", "b0", "b1"], 2)
     model = meta_learner(PROB_BASED, 2, use_forest=True).fit(examples, {"trees": 3})
     assert outputs(model, examples).argmax(axis=1).tolist() == [0, 1] * 60
@@ -131,4 +181,6 @@ def test_a_forest_can_be_the_meta_model_of_each_class(spark):
 def test_a_perfect_model_is_not_stacked(spark):
     examples = make_examples(spark, "id % 2", 2, features=["_label"])
     perfect = cross_validate(RFC, examples, "f1_weighted", {"trees": 2})
-    assert [method.name for method in compare_methods([perfect, perfect], Limits(2))] == ["rfc", "rfc"]
+    assert (
+        [method.name for method in compare_methods([perfect, perfect], Limits(2))] == ["rfc", "rfc"]
+    )

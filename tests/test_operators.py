@@ -27,19 +27,34 @@ from tests.brute_force import plan_of, values
 
 def test_useless_columns(spark):
     rows = spark.range(10).selectExpr(
-        "id", "nullif(id, 3) AS gappy_id", "CAST(id AS DOUBLE) AS real", "IF(id < 5, 'x', NULL) AS one", "CAST(NULL AS INT) AS none"
+        "id",
+        "nullif(id, 3) AS gappy_id",
+        "CAST(id AS DOUBLE) AS real",
+        "IF(id < 5, 'x', NULL) AS one",
+        "CAST(NULL AS INT) AS none",
+    )
+    assert (
+        useless_columns(rows, rows.columns)
+        == {"id": "identifier", "one": "constant", "none": "constant"}
     )
-    assert useless_columns(rows, rows.columns) == {"id": "identifier", "one": "constant", "none": "constant"}
 
 
 def test_exactly_thirty_percent_missing_is_not_sparse(spark):
-    rows = spark.range(10).selectExpr("IF(id < 3, NULL, id) AS three", "IF(id < 4, double('nan'), id) AS four")
+    rows = spark.range(10).selectExpr(
+        "IF(id < 3, NULL, id) AS three", "IF(id < 4, double('nan'), id) AS four"
+    )
     assert sparse_columns(rows, rows.columns) == ["four"]
 
 
 def test_copies_keep_the_lowest_id(frame):
-    rows = frame("id int, x double, t string", [(3, float("nan"), "a"), (2, None, "a"), (5, None, "A"), (4, None, None)])
-    assert sorted(distinct_rows(rows, "id").collect()) == [(2, None, "a", 2), (4, None, None, 1), (5, None, "A", 1)]
+    rows = frame(
+        "id int, x double, t string",
+        [(3, float("nan"), "a"), (2, None, "a"), (5, None, "A"), (4, None, None)],
+    )
+    assert (
+        sorted(distinct_rows(rows, "id").collect())
+        == [(2, None, "a", 2), (4, None, None, 1), (5, None, "A", 1)]
+    )
 
 
 def test_a_reading_needs_under_five_percent_failures(spark):
@@ -50,8 +65,20 @@ def test_a_reading_needs_under_five_percent_failures(spark):
         "'31121999' AS day_first",
         "CAST(NULL AS STRING) AS valueless",
     )
-    found = [(how.kind, how.date_format) for how in fit_conversions(rows, rows.columns).conversions.values()]
-    assert found == [("number", None), ("text", None), ("compact_date", "yyyyddMM"), ("compact_date", "ddMMyyyy"), ("text", None)]
+    found = [
+        (how.kind, how.date_format)
+        for how in fit_conversions(rows, rows.columns).conversions.values()
+    ]
+    assert (
+        found
+        == [
+            ("number", None),
+            ("text", None),
+            ("compact_date", "yyyyddMM"),
+            ("compact_date", "ddMMyyyy"),
+            ("text", None),
+        ]
+    )
 
 
 @pytest.mark.parametrize("name", ["id", "absent"])
@@ -61,9 +88,15 @@ def test_conversion_refuses_a_column_without_its_stored_type(spark, name):
 
 
 def test_outliers_must_be_under_thirty_percent_of_the_distinct_values(spark):
-    rows = spark.range(500).selectExpr("IF(id < 3, 1000 + id, id % 7) AS three_of_ten", "IF(id < 3, 1000 + id, id % 8) AS of_eleven")
+    rows = spark.range(500).selectExpr(
+        "IF(id < 3, 1000 + id, id % 7) AS three_of_ten",
+        "IF(id < 3, 1000 + id, id % 8) AS of_eleven",
+    )
     step = fit_outliers(rows, rows.columns)
-    assert step.found == {"three_of_ten": Outliers(500), "of_eleven": Outliers(500, 0, 3, None, 1000.0)}
+    assert step.found == {
+        "three_of_ten": Outliers(500),
+        "of_eleven": Outliers(500, 0, 3, None, 1000.0),
+    }
     assert "Exchange" not in plan_of(step.apply(rows))
 
 
@@ -78,20 +111,42 @@ def test_rare_categories_are_stored_or_recounted(spark, frame):
 
 def test_the_mode_is_never_empty_and_keeps_its_type(frame):
     moment = datetime(2024, 3, 31, 2, 30, 0, 5)
-    rows = frame("t string, at timestamp_ntz, none int", [("", moment, None), ("", None, None), ("b", None, None), ("B", None, None), (None,) * 3])
-    assert fit_mode_fill(rows, rows.columns).apply(rows.where("t IS NULL")).first() == ("B", moment, None)
+    rows = frame(
+        "t string, at timestamp_ntz, none int",
+        [("", moment, None), ("", None, None), ("b", None, None), ("B", None, None), (None,) * 3],
+    )
+    assert (
+        fit_mode_fill(rows, rows.columns).apply(rows.where("t IS NULL")).first()
+        == ("B", moment, None)
+    )
 
 
-@pytest.mark.parametrize("method, expected", [("max_abs", (1.25, 1.5)), ("min_max", (1.125, 1.0)), ("standard", (5 / (32 / 3) ** 0.5, 1.0)), ("robust", (1.25, 1.0))])
+@pytest.mark.parametrize(
+    "method, expected",
+    [
+        ("max_abs", (1.25, 1.5)),
+        ("min_max", (1.125, 1.0)),
+        ("standard", (5 / (32 / 3) ** 0.5, 1.0)),
+        ("robust", (1.25, 1.0)),
+    ],
+)
 def test_scalers_treat_a_width_of_zero_as_one(frame, method, expected):
     schema = "x double, constant int, none double"
-    step = fit_scaler(frame(schema, [(-4.0, 2, None), (0.0, 2, None), (4.0, 2, None)]), ["x", "constant", "none"], method)
+    step = fit_scaler(
+        frame(schema, [(-4.0, 2, None), (0.0, 2, None), (4.0, 2, None)]),
+        ["x", "constant", "none"],
+        method,
+    )
     assert tuple(step.apply(frame(schema, [(5.0, 3, 1.0)])).first()) == approx((*expected, None))
 
 
 def test_encoders_put_their_features_in_the_columns_place(frame):
     schema = "id int, b string, h string, o int"
-    step = fit_encoders(frame(schema, [(1, "z", "z", 10), (2, "a", "a", 9), (3, "a", "a", 10)]), {"b": BINARY, "h": ONE_HOT, "o": ORDINAL}, "id")
+    step = fit_encoders(
+        frame(schema, [(1, "z", "z", 10), (2, "a", "a", 9), (3, "a", "a", 10)]),
+        {"b": BINARY, "h": ONE_HOT, "o": ORDINAL},
+        "id",
+    )
     encoded = step.apply(frame(schema, [(1, "a", "a", 9), (2, "new", None, 4)]))
     assert encoded.columns == ["id", "b_enc_0", "b_enc_1", "h_enc_0", "h_enc_1", "o_enc"]
     assert sorted(encoded.collect()) == [(1, 1, 0, 1, 0, 0), (2, 0, 0, 0, 0, 1)]
@@ -110,11 +165,19 @@ def test_a_left_tail_is_mirrored_and_clamped(frame):
 
 
 def test_construction_finds_a_product(spark):
-    rows = spark.range(3000).selectExpr("randn(1) AS a", "randn(2) AS b", "randn(3) AS c").selectExpr("*", "a * b AS y")
+    rows = (
+        spark.range(3000)
+        .selectExpr("randn(1) AS a", "randn(2) AS b", "randn(3) AS c")
+        .selectExpr("*", "a * b AS y")
+    )
     importances = {"a": 0.2, "b": 0.3, "c": 0.0}
-    (found,) = fit_construction(rows, list(importances), importances, "y", continuous_target=True, limit=1).combinations
+    (found,) = fit_construction(
+        rows, list(importances), importances, "y", continuous_target=True, limit=1
+    ).combinations
     assert (found.first, found.operation, found.second) == ("b", "*", "a")
-    assert fit_construction(rows, ["a"], importances, "y", continuous_target=True).combinations == []
+    assert (
+        fit_construction(rows, ["a"], importances, "y", continuous_target=True).combinations == []
+    )
     assert choose_parents(importances, ["a", "b", "c"], feature_count=1) == ["b", "a"]
 
 
@@ -125,16 +188,24 @@ def test_selection_never_discards_everything():
 
 def test_bounds_relax_in_nine_steps_twice():
     lower = [0.045, 0.04, 0.034, 0.029, 0.023, 0.018, 0.012, 0.006, 0.001]
-    assert relaxing_bounds(0.05, 0.99) == [(0.05, 0.99), *((low, high) for high in (0.99, 0.999) for low in lower), (0, 1)]
+    assert (
+        relaxing_bounds(0.05, 0.99)
+        == [(0.05, 0.99), *((low, high) for high in (0.99, 0.999) for low in lower), (0, 1)]
+    )
 
 
 def test_a_tiny_or_empty_vocabulary_stays_unreduced(frame):
-    rows = frame("id int, t string, none string", [(0, "bb AA aa", "?"), (1, "aa bb", None), (2, None, "")])
+    rows = frame(
+        "id int, t string, none string", [(0, "bb AA aa", "?"), (1, "aa bb", None), (2, None, "")]
+    )
     vocabulary = fit_vocabulary(rows, ["t", "none"], relaxing_bounds(0.05, 0.99))
     vectors = TextVectors.of(vocabulary, "t").reduced(rows)
     assert vectors.apply(rows).columns == ["id", "t_long_text_aa", "t_long_text_bb", "none"]
     assert values(vectors.apply(rows), "t_long_text_aa") == approx([0.8**0.5, 0.5**0.5, 0.0])
-    assert values(TextVectors.of(vocabulary, "none").reduced(rows).with_array(rows, "v"), "v") == [[], [], []]
+    assert (
+        values(TextVectors.of(vocabulary, "none").reduced(rows).with_array(rows, "v"), "v")
+        == [[], [], []]
+    )
 
 
 def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):
@@ -150,7 +221,12 @@ def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):
 
 @pytest.mark.parametrize(
     "target, task",
-    [("id % 5", REGRESSION), ("id % 4", CLASSIFICATION), ("IF(id = 0, 'x', string(id))", REGRESSION), ("id || 'x'", CLASSIFICATION)],
+    [
+        ("id % 5", REGRESSION),
+        ("id % 4", CLASSIFICATION),
+        ("IF(id = 0, 'x', string(id))", REGRESSION),
+        ("id || 'x'", CLASSIFICATION),
+    ],
 )
 def test_task_detection(spark, target, task):
     assert fit_target(spark.range(50).selectExpr(f"{target} AS y"), "y").task == task
@@ -159,7 +235,9 @@ def test_task_detection(spark, target, task):
 @pytest.mark.parametrize("name, task", [("absent", None), ("gappy", None), ("word", REGRESSION)])
 def test_unusable_targets_are_refused(spark, name, task):
     with pytest.raises(InvalidTarget):
-        fit_target(spark.range(9).selectExpr("nullif(id, 3) AS gappy", "'w' || id AS word"), name, task)
+        fit_target(
+            spark.range(9).selectExpr("nullif(id, 3) AS gappy", "'w' || id AS word"), name, task
+        )
 
 
 def test_unknown_classes_are_set_aside_or_refused(frame):

@@ -12,6 +12,7 @@ from tabsmith.__main__ import main
 from tabsmith.errors import InvalidRequest, NothingSaved, SchemaMismatch, UnknownClasses
 from tabsmith.models.learners import RIDGE_REG
 from tabsmith.operators.roles import CONTINUOUS
+from tabsmith.plans.intake import clean
 from tabsmith.plans.job import Budget, TrainingJob
 from tabsmith.plans.prediction import predict, run
 from tabsmith.plans.prepared import PreparedTable
@@ -20,7 +21,7 @@ from tabsmith.plans.recipe import QUICK_LINEAR, Recipe, candidate_recipes
 from tabsmith.plans.reports import importance_shares, roll_up
 from tabsmith.plans.search import RecipeSearch
 from tabsmith.plans.trained import ModelStore
-from tabsmith.plans.training import clean, train
+from tabsmith.plans.training import train
 from tabsmith.sources.delimited import read_delimited
 from tabsmith.sources.tables import read_report
 from tests.brute_force import plan_of
@@ -30,14 +31,32 @@ PLAIN = replace(QUICK_LINEAR, selector=None, reduce_skew=False, outliers=None)
 
 @pytest.fixture(scope="module")
 def orders_file(tmp_path_factory):
-    random, lines = Random(1), ["no.;unit weight;shop;sold on;note;gift;version;coupon;total cost;size"]
+    random = Random(1)
+    lines = [ "no.;unit weight;shop;sold on;note;gift;version;coupon;total cost;size" ]
     for number in range(150):
-        weight, shop = round(random.uniform(1, 9), 2), random.choice(["North", "north!", "South"])
-        note = " ".join(random.choices(["the", "fast", "slow", "box", "bag", "red"], k=random.randint(2, 5)))
+        weight = round(random.uniform(1, 9), 2)
+        shop = random.choice(["North", "north!", "South"])
+        note = " ".join(
+            random.choices(["the", "fast", "slow", "box", "bag", "red"], k=random.randint(2, 5))
+        )
         cost = round(10 * weight + 20 * (shop == "South") + random.gauss(0, 4), 1)
-        cells = [str(weight).replace(".", ",") if number % 25 else "?", shop, f"2024-{number % 12 + 1:02d}-{number % 28 + 1:02d}"]
-        cells += [note, number % 2 == 0, 3, number if number % 4 == 0 else "", cost, "large" if cost > 60 else "small"]
-        lines += [";".join(map(str, [number + 1000 * copy, *cells])) for copy in range(2 if number < 5 else 1)]
+        cells = [
+            str(weight).replace(".", ",") if number % 25 else "?",
+            shop,
+            f"2024-{number % 12 + 1:02d}-{number % 28 + 1:02d}",
+        ]
+        cells += [
+            note,
+            number % 2 == 0,
+            3,
+            number if number % 4 == 0 else "",
+            cost,
+            "large" if cost > 60 else "small",
+        ]
+        lines += [
+            ";".join(map(str, [number + 1000 * copy, *cells]))
+            for copy in range(2 if number < 5 else 1)
+        ]
     path = tmp_path_factory.mktemp("orders") / "orders.csv"
     path.write_text("\n".join(lines))
     return str(path)
@@ -50,16 +69,31 @@ def orders(spark, orders_file):
 
 @pytest.fixture(scope="module")
 def prepared(orders):
-    table, _, summary = clean(orders, TrainingJob("orders", "total cost", ignored=["size"]))
-    assert (summary.constant_columns, summary.id_columns, summary.duplicate_rows) == (["version"], ["no."], 5)
-    return Preparer(table, ["the"]).prepare(PLAIN)
+    data = clean(orders, TrainingJob("orders", "total cost", ignored=["size"]))
+    summary = data.summary
+    assert (
+        (summary.constant_columns, summary.id_columns, summary.duplicate_rows)
+        == (["version"], ["no."], 5)
+    )
+    return Preparer(data.table, ["the"]).prepare(PLAIN)
 
 
 def test_a_recipe_turns_every_kind_of_column_into_traced_numbers(prepared):
     sources = {name: feature.sources for name, feature in prepared.preparation.features.items()}
-    expected = {"unit weight": "unit weight", "sold on_month_sin": "sold on", "note_long_text_fast": "note", "note_chars_no": "note"}
-    assert {name: sources[name] for name in expected} == {name: [source] for name, source in expected.items()}
-    assert "coupon_is_missing_enc" in sources and "note_long_text_the" not in sources and "sold on_year" not in sources
+    expected = {
+        "unit weight": "unit weight",
+        "sold on_month_sin": "sold on",
+        "note_long_text_fast": "note",
+        "note_chars_no": "note",
+    }
+    assert {name: sources[name] for name in expected} == {
+        name: [source] for name, source in expected.items()
+    }
+    assert (
+        "coupon_is_missing_enc" in sources
+        and "note_long_text_the" not in sources
+        and "sold on_year" not in sources
+    )
 
 
 def test_replay_gives_the_training_features_without_a_shuffle(prepared, orders):
@@ -70,14 +104,22 @@ def test_replay_gives_the_training_features_without_a_shuffle(prepared, orders):
 
 
 def test_replay_refuses_absent_and_reordered_columns(prepared, orders):
-    for rows in (orders.drop("shop"), orders.select([f"`{name}`" for name in reversed(orders.columns)])):
+    for rows in (
+        orders.drop("shop"),
+        orders.select([f"`{name}`" for name in reversed(orders.columns)]),
+    ):
         with pytest.raises(SchemaMismatch):
             prepared.preparation.apply(rows)
 
 
 def test_importance_rolls_up_to_the_inputs(prepared):
-    totals = roll_up(prepared.preparation, {"note_chars_no": 0.1, "note_long_text_fast": 0.2, "unit weight": 0.7})
-    assert list(importance_shares([totals], [0.5]).items())[:2] == [("unit weight", approx(70)), ("note", approx(30))]
+    totals = roll_up(
+        prepared.preparation, {"note_chars_no": 0.1, "note_long_text_fast": 0.2, "unit weight": 0.7}
+    )
+    assert list(importance_shares([totals], [0.5]).items())[:2] == [
+        ("unit weight", approx(70)),
+        ("note", approx(30)),
+    ]
 
 
 def test_candidate_recipes_alternate_and_differ():
@@ -105,8 +147,13 @@ def test_faulty_requests_are_refused(make):
 
 
 def test_a_search_resumes_and_keeps_only_winners(spark, tmp_path):
-    rows = spark.range(0, 200, 1, 1).selectExpr("id", "exp(2 * randn(1)) + 1 AS x").selectExpr("*", "log10(x) AS _label")
-    table, tried = PreparedTable.start(rows, "id", {"x": CONTINUOUS}).in_folds(3), []
+    rows = (
+        spark.range(0, 200, 1, 1)
+        .selectExpr("id", "exp(2 * randn(1)) + 1 AS x")
+        .selectExpr("*", "log10(x) AS _label")
+    )
+    table = PreparedTable.start(rows, "id", {"x": CONTINUOUS}).in_folds(3)
+    tried = []
 
     class Recording(Preparer):
         def prepare(self, recipe):
@@ -121,14 +168,28 @@ def test_a_search_resumes_and_keeps_only_winners(spark, tmp_path):
     scoreboard = resumed.run(Recording(table), recipes, [RIDGE_REG])
 
     assert tried == recipes
-    assert sorted(scoreboard.select("recipe", "is_best").collect()) == [(0, False), (1, True), (2, False)]
+    assert (
+        sorted(scoreboard.select("recipe", "is_best").collect())
+        == [(0, False), (1, True), (2, False)]
+    )
     assert [folder.name[:8] for folder in (tmp_path / "prepared").iterdir()] == ["recipe-1"]
     assert resumed.winner("ridge_reg").table.names() == ["x_wo_skew"]
 
 
 def test_the_command_line_trains_scores_and_deletes(spark, orders, orders_file, tmp_path, capsys):
     common = ["--store", str(tmp_path), "--dataset", "../orders", "--target", "total cost"]
-    budget = ["--models", "ridge_reg", "--recipes", "2", "--trials", "2", "--folds", "3", "--ignore", "size"]
+    budget = [
+        "--models",
+        "ridge_reg",
+        "--recipes",
+        "2",
+        "--trials",
+        "2",
+        "--folds",
+        "3",
+        "--ignore",
+        "size",
+    ]
     main(["train_test", *common, *budget, "--train", orders_file, "--test", orders_file])
     assert "ridge_reg: held-out r2 0.9" in capsys.readouterr().out
 
@@ -141,7 +202,13 @@ def test_the_command_line_trains_scores_and_deletes(spark, orders, orders_file,
     assert (second.number, second.score, second.rows.count()) == (1, None, 155)
     assert second.rows.columns == [*orders.drop("total cost").columns, "predicted_total cost"]
     with pytest.raises(UnknownClasses):
-        predict(orders.withColumn("total cost", orders.coupon), store, "../orders", "total cost", strict=True)
+        predict(
+            orders.withColumn("total cost", orders.coupon),
+            store,
+            "../orders",
+            "total cost",
+            strict=True,
+        )
 
     main(["delete", *common])
     with pytest.raises(NothingSaved):
@@ -149,9 +216,18 @@ def test_the_command_line_trains_scores_and_deletes(spark, orders, orders_file,
 
 
 @pytest.mark.slow
-def test_a_stack_over_two_preparations_predicts_alike_once_saved(spark, orders, tmp_path, monkeypatch):
+def test_a_stack_over_two_preparations_predicts_alike_once_saved(
+    spark, orders, tmp_path, monkeypatch
+):
     monkeypatch.setattr("tabsmith.plans.training.best_method", lambda methods: methods[-1])
-    job = TrainingJob("orders", "size", ignored=["total cost"], models=["log_reg", "rfc"], budget=Budget(2, 2, 3), explain=True)
+    job = TrainingJob(
+        "orders",
+        "size",
+        ignored=["total cost"],
+        models=["log_reg", "rfc"],
+        budget=Budget(2, 2, 3),
+        explain=True,
+    )
     store = ModelStore(spark, str(tmp_path))
     model = train(orders, job, store).model
     scoring = predict(orders, store, "orders", "size")

@@ -8,7 +8,17 @@ import pytest
 import regex
 from pytest import approx
 
-from tabsmith.queries import cleaning, ensembles, features, imputation, models, outliers, selection, text, validation
+from tabsmith.queries import (
+    cleaning,
+    ensembles,
+    features,
+    imputation,
+    models,
+    outliers,
+    selection,
+    text,
+    validation,
+)
 from tabsmith.queries.inputs import CLAIM_AMOUNTS, SENSORS
 from tests import brute_force
 from tests.brute_force import local, read, ridge, standardised
@@ -31,12 +41,19 @@ def standard(training):
 
 def fold_predictions(standard, training, fold, penalty):
     own = standard.index % 5 == fold
-    return training.output_grams[own], ridge(standard[~own], training.output_grams[~own], penalty, standard[own])
+    return training.output_grams[own], ridge(
+        standard[~own], training.output_grams[~own], penalty, standard[own]
+    )
 
 
 def test_ridge_regressor(spark, hostile_dir, runs, training, standard):
-    expected = ridge(standard, training.output_grams, 1.0, standardised(training[SENSORS], runs[runs.is_test]))
-    assert local(models.ridge_regressor(spark, hostile_dir), "row_id").predicted_output_grams.tolist() == approx(expected)
+    expected = ridge(
+        standard, training.output_grams, 1.0, standardised(training[SENSORS], runs[runs.is_test])
+    )
+    assert (
+        local(models.ridge_regressor(spark, hostile_dir), "row_id").predicted_output_grams.tolist()
+        == approx(expected)
+    )
 
 
 def test_cross_validate_ridge(spark, hostile_dir, training, standard):
@@ -45,7 +62,9 @@ def test_cross_validate_ridge(spark, hostile_dir, training, standard):
     for (penalty, fold), row in found.iterrows():
         actual, predicted = fold_predictions(standard, training, fold, penalty)
         nrmse = np.sqrt(((actual - predicted) ** 2).mean()) / np.ptp(training.output_grams)
-        assert row.tolist() == approx([len(actual), brute_force.r_squared(actual, predicted), nrmse])
+        assert row.tolist() == approx(
+            [len(actual), brute_force.r_squared(actual, predicted), nrmse]
+        )
 
 
 def test_tuning_stops_fifty_trials_after_the_best(spark, hostile_dir, training, standard):
@@ -54,37 +73,66 @@ def test_tuning_stops_fifty_trials_after_the_best(spark, hostile_dir, training,
     assert trials.best_score.tolist() == trials.score.cummax().tolist()
     assert trials.alpha.between(0.0005, 5000).all()
     for trial in trials.itertuples():
-        scores = [brute_force.r_squared(*fold_predictions(standard, training, fold, trial.alpha)) for fold in range(5)]
+        scores = [
+            brute_force.r_squared(*fold_predictions(standard, training, fold, trial.alpha))
+            for fold in range(5)
+        ]
         assert trial.score == approx(np.mean(scores))
 
 
 def test_screen_pairwise_features(spark, hostile_dir, standard):
-    found = local(features.screen_pairwise_features(spark, hostile_dir), "first_parent", "second_parent", "operation")
-    kept, pairs = standard.copy(), list(combinations([name for name in SENSORS[:7] if name in standard], 2))
+    found = local(
+        features.screen_pairwise_features(spark, hostile_dir),
+        "first_parent",
+        "second_parent",
+        "operation",
+    )
+    kept = standard.copy()
+    pairs = list(combinations([name for name in SENSORS[:7] if name in standard], 2))
     assert len(found) == 6 * len(pairs)
     for first, second in pairs:
         a, b = standard[first], standard[second]
         over_a, over_b = b / a.replace(0, 2.0**-52), a / b.replace(0, 2.0**-52)
-        for operation, value in {"+": a + b, "-": a - b, "-rev": b - a, "*": a * b, "/": over_b, "/rev": over_a}.items():
+        for operation, value in {
+            "+": a + b,
+            "-": a - b,
+            "-rev": b - a,
+            "*": a * b,
+            "/": over_b,
+            "/rev": over_a,
+        }.items():
             strongest = kept.corrwith(value).abs().max()
-            assert found.loc[first, second, operation].tolist() == [approx(strongest), strongest <= 0.2]
+            assert (
+                found.loc[first, second, operation].tolist()
+                == [approx(strongest), strongest <= 0.2]
+            )
             if strongest <= 0.2:
                 kept[first + operation + second] = value
 
 
 def test_logistic_classifier(spark, hostile_dir):
-    claims, new = read(hostile_dir, "train_claims"), read(hostile_dir, "score_claims")
+    claims = read(hostile_dir, "train_claims")
+    new = read(hostile_dir, "score_claims")
     known = brute_force.claim_features(claims)
-    inputs = standardised(known, known), claims.outcome, standardised(known, brute_force.claim_features(new))
+    inputs = (
+        standardised(known, known),
+        claims.outcome,
+        standardised(known, brute_force.claim_features(new)),
+    )
     found = local(models.logistic_classifier(spark, hostile_dir), "row_id", "class_name")
-    assert found.probability.unstack().to_numpy() == approx(brute_force.balanced_logistic(*inputs), abs=1e-4)
+    assert found.probability.unstack().to_numpy() == approx(
+        brute_force.balanced_logistic(*inputs), abs=1e-4
+    )
     weights = len(claims) / (4 * claims.outcome.value_counts().sort_index())
     assert found.class_weight.unstack().iloc[0].tolist() == approx(weights.tolist())
 
 
 def test_text_svd_features(spark, hostile_dir):
     tickets = read(hostile_dir, "help_tickets")
-    terms = (pd.Series(regex.findall(r"[\p{L}\p{N}_]{2,}", body.lower())) for body in tickets.body.fillna(""))
+    terms = (
+        pd.Series(regex.findall(r"[\p{L}\p{N}_]{2,}", body.lower()))
+        for body in tickets.body.fillna("")
+    )
     counts = pd.DataFrame([own.value_counts().to_dict() for own in terms], tickets.index).fillna(0)
     trains = ~tickets.is_test
     frequency = (counts[trains] > 0).sum()
@@ -101,17 +149,24 @@ def test_text_svd_features(spark, hostile_dir):
     assert set(found.components) == {components}
     assert found.explained.to_numpy() == approx(explained[components - 1])
     assert np.abs(np.stack(found.features)) == approx(np.abs(projected[:, :components]), abs=1e-7)
-    assert found.vector_length.to_numpy() == approx(np.linalg.norm(projected[:, :components], axis=1))
+    assert found.vector_length.to_numpy() == approx(
+        np.linalg.norm(projected[:, :components], axis=1)
+    )
 
 
 def test_approx_quartiles(spark, small_dir):
     readings = read(small_dir, "sensor_runs")
-    for name, row in local(outliers.approx_quartiles(spark, small_dir), "column_name").loc[SENSORS].iterrows():
+    for name, row in (
+        local(outliers.approx_quartiles(spark, small_dir), "column_name").loc[SENSORS].iterrows()
+    ):
         column = readings[name].dropna()
         for share, estimate in ((0.25, row.q1), (0.5, row["median"]), (0.75, row.q3)):
             assert (column < estimate).sum() <= (share + 0.001) * len(column) + 1
             assert (column <= estimate).sum() >= (share - 0.001) * len(column) - 1
-        assert [row.value_count, row.outside_count] == [len(column), (~column.between(row.low_fence, row.high_fence)).sum()]
+        assert (
+            [row.value_count, row.outside_count]
+            == [len(column), (~column.between(row.low_fence, row.high_fence)).sum()]
+        )
 
 
 def test_approx_column_roles(spark, small_dir):
@@ -121,7 +176,10 @@ def test_approx_column_roles(spark, small_dir):
             row = found.loc[table, name]
             assert [row.row_count, row.missing_count] == [len(column), column.isna().sum()]
             assert row.distinct_estimate == approx(column.nunique(), rel=0.05)
-    assert found.role["train_claims"][["balance", "cover_level", "remarks"]].tolist() == ["continuous", *["categorical"] * 2]
+    assert (
+        found.role["train_claims"][["balance", "cover_level", "remarks"]].tolist()
+        == ["continuous", *["categorical"] * 2]
+    )
 
 
 def test_approx_impute_knn(spark, hostile_dir, runs, training):
@@ -130,7 +188,9 @@ def test_approx_impute_knn(spark, hostile_dir, runs, training):
     assert len(found) == runs[columns].isna().sum().sum()
     for (row_id, name), gap in found.iterrows():
         point = runs.loc[row_id, columns].to_numpy(float)
-        true = brute_force.nearest(point, training[columns].to_numpy(), training.index, columns.index(name))
+        true = brute_force.nearest(
+            point, training[columns].to_numpy(), training.index, columns.index(name)
+        )
         assert len(set(gap.donors)) == min(len(true), 5)
         assert (true[gap.donors].to_numpy() <= 1.2**2 * true.to_numpy()[:5]).all()
         assert gap.filled == approx(training.loc[gap.donors, name].mean(), nan_ok=True)
@@ -138,7 +198,11 @@ def test_approx_impute_knn(spark, hostile_dir, runs, training):
 
 def test_information_with_a_class_agrees_with_the_neighbour_estimate(spark, hostile_dir):
     claims = read(hostile_dir, "train_claims")
-    for name, row in local(selection.mutual_info_continuous(spark, hostile_dir), "feature").loc[CLAIM_AMOUNTS].iterrows():
+    for name, row in (
+        local(selection.mutual_info_continuous(spark, hostile_dir), "feature")
+        .loc[CLAIM_AMOUNTS]
+        .iterrows()
+    ):
         used = claims.dropna(subset=name)
         expected = brute_force.information_with_class(used[name], used.outcome)
         assert row.tolist() == [len(used), approx(expected, abs=0.02 + 2 / np.sqrt(len(used)))]
@@ -149,8 +213,15 @@ def test_information_with_a_number_agrees_with_the_neighbour_estimate(spark, sma
     found = local(selection.select_features_mutual_info(spark, small_dir), "feature")
     for name, row in found.loc[SENSORS].iterrows():
         used = training.dropna(subset=name)
-        expected = brute_force.information_with_number(used[name], used.output_grams) if used[name].nunique() > 1 else 0
-        assert [row.row_count, row.mutual_info] == [len(used), approx(expected, abs=0.02 + 3 / np.sqrt(len(used)))]
+        expected = (
+            brute_force.information_with_number(used[name], used.output_grams)
+            if used[name].nunique() > 1
+            else 0
+        )
+        assert (
+            [row.row_count, row.mutual_info]
+            == [len(used), approx(expected, abs=0.02 + 3 / np.sqrt(len(used)))]
+        )
     assert found.kept.equals(found.mutual_info > 0.01 * found.mutual_info.max())
 
 
@@ -160,32 +231,50 @@ def test_stack_standard_classes(spark, hostile_dir):
     found = local(ensembles.stack_standard_classes(spark, hostile_dir), "row_id")
     assert found.index.equals(guesses.index)
     for (run, fold), own in guesses.groupby(["run_id", "fold"]):
-        others, result = guesses[(guesses.run_id == run) & (guesses.fold != fold)], found.loc[own.index]
+        others = guesses[(guesses.run_id == run) & (guesses.fold != fold)]
+        result = found.loc[own.index]
         if others.empty:
             assert result[["predicted", "confidence"]].isna().all(axis=None)
             continue
-        chances = brute_force.balanced_logistic(others[members], others.actual, own[members], steps=1500)
-        picked = chances[range(len(own)), np.searchsorted(np.unique(others.actual), result.predicted)]
+        chances = brute_force.balanced_logistic(
+            others[members], others.actual, own[members], steps=1500
+        )
+        picked = chances[
+            range(len(own)), np.searchsorted(np.unique(others.actual), result.predicted)
+        ]
         assert result.confidence.to_numpy() == approx(chances.max(axis=1), abs=1e-3)
         assert picked == approx(chances.max(axis=1), abs=1e-3)
 
 
 def test_stack_probabilities(spark, hostile_dir):
     members = [f"{name}_probs" for name in ensembles.STACKED]
-    found, seen = local(ensembles.stack_probabilities(spark, hostile_dir), "row_id"), 0
+    found = local(ensembles.stack_probabilities(spark, hostile_dir), "row_id")
+    seen = 0
     for _, run in read(hostile_dir, "fold_classes").groupby("run_id"):
         classes = int(run.log_reg_probs.str.len().max())
-        whole = run[members].map(lambda own: own is not None and np.isfinite(own).sum() == len(own) == classes)
+        whole = run[members].map(
+            lambda own: own is not None and np.isfinite(own).sum() == len(own) == classes
+        )
         run = run[whole.all(axis=1)]
-        chances, seen = np.stack([np.stack(run[name]) for name in members], axis=2), seen + len(run)
+        chances = np.stack([np.stack(run[name]) for name in members], axis=2)
+        seen = seen + len(run)
         for fold in run.fold.unique():
-            own, result = (run.fold == fold).to_numpy(), found.loc[run.index[run.fold == fold]]
+            own = (run.fold == fold).to_numpy()
+            result = found.loc[run.index[run.fold == fold]]
             if own.all():
                 assert result[["predicted", "top_value"]].isna().all(axis=None)
                 continue
-            fitted = np.array([ridge(chances[~own, c], run.actual[~own] == c, 1.0, chances[own, c]) for c in range(classes)])
+            fitted = np.array(
+                [
+                    ridge(chances[~own, c], run.actual[~own] == c, 1.0, chances[own, c])
+                    for c in range(classes)
+                ]
+            )
             assert result.top_value.to_numpy() == approx(fitted.max(axis=0))
-            assert result.predicted.tolist() == (fitted >= fitted.max(axis=0) - 1e-9).argmax(axis=0).tolist()
+            assert (
+                result.predicted.tolist()
+                == (fitted >= fitted.max(axis=0) - 1e-9).argmax(axis=0).tolist()
+            )
     assert len(found) == seen
 
 
@@ -195,15 +284,31 @@ def test_choose_best_ensemble(spark, hostile_dir):
         folds = [(own, run.drop(own.index)) for _, own in run.groupby("fold")]
         if len(folds) < 2 or any(own.actual.nunique() < 2 for own, _ in folds):
             continue
-        alone = {name: np.mean([brute_force.r_squared(own.actual, own[name]) for own, _ in folds]) for name in names}
+        alone = {
+            name: np.mean([brute_force.r_squared(own.actual, own[name]) for own, _ in folds])
+            for name in names
+        }
         ranked = sorted(names, key=lambda name: -alone[name])
         methods = {"best_model": (ranked[:1], alone[ranked[0]])}
         for members in [ranked, ranked[:2]] if alone[ranked[0]] != 1 else []:
-            fitted = [(own.actual, ridge(rest[members], rest.actual, 1.0, own[members])) for own, rest in folds]
-            methods[f"standard_{len(members)}"] = members, np.mean([brute_force.r_squared(*pair) for pair in fitted])
+            fitted = [
+                (own.actual, ridge(rest[members], rest.actual, 1.0, own[members]))
+                for own, rest in folds
+            ]
+            methods[f"standard_{len(members)}"] = members, np.mean(
+                [brute_force.r_squared(*pair) for pair in fitted]
+            )
         best = max(methods, key=lambda name: methods[name][1])
-        expected |= {(run_id, name): (own[0], approx(own[1]), name == best) for name, own in methods.items()}
-    assert {tuple(row[:2]): tuple(row[2:]) for row in ensembles.choose_best_ensemble(spark, hostile_dir).collect()} == expected
+        expected |= {
+            (run_id, name): (own[0], approx(own[1]), name == best) for name, own in methods.items()
+        }
+    assert (
+        {
+            tuple(row[:2]): tuple(row[2:])
+            for row in ensembles.choose_best_ensemble(spark, hostile_dir).collect()
+        }
+        == expected
+    )
 
 
 def test_split_keeps_every_class_share(spark, hostile_dir):

@@ -6,7 +6,18 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tabsmith.queries import ensembles, features, models, recipes, selection, text, training, uploads, uploads_sql, validation
+from tabsmith.queries import (
+    ensembles,
+    features,
+    models,
+    recipes,
+    selection,
+    text,
+    training,
+    uploads,
+    uploads_sql,
+    validation,
+)
 from tests.brute_force import local, mean_recall, r_squared, read, weighted_f1
 from tests.expected import run_sql
 
@@ -47,7 +58,10 @@ def test_forest_classifier(predictions, outcomes):
 
 def test_forest_regressor(predictions, new_claims):
     costs = new_claims.final_cost.dropna()
-    assert r_squared(costs, predictions(models.forest_regressor).predicted_final_cost[costs.index]) >= 0.55
+    assert (
+        r_squared(costs, predictions(models.forest_regressor).predicted_final_cost[costs.index])
+        >= 0.55
+    )
 
 
 def test_perceptron_classifier(predictions, new_claims):
@@ -67,11 +81,19 @@ def test_forest_finds_the_informative_features(spark, small_dir):
     found = local(selection.select_features_forest(spark, small_dir), "feature")
     assert found.importance.sum() == approx(1.0)
     assert found.index[~found.kept].tolist() == ["form_version"]
-    assert found.importance[["trust_score", "prior_claims"]].min() > found.importance[["vehicle_value", "odometer_km"]].max()
+    assert (
+        found.importance[["trust_score", "prior_claims"]].min()
+        > found.importance[["vehicle_value", "odometer_km"]].max()
+    )
 
 
 def test_every_usable_upload_gets_a_model(spark, small_dir):
-    tasks = run_sql(uploads_sql.TASK_TYPES, small_dir).to_pandas().set_index(["file_id", "target_column"]).sort_index()
+    tasks = (
+        run_sql(uploads_sql.TASK_TYPES, small_dir)
+        .to_pandas()
+        .set_index(["file_id", "target_column"])
+        .sort_index()
+    )
     usable = tasks[tasks.task_type.isin(["classification", "regression"]) & (tasks.row_count >= 20)]
     found = local(uploads.train_all_uploads(spark, small_dir), "file_id", "target_column")
     assert found.row_count.equals(usable.row_count)
@@ -81,7 +103,12 @@ def test_every_usable_upload_gets_a_model(spark, small_dir):
 
 @pytest.mark.slow
 def test_every_scoring_request_is_answered(spark, small_dir):
-    runs = run_sql(uploads_sql.NUMBERED_RUNS, small_dir).to_pandas().set_index("request_id").sort_index()
+    runs = (
+        run_sql(uploads_sql.NUMBERED_RUNS, small_dir)
+        .to_pandas()
+        .set_index("request_id")
+        .sort_index()
+    )
     found = local(uploads.score_all_uploads(spark, small_dir), "request_id")
     served = found[found.status == "scored"]
     assert found.run_no.equals(runs.run_no)
@@ -100,7 +127,13 @@ def test_boosted_classifier(predictions, outcomes):
 @pytest.mark.slow
 def test_boosted_regressor(spark, small_dir):
     found = local(models.boosted_regressor(spark, small_dir), "row_id")
-    assert r_squared(read(small_dir, "sensor_runs").query("is_test").output_grams, found.predicted_output_grams) >= 0.65
+    assert (
+        r_squared(
+            read(small_dir, "sensor_runs").query("is_test").output_grams,
+            found.predicted_output_grams,
+        )
+        >= 0.65
+    )
 
 
 @pytest.mark.slow
@@ -138,7 +171,9 @@ def test_stacked_prediction(predictions, outcomes):
 def test_importance_report(spark, small_dir):
     found = local(training.importance_report(spark, small_dir), "source")
     assert len(found) == 8 and found.share_percent.sum() == approx(100)
-    assert found.place["claim_amount"] == 1 and found.share_percent[["balance", "channel"]].max() < 8
+    assert (
+        found.place["claim_amount"] == 1 and found.share_percent[["balance", "channel"]].max() < 8
+    )
 
 
 @pytest.mark.slow
@@ -168,7 +203,9 @@ def test_recipe_search(spark, small_dir):
 def test_default_recipes_leave_no_gap_and_no_constant(spark, hostile_dir):
     found = local(recipes.fit_default_recipes(spark, hostile_dir), "recipe", "feature")
     assert found.value_count.nunique() == 1 and (found.lowest < found.highest).all()
-    assert {"remarks", "premium", "policy_start", "tow_cost"} <= set(found.sources["trees"].explode())
+    assert {"remarks", "premium", "policy_start", "tow_cost"} <= set(
+        found.sources["trees"].explode()
+    )
 
 
 @pytest.mark.slow
@@ -180,7 +217,9 @@ def test_default_recipes_replay_on_every_row(spark, hostile_dir):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job, methods", [(training.auto_train_classifier, 8), (training.auto_train_regressor, 5)])
+@pytest.mark.parametrize(
+    "job, methods", [(training.auto_train_classifier, 8), (training.auto_train_regressor, 5)]
+)
 def test_auto_training_chooses_the_best_method(spark, small_dir, job, methods):
     found = local(job(spark, small_dir), "method")
     assert len(found) == methods and found.chosen.sum() == 1
@@ -207,7 +246,10 @@ def test_predict_with_saved_model(predictions, outcomes):
 
 @pytest.mark.slow
 def test_train_then_test_regressor(predictions, new_claims):
-    found, costs = predictions(training.train_then_test_regressor), new_claims.final_cost.dropna()
+    found = predictions(training.train_then_test_regressor)
+    costs = new_claims.final_cost.dropna()
     predicted = found.predicted_final_cost[costs.index]
     assert r_squared(costs, predicted) >= 0.35
-    assert found.run_score.to_numpy() == approx(np.sqrt(((costs - predicted) ** 2).mean()) / np.ptp(costs))
+    assert found.run_score.to_numpy() == approx(
+        np.sqrt(((costs - predicted) ** 2).mean()) / np.ptp(costs)
+    )

@@ -16,10 +16,22 @@ from tabsmith.stats.categories import Codebook
 
 @pytest.mark.parametrize("mark", [",", ";", "\t"])
 def test_delimiter_and_types_are_detected(spark, tmp_path, mark):
-    lines = ["", "no. of stops|price|new|note", "1|1e3|TRUE| x ", "", "N/A|?||null", '+2| 7|-|"say ""a|b"""']
+    lines = [
+        "",
+        "no. of stops|price|new|note",
+        "1|1e3|TRUE| x ",
+        "",
+        "N/A|?||null",
+        '+2| 7|-|"say ""a|b"""',
+    ]
     (tmp_path / "data.csv").write_text("\n".join(lines).replace("|", mark))
     rows = read_delimited(spark, str(tmp_path))
-    assert rows.dtypes == [("no. of stops", "bigint"), ("price", "double"), ("new", "boolean"), ("note", "string")]
+    assert rows.dtypes == [
+        ("no. of stops", "bigint"),
+        ("price", "double"),
+        ("new", "boolean"),
+        ("note", "string"),
+    ]
     assert sorted(rows.collect()) == [(1, 1000.0, True, " x "), (2, 7.0, None, f'say "a{mark}b"')]
 
 
@@ -31,7 +43,10 @@ def test_records_may_span_lines(spark, tmp_path):
 
 def test_a_longer_delimiter_is_used_when_the_short_one_overfills_a_line(spark, tmp_path):
     (tmp_path / "data.csv").write_text('a, b\n1, "x, y"\n2, z\n')
-    assert sorted(read_delimited(spark, str(tmp_path)).select("a", "b").collect()) == [(1, "x, y"), (2, "z")]
+    assert (
+        sorted(read_delimited(spark, str(tmp_path)).select("a", "b").collect())
+        == [(1, "x, y"), (2, "z")]
+    )
 
 
 @pytest.mark.parametrize("content", ["a|b\n1|2\n", "a,b\n1,2,3\n", ""])
@@ -53,9 +68,13 @@ def test_a_rerun_replaces_a_table_and_a_failed_run_does_not(spark, tmp_path):
 
 
 def test_a_report_is_one_file_with_a_header(spark, frame, tmp_path):
-    write_report(frame("name string, members array<string>", [('a "b", c', ["x", "y"])]), str(tmp_path))
+    write_report(
+        frame("name string, members array<string>", [('a "b", c', ["x", "y"])]), str(tmp_path)
+    )
     assert len(list(tmp_path.glob("*/*.csv"))) == 1
-    assert read_report(spark, str(tmp_path)).first().asDict() == {"name": 'a "b", c', "members": "x|y"}
+    assert (
+        read_report(spark, str(tmp_path)).first().asDict() == {"name": 'a "b", c', "members": "x|y"}
+    )
 
 
 def test_upserts_keep_each_keys_newest_row_through_compaction(spark, frame, tmp_path):
@@ -72,14 +91,19 @@ def test_state_round_trips_with_tables_arrays_and_shared_steps(spark, tmp_path):
     save_state(spark, {"first": [vectors, book], "second": vectors}, str(tmp_path))
     loaded = load_state(spark, str(tmp_path))
     assert loaded["second"] is loaded["first"][0]
-    assert loaded["second"].terms == vectors.terms and (loaded["second"].projection == vectors.projection).all()
+    assert (
+        loaded["second"].terms == vectors.terms
+        and (loaded["second"].projection == vectors.projection).all()
+    )
     assert sorted(loaded["first"][1].table.collect()) == [(0, 0), (1, 1), (2, 2)]
 
 
 def test_state_cannot_name_foreign_classes(spark, tmp_path):
     with Versions(spark, str(tmp_path)).publish() as folder:
         (tmp_path / folder).mkdir()
-        (tmp_path / folder / "state.json").write_text('{"__saved_as__": "pathlib.Path", "__number__": 0}')
+        (tmp_path / folder / "state.json").write_text(
+            '{"__saved_as__": "pathlib.Path", "__number__": 0}'
+        )
     with pytest.raises(SchemaMismatch):
         load_state(spark, str(tmp_path))
 

@@ -32,7 +32,10 @@ def test_quantiles_are_exact_for_awkward_distributions(spark, random):
     })
     shares = [0.0, 0.25, 0.5, 0.75, 1.0]
     found = exact_quantiles(spark.createDataFrame(table).repartition(3), list(table), shares)
-    assert found == {name: approx(np.nanquantile(table[name], shares).tolist(), rel=1e-15) for name in list(table)[:-1]}
+    assert found == {
+        name: approx(np.nanquantile(table[name], shares).tolist(), rel=1e-15)
+        for name in list(table)[:-1]
+    }
 
 
 def test_histograms_keep_refining_until_the_rank_is_alone(spark, random):
@@ -50,14 +53,23 @@ def test_the_mean_of_a_constant_is_that_constant(frame):
 
 @pytest.mark.parametrize("profiles", [exact_profiles, sketched_profiles])
 def test_profiles_compare_numbers_by_value_and_text_exactly(frame, profiles):
-    rows = frame("x double, n bigint, t string", [(0.0, 2**60, ""), (-0.0, 2**60 + 1, " "), (float("inf"), None, None)])
-    assert profiles(rows, rows.columns) == {"x": Profile(3, 1, 1), "n": Profile(3, 1, 2), "t": Profile(3, 1, 2)}
+    rows = frame(
+        "x double, n bigint, t string",
+        [(0.0, 2**60, ""), (-0.0, 2**60 + 1, " "), (float("inf"), None, None)],
+    )
+    assert profiles(rows, rows.columns) == {
+        "x": Profile(3, 1, 1),
+        "n": Profile(3, 1, 2),
+        "t": Profile(3, 1, 2),
+    }
     assert profiles(rows.limit(0), ["x"]) == {"x": Profile()}
 
 
 def test_a_close_decision_is_counted_exactly(spark):
     rows = spark.range(100_000).selectExpr("id AS unique", "greatest(id, 1) AS nearly")
-    found = decisive_profiles(rows, rows.columns, lambda _, profile: profile.distinct == profile.rows)
+    found = decisive_profiles(
+        rows, rows.columns, lambda _, profile: profile.distinct == profile.rows
+    )
     assert [profile.distinct for profile in found.values()] == [100_000, 99_999]
 
 
@@ -72,9 +84,17 @@ def test_row_numbers_run_across_partitions(spark):
 
 
 def test_running_values_carry_over_between_blocks(spark, random):
-    table = pd.DataFrame({"id": range(200), "key": random.choice(["hot", "hot", "cold", None], 200), "x": random.integers(0, 99, 200)})
+    table = pd.DataFrame(
+        {
+            "id": range(200),
+            "key": random.choice(["hot", "hot", "cold", None], 200),
+            "x": random.integers(0, 99, 200),
+        }
+    )
     measures = {"total": (F.sum, F.col("x")), "peak": (F.max, F.col("x"))}
-    found = local(with_running(spark.createDataFrame(table), ["key"], "id", measures, block_rows=7), "id")
+    found = local(
+        with_running(spark.createDataFrame(table), ["key"], "id", measures, block_rows=7), "id"
+    )
     by_key = table.groupby("key", dropna=False).x
     assert found.total.tolist() == by_key.cumsum().tolist()
     assert found.peak.tolist() == by_key.cummax().tolist()
@@ -86,10 +106,14 @@ def test_a_small_lookup_is_broadcast(spark):
 
 
 def test_a_large_lookup_spreads_hot_and_null_keys(spark, without_broadcasts):
-    rows = spark.range(3000).selectExpr("id", "CAST(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS INT) AS key")
+    rows = spark.range(3000).selectExpr(
+        "id", "CAST(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS INT) AS key"
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = Lookup.of(spark.range(1500).selectExpr("id AS key", "-id AS value"), ["key"]).join(rows)
+        joined = Lookup.of(
+            spark.range(1500).selectExpr("id AS key", "-id AS value"), ["key"]
+        ).join(rows)
         found = local(joined.withColumn("task", F.spark_partition_id()), "id")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -99,39 +123,65 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, without_broadcasts):
 
 @pytest.mark.parametrize("size", [5, INLINE_CATEGORIES + 5])
 def test_codebooks_number_and_decode_categories(frame, size):
-    training = frame("id int, sorted bigint, seen string", [(n, -n, f"v{-n}") for n in [*range(size), 3]])
+    training = frame(
+        "id int, sorted bigint, seen string", [(n, -n, f"v{-n}") for n in [*range(size), 3]]
+    )
     books = fit_codebooks(training, ["sorted", "seen"], by_appearance=["seen"], id_column="id")
     assert (books["sorted"].table is None) == (size <= INLINE_CATEGORIES)
     assert [book.mode_code for book in books.values()] == [size - 4, 3]
 
-    new = frame("id int, sorted bigint, seen string", [(0, 0, "v-2"), (1, 99, "V-2"), (2, None, None)])
+    new = frame(
+        "id int, sorted bigint, seen string", [(0, 0, "v-2"), (1, 99, "V-2"), (2, None, None)]
+    )
     coded = with_codes(new, books, {"sorted": "a", "seen": "b"})
-    decoded = with_values(coded, {"b": books["seen"]}, {"b": "back"}).selectExpr("id", "struct(a, b, back) AS all")
+    decoded = with_values(coded, {"b": books["seen"]}, {"b": "back"}).selectExpr(
+        "id", "struct(a, b, back) AS all"
+    )
     assert values(decoded, "all") == [(size - 1, 2, "v-2"), (None, None, None), (None, None, None)]
 
 
 def test_moments_merge_exactly_in_two_stages(spark, random, monkeypatch):
     monkeypatch.setattr(moments, "_DIRECT_MERGE_SLOTS", 0)
-    table = pd.DataFrame({"a": 1e9 + random.normal(size=300), "b": random.normal(size=300), "c": 0.1, "fold": np.arange(300) % 3})
+    table = pd.DataFrame(
+        {
+            "a": 1e9 + random.normal(size=300),
+            "b": random.normal(size=300),
+            "c": 0.1,
+            "fold": np.arange(300) % 3,
+        }
+    )
     rows = spark.createDataFrame(table).repartition(5)
     folds = moments.moments_by_fold(rows, moments.vector_of(["a", "b", "c"]), F.col("fold"))
-    others, expected = moments.merged(folds, without=1), table[table.fold != 1]
+    others = moments.merged(folds, without=1)
+    expected = table[table.fold != 1]
     assert others.count == 200 and not others.scatter[2].any()
     assert others.scatter[:2, :2] == approx(np.cov(expected.a, expected.b) * 199, abs=1e-4)
     assert moments.moments(rows.where("fold < 0"), moments.vector_of(["a"])) is None
 
 
 def test_information_of_a_copy_is_the_entropy(spark):
-    rows = spark.range(400).selectExpr("id % 4 AS label", "nullif(id % 4, 0) AS copy", "id DIV 200 AS unrelated")
+    rows = spark.range(400).selectExpr(
+        "id % 4 AS label", "nullif(id % 4, 0) AS copy", "id DIV 200 AS unrelated"
+    )
     found = exact_information(rows, ["copy", "unrelated"], "label")
     assert [one.nats for one in found.values()] == [approx(np.log(4)), 0.0]
 
 
 def test_estimated_information_recovers_known_values(spark, random):
     x, rare = random.normal(size=20_000), random.random(20_000) < 0.02
-    table = pd.DataFrame({"x": x, "noise": random.normal(size=20_000), "one": 1.0, "y": 0.6 * x + 0.8 * random.normal(size=20_000)})
+    table = pd.DataFrame(
+        {
+            "x": x,
+            "noise": random.normal(size=20_000),
+            "one": 1.0,
+            "y": 0.6 * x + 0.8 * random.normal(size=20_000),
+        }
+    )
     rows = spark.createDataFrame(table.assign(flag=rare.astype(float), label=rare))
     found = estimated_information(rows, ["x", "noise", "one"], "y", continuous_target=True)
     assert [one.nats for one in found.values()] == approx([-np.log(0.8), 0, 0], abs=0.015)
     entropy = -sum(share * np.log(share) for share in (rare.mean(), 1 - rare.mean()))
-    assert estimated_information(rows, ["flag"], "label", continuous_target=False)["flag"].nats == approx(entropy, abs=1e-3)
+    assert (
+        estimated_information(rows, ["flag"], "label", continuous_target=False)["flag"].nats
+        == approx(entropy, abs=1e-3)
+    )

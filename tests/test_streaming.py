@@ -37,12 +37,22 @@ def deliver(frame, tmp_path):
 
 @pytest.fixture
 def model(frame):
-    preparation = PreparedTable.start(frame(READINGS, []), "id", {"x": None}).then(FillNumbers({"x": 5.0})).preparation
-    return TrainedModel.single(Target("y", "double"), "r2", preparation, "ridge_reg", LinearModel([2.0, 1.0]))
+    preparation = (
+        PreparedTable.start(frame(READINGS, []), "id", {"x": None})
+        .then(FillNumbers({"x": 5.0}))
+        .preparation
+    )
+    return TrainedModel.single(
+        Target("y"), "r2", preparation, "ridge_reg", LinearModel([2.0, 1.0])
+    )
 
 
 def test_each_row_is_predicted_once(spark, deliver, model):
-    found = deliver(lambda inbox, folder: predict_arrivals(spark, inbox, model, folder, ["week"]), READINGS, FILES)
+    found = deliver(
+        lambda inbox, folder: predict_arrivals(spark, inbox, model, folder, ["week"]),
+        READINGS,
+        FILES,
+    )
     assert found == [(1, 1, 3.0), (2, 1, 11.0), (3, 2, 101.0), (4, 1, 19.0)]
 
 
@@ -54,13 +64,21 @@ def test_a_stream_without_the_training_columns_is_refused(spark, frame, model, t
 
 def test_each_row_is_counted_once(spark, deliver):
     outliers = BlankOutliers({"x": Outliers(high=9.0)})
-    found = deliver(lambda inbox, folder: track_quality(spark, inbox, outliers, "week", folder), READINGS, FILES)
+    found = deliver(
+        lambda inbox, folder: track_quality(spark, inbox, outliers, "week", folder), READINGS, FILES
+    )
     assert found == [(1, "x", 3, 1, 1), (2, "x", 1, 0, 1)]
 
 
 def test_the_scoreboard_adds_up_tallies_across_batches(spark, deliver):
     files = [[(1, 7, 0, 0, 0), (2, 7, 1, 1, None)], [(1, 7, 0, 0, 0), (3, 7, 0, 1, 0)]]
     schema = "id int, run_id bigint, fold int, actual int, rfc int"
-    found = deliver(lambda inbox, folder: track_fold_scores(spark, inbox, ["rfc"], folder), schema, files)
+    found = deliver(
+        lambda inbox, folder: track_fold_scores(spark, inbox, ["rfc"], folder), schema, files
+    )
     third = approx(1 / 3)
-    assert found == [(7, "rfc", "fold", 0, 2, third), (7, "rfc", "fold", 1, 0, None), (7, "rfc", "total", -1, 2, third)]
+    assert found == [
+        (7, "rfc", "fold", 0, 2, third),
+        (7, "rfc", "fold", 1, 0, None),
+        (7, "rfc", "total", -1, 2, third),
+    ]

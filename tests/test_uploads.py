@@ -9,7 +9,7 @@ from tabsmith.queries import uploads_sql
 from tabsmith.queries.inputs import table
 from tabsmith.sources.tables import read_table, write_table
 from tabsmith.uploads.ingest import ParsedUploads
-from tabsmith.uploads.parsing import file_layouts
+from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.requests import scoring_runs
 from tabsmith.uploads.scoring import models_needed, serve_runs
 from tabsmith.uploads.store import DatasetStore
@@ -23,26 +23,50 @@ REQUESTS = (
 )
 
 
-def lines_of(frame, files):
-    records = [(file_id, number, line) for file_id, lines in files.items() for number, line in enumerate(lines, start=1)]
-    return frame("file_id bigint, line_no bigint, line_text string", records)
+def uploads_of(frame, files):
+    records = [
+        (file_id, number, line)
+        for file_id, lines in files.items()
+        for number, line in enumerate(lines, start=1)
+    ]
+    lines = frame("file_id bigint, line_no bigint, line_text string", records)
+    return Uploads.of(lines, missing_tokens=["", "?"])
 
 
 def request(number, run_type, file_id=None, dataset="shop", target="y"):
     name = f"{dataset}.csv"
-    return number, datetime(2025, 1, number), run_type, file_id, name if run_type == "train" else "new.csv", name, dataset, target
+    return (
+        number,
+        datetime(2025, 1, number),
+        run_type,
+        file_id,
+        name if run_type == "train" else "new.csv",
+        name,
+        dataset,
+        target,
+    )
 
 
 def test_loading_a_file_again_replaces_its_rows(spark, frame, tmp_path):
     uploads = ParsedUploads(spark, str(tmp_path))
-    uploads.load(lines_of(frame, {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "5,?"], 3: ["a,b", "7,8"], 4: ["a|b"]}), ["?"])
-    uploads.load(lines_of(frame, {1: ["a;b", "9;9"], 3: ["a|b", "7|8"], 4: ["a,b"]}), ["?"])
-    assert sorted(uploads.rows().select("file_id", "cells").collect()) == [(1, ["9", "9"]), (2, ["5", None])]
+    uploads.load(uploads_of(
+            frame, {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "5,?"], 3: ["a,b", "7,8"], 4: ["a|b"]}
+        ))
+    uploads.load(uploads_of(frame, {1: ["a;b", "9;9"], 3: ["a|b", "7|8"], 4: ["a,b"]}))
+    assert (
+        sorted(uploads.rows().select("file_id", "cells").collect())
+        == [(1, ["9", "9"]), (2, ["5", None])]
+    )
     assert uploads.unreadable_files().collect() == [(3,)]
 
 
 def test_the_store_takes_late_deletes_and_repeated_requests(spark, frame, tmp_path):
-    uploads = [request(1, "train", 10), request(2, "test", 11), request(4, "train", 12), request(5, "train", 13)]
+    uploads = [
+        request(1, "train", 10),
+        request(2, "test", 11),
+        request(4, "train", 12),
+        request(5, "train", 13),
+    ]
     for load in (uploads[1:], [request(3, "delete")], uploads):
         DatasetStore(spark, str(tmp_path)).merge(frame(REQUESTS, load))
     assert DatasetStore(spark, str(tmp_path)).files().collect() == [("shop", "shop.csv", 5, 13, 2)]
@@ -55,8 +79,11 @@ def test_runs_are_numbered_alike_when_a_data_set_spans_many_blocks(spark, hostil
 
 
 def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
-    training = [f"{n},{3 * (n % 17) + 40 * (n % 2)},{n % 17},{'ab'[n % 2]},{'high' if n % 17 > 8 else 'low'}" for n in range(80)]
-    lines = lines_of(frame, {
+    training = [
+        f"{n},{3 * (n % 17) + 40 * (n % 2)},{n % 17},{'ab'[n % 2]},{'high' if n % 17 > 8 else 'low'}"
+        for n in range(80)
+    ]
+    uploads = uploads_of(frame, {
         1: ["id,y,x,kind,level", *training],
         2: ["id;x;kind;level", "1;10;b;high", "2;2;a;low"],
         3: ["id,y,x,kind", "1,6,2,a", "2,85,15,unseen"],
@@ -74,18 +101,22 @@ def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
         request(9, "test", 4, dataset="tiny"),
         request(10, "test", 2, dataset="unknown"),
     ]
-    runs, layouts = materialize(scoring_runs(frame(REQUESTS, requests))), file_layouts(lines)
-    models, refused = train_data_sets(models_needed(runs), lines, layouts, [""])
+    runs = materialize(scoring_runs(frame(REQUESTS, requests)))
+    models, refused = train_data_sets(models_needed(runs), uploads)
     assert refused.collect() == [(4, "y", "too_few_rows")]
 
     saved = write_table(models, str(tmp_path / "models"))
-    served = local(serve_runs(runs, saved, lines, layouts, [""], str(tmp_path / "predictions")), "request_id")
+    served = local(
+        serve_runs(runs, saved, uploads, str(tmp_path / "predictions")), "request_id"
+    )
     assert served.status.tolist() == [*["scored"] * 4, "absent_columns", "no_model", "no_dataset"]
     assert served.row_count.tolist() == [2, 2, 2, 80, 0, 0, 0] and served.score[7] > 0.98
     assert served.result_no[4] == served.result_no[5] and served.run_no[[4, 5]].tolist() == [0, 1]
 
     def predictions(request_id):
-        rows = read_table(spark, str(tmp_path / "predictions")).where(f"result_no = {served.result_no[request_id]}")
+        rows = read_table(spark, str(tmp_path / "predictions")).where(
+            f"result_no = {served.result_no[request_id]}"
+        )
         return values(rows, "prediction", "line_no")
 
     assert list(map(float, predictions(4))) == approx([70, 6], abs=3)
