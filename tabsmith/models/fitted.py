@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import ml
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.functions.sql import add_columns, constant, number, total
@@ -88,7 +88,7 @@ class SparkModel(Model):
 
 @dataclass(frozen=True)
 class TreeModel(SparkModel):
-    """A Spark ML forest or boosted ensemble."""
+    """A Spark ML forest."""
 
     def importances(self, width: int) -> list[float]:
         return self.model.featureImportances.toArray().tolist()
@@ -97,6 +97,36 @@ class TreeModel(SparkModel):
         return self.model.getNumTrees
 
 
+@dataclass(frozen=True)
+class BoostedModel(TreeModel):
+    """Spark ML's boosted trees."""
+
+    def importances(self, width: int) -> list[float]:
+        """Each split counts by its tree's weight.
+
+        Spark's own figure leaves the weights out. Since its first tree is applied in full and the
+        others only at the learning rate, that would undercount the strongest features.
+        """
+        decrease = np.zeros(width)
+        for tree, weight in zip(self.model._java_obj.trees(), self.model.treeWeights):
+            pending = [tree.rootNode()]
+            while pending:
+                node = pending.pop()
+                if node.numDescendants():
+                    gain = node.gain() * node.impurityStats().count()
+                    decrease[node.split().featureIndex()] += weight * gain
+                    pending += [node.leftChild(), node.rightChild()]
+        return (decrease / (decrease.sum() or 1.0)).tolist()
+
+    def first_trees(self, count: int) -> BoostedModel:
+        """The model cut short; only the JVM side has a constructor for this."""
+        whole = self.model._java_obj
+        constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+        shorter = constructor(self.model.uid, trees, weights, self.model.numFeatures)
+        return BoostedModel(self.model._copyValues(type(self.model)(shorter)))
+
+
 @dataclass(frozen=True)
 class OneAgainstRest(Model):
     """One yes/no model per class. Unlike Spark ML's ``OneVsRest``, it gives probabilities."""

@@ -12,13 +12,13 @@ from pyspark import ml
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import concurrently
 from tabsmith.functions.sql import add_columns
 from tabsmith.models.examples import EXAMPLE_ID, FEATURES, Examples
-from tabsmith.models.fitted import Model, OneAgainstRest, PerClassModel, TreeModel
+from tabsmith.models.fitted import BoostedModel, Model, OneAgainstRest, PerClassModel, TreeModel
 from tabsmith.models.learners.base import WEIGHT, Learner, Settings, fit_estimator, log_uniform
 from tabsmith.operators.target import LABEL
 
@@ -116,18 +116,18 @@ class _Boosting(_Trees):
         shape = self._shape(settings, BOOSTING_DEPTH)
         booster.setParams(maxIter=settings["trees"], stepSize=settings["learning_rate"], **shape)
         if not settings.get("early_stopping") or size < _LEAST_ROWS_TO_HOLD_OUT:
-            return TreeModel(fit_estimator(booster, rows))
+            return BoostedModel(fit_estimator(booster, rows))
 
         rows = add_columns(rows, {_HELD_OUT: f"pmod(xxhash64({self.seed}, {EXAMPLE_ID}), 10) = 0"})
         if size >= _ROWS_FOR_STEADY_LOSS:
             booster.setParams(validationIndicatorCol=_HELD_OUT, validationTol=_LEAST_IMPROVEMENT)
-            return TreeModel(fit_estimator(booster, rows))
+            return BoostedModel(fit_estimator(booster, rows))
 
         # Spark stops at the first tree that does not help, which on few rows is mere noise.
         model = fit_estimator(booster, rows.where(f"NOT {_HELD_OUT}"))
         loss = [settings["loss"]] if "loss" in settings else []
         losses = model.evaluateEachIteration(rows.where(_HELD_OUT), *loss)
-        return TreeModel(_first_trees(model, best_tree_count(losses)))
+        return BoostedModel(model).first_trees(best_tree_count(losses))
 
 
 class BoostedRegressor(_Boosting):
@@ -172,11 +172,3 @@ def best_tree_count(losses: Sequence[float]) -> int:
 def _marking(rows: DataFrame, code: int) -> DataFrame:
     """The rows labelled 1 for one class and 0 for the rest."""
     return rows.withColumn(LABEL, (F.col(LABEL) == code).cast("double"))
-
-
-def _first_trees(model: ml.Model, count: int) -> ml.Model:
-    """A boosted model cut to its first trees; only the JVM side has a constructor for this."""
-    whole = model._java_obj
-    constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
-    return model._copyValues(type(model)(constructor(model.uid, trees, weights, model.numFeatures)))
