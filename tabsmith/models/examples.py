@@ -31,6 +31,7 @@ MAX_CLASSES = 1000
 
 _NUMBERS_PER_PARTITION = 8_000_000
 _LEAST_PARTITION_ROWS = 1_000
+_LEAST_SCORED_ROWS = 5_000
 # Much wider vectors are sparse term weights, and take no more room.
 _DENSE_WIDTH = 500
 
@@ -148,6 +149,11 @@ class Examples:
         rows = self.rows if held_out is None else self.rows.where(f"{FOLD} != {held_out}")
         return rows.coalesce(self._partition_count(self.size(held_out), least_rows_per_task))
 
+    def fold_rows(self, fold: int) -> DataFrame:
+        """One fold, in as many tasks as suit its size."""
+        partitions = self._partition_count(self.size() - self.size(fold), _LEAST_SCORED_ROWS)
+        return self.rows.where(f"{FOLD} = {fold}").coalesce(partitions)
+
     @_computed_once
     def fold_moments(self) -> dict[int, Moments]:
         """Each fold's moments of the features followed by the label, or by its class indicators."""
