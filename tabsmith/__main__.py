@@ -58,6 +58,7 @@ def _serve(options: argparse.Namespace) -> None:
     if options.run_type == "delete":
         print(f"withdrawn; {store.delete(options.dataset)} can be purged")
         return
+    budget = {name: getattr(options, name) for name in BUDGET_RANGES}
     job = TrainingJob(
         options.dataset,
         options.target,
@@ -66,13 +67,7 @@ def _serve(options: argparse.Namespace) -> None:
         options.id_column,
         options.ignore,
         stop_words=StopWordsRemover.loadDefaultStopWords("english"),
-        budget=Budget(
-            **{
-                name: value
-                for name in BUDGET_RANGES
-                if (value := getattr(options, name)) is not None
-            }
-        ),
+        budget=Budget(**{name: value for name, value in budget.items() if value is not None}),
         models=options.models,
         explain=True,
     )

@@ -18,7 +18,8 @@ _UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
 def field_count(line: str, delimiter: str) -> str:
     """How many fields the delimiter gives."""
     quoted_part = f'"(?<=^"|{delimiter}"){_UP_TO_CLOSING_QUOTE}'
-    unquoted = f"""IF(contains({line}, '"'), regexp_replace({line}, {literal(quoted_part)}, '_'), {line})"""
+    quotes_masked = f"regexp_replace({line}, {literal(quoted_part)}, '_')"
+    unquoted = f"""IF(contains({line}, '"'), {quotes_masked}, {line})"""
     return f"IF(contains({line}, {literal(delimiter)}), size(split({unquoted}, {literal(delimiter)})), 1)"
 
 

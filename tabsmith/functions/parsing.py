@@ -42,10 +42,10 @@ def parse_number(text: str) -> str:
     """Like :func:`parse_decimal`, but a number too large for a double is null as well."""
     value = f"try_cast({text} AS DOUBLE)"
     # Only an exponent or hundreds of digits can overflow, which spares most values a second cast.
-    is_plain = (
-        f"octet_length({text}) < 300 AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
-    )
-    return f"IF({_looks_like(text, _DECIMAL)} AND ({is_plain} OR abs({value}) < CAST('inf' AS DOUBLE)), {value}, NULL)"
+    has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
+    is_plain = f"octet_length({text}) < 300 AND NOT ({has_exponent})"
+    is_finite = f"{is_plain} OR abs({value}) < CAST('inf' AS DOUBLE)"
+    return f"IF({_looks_like(text, _DECIMAL)} AND ({is_finite}), {value}, NULL)"
 
 
 def has_only_digits_and_commas(text: str) -> str:
@@ -56,7 +56,8 @@ def has_only_digits_and_commas(text: str) -> str:
 def parse_comma_number(text: str) -> str:
     """A number written with a decimal point or a decimal comma."""
     pointed = parse_number(f"replace({text}, ',', '.')")
-    return f"IF(contains({text}, ','), IF({has_only_digits_and_commas(text)}, {pointed}, NULL), {parse_number(text)})"
+    with_comma = f"IF({has_only_digits_and_commas(text)}, {pointed}, NULL)"
+    return f"IF(contains({text}, ','), {with_comma}, {parse_number(text)})"
 
 
 def parse_date(text: str, layout: str) -> str:

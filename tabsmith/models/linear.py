@@ -51,9 +51,10 @@ def cross_validate_ridge(folds: Mapping[int, Moments], penalty: float) -> dict[i
     fits = {}
     for fold, own in folds.items():
         others = merged(folds, without=fold)
-        fits[fold] = (
-            fit_quality(own, ridge_weights(others, penalty)[0]) if others else FoldFit(own.count)
-        )
+        if others:
+            fits[fold] = fit_quality(own, ridge_weights(others, penalty)[0])
+        else:
+            fits[fold] = FoldFit(own.count)
     return fits
 
 

@@ -56,9 +56,8 @@ def with_test_flag(
         return rows.withColumn("is_test", F.lit(False))
     tests, out_of = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
     dealt = _shuffled(rows, id_column, stratify, seed)
-    return dealt.withColumn(
-        "is_test", (F.col("_turn") % out_of + 1) * tests % out_of < tests
-    ).drop("_turn")
+    is_test = (F.col("_turn") % out_of + 1) * tests % out_of < tests
+    return dealt.withColumn("is_test", is_test).drop("_turn")
 
 
 def _lot(id_column: str, seed: int) -> Column:

@@ -52,9 +52,8 @@ class Target:
         named = with_values(
             add_columns(rows, {"_code": label}), {"_code": self.classes}, {"_code": "_class"}
         )
-        return add_columns(
-            named, {output: f"CAST(_class AS {self.data_type})"}
-        ).drop("_code", "_class")
+        typed = add_columns(named, {output: f"CAST(_class AS {self.data_type})"})
+        return typed.drop("_code", "_class")
 
     def split_known(self, rows: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
         """The labelled rows with a known target, and the others, which ``strict`` does not allow."""

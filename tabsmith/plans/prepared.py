@@ -58,10 +58,8 @@ class Preparation(Step):
 
     def _checked(self, prepared: DataFrame) -> DataFrame:
         expected = [(name, feature.data_type) for name, feature in self.features.items()]
-        if (
-            (found := [(name, kind) for name, kind in prepared.dtypes if name in self.features])
-            != expected
-        ):
+        found = [(name, kind) for name, kind in prepared.dtypes if name in self.features]
+        if found != expected:
             raise SchemaMismatch(
                 f"the prepared columns {found} differ from those of training, {expected}"
             )

@@ -137,7 +137,10 @@ def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, how.kind, how.date_format, how.present_count, how.failed_count)
         for name, how in step.conversions.items()
     )
-    schema = "column_name string, conversion string, date_format string, present_count bigint, failed_count bigint"
+    schema = (
+        "column_name string, conversion string, date_format string, present_count bigint,"
+        " failed_count bigint"
+    )
     return small_table(spark, records, schema)
 
 

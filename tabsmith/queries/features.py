@@ -42,6 +42,7 @@ STORED_COMBINATIONS = [
     Combination("s04", "s05", "-rev"),
     Combination("s03", "s27", "/"),
 ]
+_COMBINATION = "first_parent string, second_parent string, operation string"
 
 
 def skew_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def screen_pairwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (
         (one.first, one.second, one.operation, one.max_correlation, one.accepted) for one in judged
     )
-    schema = "first_parent string, second_parent string, operation string, max_correlation double, accepted boolean"
+    schema = f"{_COMBINATION}, max_correlation double, accepted boolean"
     return small_table(spark, records, schema)
 
 
@@ -124,7 +125,7 @@ def construct_features(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, one.first, one.second, one.operation, one.importance)
         for name, one in step.named().items()
     )
-    schema = "feature string, first_parent string, second_parent string, operation string, importance double"
+    schema = f"feature string, {_COMBINATION}, importance double"
     return small_table(spark, records, schema)
 
 

@@ -60,9 +60,8 @@ def outliers_iqr_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each claim's values are, in a way that the outliers themselves cannot distort."""
-    return with_robust_z_scores(
-        train_claims(spark, data_dir).select(ID, *Z_SCORED), Z_SCORED
-    ).drop(*Z_SCORED)
+    claims = train_claims(spark, data_dir).select(ID, *Z_SCORED)
+    return with_robust_z_scores(claims, Z_SCORED).drop(*Z_SCORED)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

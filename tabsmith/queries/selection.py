@@ -32,8 +32,8 @@ from tabsmith.sources.tables import write_table
 from tabsmith.stats.information import Information, estimated_information, exact_information
 
 CATEGORIES = [
-    "broker_id", "district", "channel", "vehicle_model", "garage", "currency", "cover_level", "prior_claims",
-    "police_report",
+    "broker_id", "district", "channel", "vehicle_model", "garage", "currency", "cover_level",
+    "prior_claims", "police_report",
 ]
 
 

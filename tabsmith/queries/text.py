@@ -40,9 +40,8 @@ def text_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each text column's terms in 5% to 99% of the training tickets, relaxing that until some are."""
-    return fit_vocabulary(
-        training_part(help_tickets(spark, data_dir)), TICKET_TEXTS, relaxing_bounds(0.05, 0.99)
-    ).listing()
+    training = training_part(help_tickets(spark, data_dir))
+    return fit_vocabulary(training, TICKET_TEXTS, relaxing_bounds(0.05, 0.99)).listing()
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +56,8 @@ def text_svd_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the bodies' TF-IDF vectors to components that explain 90% of their training variance."""
     tickets = materialize(help_tickets(spark, data_dir).select(ID, "is_test", "body"))
     training = training_part(tickets)
-    step = TextVectors.of(
-        fit_vocabulary(training, ["body"], [(0.05, 0.99)]), "body"
-    ).reduced(training)
+    vocabulary = fit_vocabulary(training, ["body"], [(0.05, 0.99)])
+    step = TextVectors.of(vocabulary, "body").reduced(training)
     save_state(spark, step, work_folder(spark, "text-components"))
     return step.with_array(tickets, "features").selectExpr(
         ID,

@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 
 # The code that Spark generates for a wide table exceeds the size up to which the JVM compiles a method.
 _COMPILE_WIDE_ROWS = "-XX:-DontCompileHugeMethods"
+_LOCAL_JAVA_OPTIONS = (
+    _COMPILE_WIDE_ROWS,
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+)
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,7 +44,6 @@ def local_session(
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": f"{_COMPILE_WIDE_ROWS} -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-        " -XX:+IgnoreUnrecognizedVMOptions",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
     }
     return get_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -16,8 +16,9 @@ from tabsmith.sources.tables import write_table
 
 # Field texts that mean "no value" unless the caller gives its own list.
 MISSING_TOKENS = (
-    "", " ", "-", "?", "N/A", "N/a", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "Null", "null",
-    "NaN", "Nan", "nan", "-NaN", "-nan", "None", "none", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "", " ", "-", "?", "N/A", "N/a", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA",
+    "NULL", "Null", "null", "NaN", "Nan", "nan", "-NaN", "-nan", "None", "none",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 _SPARK_TYPES = {"boolean": "BOOLEAN", "integer": "BIGINT", "float": "DOUBLE"}

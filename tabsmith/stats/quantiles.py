@@ -155,9 +155,8 @@ def _counted(
 ) -> dict[str, Histogram]:
     """One bucket per column, ``region`` and ``part``; cells whose part is null are left out."""
     measures = ("count(*) AS count", "min(value) AS low", "max(value) AS high")
-    buckets = cells.groupBy(
-        "position", F.expr(f"{region} AS region"), F.expr(f"{part} AS part")
-    ).agg(*map(F.expr, measures))
+    keys = ("position", f"{region} AS region", f"{part} AS part")
+    buckets = cells.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
     table = buckets.toArrow().drop_null()
     counts, lows, highs = (table[name].to_numpy() for name in ("count", "low", "high"))
     groups = groups_of(table["position"].to_numpy())

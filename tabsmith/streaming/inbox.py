@@ -62,6 +62,5 @@ class Inbox:
 
     def _run(self, writer: DataStreamWriter, folder: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer.option(
-            "checkpointLocation", f"{folder}/progress"
-        ).trigger(**trigger).start().awaitTermination()
+        writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
+        writer.start().awaitTermination()
