@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 class Step(ABC):
     """A fitted, immutable transformation that :mod:`tabsmith.sources.state` can save.
 
-    Applying a step never learns from the rows, and passes unknown columns through. All but the
-    neighbour fills work on streams as well.
+    Applying a step never learns from the rows, and passes unknown columns through.
     """
 
+    @property
+    def needs_batch(self) -> bool:
+        """Whether :meth:`apply` runs jobs of its own, so that it cannot take a stream directly."""
+        return False
+
     @abstractmethod
     def apply(self, rows: DataFrame) -> DataFrame:
         """The transformed rows."""

@@ -37,6 +37,10 @@ class Preparation(Step):
     steps: Sequence[Step]
     features: Mapping[str, Feature]
 
+    @property
+    def needs_batch(self) -> bool:
+        return any(step.needs_batch for step in self.steps)
+
     def check_inputs(self, rows: DataFrame) -> None:
         """Refuse rows that lack a training column or have them in another order. Extra ones are allowed."""
         if absent := [name for name in self.inputs if name not in rows.columns]:

@@ -1,4 +1,4 @@
-"""A folder that files keep arriving in, and the two ways of writing what is made of them."""
+"""A folder that files keep arriving in, and the ways of writing what is made of them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tabsmith.cluster import materialize
 from tabsmith.sources.tables import UpsertTable
+from tabsmith.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -32,16 +34,32 @@ class Inbox:
         A copy may come at any time, so there is no watermark: the state holds one id per row, spread
         evenly by that id. Long-running streams should use Spark's RocksDB state store.
         """
-        files = spark.readStream.schema(self.schema).option(
-            "maxFilesPerTrigger", self.files_per_batch
-        )
-        return files.parquet(self.folder).dropDuplicates([self.id_column])
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(self.schema).parquet(self.folder).dropDuplicates([self.id_column])
 
     def append(self, stream: DataFrame, folder: str) -> DataFrame:
         """Append the stream to a table in ``folder``, whose commit log hides unfinished batches."""
         self._run(stream.writeStream.format("parquet").option("path", f"{folder}/rows"), folder)
         return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
+    def append_batches(
+        self, stream: DataFrame, result_of: Callable[[DataFrame], DataFrame], folder: str
+    ) -> DataFrame:
+        """Like :meth:`append`, for results that take whole batch jobs. Each is published by number."""
+        spark = stream.sparkSession
+        schema = result_of(spark.createDataFrame([], stream.schema)).schema
+        batches = Versions(spark, f"{folder}/batches")
+
+        def write(batch: DataFrame, number: int) -> None:
+            # Computed even when replayed, since only that moves the state store on.
+            rows = materialize(batch)
+            if number not in batches.numbers():
+                with batches.publish(number) as batch_folder:
+                    result_of(rows).write.parquet(batch_folder)
+
+        self._run(stream.writeStream.foreachBatch(write), folder)
+        return spark.read.schema(schema).parquet(*map(batches.folder, batches.numbers()))
+
     def upsert(
         self,
         stream: DataFrame,

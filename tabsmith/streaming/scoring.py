@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +20,12 @@ def prepare_arrivals(
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """Append each new row's id, ``carried`` columns and features to a table; returns the whole table."""
-    prepared = preparation.apply(inbox.rows(spark))
-    return inbox.append(
-        select_columns(prepared, [inbox.id_column, *carried, *preparation.features]), folder
-    )
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        columns = [inbox.id_column, *carried, *preparation.features]
+        return select_columns(preparation.apply(rows), columns)
+
+    return _append(spark, inbox, prepared, [preparation], folder)
 
 
 def predict_arrivals(
@@ -33,7 +35,21 @@ def predict_arrivals(
 
     The inbox's schema is checked against the training columns before any file is read.
     """
-    predicted = model.predict(inbox.rows(spark))
-    return inbox.append(
-        select_columns(predicted, [inbox.id_column, *carried, model.prediction_column]), folder
-    )
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        columns = [inbox.id_column, *carried, model.prediction_column]
+        return select_columns(model.predict(rows), columns)
+
+    return _append(spark, inbox, predicted, model.preparations, folder)
+
+
+def _append(
+    spark: SparkSession,
+    inbox: Inbox,
+    result_of: Callable[[DataFrame], DataFrame],
+    preparations: Sequence[Preparation],
+    folder: str,
+) -> DataFrame:
+    if any(preparation.needs_batch for preparation in preparations):
+        return inbox.append_batches(inbox.rows(spark), result_of, folder)
+    return inbox.append(result_of(inbox.rows(spark)), folder)

@@ -6,6 +6,7 @@ from pytest import approx
 from tabsmith.errors import SchemaMismatch
 from tabsmith.models.fitted import LinearModel
 from tabsmith.operators.imputation import FillNumbers
+from tabsmith.operators.neighbour_fill import fit_neighbour_fill
 from tabsmith.operators.outliers import BlankOutliers, Outliers
 from tabsmith.operators.target import Target
 from tabsmith.plans.prepared import PreparedTable
@@ -56,6 +57,18 @@ def test_each_row_is_predicted_once(spark, deliver, model):
     assert found == [(1, 1, 3.0), (2, 1, 11.0), (3, 2, 101.0), (4, 1, 19.0)]
 
 
+def test_neighbour_fills_are_replayed_batch_by_batch(spark, frame, deliver):
+    training = frame(READINGS, [(7, 1, 4.0), (8, 2, 6.0)])
+    fill = fit_neighbour_fill(training, ["week", "x"], "id", neighbours=1)
+    preparation = (
+        PreparedTable.start(training, "id", {"week": None, "x": None}).then(fill).preparation
+    )
+    found = deliver(
+        lambda inbox, folder: prepare_arrivals(spark, inbox, preparation, folder), READINGS, FILES
+    )
+    assert found == [(1, 1.0, 1.0), (2, 1.0, 4.0), (3, 2.0, 50.0), (4, 1.0, 9.0)]
+
+
 def test_a_stream_without_the_training_columns_is_refused(spark, frame, model, tmp_path):
     inbox = Inbox(str(tmp_path), frame("id int, other double", []).schema, "id")
     with pytest.raises(SchemaMismatch):
