@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tabsmith.sources.tables import write_table
 
 CLASSIFIERS = [learner.name for learner in LEARNERS[CLASSIFICATION]]
 REGRESSORS = [learner.name for learner in LEARNERS[REGRESSION]]
+PROBABILITIES = {name: f"{name}_probs" for name in CLASSIFIERS}
 STACKED = CLASSIFIERS[:3]
 _BASE_LEARNERS = (LOG_REG, RFC)
 
@@ -58,17 +60,25 @@ def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_standard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, cross-fit a logistic meta-model on three models' classes, and save its refit."""
-    stack = class_stacks.stack_classes(_fold_classes(spark, data_dir), ID, STACKED)
+    stack = class_stacks.stack_classes(_stored_guesses(spark, data_dir, STACKED), ID, STACKED)
     write_table(stack.refitted, work_folder(spark, "class-stacks"))
-    return stack.predictions
+    return stack.predictions.drop("fold", "actual")
 
 
 def stack_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, cross-fit a ridge meta-model per class on three models' probabilities."""
-    members = [f"{name}_probs" for name in STACKED]
-    stack = class_stacks.stack_probabilities(_fold_classes(spark, data_dir), ID, members)
+    members = [PROBABILITIES[name] for name in STACKED]
+    stack = class_stacks.stack_probabilities(_stored_guesses(spark, data_dir, members), ID, members)
     write_table(stack.refitted, work_folder(spark, "probability-stacks"))
-    return stack.predictions
+    return stack.predictions.drop("fold", "actual")
+
+
+def choose_best_class_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every classification run, choose between its best model and four stacks; save the choice."""
+    guesses = _stored_guesses(spark, data_dir, [*PROBABILITIES, *PROBABILITIES.values()])
+    methods = materialize(class_stacks.compare_ensembles(guesses, ID, PROBABILITIES, "f1_weighted"))
+    write_table(methods.where("chosen").drop("chosen"), work_folder(spark, "chosen-ensembles"))
+    return methods.drop("classes", "weights")
 
 
 def choose_best_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +128,10 @@ def _fold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "fold_classes").dropDuplicates([ID])
 
 
+def _stored_guesses(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return materialize(_fold_classes(spark, data_dir).select(ID, *class_stacks.EXAMPLE, *columns))
+
+
 def _fold_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         table(spark, data_dir, "fold_values")

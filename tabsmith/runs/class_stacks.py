@@ -1,24 +1,32 @@
-"""The two kinds of stack for classification runs."""
+"""The two kinds of stack for classification runs, and the choice between them and the best model.
+
+Every function reads ``guesses`` more than once, so a costly table should be materialized first.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import product
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import materialize
-from tabsmith.functions.sql import add_columns
+from tabsmith.cluster import concurrently
+from tabsmith.functions.sql import add_columns, aggregate, literal, quoted
 from tabsmith.functions.values import finite
 from tabsmith.functions.vectors import first_highest, linear_value, linear_values, softmax_share
 from tabsmith.models.linear import ridge_weights
+from tabsmith.models.metrics import scores
 from tabsmith.models.softmax import fit_on_counts
+from tabsmith.models.stacking import FINAL_SCORES, PROB_BASED, STACK_SIZES, STANDARD, member_columns
 from tabsmith.runs.fitting import PENALTY, CrossFit, fold_moments, per_run
+from tabsmith.runs.scores import SCORE_DECIMALS, ranking
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.moments import merged, moment_aggregates
 
+EXAMPLE = ("run_id", "fold", "actual")
 # Fitted values this close count as tied.
 _TIE = 1e-9
 
@@ -29,8 +37,8 @@ def stack_classes(guesses: DataFrame, id_column: str, members: Sequence[str]) ->
     Rows with the same codes are interchangeable, so a run reaches its task as a table of counts,
     whose size depends on the number of classes and not of rows.
     """
-    used = materialize(guesses.select(id_column, "run_id", "fold", "actual", *members).dropna())
-    counts = used.groupBy("run_id", "fold", "actual", *members).count()
+    used = guesses.select(id_column, *EXAMPLE, *members).dropna()
+    counts = used.groupBy(*EXAMPLE, *members).count()
     schema = "fold int, classes array<int>, weights array<array<double>>"
     fitted = per_run(counts, partial(_fit_logistic, list(members)), schema)
     fits = Lookup.of(fitted, ["run_id", "fold"])
@@ -39,7 +47,7 @@ def stack_classes(guesses: DataFrame, id_column: str, members: Sequence[str]) ->
     scored = add_columns(fits.join(used), {"margins": linear_values("weights", codes)})
     predictions = scored.selectExpr(
         id_column,
-        "run_id",
+        *EXAMPLE,
         f"classes[{first_highest('margins')}] AS predicted",
         f"{softmax_share('array_max(margins)', 'margins')} AS confidence",
     )
@@ -52,8 +60,7 @@ def stack_probabilities(guesses: DataFrame, id_column: str, members: Sequence[st
     A run has as many classes as its first member's longest list. Rows are used if every member
     gives exactly that many finite probabilities.
     """
-    rows = guesses.select(id_column, "run_id", "fold", "actual", *members)
-    rows = materialize(rows.withColumn("classes", F.size(members[0])))
+    rows = guesses.select(id_column, *EXAMPLE, *members, F.size(members[0]).alias("classes"))
     class_counts = rows.groupBy("run_id").agg(F.max("classes").alias("classes"))
     for name in members:
         all_finite = f"forall({name}, chance -> {finite('chance')} IS NOT NULL)"
@@ -68,11 +75,78 @@ def stack_probabilities(guesses: DataFrame, id_column: str, members: Sequence[st
     is_top = f"transform(values, value -> value >= array_max(values) - {_TIE})"
     predictions = add_columns(fits.join(rows, "inner"), {"values": values}).selectExpr(
         id_column,
-        "run_id",
+        *EXAMPLE,
         f"CAST(array_position({is_top}, TRUE) - 1 AS INT) AS predicted",
         "array_max(values) AS top_value",
     )
-    return CrossFit.of(predictions, fits.table)
+    codes = F.expr("transform(weights, (own, code) -> code)")
+    return CrossFit.of(predictions, fits.table.withColumn("classes", codes))
+
+
+def compare_ensembles(
+    guesses: DataFrame, id_column: str, models: Mapping[str, str], metric: str
+) -> DataFrame:
+    """Each run's best model, and both kinds of stack of its best three and two, by mean ``metric``.
+
+    ``models`` maps each model's column of classes to that of its probabilities. A ``method`` comes
+    with its ``members``, its ``score``, whether it is ``chosen`` and, for a stack, the ``classes``
+    and ``weights`` of its refit. Models that failed on any row of a run take no part in it.
+    """
+    in_order = "sort_array(collect_list(struct(place, model))).model"
+    places = ranking(guesses, list(models), metric)
+    runs = Lookup.of(aggregate(places, ["run_id"], ranked=in_order, best="max(score)"), ["run_id"])
+    open_runs = runs.join(guesses, "inner").where(
+        ~F.round("best", SCORE_DECIMALS).isin(*FINAL_SCORES)
+    )
+
+    def stack(shape: tuple[str, int]) -> DataFrame:
+        kind, size = shape
+        fit, columns = stack_classes, {name: name for name in models}
+        if kind == PROB_BASED:
+            fit, columns = stack_probabilities, models
+        members = {
+            name: _ranked_column(place, columns) for place, name in enumerate(member_columns(size))
+        }
+        rows = add_columns(open_runs.where(f"size(ranked) >= {size}"), members)
+        scored = _scored(fit(rows, id_column, list(members)), metric)
+        return add_columns(scored, {"method": literal(f"{kind}_{size}"), "size": str(size)})
+
+    shapes = list(product((STANDARD, PROB_BASED), STACK_SIZES))
+    alone = runs.table.selectExpr("run_id", "best AS score", "'best_model' AS method", "1 AS size")
+    numbered = [
+        rows.withColumn("place", F.lit(place))
+        for place, rows in enumerate([alone, *concurrently(stack, shapes)])
+    ]
+    methods = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    by_merit = Window.partitionBy("run_id").orderBy(
+        F.round("score", SCORE_DECIMALS).desc(), "place"
+    )
+    return runs.join(methods).select(
+        "run_id",
+        "method",
+        F.slice("ranked", 1, F.col("size")).alias("members"),
+        "score",
+        (F.row_number().over(by_merit) == 1).alias("chosen"),
+        "classes",
+        "weights",
+    )
+
+
+def _ranked_column(place: int, columns: Mapping[str, str]) -> str:
+    """The column of the model that has this place in the row's run."""
+    cases = " ".join(
+        f"WHEN {literal(model)} THEN {quoted(name)}" for model, name in columns.items()
+    )
+    return f"CASE get(ranked, {place}) {cases} END"
+
+
+def _scored(stack: CrossFit, metric: str) -> DataFrame:
+    """Each run's mean score over its folds, with its refit. A run with one fold has neither."""
+    held_out = stack.predictions.where("predicted IS NOT NULL")
+    means = aggregate(
+        scores(held_out, ["run_id", "fold"], metric), ["run_id"], score=f"avg({metric})"
+    )
+    return means.join(stack.refitted, "run_id")
 
 
 def _class_moments(rows: DataFrame, members: Sequence[str]) -> DataFrame:

@@ -278,6 +278,65 @@ def test_stack_probabilities(spark, hostile_dir):
     assert len(found) == seen
 
 
+def _class_stack_f1(run: pd.DataFrame, members: list[str], method: str) -> float:
+    def by_classes(own: pd.DataFrame, rest: pd.DataFrame) -> np.ndarray:
+        chances = brute_force.balanced_logistic(
+            rest[members], rest.actual, own[members], steps=1500
+        )
+        return np.unique(rest.actual)[chances.argmax(axis=1)]
+
+    def by_probabilities(own: pd.DataFrame, rest: pd.DataFrame) -> np.ndarray:
+        new, known = (
+            np.dstack([np.stack(rows[f"{name}_probs"]) for name in members]) for rows in (own, rest)
+        )
+        fitted = [
+            ridge(known[:, code], rest.actual == code, 1.0, new[:, code])
+            for code in range(new.shape[1])
+        ]
+        return np.argmax(fitted, axis=0)
+
+    predict = by_classes
+    if method.startswith("prob_based"):
+        lists = run[[f"{name}_probs" for name in members]]
+        classes = lists.iloc[:, 0].str.len().max()
+        whole = lists.map(
+            lambda own: own is not None and np.isfinite(own).sum() == len(own) == classes
+        )
+        predict, run = by_probabilities, run[whole.all(axis=1)]
+    return np.mean([
+        brute_force.weighted_f1(own.actual, pd.Series(predict(own, run.drop(own.index)), own.index))
+        for _, own in run.groupby("fold")
+    ])
+
+
+def test_choose_best_class_ensemble(spark, hostile_dir):
+    found = local(ensembles.choose_best_class_ensemble(spark, hostile_dir), "run_id", "method")
+    stacks = ["standard_3", "standard_2", "prob_based_3", "prob_based_2"]
+    assert set(stacks) <= set(found.index.get_level_values("method"))
+    for run_id, run in read(hostile_dir, "fold_classes").groupby("run_id"):
+        folds = [own for _, own in run.groupby("fold")]
+        alone = {
+            name: np.mean([brute_force.weighted_f1(own.actual, own[name]) for own in folds])
+            for name in ensembles.CLASSIFIERS
+            if run[name].notna().all()
+        }
+        if not alone:
+            assert run_id not in found.index
+            continue
+        ranked = sorted(alone, key=lambda name: -round(alone[name], 9))
+        methods = found.loc[run_id]
+        is_open = len(folds) > 1 and round(alone[ranked[0]], 9) not in (0, 1)
+        expected = [name for name in stacks if is_open and int(name[-1]) <= len(ranked)]
+        assert set(methods.index) == {"best_model", *expected}
+        assert methods.score["best_model"] == approx(alone[ranked[0]])
+        for name in expected:
+            members = ranked[: int(name[-1])]
+            assert list(methods.members[name]) == members
+            assert methods.score[name] == approx(_class_stack_f1(run, members, name))
+        winner = methods.score[["best_model", *expected]].round(9).idxmax()
+        assert list(methods.index[methods.chosen]) == [winner]
+
+
 def test_choose_best_ensemble(spark, hostile_dir):
     names, expected = ensembles.REGRESSORS, {}
     for run_id, run in read(hostile_dir, "fold_values").dropna().groupby("run_id"):
