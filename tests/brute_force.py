@@ -82,9 +82,8 @@ def balanced_logistic(features, labels, new, steps: int = 6000) -> np.ndarray:
 
     weights = ahead = np.zeros((inputs.shape[1], truth.shape[1]))
     for step in range(steps):
-        gradient = (
-            inputs.T @ ((chances(inputs, ahead) - truth) * row_weights[:, None]) + penalised * ahead
-        )
+        errors = (chances(inputs, ahead) - truth) * row_weights[:, None]
+        gradient = inputs.T @ errors + penalised * ahead
         weights, before = ahead - rate * gradient * moves, weights
         ahead = weights + min(step / (step + 3), 0.99) * (weights - before)
     return chances(new, weights)
@@ -119,9 +118,8 @@ def nearest(point: np.ndarray, pool: np.ndarray, ids: np.ndarray, position: int)
 
 def _digamma(counts) -> np.ndarray:
     counts = np.asarray(counts)
-    return (
-        np.append(0.0, np.cumsum(1 / np.arange(1, counts.max() + 1)))[counts - 1] - np.euler_gamma
-    )
+    harmonic = np.append(0.0, np.cumsum(1 / np.arange(1, counts.max() + 1)))
+    return harmonic[counts - 1] - np.euler_gamma
 
 
 def _gaps(column, seed: int) -> np.ndarray:

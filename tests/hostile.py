@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 ODD_TEXTS = [
-    "it's", "${env:HOME}", "back\\slash", 'say "hi"; twice', " padded ", "two\nlines", "tab\there", "#hash", "N/A",
-    "1,5", "-", "1,5\n", "the", "THE END.", "ÄÖÜ straße", "日本語 テキスト", "🚗🚗 ok", "a_b 12 x", "n'mt I'd've", "...", "",
-    "cr\r\nlf", "lone\rcr", 'slash\\"quote', '"', '""', "nul\0byte", "\ufeffmark", "ends\n",
+    "it's", "${env:HOME}", "back\\slash", 'say "hi"; twice', " padded ", "two\nlines", "tab\there",
+    "#hash", "N/A", "1,5", "-", "1,5\n", "the", "THE END.", "ÄÖÜ straße", "日本語 テキスト", "🚗🚗 ok",
+    "a_b 12 x", "n'mt I'd've", "...", "", "cr\r\nlf", "lone\rcr", 'slash\\"quote', '"', '""',
+    "nul\0byte", "﻿mark", "ends\n",
 ]
 ODD_NUMBERS = ["1e999", "12\n", " 7 ", "+.5", "5.", "1e3", "NaN", "Infinity", "0x10", "１２", "-0"]
 ODD_FILES = {
@@ -104,44 +105,24 @@ def _tickets(rows: list[dict]) -> None:
 
 def _lines(rows: list[dict]) -> None:
     for file_id, lines in ODD_FILES.items():
-        rows += (
-            [
-                {"file_id": file_id, "line_no": 2 * number + 1, "line_text": text}
-                for number, text in enumerate(lines)
-            ]
-            * 2
-        )
+        rows += 2 * [
+            {"file_id": file_id, "line_no": 2 * number + 1, "line_text": text}
+            for number, text in enumerate(lines)
+        ]
 
 
 def _requests(rows: list[dict]) -> None:
     for number in range(60):
-        rows.append(
-            {
-                "request_id": 1000 + number,
-                "received_at": datetime(2025, 3, 1 + number % 2),
-                "run_type": _pick(
-                    [
-                        "train",
-                        "test",
-                        "test",
-                        "train",
-                        "test",
-                        "test",
-                        "test",
-                        "delete",
-                        "test",
-                        "test",
-                        "train",
-                    ],
-                    number,
-                ),
-                "file_id": _pick([*ODD_FILES, 999], number),
-                "file_name": _pick(["hot.csv", "hot.txt", "ab"], number),
-                "train_file_name": _pick(["hot.csv", "hot.csv", "ab", None, "hot.csv"], number),
-                "dataset_name": _pick(["hot", "", "hot"], number),
-                "target_column": _pick(["y", "y", "b", "y", "k"], number // 2),
-            }
-        )
+        rows.append({
+            "request_id": 1000 + number,
+            "received_at": datetime(2025, 3, 1 + number % 2),
+            "run_type": _pick(RUN_TYPE_CYCLE, number),
+            "file_id": _pick([*ODD_FILES, 999], number),
+            "file_name": _pick(["hot.csv", "hot.txt", "ab"], number),
+            "train_file_name": _pick(["hot.csv", "hot.csv", "ab", None, "hot.csv"], number),
+            "dataset_name": _pick(["hot", "", "hot"], number),
+            "target_column": _pick(["y", "y", "b", "y", "k"], number // 2),
+        })
 
 
 def _fold_classes(rows: list[dict]) -> None:

@@ -24,16 +24,10 @@ def on_texts(frame):
 def test_literals_and_names_survive_any_characters(spark):
     texts = ["it's", "a\\b", "${env:HOME}", "line\nbreak", "🚗 `x`", ""]
     numbers = [0.1, -1e-320, 1e300, float("inf"), -(2**63)]
-    assert (
-        list(spark.range(1).selectExpr(*map(sql.literal, texts + numbers)).first())
-        == texts + numbers
-    )
-    assert (
-        sql.add_columns(
-            spark.range(1), {"a.b `c`": sql.constant(texts, "array<string>")}
-        ).first()["a.b `c`"]
-        == texts
-    )
+    found = list(spark.range(1).selectExpr(*map(sql.literal, texts + numbers)).first())
+    assert found == texts + numbers
+    named = sql.add_columns(spark.range(1), {"a.b `c`": sql.constant(texts, "array<string>")})
+    assert named.first()["a.b `c`"] == texts
 
 
 def test_numbers_are_read_strictly(on_texts):

@@ -53,17 +53,15 @@ def test_metrics_on_a_worked_example(frame):
     assert tuple(found) == approx(
         (5, 5, (2 / 3 + 1) / 3, (3 + 0.5) / 5, 3 / 5, (3 * 0.8 + 2 / 3) / 5)
     )
-    assert (
-        classification_scores(frame("actual int, predicted int", [(0, 0), (1, None)]), []).first()
-        == (2, 1, *[None] * 4)
-    )
+    result = classification_scores(
+        frame("actual int, predicted int", [(0, 0), (1, None)]), []
+    ).first()
+    assert result == (2, 1, *[None] * 4)
 
 
 def test_metric_choice():
-    assert (
-        settle_metric("regression", "-") == "r2"
-        and settle_metric("classification", None) == "f1_weighted"
-    )
+    assert settle_metric("regression", "-") == "r2"
+    assert settle_metric("classification", None) == "f1_weighted"
     assert merit("nrmse", 0.1) > merit("nrmse", 0.2) > merit("nrmse", None)
     with pytest.raises(InvalidRequest):
         settle_metric("regression", "f1_weighted")
@@ -92,9 +90,8 @@ def test_one_class_or_no_feature_gives_a_constant(spark):
 
 
 def test_early_stopping_cuts_a_model_to_its_best_trees(spark, tmp_path):
-    assert (
-        best_tree_count([3, 2, 1, *[5] * 20, 0]) == 3 and best_tree_count([3, *[5] * 19, 0]) == 21
-    )
+    assert best_tree_count([3, 2, 1, *[5] * 20, 0]) == 3
+    assert best_tree_count([3, *[5] * 19, 0]) == 21
     examples = make_examples(spark, "IF(noise > 0, 1, 0)", 2)
     model = GBC.fit(examples, {"trees": 6, "learning_rate": 1.0, "early_stopping": True})
     save_state(spark, model, str(tmp_path))
@@ -125,10 +122,8 @@ def test_models_from_moments():
     random = np.random.default_rng(0)
     features = random.normal(size=(2000, 3))
     target = 2 * features[:, 0] + 5 + random.normal(size=2000)
-    assert (
-        lasso_weights(Moments.of(np.column_stack([features, target])))[0]
-        == approx([2, 0, 0, 5], abs=0.08)
-    )
+    found = lasso_weights(Moments.of(np.column_stack([features, target])))[0]
+    assert found == approx([2, 0, 0, 5], abs=0.08)
     labels = features.argmax(axis=1)
     weights = discriminant_weights(
         Moments.of(np.column_stack([features, np.eye(4)[labels]])), classes=4
@@ -139,15 +134,15 @@ def test_models_from_moments():
 def test_proposals_begin_with_the_defaults_and_never_repeat():
     for learner in (*LEARNERS["classification"], *LEARNERS["regression"]):
         drawn = list(islice(proposals(learner), 30))
-        assert drawn[0] == learner.defaults() and drawn == list(islice(proposals(learner), 30))
+        assert drawn[0] == learner.defaults()
+        assert drawn == list(islice(proposals(learner), 30))
         assert len(set(map(str, drawn))) == len(drawn) >= 7
 
 
 def test_trials_stop_at_each_kind_of_limit(spark):
     assert run_trials(abs, count(), Limits(trials=6)) == [0, 1, 2, 3, 4, 5]
-    assert (
-        run_trials(abs, [1, 3, 2, 3, 1, 9], Limits(patience=3), merit_of=float) == [1, 3, 2, 3, 1]
-    )
+    found = run_trials(abs, [1, 3, 2, 3, 1, 9], Limits(patience=3), merit_of=float)
+    assert found == [1, 3, 2, 3, 1]
     assert len(run_trials(time.sleep, [0.05] * 9, Limits(seconds=0.01))) == 2
 
 
@@ -181,6 +176,5 @@ def test_a_forest_can_be_the_meta_model_of_each_class(spark):
 def test_a_perfect_model_is_not_stacked(spark):
     examples = make_examples(spark, "id % 2", 2, features=["_label"])
     perfect = cross_validate(RFC, examples, "f1_weighted", {"trees": 2})
-    assert (
-        [method.name for method in compare_methods([perfect, perfect], Limits(2))] == ["rfc", "rfc"]
-    )
+    found = [method.name for method in compare_methods([perfect, perfect], Limits(2))]
+    assert found == ["rfc", "rfc"]

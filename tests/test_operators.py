@@ -33,10 +33,8 @@ def test_useless_columns(spark):
         "IF(id < 5, 'x', NULL) AS one",
         "CAST(NULL AS INT) AS none",
     )
-    assert (
-        useless_columns(rows, rows.columns)
-        == {"id": "identifier", "one": "constant", "none": "constant"}
-    )
+    expected = {"id": "identifier", "one": "constant", "none": "constant"}
+    assert useless_columns(rows, rows.columns) == expected
 
 
 def test_exactly_thirty_percent_missing_is_not_sparse(spark):
@@ -51,10 +49,8 @@ def test_copies_keep_the_lowest_id(frame):
         "id int, x double, t string",
         [(3, float("nan"), "a"), (2, None, "a"), (5, None, "A"), (4, None, None)],
     )
-    assert (
-        sorted(distinct_rows(rows, "id").collect())
-        == [(2, None, "a", 2), (4, None, None, 1), (5, None, "A", 1)]
-    )
+    expected = [(2, None, "a", 2), (4, None, None, 1), (5, None, "A", 1)]
+    assert sorted(distinct_rows(rows, "id").collect()) == expected
 
 
 def test_a_reading_needs_under_five_percent_failures(spark):
@@ -69,16 +65,13 @@ def test_a_reading_needs_under_five_percent_failures(spark):
         (how.kind, how.date_format)
         for how in fit_conversions(rows, rows.columns).conversions.values()
     ]
-    assert (
-        found
-        == [
-            ("number", None),
-            ("text", None),
-            ("compact_date", "yyyyddMM"),
-            ("compact_date", "ddMMyyyy"),
-            ("text", None),
-        ]
-    )
+    assert found == [
+        ("number", None),
+        ("text", None),
+        ("compact_date", "yyyyddMM"),
+        ("compact_date", "ddMMyyyy"),
+        ("text", None),
+    ]
 
 
 @pytest.mark.parametrize("name", ["id", "absent"])
@@ -115,10 +108,8 @@ def test_the_mode_is_never_empty_and_keeps_its_type(frame):
         "t string, at timestamp_ntz, none int",
         [("", moment, None), ("", None, None), ("b", None, None), ("B", None, None), (None,) * 3],
     )
-    assert (
-        fit_mode_fill(rows, rows.columns).apply(rows.where("t IS NULL")).first()
-        == ("B", moment, None)
-    )
+    found = fit_mode_fill(rows, rows.columns).apply(rows.where("t IS NULL")).first()
+    assert found == ("B", moment, None)
 
 
 @pytest.mark.parametrize(
@@ -171,13 +162,13 @@ def test_construction_finds_a_product(spark):
         .selectExpr("*", "a * b AS y")
     )
     importances = {"a": 0.2, "b": 0.3, "c": 0.0}
-    (found,) = fit_construction(
+    step = fit_construction(
         rows, list(importances), importances, "y", continuous_target=True, limit=1
-    ).combinations
-    assert (found.first, found.operation, found.second) == ("b", "*", "a")
-    assert (
-        fit_construction(rows, ["a"], importances, "y", continuous_target=True).combinations == []
     )
+    [found] = step.combinations
+    assert (found.first, found.operation, found.second) == ("b", "*", "a")
+    result = fit_construction(rows, ["a"], importances, "y", continuous_target=True).combinations
+    assert result == []
     assert choose_parents(importances, ["a", "b", "c"], feature_count=1) == ["b", "a"]
 
 
@@ -188,10 +179,8 @@ def test_selection_never_discards_everything():
 
 def test_bounds_relax_in_nine_steps_twice():
     lower = [0.045, 0.04, 0.034, 0.029, 0.023, 0.018, 0.012, 0.006, 0.001]
-    assert (
-        relaxing_bounds(0.05, 0.99)
-        == [(0.05, 0.99), *((low, high) for high in (0.99, 0.999) for low in lower), (0, 1)]
-    )
+    expected = [(0.05, 0.99), *((low, high) for high in (0.99, 0.999) for low in lower), (0, 1)]
+    assert relaxing_bounds(0.05, 0.99) == expected
 
 
 def test_a_tiny_or_empty_vocabulary_stays_unreduced(frame):
@@ -202,10 +191,8 @@ def test_a_tiny_or_empty_vocabulary_stays_unreduced(frame):
     vectors = TextVectors.of(vocabulary, "t").reduced(rows)
     assert vectors.apply(rows).columns == ["id", "t_long_text_aa", "t_long_text_bb", "none"]
     assert values(vectors.apply(rows), "t_long_text_aa") == approx([0.8**0.5, 0.5**0.5, 0.0])
-    assert (
-        values(TextVectors.of(vocabulary, "none").reduced(rows).with_array(rows, "v"), "v")
-        == [[], [], []]
-    )
+    found = values(TextVectors.of(vocabulary, "none").reduced(rows).with_array(rows, "v"), "v")
+    assert found == [[], [], []]
 
 
 def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):

@@ -71,10 +71,8 @@ def orders(spark, orders_file):
 def prepared(orders):
     data = clean(orders, TrainingJob("orders", "total cost", ignored=["size"]))
     summary = data.summary
-    assert (
-        (summary.constant_columns, summary.id_columns, summary.duplicate_rows)
-        == (["version"], ["no."], 5)
-    )
+    expected = (["version"], ["no."], 5)
+    assert (summary.constant_columns, summary.id_columns, summary.duplicate_rows) == expected
     return Preparer(data.table, ["the"]).prepare(PLAIN)
 
 
@@ -89,11 +87,9 @@ def test_a_recipe_turns_every_kind_of_column_into_traced_numbers(prepared):
     assert {name: sources[name] for name in expected} == {
         name: [source] for name, source in expected.items()
     }
-    assert (
-        "coupon_is_missing_enc" in sources
-        and "note_long_text_the" not in sources
-        and "sold on_year" not in sources
-    )
+    assert "coupon_is_missing_enc" in sources
+    assert "note_long_text_the" not in sources
+    assert "sold on_year" not in sources
 
 
 def test_replay_gives_the_training_features_without_a_shuffle(prepared, orders):
@@ -168,10 +164,8 @@ def test_a_search_resumes_and_keeps_only_winners(spark, tmp_path):
     scoreboard = resumed.run(Recording(table), recipes, [RIDGE_REG])
 
     assert tried == recipes
-    assert (
-        sorted(scoreboard.select("recipe", "is_best").collect())
-        == [(0, False), (1, True), (2, False)]
-    )
+    found = sorted(scoreboard.select("recipe", "is_best").collect())
+    assert found == [(0, False), (1, True), (2, False)]
     assert [folder.name[:8] for folder in (tmp_path / "prepared").iterdir()] == ["recipe-1"]
     assert resumed.winner("ridge_reg").table.names() == ["x_wo_skew"]
 
@@ -231,5 +225,6 @@ def test_a_stack_over_two_preparations_predicts_alike_once_saved(
     store = ModelStore(spark, str(tmp_path))
     model = train(orders, job, store).model
     scoring = predict(orders, store, "orders", "size")
-    assert (model.method, len(model.preparations)) == ("prob_based_2", 2) and scoring.score > 0.85
+    assert (model.method, len(model.preparations)) == ("prob_based_2", 2)
+    assert scoring.score > 0.85
     assert sorted(scoring.rows.collect()) == sorted(model.predict(orders).collect())

@@ -50,10 +50,10 @@ def test_ridge_regressor(spark, hostile_dir, runs, training, standard):
     expected = ridge(
         standard, training.output_grams, 1.0, standardised(training[SENSORS], runs[runs.is_test])
     )
-    assert (
-        local(models.ridge_regressor(spark, hostile_dir), "row_id").predicted_output_grams.tolist()
-        == approx(expected)
-    )
+    found = local(
+        models.ridge_regressor(spark, hostile_dir), "row_id"
+    ).predicted_output_grams.tolist()
+    assert found == approx(expected)
 
 
 def test_cross_validate_ridge(spark, hostile_dir, training, standard):
@@ -93,19 +93,11 @@ def test_screen_pairwise_features(spark, hostile_dir, standard):
     for first, second in pairs:
         a, b = standard[first], standard[second]
         over_a, over_b = b / a.replace(0, 2.0**-52), a / b.replace(0, 2.0**-52)
-        for operation, value in {
-            "+": a + b,
-            "-": a - b,
-            "-rev": b - a,
-            "*": a * b,
-            "/": over_b,
-            "/rev": over_a,
-        }.items():
+        combined = {"+": a + b, "-": a - b, "-rev": b - a, "*": a * b, "/": over_b, "/rev": over_a}
+        for operation, value in combined.items():
             strongest = kept.corrwith(value).abs().max()
-            assert (
-                found.loc[first, second, operation].tolist()
-                == [approx(strongest), strongest <= 0.2]
-            )
+            expected = [approx(strongest), strongest <= 0.2]
+            assert found.loc[first, second, operation].tolist() == expected
             if strongest <= 0.2:
                 kept[first + operation + second] = value
 
@@ -163,10 +155,8 @@ def test_approx_quartiles(spark, small_dir):
         for share, estimate in ((0.25, row.q1), (0.5, row["median"]), (0.75, row.q3)):
             assert (column < estimate).sum() <= (share + 0.001) * len(column) + 1
             assert (column <= estimate).sum() >= (share - 0.001) * len(column) - 1
-        assert (
-            [row.value_count, row.outside_count]
-            == [len(column), (~column.between(row.low_fence, row.high_fence)).sum()]
-        )
+        expected = [len(column), (~column.between(row.low_fence, row.high_fence)).sum()]
+        assert [row.value_count, row.outside_count] == expected
 
 
 def test_approx_column_roles(spark, small_dir):
@@ -176,10 +166,8 @@ def test_approx_column_roles(spark, small_dir):
             row = found.loc[table, name]
             assert [row.row_count, row.missing_count] == [len(column), column.isna().sum()]
             assert row.distinct_estimate == approx(column.nunique(), rel=0.05)
-    assert (
-        found.role["train_claims"][["balance", "cover_level", "remarks"]].tolist()
-        == ["continuous", *["categorical"] * 2]
-    )
+    result = found.role["train_claims"][["balance", "cover_level", "remarks"]].tolist()
+    assert result == ["continuous", *["categorical"] * 2]
 
 
 def test_approx_impute_knn(spark, hostile_dir, runs, training):
@@ -218,10 +206,8 @@ def test_information_with_a_number_agrees_with_the_neighbour_estimate(spark, sma
             if used[name].nunique() > 1
             else 0
         )
-        assert (
-            [row.row_count, row.mutual_info]
-            == [len(used), approx(expected, abs=0.02 + 3 / np.sqrt(len(used)))]
-        )
+        wanted = [len(used), approx(expected, abs=0.02 + 3 / np.sqrt(len(used)))]
+        assert [row.row_count, row.mutual_info] == wanted
     assert found.kept.equals(found.mutual_info > 0.01 * found.mutual_info.max())
 
 
@@ -264,17 +250,13 @@ def test_stack_probabilities(spark, hostile_dir):
             if own.all():
                 assert result[["predicted", "top_value"]].isna().all(axis=None)
                 continue
-            fitted = np.array(
-                [
-                    ridge(chances[~own, c], run.actual[~own] == c, 1.0, chances[own, c])
-                    for c in range(classes)
-                ]
-            )
+            fitted = np.array([
+                ridge(chances[~own, c], run.actual[~own] == c, 1.0, chances[own, c])
+                for c in range(classes)
+            ])
             assert result.top_value.to_numpy() == approx(fitted.max(axis=0))
-            assert (
-                result.predicted.tolist()
-                == (fitted >= fitted.max(axis=0) - 1e-9).argmax(axis=0).tolist()
-            )
+            expected = (fitted >= fitted.max(axis=0) - 1e-9).argmax(axis=0).tolist()
+            assert result.predicted.tolist() == expected
     assert len(found) == seen
 
 
@@ -361,13 +343,8 @@ def test_choose_best_ensemble(spark, hostile_dir):
         expected |= {
             (run_id, name): (own[0], approx(own[1]), name == best) for name, own in methods.items()
         }
-    assert (
-        {
-            tuple(row[:2]): tuple(row[2:])
-            for row in ensembles.choose_best_ensemble(spark, hostile_dir).collect()
-        }
-        == expected
-    )
+    found = ensembles.choose_best_ensemble(spark, hostile_dir).collect()
+    assert {tuple(row[:2]): tuple(row[2:]) for row in found} == expected
 
 
 def test_split_keeps_every_class_share(spark, hostile_dir):
@@ -383,5 +360,6 @@ def test_folds_are_balanced_and_shuffled(spark, hostile_dir):
     assert set(folds.fold_count) == {10}
     assert np.ptp(pd.crosstab(folds.outcome, folds.stratified_fold), axis=1).max() <= 1
     for column in (folds.plain_fold, folds.stratified_fold):
-        assert set(column) == set(range(10)) and np.ptp(column.value_counts()) <= 1
+        assert set(column) == set(range(10))
+        assert np.ptp(column.value_counts()) <= 1
         assert (column.diff() == 0).mean() == approx(0.1, abs=3 / np.sqrt(len(folds)))

@@ -46,7 +46,8 @@ def predictions(spark, small_dir, new_claims):
 
 def check_probabilities(found):
     chances = np.stack(found.probabilities)
-    assert chances.min() >= 0 and chances.sum(axis=1) == approx(1.0)
+    assert chances.min() >= 0
+    assert chances.sum(axis=1) == approx(1.0)
     assert found.predicted_outcome.tolist() == [OUTCOMES[code] for code in chances.argmax(axis=1)]
 
 
@@ -58,10 +59,8 @@ def test_forest_classifier(predictions, outcomes):
 
 def test_forest_regressor(predictions, new_claims):
     costs = new_claims.final_cost.dropna()
-    assert (
-        r_squared(costs, predictions(models.forest_regressor).predicted_final_cost[costs.index])
-        >= 0.55
-    )
+    predicted = predictions(models.forest_regressor).predicted_final_cost
+    assert r_squared(costs, predicted[costs.index]) >= 0.55
 
 
 def test_perceptron_classifier(predictions, new_claims):
@@ -81,10 +80,9 @@ def test_forest_finds_the_informative_features(spark, small_dir):
     found = local(selection.select_features_forest(spark, small_dir), "feature")
     assert found.importance.sum() == approx(1.0)
     assert found.index[~found.kept].tolist() == ["form_version"]
-    assert (
-        found.importance[["trust_score", "prior_claims"]].min()
-        > found.importance[["vehicle_value", "odometer_km"]].max()
-    )
+    strong = ["trust_score", "prior_claims"]
+    weak = ["vehicle_value", "odometer_km"]
+    assert found.importance[strong].min() > found.importance[weak].max()
 
 
 def test_every_usable_upload_gets_a_model(spark, small_dir):
@@ -98,7 +96,8 @@ def test_every_usable_upload_gets_a_model(spark, small_dir):
     found = local(uploads.train_all_uploads(spark, small_dir), "file_id", "target_column")
     assert found.row_count.equals(usable.row_count)
     assert (found.metric == "r2").tolist() == (usable.task_type == "regression").tolist()
-    assert (found.score <= 1).all() and 0.5 <= found.score[found.row_count >= 200].median() <= 0.97
+    assert (found.score <= 1).all()
+    assert 0.5 <= found.score[found.row_count >= 200].median() <= 0.97
 
 
 @pytest.mark.slow
@@ -113,7 +112,8 @@ def test_every_scoring_request_is_answered(spark, small_dir):
     served = found[found.status == "scored"]
     assert found.run_no.equals(runs.run_no)
     assert found.result_no.notna().equals(found.status == "scored")
-    assert served.row_count.sum() > 0 and served.score.median() > 0.3
+    assert served.row_count.sum() > 0
+    assert served.score.median() > 0.3
 
 
 @pytest.mark.slow
@@ -127,27 +127,24 @@ def test_boosted_classifier(predictions, outcomes):
 @pytest.mark.slow
 def test_boosted_regressor(spark, small_dir):
     found = local(models.boosted_regressor(spark, small_dir), "row_id")
-    assert (
-        r_squared(
-            read(small_dir, "sensor_runs").query("is_test").output_grams,
-            found.predicted_output_grams,
-        )
-        >= 0.65
-    )
+    actual = read(small_dir, "sensor_runs").query("is_test").output_grams
+    assert r_squared(actual, found.predicted_output_grams) >= 0.65
 
 
 @pytest.mark.slow
 def test_boosting_finds_the_informative_features(spark, small_dir):
     found = local(selection.select_features_boosted(spark, small_dir), "feature")
     assert {"s01", "s02"} <= set(found.importance.nlargest(3).index)
-    assert found.importance.sum() == approx(1.0) and not found.kept["s32"]
+    assert found.importance.sum() == approx(1.0)
+    assert not found.kept["s32"]
 
 
 @pytest.mark.slow
 def test_construction_finds_the_hidden_product(spark, large_dir):
     found = local(features.construct_features(spark, large_dir), "feature")
     assert {"s01", "s02"} in [{row.first_parent, row.second_parent} for row in found.itertuples()]
-    assert len(found) <= 3 and found.importance.is_monotonic_decreasing
+    assert len(found) <= 3
+    assert found.importance.is_monotonic_decreasing
 
 
 @pytest.mark.slow
@@ -170,16 +167,17 @@ def test_stacked_prediction(predictions, outcomes):
 @pytest.mark.slow
 def test_importance_report(spark, small_dir):
     found = local(training.importance_report(spark, small_dir), "source")
-    assert len(found) == 8 and found.share_percent.sum() == approx(100)
-    assert (
-        found.place["claim_amount"] == 1 and found.share_percent[["balance", "channel"]].max() < 8
-    )
+    assert len(found) == 8
+    assert found.share_percent.sum() == approx(100)
+    assert found.place["claim_amount"] == 1
+    assert found.share_percent[["balance", "channel"]].max() < 8
 
 
 @pytest.mark.slow
 def test_tune_classifiers(spark, small_dir):
     found = local(validation.tune_classifiers(spark, small_dir), "model", "trial")
-    assert len(found) == found.settings.nunique() == 12 and all(map(json.loads, found.settings))
+    assert len(found) == found.settings.nunique() == 12
+    assert all(map(json.loads, found.settings))
     assert found.index[found.is_best].tolist() == found.score.groupby("model").idxmax().tolist()
     assert 0.7 <= found.score.max() <= 0.9
 
@@ -189,20 +187,24 @@ def test_tune_regressors(spark, small_dir):
     found = local(validation.tune_regressors(spark, small_dir), "model", "trial")
     outputs = read(small_dir, "sensor_runs").query("not is_test").output_grams
     assert found.index[found.is_best].tolist() == found.score.groupby("model").idxmin().tolist()
-    assert len(found) == 9 and 0.2 <= found.score.min() / (outputs.std() / np.ptp(outputs)) <= 0.75
+    assert len(found) == 9
+    assert 0.2 <= found.score.min() / (outputs.std() / np.ptp(outputs)) <= 0.75
 
 
 @pytest.mark.slow
 def test_recipe_search(spark, small_dir):
     found = local(recipes.recipe_search(spark, small_dir), "model", "recipe")
     assert found.index[found.is_best].tolist() == found.score.groupby("model").idxmax().tolist()
-    assert len(found) == 8 and set(found.folds) == {5} and 0.7 <= found.score.max() <= 0.9
+    assert len(found) == 8
+    assert set(found.folds) == {5}
+    assert 0.7 <= found.score.max() <= 0.9
 
 
 @pytest.mark.slow
 def test_default_recipes_leave_no_gap_and_no_constant(spark, hostile_dir):
     found = local(recipes.fit_default_recipes(spark, hostile_dir), "recipe", "feature")
-    assert found.value_count.nunique() == 1 and (found.lowest < found.highest).all()
+    assert found.value_count.nunique() == 1
+    assert (found.lowest < found.highest).all()
     assert {"remarks", "premium", "policy_start", "tow_cost"} <= set(
         found.sources["trees"].explode()
     )
@@ -222,7 +224,8 @@ def test_default_recipes_replay_on_every_row(spark, hostile_dir):
 )
 def test_auto_training_chooses_the_best_method(spark, small_dir, job, methods):
     found = local(job(spark, small_dir), "method")
-    assert len(found) == methods and found.chosen.sum() == 1
+    assert len(found) == methods
+    assert found.chosen.sum() == 1
     assert 0.6 <= found.score[found.chosen].item() == found.score.max() <= 0.95
     singles = found[found.members.str.len() == 1].score
     assert found.members["standard_3"].tolist() == singles.nlargest(3).index.tolist()
@@ -233,7 +236,8 @@ def test_train_with_reports(spark, small_dir):
     found = local(training.train_with_reports(spark, small_dir), "target_column")
     assert found.task_type.tolist() == ["classification", "regression"]
     assert found.constant_columns["disputed"].tolist() == ["form_version", "legacy_code"]
-    assert 0.75 <= found.score["disputed"] <= 0.95 and 0.6 <= found.score["final_cost"] <= 0.95
+    assert 0.75 <= found.score["disputed"] <= 0.95
+    assert 0.6 <= found.score["final_cost"] <= 0.95
 
 
 @pytest.mark.slow
@@ -241,7 +245,8 @@ def test_predict_with_saved_model(predictions, outcomes):
     found = predictions(training.predict_with_saved_model)
     score = weighted_f1(outcomes, found.predicted_outcome[outcomes.index])
     assert found.index[found.counted].equals(outcomes.index)
-    assert score >= 0.58 and found.run_score.to_numpy() == approx(score)
+    assert score >= 0.58
+    assert found.run_score.to_numpy() == approx(score)
 
 
 @pytest.mark.slow

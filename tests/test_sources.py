@@ -43,10 +43,8 @@ def test_records_may_span_lines(spark, tmp_path):
 
 def test_a_longer_delimiter_is_used_when_the_short_one_overfills_a_line(spark, tmp_path):
     (tmp_path / "data.csv").write_text('a, b\n1, "x, y"\n2, z\n')
-    assert (
-        sorted(read_delimited(spark, str(tmp_path)).select("a", "b").collect())
-        == [(1, "x, y"), (2, "z")]
-    )
+    found = sorted(read_delimited(spark, str(tmp_path)).select("a", "b").collect())
+    assert found == [(1, "x, y"), (2, "z")]
 
 
 @pytest.mark.parametrize("content", ["a|b\n1|2\n", "a,b\n1,2,3\n", ""])
@@ -72,9 +70,8 @@ def test_a_report_is_one_file_with_a_header(spark, frame, tmp_path):
         frame("name string, members array<string>", [('a "b", c', ["x", "y"])]), str(tmp_path)
     )
     assert len(list(tmp_path.glob("*/*.csv"))) == 1
-    assert (
-        read_report(spark, str(tmp_path)).first().asDict() == {"name": 'a "b", c', "members": "x|y"}
-    )
+    found = read_report(spark, str(tmp_path)).first().asDict()
+    assert found == {"name": 'a "b", c', "members": "x|y"}
 
 
 def test_upserts_keep_each_keys_newest_row_through_compaction(spark, frame, tmp_path):
@@ -91,10 +88,8 @@ def test_state_round_trips_with_tables_arrays_and_shared_steps(spark, tmp_path):
     save_state(spark, {"first": [vectors, book], "second": vectors}, str(tmp_path))
     loaded = load_state(spark, str(tmp_path))
     assert loaded["second"] is loaded["first"][0]
-    assert (
-        loaded["second"].terms == vectors.terms
-        and (loaded["second"].projection == vectors.projection).all()
-    )
+    assert loaded["second"].terms == vectors.terms
+    assert (loaded["second"].projection == vectors.projection).all()
     assert sorted(loaded["first"][1].table.collect()) == [(0, 0), (1, 1), (2, 2)]
 
 
@@ -114,7 +109,8 @@ def test_only_own_folders_are_discarded(spark, tmp_path):
     for folder in (own, foreign):
         folder.mkdir()
         folders.discard(str(folder))
-    assert foreign.exists() and not own.exists()
+    assert foreign.exists()
+    assert not own.exists()
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):

@@ -42,7 +42,8 @@ def test_histograms_keep_refining_until_the_rank_is_alone(spark, random):
     column = 5 + random.random(3000) / 1000
     rows = spark.createDataFrame(pd.DataFrame({"x": column}))
     histogram = histograms(rows, ["x"], lambda count: ([1234], 0), max_parts=16)["x"]
-    assert histogram.count == 3000 and len(histogram.counts) < 70
+    assert histogram.count == 3000
+    assert len(histogram.counts) < 70
     assert histogram.lows[histogram.buckets_of([1234])] == np.sort(column)[1234]
 
 
@@ -84,13 +85,11 @@ def test_row_numbers_run_across_partitions(spark):
 
 
 def test_running_values_carry_over_between_blocks(spark, random):
-    table = pd.DataFrame(
-        {
-            "id": range(200),
-            "key": random.choice(["hot", "hot", "cold", None], 200),
-            "x": random.integers(0, 99, 200),
-        }
-    )
+    table = pd.DataFrame({
+        "id": range(200),
+        "key": random.choice(["hot", "hot", "cold", None], 200),
+        "x": random.integers(0, 99, 200),
+    })
     measures = {"total": (F.sum, F.col("x")), "peak": (F.max, F.col("x"))}
     found = local(
         with_running(spark.createDataFrame(table), ["key"], "id", measures, block_rows=7), "id"
@@ -111,14 +110,15 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, without_broadcasts):
     )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = Lookup.of(
-            spark.range(1500).selectExpr("id AS key", "-id AS value"), ["key"]
-        ).join(rows)
+        by_key = spark.range(1500).selectExpr("id AS key", "-id AS value")
+        joined = Lookup.of(by_key, ["key"]).join(rows)
         found = local(joined.withColumn("task", F.spark_partition_id()), "id")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(found) == 3000 and found.value.equals(-found.key.where(found.key < 1500))
-    assert found.task[found.key == 7].nunique() > 1 and found.task[found.key.isna()].nunique() > 1
+    assert len(found) == 3000
+    assert found.value.equals(-found.key.where(found.key < 1500))
+    assert found.task[found.key == 7].nunique() > 1
+    assert found.task[found.key.isna()].nunique() > 1
 
 
 @pytest.mark.parametrize("size", [5, INLINE_CATEGORIES + 5])
@@ -142,19 +142,18 @@ def test_codebooks_number_and_decode_categories(frame, size):
 
 def test_moments_merge_exactly_in_two_stages(spark, random, monkeypatch):
     monkeypatch.setattr(moments, "_DIRECT_MERGE_SLOTS", 0)
-    table = pd.DataFrame(
-        {
-            "a": 1e9 + random.normal(size=300),
-            "b": random.normal(size=300),
-            "c": 0.1,
-            "fold": np.arange(300) % 3,
-        }
-    )
+    table = pd.DataFrame({
+        "a": 1e9 + random.normal(size=300),
+        "b": random.normal(size=300),
+        "c": 0.1,
+        "fold": np.arange(300) % 3,
+    })
     rows = spark.createDataFrame(table).repartition(5)
     folds = moments.moments_by_fold(rows, moments.vector_of(["a", "b", "c"]), F.col("fold"))
     others = moments.merged(folds, without=1)
     expected = table[table.fold != 1]
-    assert others.count == 200 and not others.scatter[2].any()
+    assert others.count == 200
+    assert not others.scatter[2].any()
     assert others.scatter[:2, :2] == approx(np.cov(expected.a, expected.b) * 199, abs=1e-4)
     assert moments.moments(rows.where("fold < 0"), moments.vector_of(["a"])) is None
 
@@ -169,19 +168,15 @@ def test_information_of_a_copy_is_the_entropy(spark):
 
 def test_estimated_information_recovers_known_values(spark, random):
     x, rare = random.normal(size=20_000), random.random(20_000) < 0.02
-    table = pd.DataFrame(
-        {
-            "x": x,
-            "noise": random.normal(size=20_000),
-            "one": 1.0,
-            "y": 0.6 * x + 0.8 * random.normal(size=20_000),
-        }
-    )
+    table = pd.DataFrame({
+        "x": x,
+        "noise": random.normal(size=20_000),
+        "one": 1.0,
+        "y": 0.6 * x + 0.8 * random.normal(size=20_000),
+    })
     rows = spark.createDataFrame(table.assign(flag=rare.astype(float), label=rare))
     found = estimated_information(rows, ["x", "noise", "one"], "y", continuous_target=True)
     assert [one.nats for one in found.values()] == approx([-np.log(0.8), 0, 0], abs=0.015)
     entropy = -sum(share * np.log(share) for share in (rare.mean(), 1 - rare.mean()))
-    assert (
-        estimated_information(rows, ["flag"], "label", continuous_target=False)["flag"].nats
-        == approx(entropy, abs=1e-3)
-    )
+    result = estimated_information(rows, ["flag"], "label", continuous_target=False)["flag"].nats
+    assert result == approx(entropy, abs=1e-3)

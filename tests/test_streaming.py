@@ -60,9 +60,8 @@ def test_each_row_is_predicted_once(spark, deliver, model):
 def test_neighbour_fills_are_replayed_batch_by_batch(spark, frame, deliver):
     training = frame(READINGS, [(7, 1, 4.0), (8, 2, 6.0)])
     fill = fit_neighbour_fill(training, ["week", "x"], "id", neighbours=1)
-    preparation = (
-        PreparedTable.start(training, "id", {"week": None, "x": None}).then(fill).preparation
-    )
+    table = PreparedTable.start(training, "id", {"week": None, "x": None})
+    preparation = table.then(fill).preparation
     found = deliver(
         lambda inbox, folder: prepare_arrivals(spark, inbox, preparation, folder), READINGS, FILES
     )

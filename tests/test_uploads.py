@@ -53,10 +53,8 @@ def test_loading_a_file_again_replaces_its_rows(spark, frame, tmp_path):
             frame, {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "5,?"], 3: ["a,b", "7,8"], 4: ["a|b"]}
         ))
     uploads.load(uploads_of(frame, {1: ["a;b", "9;9"], 3: ["a|b", "7|8"], 4: ["a,b"]}))
-    assert (
-        sorted(uploads.rows().select("file_id", "cells").collect())
-        == [(1, ["9", "9"]), (2, ["5", None])]
-    )
+    found = sorted(uploads.rows().select("file_id", "cells").collect())
+    assert found == [(1, ["9", "9"]), (2, ["5", None])]
     assert uploads.unreadable_files().collect() == [(3,)]
 
 
@@ -110,8 +108,10 @@ def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
         serve_runs(runs, saved, uploads, str(tmp_path / "predictions")), "request_id"
     )
     assert served.status.tolist() == [*["scored"] * 4, "absent_columns", "no_model", "no_dataset"]
-    assert served.row_count.tolist() == [2, 2, 2, 80, 0, 0, 0] and served.score[7] > 0.98
-    assert served.result_no[4] == served.result_no[5] and served.run_no[[4, 5]].tolist() == [0, 1]
+    assert served.row_count.tolist() == [2, 2, 2, 80, 0, 0, 0]
+    assert served.score[7] > 0.98
+    assert served.result_no[4] == served.result_no[5]
+    assert served.run_no[[4, 5]].tolist() == [0, 1]
 
     def predictions(request_id):
         rows = read_table(spark, str(tmp_path / "predictions")).where(
