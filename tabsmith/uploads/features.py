@@ -19,7 +19,8 @@ from tabsmith.operators.outliers import DEVIATIONS
 from tabsmith.operators.roles import FREE_TEXT_RATIO
 from tabsmith.uploads.profiling import COLUMN_KEYS, USELESSNESS, in_file_order, value_counts
 
-# A label column gets an indicator for each of its most frequent values; the rest share all zeros.
+# A label column gets an indicator for each of its most frequent values. If it has more, binary digits
+# of a hash tell those apart, so that no file needs a long list of values.
 MAX_CATEGORIES = 16
 # A classifier chooses among this many of the most frequent classes; rows of others count as errors.
 MAX_CLASSES = 64
@@ -34,8 +35,10 @@ def file_preparations(rows: DataFrame) -> DataFrame:
     values = materialize(value_counts(rows))
     columns = _readings(values).join(_frequent_values(values), COLUMN_KEYS, "left")
     categories = f"IF(reading = 'category', slice(frequent, 1, {MAX_CATEGORIES}), array(NULL))"
-    feature = "struct(position, reading, category AS category, centre, scale)"
-    features = f"IF(is_useful, transform({categories}, category -> {feature}), array())"
+    feature = "struct(position, reading, category AS category, 0 AS bit, centre, scale)"
+    digit = "struct(position, 'digit' AS reading, NULL AS category, bit AS bit, centre, scale)"
+    features = f"""IF(is_useful, concat(
+        transform({categories}, category -> {feature}), transform(bits, bit -> {digit})), array())"""
     return aggregate(
         columns,
         ["file_id"],
@@ -52,6 +55,7 @@ def feature_values(cells: str, features: str) -> str:
     standard = f"coalesce(try_divide({measure} - feature.centre, feature.scale), 0.0D)"
     return f"""transform({features}, feature -> CASE feature.reading
         WHEN 'category' THEN IF({cell} = feature.category, 1.0D, 0.0D)
+        WHEN 'digit' THEN CAST(getbit(xxhash64({cell}), feature.bit) AS DOUBLE)
         WHEN 'missing' THEN IF({cell} IS NULL, 1.0D, 0.0D)
         ELSE least(greatest({standard}, -{DEVIATIONS}.0D), {DEVIATIONS}.0D) END)"""
 
@@ -59,7 +63,7 @@ def feature_values(cells: str, features: str) -> str:
 def relocated(features: str, trained_names: str, names: str) -> str:
     """The features for a file that has the training file's columns in other places."""
     position = f"CAST(array_position({names}, {trained_names}[f.position]) - 1 AS INT)"
-    moved = f"struct({position} AS position, f.reading, f.category, f.centre, f.scale)"
+    moved = f"struct({position} AS position, f.reading, f.category, f.bit, f.centre, f.scale)"
     return f"transform({features}, f -> {moved})"
 
 
@@ -97,10 +101,12 @@ def _readings(values: DataFrame) -> DataFrame:
         ELSE 'category' END"""
     columns = add_columns(columns, {"reading": reading})
     columns = add_columns(columns, {"own": case("reading", {name: name for name in measures})})
+    bits = "sequence(0, CAST(ceil(log2(kinds)) AS INT))"
     return columns.selectExpr(
         *COLUMN_KEYS,
         "is_useful",
         "reading",
+        f"IF(reading = 'category' AND kinds > {MAX_CATEGORIES}, {bits}, array()) AS bits",
         "own.mean AS centre",
         "sqrt(greatest(own.mean_square - own.mean * own.mean, 0.0D)) AS scale",
     )

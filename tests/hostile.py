@@ -19,6 +19,7 @@ ODD_TEXTS = [
     "a_b 12 x", "n'mt I'd've", "...", "", "cr\r\nlf", "lone\rcr", 'slash\\"quote', '"', '""',
     "nul\0byte", "﻿mark", "ends\n",
 ]
+RUN_TYPE_CYCLE = "train test test train test test test delete test test train".split()
 ODD_NUMBERS = ["1e999", "12\n", " 7 ", "+.5", "5.", "1e3", "NaN", "Infinity", "0x10", "１２", "-0"]
 ODD_FILES = {
     901: ["", "a;b;c", '1;"x;y";True', '2;"say ""hi""";false', "3", ";;", "N/A;?;-", "4; 5 ;TRUE"],

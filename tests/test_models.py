@@ -53,9 +53,8 @@ def test_metrics_on_a_worked_example(frame):
     assert tuple(found) == approx(
         (5, 5, (2 / 3 + 1) / 3, (3 + 0.5) / 5, 3 / 5, (3 * 0.8 + 2 / 3) / 5)
     )
-    result = classification_scores(
-        frame("actual int, predicted int", [(0, 0), (1, None)]), []
-    ).first()
+    one_failed = frame("actual int, predicted int", [(0, 0), (1, None)])
+    result = classification_scores(one_failed, []).first()
     assert result == (2, 1, *[None] * 4)
 
 

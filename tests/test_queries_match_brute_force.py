@@ -50,9 +50,8 @@ def test_ridge_regressor(spark, hostile_dir, runs, training, standard):
     expected = ridge(
         standard, training.output_grams, 1.0, standardised(training[SENSORS], runs[runs.is_test])
     )
-    found = local(
-        models.ridge_regressor(spark, hostile_dir), "row_id"
-    ).predicted_output_grams.tolist()
+    predictions = local(models.ridge_regressor(spark, hostile_dir), "row_id")
+    found = predictions.predicted_output_grams.tolist()
     assert found == approx(expected)
 
 
