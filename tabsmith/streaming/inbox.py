@@ -20,6 +20,9 @@ class Inbox:
 
     A job handles all files that have arrived, ``files_per_batch`` at a time, and returns; its next
     start continues there. With an ``interval`` such as "1 minute" it keeps running instead.
+
+    Spark fixes the number of ``state_partitions`` at a stream's first start and visits them all in
+    every batch. If left open, it is the session's number of shuffle partitions.
     """
 
     folder: str
@@ -27,6 +30,7 @@ class Inbox:
     id_column: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The stream of first deliveries.
@@ -34,6 +38,9 @@ class Inbox:
         A copy may come at any time, so there is no watermark: the state holds one id per row, spread
         evenly by that id. Long-running streams should use Spark's RocksDB state store.
         """
+        if self.state_partitions:
+            spark = _session_like(spark)
+            spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(self.schema).parquet(self.folder).dropDuplicates([self.id_column])
 
@@ -82,3 +89,11 @@ class Inbox:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
         writer.start().awaitTermination()
+
+
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose changes leave other jobs alone."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(setting, value)
+    return session

@@ -24,7 +24,10 @@ def deliver(frame, tmp_path):
     """Runs a stream on all files but the last, as if it then died before noting its last batch, and again on all."""
 
     def run(stream, schema, files):
-        inbox = Inbox(str(tmp_path / "inbox"), frame(schema, []).schema, "id", files_per_batch=1)
+        declared = frame(schema, []).schema
+        inbox = Inbox(
+            str(tmp_path / "inbox"), declared, "id", files_per_batch=1, state_partitions=2
+        )
         for records in files[:-1]:
             frame(schema, records).coalesce(1).write.parquet(inbox.folder, mode="append")
         stream(inbox, str(tmp_path))

@@ -8,6 +8,7 @@ from tabsmith.cluster import materialize
 from tabsmith.queries import uploads_sql
 from tabsmith.queries.inputs import table
 from tabsmith.sources.tables import read_table, write_table
+from tabsmith.uploads.features import MAX_CATEGORIES, feature_values, file_preparations
 from tabsmith.uploads.ingest import ParsedUploads
 from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.requests import scoring_runs
@@ -49,9 +50,8 @@ def request(number, run_type, file_id=None, dataset="shop", target="y"):
 
 def test_loading_a_file_again_replaces_its_rows(spark, frame, tmp_path):
     uploads = ParsedUploads(spark, str(tmp_path))
-    uploads.load(uploads_of(
-            frame, {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "5,?"], 3: ["a,b", "7,8"], 4: ["a|b"]}
-        ))
+    first_load = {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "5,?"], 3: ["a,b", "7,8"], 4: ["a|b"]}
+    uploads.load(uploads_of(frame, first_load))
     uploads.load(uploads_of(frame, {1: ["a;b", "9;9"], 3: ["a|b", "7|8"], 4: ["a,b"]}))
     found = sorted(uploads.rows().select("file_id", "cells").collect())
     assert found == [(1, ["9", "9"]), (2, ["5", None])]
@@ -76,6 +76,14 @@ def test_runs_are_numbered_alike_when_a_data_set_spans_many_blocks(spark, hostil
     assert differences(found.select(expected.column_names).toArrow(), expected) == []
 
 
+def test_categories_beyond_the_most_frequent_get_vectors_of_their_own(frame):
+    cells = [(1, [f"shop {number % 24}"]) for number in range(480)]
+    rows = frame("file_id bigint, cells array<string>", cells)
+    prepared = rows.join(file_preparations(rows), "file_id")
+    vectors = prepared.selectExpr(feature_values("cells", "features")).distinct()
+    assert MAX_CATEGORIES + 1 < vectors.count() <= 24
+
+
 def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
     training = [
         f"{n},{3 * (n % 17) + 40 * (n % 2)},{n % 17},{'ab'[n % 2]},{'high' if n % 17 > 8 else 'low'}"
