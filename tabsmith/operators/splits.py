@@ -1,25 +1,26 @@
 """Seeded train/test splits and cross-validation folds.
 
-Rows are shuffled by a hash of their id and the seed, so the result does not depend on the order or
-layout of the input. Sorting by class and then by that hash makes every class one stretch of the row
-numbers, and dealing these out in turn balances each class exactly, without a task per class.
+Every row draws a lot, the hash of its id and the seed, so the result does not depend on the order or
+layout of the input. Classes are balanced exactly, and none is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.errors import InvalidRequest
-from tabsmith.functions.sql import column
+from tabsmith.functions.sql import add_columns, aggregate, column, number, quoted
+from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
 
 SEED = 42
 FOLD = "_fold"
 # Small tables get more folds, so that each model still sees most of the rows.
 SMALL_TABLE_ROWS, SMALL_TABLE_FOLDS, LARGE_TABLE_FOLDS = 1000, 10, 5
+# A quantile of n lots strays more than this over sqrt(n) with a chance of 2 exp(-50), by the
+# Dvoretzky-Kiefer-Wolfowitz inequality.
+_STRAY = 5
 
 
 def default_fold_count(row_count: int) -> int:
@@ -34,8 +35,12 @@ def with_folds(
     seed: int = SEED,
     name: str = FOLD,
 ) -> DataFrame:
-    """Add folds whose sizes differ by at most one, overall and within each class of ``stratify``."""
-    dealt = _shuffled(rows, id_column, stratify, seed)
+    """Add folds whose sizes differ by at most one, overall and within each class of ``stratify``.
+
+    Sorting by class and lot makes every class one stretch of row numbers, which are dealt in turn.
+    """
+    order = [_lot(id_column, seed), column(id_column)]
+    dealt = with_row_number(rows, [column(stratify), *order] if stratify else order, "_turn")
     return dealt.withColumn(name, (F.col("_turn") % folds).cast("int")).drop("_turn")
 
 
@@ -49,21 +54,39 @@ def with_hashed_folds(
 def with_test_flag(
     rows: DataFrame, id_column: str, fraction: float, stratify: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Add ``is_test``, true for ``fraction`` of every class to within less than one row."""
+    """Add ``is_test``, true for ``fraction`` of every class, rounded to the nearest row.
+
+    The test rows are those with the lowest lots. Two scans of just the id and the class find the last
+    such lot, so the rows themselves are neither sorted nor shuffled.
+    """
     if not 0 <= fraction < 1:
         raise InvalidRequest(f"the test fraction must be at least 0 and below 1, not {fraction}")
     if not fraction:
         return rows.withColumn("is_test", F.lit(False))
-    tests, out_of = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
-    dealt = _shuffled(rows, id_column, stratify, seed)
-    is_test = (F.col("_turn") % out_of + 1) * tests % out_of < tests
-    return dealt.withColumn("is_test", is_test).drop("_turn")
+    # In an array, a missing class joins like any other.
+    stratum = F.array(column(stratify) if stratify else F.lit(0))
+    drawn = rows.withColumns({"_stratum": stratum, "_lot": _lot(id_column, seed)})
+    limited = _last_lots(drawn.select("_stratum", "_lot"), fraction).join(drawn)
+    return limited.selectExpr(
+        *map(quoted, rows.columns), "coalesce(_lot <= _last, FALSE) AS is_test"
+    )
 
 
 def _lot(id_column: str, seed: int) -> Column:
     return F.xxhash64(column(id_column), F.lit(seed))
 
 
-def _shuffled(rows: DataFrame, id_column: str, stratify: str | None, seed: int) -> DataFrame:
-    order = [_lot(id_column, seed), column(id_column)]
-    return with_row_number(rows, [column(stratify), *order] if stratify else order, "_turn")
+def _last_lots(lots: DataFrame, fraction: float) -> Lookup:
+    """Each class's ``_last`` lot among its lowest ``fraction``.
+
+    Lots are uniform, so that one lies in a narrow band around ``fraction`` of their range. Only the
+    band is sorted, about 10 sqrt(n) lots of n; those below it are just counted.
+    """
+    sizes = Lookup.of(aggregate(lots, ["_stratum"], size="count(*)"), ["_stratum"])
+    stray = f"(_lot / pow(2, 64) + 0.5D - {number(fraction)}) * sqrt(size)"
+    near = sizes.join(lots, "inner").where(f"{stray} <= {_STRAY}")
+    near = add_columns(near, {"step": f"IF({stray} < -{_STRAY}, NULL, _lot)"})
+    steps = aggregate(near, ["_stratum", "size", "step"], lots="count(*)", highest="max(_lot)")
+    ranked = add_columns(steps, {"rank": "sum(lots) OVER (PARTITION BY _stratum ORDER BY highest)"})
+    lowest = ranked.where(f"rank <= round(size * {number(fraction)})")
+    return Lookup.of(aggregate(lowest, ["_stratum"], _last="max(highest)"), ["_stratum"])

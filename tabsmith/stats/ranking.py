@@ -55,10 +55,8 @@ def with_running(
     totals = valued.groupBy(*keys, "_block").agg(
         *(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items())
     )
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = totals.withColumns(over(earlier_blocks))
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    carried = totals.withColumns(over(blocks.rowsBetween(Window.unboundedPreceding, -1)))
 
     so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(row_number))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -206,6 +206,16 @@ def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):
         with_test_flag(rows, "id", 1.0)
 
 
+def test_a_split_is_exact_for_large_small_and_missing_classes_without_a_shuffle(spark):
+    label = "CASE WHEN id = 0 THEN 'one' WHEN id < 11 THEN 'ten' WHEN id >= 1011 THEN 'hot' END"
+    rows = spark.range(101_011).selectExpr("id", f"{label} AS label")
+    flagged = with_test_flag(rows, "id", 0.3, "label")
+    sizes = dict(flagged.where("is_test").groupBy("label").count().collect())
+    assert sizes == {"ten": 3, None: 300, "hot": 30_000}
+    assert flagged.count() == 101_011
+    assert "partitioning(" not in plan_of(flagged)
+
+
 @pytest.mark.parametrize(
     "target, task",
     [
