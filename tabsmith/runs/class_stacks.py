@@ -159,13 +159,13 @@ def _class_moments(rows: DataFrame, members: Sequence[str]) -> DataFrame:
 
 
 def _fit_logistic(members: list[str], counts: pd.DataFrame) -> list[tuple]:
-    fits = []
-    for fold in [*counts["fold"].unique().tolist(), None]:
-        others = counts[counts["fold"] != fold]
-        if not others.empty:
-            classes, weights = fit_on_counts(
-                others[members].to_numpy(), others["actual"].to_numpy(), others["count"].to_numpy()
-            )
+    columns = [counts[name].to_numpy() for name in (members, "actual", "count")]
+    classes, refit = fit_on_counts(*columns)
+    fits = [(None, classes.tolist(), refit.tolist())]
+    for fold in counts["fold"].unique().tolist():
+        others = counts["fold"].to_numpy() != fold
+        if others.any():
+            classes, weights = fit_on_counts(*(column[others] for column in columns), start=refit)
             fits.append((fold, classes.tolist(), weights.tolist()))
     return fits
 
