@@ -11,7 +11,7 @@ from tabsmith.cluster import together
 from tabsmith.errors import UnreadableInput
 from tabsmith.functions.fields import DELIMITERS, field_count
 from tabsmith.functions.parsing import type_of_kinds, value_kind
-from tabsmith.functions.sql import is_in, quoted, update_columns
+from tabsmith.functions.sql import is_in, literal, quoted, update_columns
 from tabsmith.sources.tables import write_table
 
 # Field texts that mean "no value" unless the caller gives its own list.
@@ -21,6 +21,8 @@ MISSING_TOKENS = (
     "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# A field that begins with a quote and is still open at the end of the line; not a stray inch mark.
+_OPEN_QUOTE = r'(?:^|[,;\t]) *"(?:[^"]++|"")*+\z'
 _SPARK_TYPES = {"boolean": "BOOLEAN", "integer": "BIGINT", "float": "DOUBLE"}
 
 
@@ -70,9 +72,8 @@ def _detect_layout(lines: DataFrame) -> tuple[str, bool]:
     """The delimiter, and whether a record spans lines. Then lines are no records, and the header alone decides."""
     widths = [field_count("value", delimiter) for delimiter in DELIMITERS]
     quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    extremes = lines.selectExpr(
-        f"bool_or(({quotes}) & 1 = 1)", *(f"max({width})" for width in widths)
-    )
+    runs_on = f"({quotes}) & 1 = 1 AND value RLIKE {literal(_OPEN_QUOTE)}"
+    extremes = lines.selectExpr(f"bool_or({runs_on})", *(f"max({width})" for width in widths))
     header, (spans_lines, *widest) = together(lines.selectExpr(*widths).first, extremes.first)
     for delimiter, columns, most in zip(DELIMITERS, header or (), widest):
         if columns > 1 and (spans_lines or most == columns):

@@ -35,6 +35,15 @@ def test_delimiter_and_types_are_detected(spark, tmp_path, mark):
     assert sorted(rows.collect()) == [(1, 1000.0, True, " x "), (2, 7.0, None, f'say "a{mark}b"')]
 
 
+def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path):
+    (tmp_path / "parts.csv").write_text("size,part\n" + '5,a 5" pipe\n' * 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    rows = read_delimited(session, str(tmp_path))
+    assert rows.rdd.getNumPartitions() > 1
+    assert rows.collect() == [(5, 'a 5" pipe')] * 100
+
+
 def test_records_may_span_lines(spark, tmp_path):
     (tmp_path / "data.csv").write_text('id;text\n1;"one\n\ntwo; ünï"\n2;#3\n')
     rows = load_delimited(spark, str(tmp_path / "data.csv"), str(tmp_path / "table"))
