@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabsmith.cluster import task_slots
+from tabsmith.cluster import task_slots, work_folder
 from tabsmith.sources import files
 from tabsmith.sources.versions import Versions
 
@@ -38,6 +38,14 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder.
+
+    Unlike a checkpoint, the result is compressed, and later scans read only the columns they need.
+    """
+    return write_parquet(rows, work_folder(rows.sparkSession, label))
+
+
 def write_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table under ``root``, in place of any earlier one, and return it as read back."""
     with Versions(rows.sparkSession, root).publish() as folder:
