@@ -26,7 +26,7 @@ FOLDS = 5
 ALL_FOLDS = FOLDS
 GRADE_RATIOS = (16, 48, 144)
 
-_STEM_LENGTHS = (3, 4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _WORD_END = " "
 _LEAST_TOXIC_TEXTS = 2
 _MOST_USES_PER_TEXT = 5
@@ -40,12 +40,12 @@ def plain_words(words: pa.Array) -> pa.Array:
 
 
 def _terms(plain: pa.Array) -> Iterator[pa.Array]:
-    """Each word as a whole, then its stem of each length; null where it is too short for that."""
+    """Each word as a whole, then its stem of each length; null where that leaves no ending."""
     yield pc.binary_join_element_wise(plain, _WORD_END, "")
     lengths = pc.utf8_length(plain)
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(plain, 0, length)
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 @dataclass(frozen=True)
