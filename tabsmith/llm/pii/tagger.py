@@ -128,7 +128,7 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 20_000) -> Tagger:
     """
     selected = labelled.select(text_or_empty("text").alias("text"), "spans")
     rows = sorted(collect_at_most(selected, max_rows, "the labelled table"), key=repr)
-    spans = [[span for span in row.spans or () if span and None not in span] for row in rows]
+    spans = [[span for span in row.spans or () if _is_whole(span)] for row in rows]
     kinds = sorted({span.kind for found in spans for span in found})
 
     words = Words.of(pa.array([row.text for row in rows], pa.string()))
@@ -147,6 +147,10 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 20_000) -> Tagger:
     return tagger
 
 
+def _is_whole(span: Row | None) -> bool:
+    return span is not None and None not in (span.kind, span.start, span.end)
+
+
 def _gold_labels(text: str, spans: Sequence[Row], kinds: Sequence[str]) -> Iterator[int]:
     for word in _WORD.finditer(text):
         touching = (span for span in spans if span.start < word.end() and word.start() < span.end)
