@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -20,24 +22,40 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_ACTIONS = 12
+# The session setting for the folder under which the ready-made jobs keep what they write.
+OUTPUT_SETTING = "spark.tabsmith.outputDir"
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder that ends with the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise InvalidRequest("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tabsmith-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its results: ``name`` under ``spark.tabsmith.outputDir``, the same in every run.
+
+    Without that setting a run is a trial, whose files go to a new work folder.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else work_folder(spark, name)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_root(spark).rstrip('/')}/tabsmith/{label}-{uuid.uuid4().hex[:12]}"

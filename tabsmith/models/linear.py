@@ -73,20 +73,3 @@ def lasso_weights(seen: Moments, iterations: int = 200) -> np.ndarray:
         if np.abs(weights - before).sum() <= 1e-4 * np.abs(weights).sum():
             break
     return np.append(weights, seen.mean[width] - seen.mean[:width] @ weights)[None]
-
-
-def discriminant_weights(seen: Moments, classes: int, independent: bool = False) -> np.ndarray:
-    """Linear discriminant scores per class, from moments whose last columns are the class indicators.
-
-    With ``independent`` features it is Gaussian naive Bayes with a variance shared by the classes.
-    """
-    width = len(seen.mean) - classes
-    # The floor leaves a class that never occurs with a very low, but finite, score.
-    shares = np.maximum(seen.mean[width:], 1e-300)
-    offsets = seen.scatter[width:, :width] / seen.count / shares[:, None]
-    within = seen.scatter[:width, :width] - seen.count * (offsets.T * shares) @ offsets
-    within = np.diag(np.diag(within)) if independent else within
-    weights = np.linalg.solve((within + np.eye(width)) / seen.count, offsets.T).T
-    return np.column_stack(
-        [weights, np.log(shares) - (weights * (seen.mean[:width] + offsets / 2)).sum(axis=1)]
-    )

@@ -6,24 +6,30 @@ from tabsmith.queries.inputs_sql import TICKETS, cells, terms_of
 _TEXTS = cells(TICKETS, TICKET_TEXTS, "VARCHAR", keep="row_id, is_test")
 _TRAINING_ROWS = f"(SELECT count(*) AS n FROM {TICKETS} WHERE NOT is_test)"
 
-NORMALIZED_BODIES = rf"""
-WITH cleaned AS (
-    SELECT row_id, body,
-           regexp_replace(
-               list_reduce(['''m', '''re', '''s', 'n''t', '''ve', '''d', '''ll'], lambda t,
-                   part: replace(t, part, ''),
-                           lower(regexp_replace(body, '[^\x00-\x7f]', '', 'g'))),
-               '[[:punct:]]', ' ', 'g') AS plain
-    FROM {TICKETS})
-SELECT row_id,
-       CASE WHEN regexp_full_match(body, '[0-9,+-]+') THEN replace(body, ',', '.')
+TERM_BOUNDS = """bounds(low, high) AS (
+    VALUES (0.05, 0.99), (0, 1)
+    UNION ALL
+    FROM unnest([0.045, 0.04, 0.034, 0.029, 0.023, 0.018, 0.012, 0.006, 0.001]) lows,
+        unnest([0.99, 0.999]) highs)"""
+
+
+def normalized(source: str, text: str) -> str:
+    """The rows of ``source`` with their column ``text`` once more, as ``normalized``."""
+    contractions = ", ".join(f"$${part}$$" for part in ("'m", "'re", "'s", "n't", "'ve", "'d", "'ll"))
+    lowered = rf"lower(regexp_replace({text}, '[^\x00-\x7f]', '', 'g'))"
+    shortened = f"list_reduce([{contractions}], lambda t, part: replace(t, part, ''), {lowered})"
+    return f"""(
+    SELECT *, CASE WHEN regexp_full_match({text}, '[0-9,+-]+') THEN replace({text}, ',', '.')
             WHEN NOT contains(plain, ' ') THEN plain
-            WHEN body IS NOT NULL THEN coalesce(array_to_string(
+            WHEN {text} IS NOT NULL THEN coalesce(array_to_string(
                 list_filter(string_split(plain, ' '), lambda w: w != '' AND NOT list_contains(words, w)),
                 ' '), '')
-       END AS normalized
-FROM cleaned, (SELECT list(word) AS words FROM stop_words)
-"""
+        END AS normalized
+    FROM (SELECT *, regexp_replace({shortened}, '[[:punct:]]', ' ', 'g') AS plain FROM {source}),
+        (SELECT coalesce(list(word), []) AS words FROM stop_words))"""
+
+
+NORMALIZED_BODIES = f"SELECT row_id, normalized FROM {normalized(TICKETS, 'body')}"
 
 TEXT_LENGTHS = f"""
 WITH measured AS (
@@ -43,11 +49,7 @@ VOCABULARIES = f"""
 WITH counts AS (
     SELECT name, term, count(DISTINCT row_id) AS doc_count
     FROM (SELECT row_id, name, unnest({terms_of("x")}) AS term FROM {_TEXTS} WHERE NOT is_test) GROUP BY ALL),
-bounds(low, high) AS (
-    VALUES (0.05, 0.99), (0, 1)
-    UNION ALL
-    FROM unnest([0.045, 0.04, 0.034, 0.029, 0.023, 0.018, 0.012, 0.006, 0.001]) lows,
-        unnest([0.99, 0.999]) highs),
+{TERM_BOUNDS},
 survivors AS (
     FROM counts, bounds, {_TRAINING_ROWS} WHERE doc_count BETWEEN low * n AND high * n
     QUALIFY rank() OVER (PARTITION BY name ORDER BY high, low DESC) = 1)

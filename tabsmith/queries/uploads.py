@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import materialize, together, work_folder
+from tabsmith.cluster import materialize, output_folder, together
 from tabsmith.operators.splits import SEED
-from tabsmith.queries.inputs import missing_tokens, table
+from tabsmith.queries.inputs import missing_tokens, saved_and_loaded, stop_words, table
+from tabsmith.sources.state import save_state
 from tabsmith.sources.tables import write_table
 from tabsmith.uploads import requests
 from tabsmith.uploads.ingest import ParsedUploads
 from tabsmith.uploads.parsing import Uploads, file_layouts
-from tabsmith.uploads.profiling import column_types, file_summaries
+from tabsmith.uploads.preparation import prepare_files
+from tabsmith.uploads.profiling import clean_rows, column_types, file_summaries
 from tabsmith.uploads.scoring import models_needed, serve_runs
 from tabsmith.uploads.store import DatasetStore, with_line_counts
 from tabsmith.uploads.tasks import detect_tasks, training_targets
@@ -20,7 +22,7 @@ from tabsmith.uploads.training import train_data_sets
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every file with its own delimiter and header, and store its rows as arrays of cells."""
-    parsed = ParsedUploads(spark, work_folder(spark, "parsed-uploads"))
+    parsed = ParsedUploads(spark, output_folder(spark, "parsed-uploads"))
     parsed.load(_uploads(spark, data_dir))
     return parsed.rows()
 
@@ -29,21 +31,21 @@ def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the name, type and number of gaps of every column of every readable file."""
     uploads = _uploads(spark, data_dir)
     schemas = column_types(uploads.rows(), uploads.layouts)
-    return write_table(schemas, work_folder(spark, "upload-schemas"))
+    return write_table(schemas, output_folder(spark, "upload-schemas"))
 
 
 def upload_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each file's size, its useless and mostly missing columns, and its repeated rows."""
     uploads = _uploads(spark, data_dir)
     summaries = file_summaries(uploads.rows(), uploads.layouts)
-    return write_table(summaries, work_folder(spark, "upload-summary"))
+    return write_table(summaries, output_folder(spark, "upload-summary"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request its verdict and metric, and write the refused ones out for follow-up."""
     lines = table(spark, data_dir, "upload_lines")
     judged = materialize(requests.with_verdicts(_requests(spark, data_dir), lines))
-    write_table(judged.where("verdict != 'ok'"), work_folder(spark, "refused-requests"))
+    write_table(judged.where("verdict != 'ok'"), output_folder(spark, "refused-requests"))
     return judged.select("request_id", "verdict", "metric")
 
 
@@ -52,7 +54,7 @@ def detect_task_types(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = _uploads(spark, data_dir)
     targets = training_targets(_requests(spark, data_dir))
     tasks = detect_tasks(targets, uploads.rows(only=targets), uploads.layouts)
-    return write_table(tasks.drop("position"), work_folder(spark, "task-types"))
+    return write_table(tasks.drop("position"), output_folder(spark, "task-types"))
 
 
 def check_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,30 +75,52 @@ def number_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_store_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Merge all requests into the store of files, in loads that share only the written state."""
-    root = work_folder(spark, "dataset-store")
+    root = output_folder(spark, "dataset-store")
     for load in _requests(spark, data_dir).randomSplit([1.0] * loads, SEED):
         DatasetStore(spark, root).merge(load)
     files = DatasetStore(spark, root).files()
     return with_line_counts(files, table(spark, data_dir, "upload_lines"))
 
 
+def prepare_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, type, fill and encode every training file by its own columns; one row per feature.
+
+    The preparations are saved for replay, and the files that cannot be read are listed beside them.
+    """
+    folder, uploads = output_folder(spark, "prepared-uploads"), _uploads(spark, data_dir)
+    files = _requests(spark, data_dir).where("run_type = 'train'").select("file_id").distinct()
+    rows = materialize(uploads.rows(only=files).select("file_id", "line_no", "cells"))
+    preparations, features = prepare_files(clean_rows(rows), stop_words(spark, data_dir))
+    numbered = features.selectExpr(
+        "file_id", "line_no", "position + 1 AS column_no", "feature", "value"
+    )
+    unreadable = files.join(uploads.layouts.table.where("delimiter IS NULL"), "file_id", "semi")
+    written, *_ = together(
+        lambda: write_table(numbered, f"{folder}/rows"),
+        lambda: write_table(unreadable, f"{folder}/unreadable"),
+        lambda: save_state(spark, preparations, f"{folder}/state"),
+    )
+    return written
+
+
 def train_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the best model for every file and target asked for; refusals are recorded."""
-    folder = work_folder(spark, "upload-models")
     targets = training_targets(_requests(spark, data_dir))
-    models = _train_and_save(targets, _uploads(spark, data_dir), folder)
+    trained = train_data_sets(targets, _uploads(spark, data_dir), stop_words(spark, data_dir))
+    models = saved_and_loaded(spark, trained, output_folder(spark, "upload-models")).models
     return models.select("file_id", "target_column", "row_count", "metric", "model", "score")
 
 
 def score_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every scoring request's file with the saved model in force; one row per request."""
-    folder = work_folder(spark, "upload-scoring")
+    folder = output_folder(spark, "upload-scoring")
     runs, uploads = together(
         lambda: materialize(requests.scoring_runs(_requests(spark, data_dir))),
         lambda: _uploads(spark, data_dir),
     )
-    models = _train_and_save(models_needed(runs), uploads, folder)
-    return write_table(serve_runs(runs, models, uploads, f"{folder}/predictions"), f"{folder}/runs")
+    trained = train_data_sets(models_needed(runs), uploads, stop_words(spark, data_dir))
+    saved = saved_and_loaded(spark, trained, f"{folder}/models")
+    return write_table(serve_runs(runs, saved, uploads, f"{folder}/predictions"), f"{folder}/runs")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +133,3 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
     return Uploads.of(_lines(spark, data_dir), missing_tokens(spark, data_dir))
-
-
-def _train_and_save(targets: DataFrame, uploads: Uploads, folder: str) -> DataFrame:
-    models, refused = train_data_sets(targets, uploads)
-    saved, _ = together(
-        lambda: write_table(models, f"{folder}/models"),
-        lambda: write_table(refused, f"{folder}/refused"),
-    )
-    return saved

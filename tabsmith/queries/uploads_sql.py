@@ -1,6 +1,7 @@
 """What the jobs in :mod:`tabsmith.queries.uploads` return, in DuckDB's SQL."""
 
-from tabsmith.queries.inputs_sql import number_of
+from tabsmith.queries.inputs_sql import comma_number_of, date_of, number_of, terms_of
+from tabsmith.queries.text_sql import TERM_BOUNDS, normalized
 
 _FILES = """
 lines AS (SELECT DISTINCT * FROM upload_lines WHERE line_text != ''),
@@ -56,8 +57,7 @@ SELECT file_id, column_no, column_name,
 FROM header LEFT JOIN entries USING (file_id, column_no) GROUP BY ALL
 """
 
-FILE_SUMMARIES = f"""
-WITH {_ROWS},
+_KEPT = f"""{_ROWS},
 kinds AS (
     SELECT file_id, column_no, name, count(*) AS n,
            CASE WHEN count(DISTINCT v) <= 1 THEN 'constant'
@@ -68,7 +68,10 @@ firsts AS (
     SELECT file_id, min(line_no) AS line_no
     FROM (SELECT file_id, line_no, list(if(kind = 'useful', v, '') ORDER BY column_no) AS content
           FROM entries JOIN kinds USING (file_id, column_no) GROUP BY ALL)
-    GROUP BY file_id, content),
+    GROUP BY file_id, content)"""
+
+FILE_SUMMARIES = f"""
+WITH {_KEPT},
 gaps AS (
     SELECT file_id, column_no, count(*) AS kept, count(*) - count(v) AS missing
     FROM entries JOIN firsts USING (file_id, line_no) GROUP BY ALL)
@@ -81,6 +84,70 @@ SELECT file_id, max(n) AS row_count, count(*)::INT AS column_count,
 FROM kinds JOIN gaps USING (file_id, column_no) GROUP BY file_id
 """
 
+_COMPACT_DATES = ("%Y%d%m", "%Y%m%d", "%d%Y%m", "%d%m%Y", "%m%Y%d", "%m%d%Y")
+_DATES = [date_of("v", "%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y"), *(date_of("v", own) for own in _COMPACT_DATES)]
+_READINGS = [*_DATES, number_of("v"), comma_number_of("v")]
+_FIRST_PASSING = " ".join(
+    f"WHEN 20 * count(tried[{place}]) > 19 * count(v) THEN {place}" for place in range(1, len(_READINGS) + 1)
+)
+
+PREPARED_FEATURES = f"""
+WITH {_KEPT},
+kept AS MATERIALIZED (
+    SELECT file_id, line_no, column_no, v, [{", ".join(f"({own})::VARCHAR" for own in _READINGS)}] AS tried
+    FROM entries JOIN firsts USING (file_id, line_no) JOIN kinds USING (file_id, column_no)
+    WHERE kind = 'useful' AND file_id IN (SELECT file_id FROM upload_requests WHERE run_type = 'train')),
+readings AS (
+    SELECT file_id, column_no, count(*) AS n, CASE {_FIRST_PASSING} END AS passing,
+           CASE WHEN 10 * count(v) < 7 * n THEN 'is_missing'
+                WHEN bool_and(v IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) THEN 'flag'
+                WHEN passing IS NULL THEN 'text' WHEN passing <= {len(_DATES)} THEN 'date'
+                ELSE 'number' END AS reading
+    FROM kept GROUP BY file_id, column_no),
+typed AS MATERIALIZED (
+    SELECT *, CASE WHEN reading = 'number' THEN tried[passing]::DOUBLE END AS x,
+           CASE reading WHEN 'date' THEN tried[passing] WHEN 'text' THEN normalized END AS t
+    FROM {normalized("kept", "v")} JOIN readings USING (file_id, column_no)),
+modes AS (
+    SELECT file_id, column_no, t AS fill FROM typed WHERE t != '' GROUP BY file_id, column_no, t
+    QUALIFY row_number() OVER (PARTITION BY file_id, column_no ORDER BY count(*) DESC, t) = 1),
+filled AS MATERIALIZED (
+    SELECT file_id, line_no, column_no, reading, n, v, coalesce(t, fill) AS label,
+           coalesce(x, avg(x) OVER own) AS amount, min(x) OVER own < max(x) OVER own AS varies,
+           10 * count(DISTINCT t) OVER own > n AS free
+    FROM typed LEFT JOIN modes USING (file_id, column_no) WINDOW own AS (PARTITION BY file_id, column_no)),
+dates AS (
+    SELECT *, 2 * pi() * (month(d) - 1) / nullif(max(month(d)) OVER own - 1, 0) AS a,
+           2 * pi() * (day(d) - 1) / nullif(max(day(d)) OVER own - 1, 0) AS b
+    FROM (SELECT *, try_cast(label AS DATE) AS d FROM filled WHERE reading = 'date')
+    WINDOW own AS (PARTITION BY file_id, column_no)),
+uses AS (
+    SELECT file_id, line_no, column_no, n, term, count(*) AS tf,
+           count(*) OVER (PARTITION BY file_id, column_no, term) AS df
+    FROM (SELECT *, unnest({terms_of("label")}) AS term FROM filled WHERE reading = 'text' AND free)
+    GROUP BY file_id, line_no, column_no, n, term),
+{TERM_BOUNDS},
+products AS (
+    SELECT *, tf * (ln((1 + n) / (1 + df)) + 1) AS product FROM uses, bounds WHERE df BETWEEN low * n AND high * n
+    QUALIFY rank() OVER (PARTITION BY file_id, column_no ORDER BY high, low DESC) = 1)
+SELECT file_id, line_no, column_no::INT AS column_no, reading AS feature,
+       CASE WHEN reading = 'is_missing' THEN (v IS NULL)::DOUBLE
+            WHEN reading = 'flag' THEN if(lower(v) = 'true', 1, 0)
+            WHEN varies THEN (amount - avg(amount) OVER own) / stddev_pop(amount) OVER own ELSE 0 END AS value
+FROM filled WHERE reading NOT IN ('date', 'text') WINDOW own AS (PARTITION BY file_id, column_no)
+UNION ALL
+SELECT file_id, line_no, column_no::INT, unnest(['year', 'month_sin', 'month_cos', 'day_sin', 'day_cos']),
+       unnest([year(d), sin(a), cos(a), sin(b), cos(b)])
+FROM dates
+UNION ALL
+SELECT file_id, line_no, column_no::INT, 'enc_' || label, 1 FROM filled
+WHERE reading = 'text' AND NOT free AND label IS NOT NULL
+UNION ALL
+SELECT file_id, line_no, column_no::INT, 'term_' || term,
+       product / sqrt(sum(product * product) OVER (PARTITION BY file_id, line_no, column_no))
+FROM products
+"""
+
 TASK_TYPES = f"""
 WITH {_ROWS},
 asked AS (

@@ -28,11 +28,6 @@ def in_file_order(value: str) -> str:
     return f"sort_array(collect_list(struct(position, {value} AS value))).value"
 
 
-def masked(cells: str, used: str) -> str:
-    """The cells with nulls where ``used`` is false, so that rows compare on the others alone."""
-    return f"zip_with({cells}, {used}, (cell, is_used) -> IF(is_used, cell, NULL))"
-
-
 def column_types(rows: DataFrame, layouts: Lookup) -> DataFrame:
     """Every column of every readable file, with the narrowest type that fits all its values."""
     seen = aggregate(
@@ -53,12 +48,9 @@ def column_types(rows: DataFrame, layouts: Lookup) -> DataFrame:
 
 def file_summaries(rows: DataFrame, layouts: Lookup) -> DataFrame:
     """Each file's size and useless columns and, apart from those, its copies and sparse columns."""
-    rows = materialize(rows.select("file_id", "cells"))
+    rows = materialize(rows.select("file_id", "line_no", "cells"))
     files = Lookup.of(_useless_columns(rows), ["file_id"])
-    compared = files.join(rows, "inner").selectExpr(
-        "file_id", f"{masked('cells', 'used')} AS cells"
-    )
-    found = _sparse_columns(compared.distinct()).join(files.table, "file_id")
+    found = _sparse_columns(_first_copies(rows, files)).join(files.table, "file_id")
     return found.join(layouts.table, "file_id").selectExpr(
         "file_id",
         "row_count",
@@ -70,6 +62,17 @@ def file_summaries(rows: DataFrame, layouts: Lookup) -> DataFrame:
     )
 
 
+def clean_rows(rows: DataFrame) -> DataFrame:
+    """Stored rows with nulls in their file's useless columns, and of rows that are then equal the first."""
+    return materialize(_first_copies(rows, Lookup.of(_useless_columns(rows), ["file_id"])))
+
+
+def _first_copies(rows: DataFrame, files: Lookup) -> DataFrame:
+    masked = "zip_with(cells, used, (cell, is_used) -> IF(is_used, cell, NULL)) AS cells"
+    compared = files.join(rows, "inner").selectExpr("file_id", "line_no", masked)
+    return aggregate(compared, ["file_id", "cells"], line_no="min(line_no)")
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("file_id", "posexplode(cells) AS (position, value)")
 

@@ -1,26 +1,33 @@
 """Serving every scoring request in one job.
 
-Requests that send the same content to the same model share one numbered result, so the work grows
-with the different requests rather than with their repeats.
+Requests that send the same content to the same model are predicted once. Each of them still gets the
+rows in a folder of its own, numbered by its ``request_id``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabsmith.cluster import materialize, shuffle_tasks
-from tabsmith.functions.sql import add_columns, aggregate
+from tabsmith.cluster import materialize, shuffle_tasks, together
+from tabsmith.functions.sql import add_columns, aggregate, literal
 from tabsmith.sources.tables import write_table
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
-from tabsmith.uploads.features import feature_values, relocated
 from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.requests import with_column_verdicts
-from tabsmith.uploads.training import default_scores, label_of, with_predicted
+from tabsmith.uploads.training import (
+    UploadModels,
+    default_scores,
+    label_columns,
+    model_inputs,
+    predictions,
+)
+from tabsmith.uploads.weights import INTERCEPT
 
 _MODEL_KEYS = ["train_file_id", "target_column"]
-_RESULT_KEYS = ["file_id", *_MODEL_KEYS]
-_BLOCK_LINES = 2_000
+_PAIR_KEYS = ["file_id", *_MODEL_KEYS]
+_ROW_KEYS = ["pair_no", "dataset_no", "line_no"]
+_BLOCK_LINES = 20_000
 
 
 def models_needed(runs: DataFrame) -> DataFrame:
@@ -29,78 +36,80 @@ def models_needed(runs: DataFrame) -> DataFrame:
     return scored.selectExpr("train_file_id AS file_id", "target_column").distinct()
 
 
-def serve_runs(runs: DataFrame, models: DataFrame, uploads: Uploads, root: str) -> DataFrame:
+def serve_runs(runs: DataFrame, trained: UploadModels, uploads: Uploads, root: str) -> DataFrame:
     """Predict the file of each of the scoring ``runs`` with its saved model.
 
-    Rows and predictions go to a new table under ``root``, in one folder per ``result_no``. Returns
-    the runs with that number, ``row_count``, ``metric`` and ``score``. Their ``status`` now also
-    tells of data sets that training refused ('no_model') and of columns that do not fit.
+    Rows and predictions go to a new version of the table under ``root``. Returns the runs with their
+    ``row_count``, ``metric`` and ``score``, which leaves out only rows without a target or of a class that
+    training never saw. Their ``status`` now also tells of data sets that training refused ('no_model')
+    and of columns that do not fit.
     """
-    results = _numbered_results(runs, models, uploads.layouts)
-    served = results.where("refusal IS NULL")
-    predictions = materialize(_predict(uploads.rows(only=served), served))
-    written = predictions.select("result_no", "line_no", "column_names", "cells", "prediction")
-    write_table(written, root, partition_by=["result_no"])
-
-    measured = results.select(*_RESULT_KEYS, "refusal", "result_no", "metric").join(
-        _measure(predictions), "result_no", "left"
-    )
-    return Lookup.of(measured, _RESULT_KEYS).join(runs).selectExpr(
+    pairs = _numbered_pairs(runs, trained.models, uploads.layouts)
+    served = pairs.where("refusal IS NULL")
+    predicted = materialize(_predict(uploads.rows(only=served), served, trained))
+    outcomes = pairs.select(*_PAIR_KEYS, "refusal", "pair_no", "metric")
+    answered = materialize(Lookup.of_stored(outcomes, _PAIR_KEYS).join(runs))
+
+    def write() -> None:
+        rows = predicted.select("pair_no", "line_no", "column_names", "cells", "prediction")
+        copies = _copied(rows, answered.select("pair_no", "request_id"), "pair_no", "request_id")
+        write_table(copies.drop("pair_no"), root, partition_by=["request_id"])
+
+    measured, _ = together(lambda: Lookup.of(_measure(predicted, trained), ["pair_no"]), write)
+    return measured.join(answered).selectExpr(
         "request_id",
         "dataset",
         "target_column",
         "coalesce(refusal, status) AS status",
         "run_no",
-        "IF(refusal IS NULL, result_no, NULL) AS result_no",
         "coalesce(row_count, 0) AS row_count",
         "metric",
         "score",
     )
 
 
-def _numbered_results(runs: DataFrame, models: DataFrame, layouts: Lookup) -> DataFrame:
-    """Each different pair of content and model, with that model and any ``refusal``."""
-    pairs = runs.where("status = 'scored'").select(*_RESULT_KEYS).distinct()
-    saved = models.withColumnRenamed("file_id", "train_file_id")
-    saved = saved.select(*_MODEL_KEYS, "metric", "features", "classes", "weights")
+def _numbered_pairs(runs: DataFrame, models: DataFrame, layouts: Lookup) -> DataFrame:
+    """Each different pair of content and model, with both headers and any ``refusal``."""
+    pairs = runs.where("status = 'scored'").select(*_PAIR_KEYS).distinct()
+    saved = models.selectExpr("file_id AS train_file_id", "target_column", "dataset_no", "metric")
     pairs = Lookup.of_stored(saved, _MODEL_KEYS).join(with_column_verdicts(pairs, layouts))
-    refusal = "IF(weights IS NULL, 'no_model', nullif(verdict, 'match'))"
-    # Refusals sort last, which leaves the results numbered without gaps.
-    order = ["refusal", *_RESULT_KEYS]
-    return with_row_number(add_columns(pairs, {"refusal": refusal}), order, "result_no")
-
-
-def _predict(rows: DataFrame, served: DataFrame) -> DataFrame:
-    """Every row once per result of its file, with its ``prediction`` as text and as a label."""
-    models = served.selectExpr(
-        "result_no",
-        "classes",
-        "weights",
-        "classes IS NOT NULL AS is_class",
-        f"{relocated('features', 'train_names', 'column_names')} AS features",
-        "CAST(array_position(column_names, target_column) - 1 AS INT) AS target",
+    refusal = "IF(dataset_no IS NULL, 'no_model', nullif(verdict, 'match'))"
+    return with_row_number(add_columns(pairs, {"refusal": refusal}), _PAIR_KEYS, "pair_no")
+
+
+def _predict(rows: DataFrame, served: DataFrame, trained: UploadModels) -> DataFrame:
+    """Every row once per pair of its file, with its label and its ``prediction`` as text."""
+    about = served.select("pair_no", "dataset_no", "metric", "train_names", *_MODEL_KEYS)
+    copies = _copied(materialize(rows), served.select("file_id", "pair_no"), "file_id", "pair_no")
+    rows = materialize(Lookup.of_stored(about, ["pair_no"]).join(copies, "inner"))
+
+    def cell(name: str) -> str:
+        return f"get(cells, CAST(array_position(column_names, {name}) - 1 AS INT))"
+
+    as_trained = rows.selectExpr(
+        "train_file_id AS file_id", *_ROW_KEYS, f"transform(train_names, name -> {cell('name')}) AS cells"
     )
-    paired = Lookup.of_stored(models, ["result_no"]).join(_per_result(rows, served), "inner")
-    # As a generator the vector is computed once, not again inside the loop over the classes.
-    values = f"explode(array({feature_values('cells', 'features')})) AS values"
-    return with_predicted(paired.selectExpr("*", values)).selectExpr(
-        *("result_no", "line_no", "column_names", "cells", "is_class", "predicted"),
-        "IF(is_class, classes[CAST(predicted AS INT)], CAST(predicted AS STRING)) AS prediction",
-        f"{label_of('get(cells, target)')} AS actual",
+    entries = model_inputs(trained.preparations.apply(as_trained, _ROW_KEYS), rows, _ROW_KEYS)
+    weights = Lookup.of_stored(trained.weights, ["dataset_no", "key"])
+    return rows.join(predictions(entries, weights, _ROW_KEYS), _ROW_KEYS).selectExpr(
+        *(*_ROW_KEYS, "column_names", "cells", "output", "highest"),
+        *label_columns(cell("target_column")),
+        "IF(metric = 'r2', CAST(highest AS STRING), output) AS prediction",
     )
 
 
-def _per_result(rows: DataFrame, served: DataFrame) -> DataFrame:
-    """A file meets its results block by block, so a long or popular one is spread over tasks."""
-    rows = materialize(add_columns(rows, {"block": f"line_no DIV {_BLOCK_LINES}"}))
-    blocks = rows.select("file_id", "block").distinct()
-    meetings = blocks.join(served.select("file_id", "result_no"), "file_id")
-    paired = rows.join(meetings, ["file_id", "block"])
-    return paired.repartition(shuffle_tasks(rows.sparkSession), "result_no", "block")
+def _copied(rows: DataFrame, takers: DataFrame, key: str, taker: str) -> DataFrame:
+    """The rows once per taker of their key. They meet block by block, which spreads a long or popular file."""
+    rows = add_columns(rows, {"block": f"line_no DIV {_BLOCK_LINES}"})
+    meetings = rows.select(key, "block").distinct().join(takers, key)
+    paired = rows.join(meetings, [key, "block"])
+    return paired.repartition(shuffle_tasks(rows.sparkSession), taker, "block").drop("block")
 
 
-def _measure(predictions: DataFrame) -> DataFrame:
-    """Each result's size, and its score on the rows that came with a known target."""
-    sizes = aggregate(predictions, ["result_no"], row_count="count(*)")
-    known = predictions.where("actual IS NOT NULL AND NOT (is_class AND actual < 0)")
-    return sizes.join(default_scores(known, ["result_no"]), "result_no", "left")
+def _measure(predicted: DataFrame, trained: UploadModels) -> DataFrame:
+    """Each pair's size and score. Every class of training has an intercept."""
+    intercepts = trained.weights.where(f"key = {literal(INTERCEPT)}")
+    classes = intercepts.selectExpr("dataset_no", "output AS class", "TRUE AS is_known")
+    marked = Lookup.of_stored(classes, ["dataset_no", "class"]).join(predicted)
+    scores = default_scores(marked.where("class IS NULL OR is_known"), ["pair_no"])
+    return aggregate(predicted, ["pair_no"], row_count="count(*)").join(scores, "pair_no", "left")

@@ -1,182 +1,143 @@
 """Training a model for every uploaded data set in one job.
 
 There are many data sets of very uneven size, so neither a Spark ML fit for each nor one task for
-each would do. Instead all rows are reduced together to moments per data set and fold. The models
-here need nothing else, so every fold of every model is solved from those few matrices, and a second
-pass over the rows scores them all.
+each would do. Instead all rows are reduced together to sums per data set, fold and feature. The models
+here need nothing else, their weights are a table, and one join with the rows scores them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import materialize, task_slots, together
+from tabsmith.cluster import materialize, together
 from tabsmith.functions.parsing import parse_number
 from tabsmith.functions.sql import add_columns, aggregate, case, literal
-from tabsmith.functions.vectors import first_highest, linear_values
-from tabsmith.models.linear import discriminant_weights, lasso_weights, ridge_weights
 from tabsmith.models.metrics import METRICS, classification_scores, regression_scores
+from tabsmith.operators.outliers import DEVIATIONS
 from tabsmith.operators.splits import LARGE_TABLE_FOLDS, SEED, SMALL_TABLE_FOLDS, SMALL_TABLE_ROWS
 from tabsmith.operators.target import CLASSIFICATION
 from tabsmith.stats.lookup import Lookup
-from tabsmith.stats.moments import Moments, grouped_moments, merged
 from tabsmith.stats.ranking import with_row_number
-from tabsmith.uploads.features import feature_values, file_preparations
 from tabsmith.uploads.parsing import Uploads
-from tabsmith.uploads.profiling import masked
+from tabsmith.uploads.preparation import FilePreparations, prepare_files
+from tabsmith.uploads.profiling import clean_rows
 from tabsmith.uploads.tasks import detect_tasks
+from tabsmith.uploads.weights import INTERCEPT, NO_FOLD, classifier_weights, regressor_weights
 
 MIN_ROWS = 20
 
-# Each takes moments and the number of classes, and gives one row of weights per output.
-_REGRESSORS = {
-    "ridge_reg": lambda moments, _: ridge_weights(moments, 1.0),
-    "lasso_reg": lambda moments, _: lasso_weights(moments),
-}
-_CLASSIFIERS = {
-    "discriminant": discriminant_weights,
-    "naive_bayes": lambda moments, count: discriminant_weights(moments, count, independent=True),
-    "ridge_class": lambda moments, count: ridge_weights(moments, 1.0, count),
-}
-
-_NO_FOLD = -1
-_FOLD_BITS = 4
-_FITS = (
-    "dataset_no bigint, fold int, models array<struct<model:string,weights:array<array<double>>>>"
-)
-
-
-def train_data_sets(targets: DataFrame, uploads: Uploads) -> tuple[DataFrame, DataFrame]:
-    """Train for each ``file_id`` and ``target_column``; returns the models and the refusals.
-
-    A model's row holds its ``metric`` and mean held-out ``score``, and all that predicting needs:
-    ``features``, ``classes`` (null for regression) and the ``weights`` refitted on all rows.
+_ROW_KEYS = ["file_id", "line_no"]
+
+
+@dataclass(frozen=True)
+class UploadModels:
+    """The best model of each data set, and the reason for each one that was ``refused``.
+
+    ``models`` has a row per ``dataset_no`` with its file, target, ``metric`` and mean held-out ``score``.
+    ``weights`` holds its refit on all rows, by feature ``key`` and ``output`` (a class, or '' for a number).
     """
-    rows = materialize(uploads.rows(only=targets).select("file_id", "cells"))
-    tasks, preparations = together(
-        lambda: materialize(detect_tasks(targets, rows, uploads.layouts)),
-        lambda: materialize(file_preparations(rows)),
+
+    models: DataFrame
+    weights: DataFrame
+    preparations: FilePreparations
+    refused: DataFrame
+
+
+def train_data_sets(
+    targets: DataFrame, uploads: Uploads, stop_words: Sequence[str] = ()
+) -> UploadModels:
+    """Cross-validate two models for each ``file_id`` and ``target_column``, and keep the better."""
+    rows = materialize(uploads.rows(only=targets).select(*_ROW_KEYS, "cells"))
+    tasks, kept = together(lambda: _tasks(targets, rows, uploads.layouts), lambda: clean_rows(rows))
+    data_sets = tasks.where("reason IS NULL")
+    labels, (preparations, features) = together(
+        lambda: _labels(rows.join(kept, _ROW_KEYS, "semi"), data_sets),
+        lambda: prepare_files(kept, stop_words),
     )
-    default_metrics = {task: literal(metrics[0]) for task, metrics in METRICS.items()}
-    tasks = add_columns(tasks, {"metric": case("task_type", default_metrics)})
-    reason = f"IF(metric IS NULL, task_type, IF(row_count < {MIN_ROWS}, 'too_few_rows', NULL))"
-    tasks = add_columns(tasks, {"reason": reason})
-    refused = tasks.where("reason IS NOT NULL").select("file_id", "target_column", "reason")
-
-    data_sets = _data_sets(tasks.where("reason IS NULL"), preparations)
-    examples = _examples(rows, data_sets)
-    fits = _fit_all_folds(examples, data_sets)
-    refitted = fits.table.where(f"fold = {_NO_FOLD}").selectExpr("dataset_no", "inline(models)")
-    best = _best_models(examples, fits).join(refitted, ["dataset_no", "model"])
-    models = best.join(data_sets.table, "dataset_no").select(
-        *("file_id", "target_column", "row_count", "metric", "model", "score"),
-        *("features", "classes", "weights"),
+    inputs = labels.join(model_inputs(features, kept, _ROW_KEYS), _ROW_KEYS)
+    entries = materialize(inputs.where("position != target").drop("file_id", "position", "target"))
+
+    classifiers, regressors = together(
+        lambda: materialize(classifier_weights(entries.where("class IS NOT NULL"))),
+        lambda: materialize(regressor_weights(entries.where("class IS NULL"))),
+    )
+    weights = classifiers.union(regressors)
+    best = Lookup.of(_best_models(entries, weights), ["dataset_no", "model"])
+    refitted = best.join(weights.where(f"fold = {NO_FOLD}"), "semi")
+    return UploadModels(
+        data_sets.join(best.table, "dataset_no").drop("position", "task_type", "reason"),
+        refitted.select("dataset_no", "key", "output", "weight"),
+        preparations,
+        tasks.where("reason IS NOT NULL").select("file_id", "target_column", "reason"),
     )
-    return models, refused
 
 
-def label_of(cell: str) -> str:
-    """The target's number, or its code in ``classes``; -1 for a class that is not among them."""
-    return f"IF(classes IS NULL, {parse_number(cell)}, array_position(classes, {cell}) - 1)"
+def model_inputs(features: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows' features by ``key``, with an intercept each, and numbers held within three deviations."""
+    held = f"IF(feature = 'number', least(greatest(value, -{DEVIATIONS}), {DEVIATIONS}), value)"
+    named = features.where("value IS NOT NULL").selectExpr(
+        *keys, "position", "concat(position, ':', feature) AS key", f"{held} AS value"
+    )
+    return named.union(rows.selectExpr(*keys, "-1", literal(INTERCEPT), "1.0D"))
 
 
-def with_predicted(rows: DataFrame) -> DataFrame:
-    """Add the label ``predicted`` by each row's ``weights`` from its feature ``values``."""
-    rows = add_columns(rows, {"outputs": linear_values("weights", "values")})
-    return add_columns(rows, {"predicted": f"IF(is_class, {first_highest('outputs')}, outputs[0])"})
+def predictions(entries: DataFrame, weights: Lookup, keys: Sequence[str]) -> DataFrame:
+    """For each row that ``keys`` name, its ``highest`` score and the ``output`` that has it."""
+    scores = aggregate(weights.join(entries, "inner"), [*keys, "output"], score="sum(weight * value)")
+    first_best = "min_by(output, struct(-score, output))"
+    return aggregate(scores, keys, highest="max(score)", output=first_best)
 
 
-def default_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``score``: weighted F1 where ``is_class``, otherwise R-squared."""
-    classes = classification_scores(predictions.where("is_class"), keys)
-    numbers = regression_scores(predictions.where("NOT is_class"), keys)
-    return classes.selectExpr(*keys, "f1_weighted AS score").union(numbers.select(*keys, "r2"))
+def default_scores(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``score``: weighted F1 on rows with a ``class``, R-squared on those with an ``actual``."""
+    classes = predicted.where("class IS NOT NULL").selectExpr(
+        *keys, "class AS actual", "output AS predicted"
+    )
+    numbers = predicted.where("actual IS NOT NULL").withColumnRenamed("highest", "predicted")
+    f1 = classification_scores(classes, keys).selectExpr(*keys, "f1_weighted AS score")
+    return f1.union(regression_scores(numbers, keys).select(*keys, "r2"))
 
 
-def _data_sets(tasks: DataFrame, preparations: DataFrame) -> Lookup:
-    """Each task with a number, and with its file's preparation less the target's own features."""
-    is_class = f"task_type = '{CLASSIFICATION}'"
-    data_sets = tasks.join(preparations, "file_id").selectExpr(
-        "monotonically_increasing_id() AS dataset_no",
-        *("file_id", "target_column", "position", "row_count", "metric"),
-        f"IF(row_count <= {SMALL_TABLE_ROWS}, {SMALL_TABLE_FOLDS}, {LARGE_TABLE_FOLDS}) AS folds",
-        f"IF({is_class}, frequent[position], NULL) AS classes",
-        f"IF({is_class}, size(frequent[position]), 0) AS class_count",
-        "transform(useful, (is_useful, i) -> is_useful OR i = position) AS used",
-        "filter(features, feature -> feature.position != position) AS features",
-    )
-    return Lookup.of(data_sets, ["dataset_no"])
+def label_columns(cell: str) -> list[str]:
+    """The target cell as a ``class`` or, by the row's ``metric``, as the number ``actual``."""
+    is_class = f"metric = {literal(METRICS[CLASSIFICATION][0])}"
+    return [f"IF({is_class}, {cell}, NULL) AS class", f"IF({is_class}, NULL, {parse_number(cell)}) AS actual"]
 
 
-def _examples(rows: DataFrame, data_sets: Lookup) -> DataFrame:
-    """Each data set's distinct rows as ``values`` and ``actual`` label, in stratified folds."""
-    uses = "collect_list(struct(dataset_no, used, position, class_count))"
-    by_file = Lookup(
-        aggregate(data_sets.table, ["file_id"], uses=uses), ["file_id"], data_sets.size
-    )
-    copies = by_file.join(rows, "inner").selectExpr("cells", "inline(uses)")
-    distinct = copies.selectExpr(
-        "dataset_no",
-        "IF(class_count > 0, cells[position], NULL) AS stratum",
-        f"{masked('cells', 'used')} AS cells",
-    ).distinct()
-
-    shuffled = ["dataset_no", "stratum", F.xxhash64("cells", F.lit(SEED)), "cells"]
-    examples = data_sets.join(with_row_number(distinct, shuffled, "turn"), "inner").selectExpr(
-        "dataset_no",
-        "class_count",
-        "CAST(turn % folds AS INT) AS fold",
-        f"{label_of('cells[position]')} AS actual",
-        f"{feature_values('cells', 'features')} AS values",
+def _tasks(targets: DataFrame, rows: DataFrame, layouts: Lookup) -> DataFrame:
+    """Each data set with its number and ``metric``, or the ``reason`` why it cannot be trained."""
+    default_metrics = {task: literal(metrics[0]) for task, metrics in METRICS.items()}
+    tasks = detect_tasks(targets, rows, layouts)
+    tasks = add_columns(tasks, {"metric": case("task_type", default_metrics)})
+    reason = f"IF(metric IS NULL, task_type, IF(row_count < {MIN_ROWS}, 'too_few_rows', NULL))"
+    judged = materialize(add_columns(tasks, {"reason": reason}))
+    return with_row_number(judged, ["file_id", "target_column"], "dataset_no")
+
+
+def _labels(rows: DataFrame, data_sets: DataFrame) -> DataFrame:
+    """Each row once per data set of its file, with its label and its stratified ``fold``."""
+    folds = f"IF(row_count <= {SMALL_TABLE_ROWS}, {SMALL_TABLE_FOLDS}, {LARGE_TABLE_FOLDS}) AS folds"
+    uses = data_sets.selectExpr("file_id", "dataset_no", "metric", "position AS target", folds)
+    labelled = Lookup.of_stored(uses, ["file_id"]).join(rows, "inner").selectExpr(
+        *_ROW_KEYS, "dataset_no", "target", "folds", *label_columns("cells[target]")
     )
-    return materialize(examples.where("actual IS NOT NULL"))
-
-
-def _fit_all_folds(examples: DataFrame, data_sets: Lookup) -> Lookup:
-    """Every model of every data set, fitted without each ``fold`` in turn and with all folds."""
-    indicators = "transform(sequence(0, class_count - 1), code -> IF(actual = code, 1.0D, 0.0D))"
-    vector = F.expr(f"concat(values, IF(class_count = 0, array(actual), {indicators}))")
-    group = F.shiftleft("dataset_no", _FOLD_BITS) + F.col("fold")
-    folds = grouped_moments(examples, vector, group).withColumns({
-        "dataset_no": F.shiftright("group", _FOLD_BITS),
-        "fold": F.col("group") % 2**_FOLD_BITS,
-    })
-    folds = folds.join(data_sets.table.select("dataset_no", "class_count"), "dataset_no")
-    spread = folds.repartition(task_slots(examples.sparkSession), "dataset_no")
-    fits = spread.groupBy("dataset_no").applyInArrow(_solve, _FITS)
-    return Lookup.of(fits, ["dataset_no", "fold"])
-
-
-def _solve(folds: pa.Table) -> pa.Table:
-    """The fits of one data set, from its at most ten rows of moments."""
-    records = folds.to_pandas().to_dict("records")
-    moments = {record["fold"]: Moments.from_record(record) for record in records}
-    class_count = records[0]["class_count"]
-    learners = _CLASSIFIERS if class_count else _REGRESSORS
-
-    def fit_all(held_out: int) -> list[dict]:
-        training = merged(moments, without=held_out) or merged(moments)
-        fitted = {name: fit(training, class_count) for name, fit in learners.items()}
-        return [{"model": name, "weights": weights.tolist()} for name, weights in fitted.items()]
-
-    held_out = [*moments, _NO_FOLD]
-    return pa.table({
-        "dataset_no": [records[0]["dataset_no"]] * len(held_out),
-        "fold": pa.array(held_out, pa.int32()),
-        "models": list(map(fit_all, held_out)),
-    })
-
-
-def _best_models(examples: DataFrame, fits: Lookup) -> DataFrame:
-    held_out = fits.join(examples, "inner")
-    tried = held_out.selectExpr("*", "class_count > 0 AS is_class", "inline(models)")
-    by_fold = default_scores(with_predicted(tried), ["dataset_no", "model", "fold"])
-    # R-squared is undefined in a fold with one target value; only such folds explain nothing.
-    mean = "least(coalesce(avg(score), 0.0D), 1.0D)"
-    by_model = aggregate(by_fold, ["dataset_no", "model"], score=mean)
+    usable = labelled.where("class IS NOT NULL OR actual IS NOT NULL")
+    shuffled = ["dataset_no", "class", F.xxhash64("line_no", F.lit(SEED)), "line_no"]
+    dealt = with_row_number(usable, shuffled, "turn")
+    return add_columns(dealt, {"fold": "CAST(turn % folds AS INT)"}).drop("turn")
+
+
+def _best_models(entries: DataFrame, weights: DataFrame) -> DataFrame:
+    fits = ["dataset_no", "model", "fold"]
+    held_out = Lookup.of_stored(weights.where(f"fold != {NO_FOLD}"), ["dataset_no", "fold", "key"])
+    predicted = materialize(predictions(entries, held_out, [*fits, "line_no", "class", "actual"]))
+    # R-squared is undefined in a fold with one target value, and a lone row cannot be held out at all.
+    tried = weights.selectExpr("dataset_no", "model", str(NO_FOLD), "NULL").distinct()
+    by_fold = default_scores(predicted, fits).union(tried)
+    by_model = aggregate(by_fold, fits[:2], score="least(coalesce(avg(score), 0.0D), 1.0D)")
     best = aggregate(by_model, ["dataset_no"], best="max(struct(score, model))")
     return best.select("dataset_no", "best.*")

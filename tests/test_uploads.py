@@ -1,21 +1,24 @@
 """Jobs over uploaded files and requests, all made up for the tests."""
 
 from datetime import datetime
+from random import Random
 
 from pytest import approx
 
 from tabsmith.cluster import materialize
 from tabsmith.queries import uploads_sql
-from tabsmith.queries.inputs import table
-from tabsmith.sources.tables import read_table, write_table
-from tabsmith.uploads.features import MAX_CATEGORIES, feature_values, file_preparations
+from tabsmith.queries.inputs import saved_and_loaded, table
+from tabsmith.sources.tables import read_table
 from tabsmith.uploads.ingest import ParsedUploads
 from tabsmith.uploads.parsing import Uploads
+from tabsmith.uploads.preparation import prepare_files
+from tabsmith.uploads.profiling import clean_rows
 from tabsmith.uploads.requests import scoring_runs
 from tabsmith.uploads.scoring import models_needed, serve_runs
 from tabsmith.uploads.store import DatasetStore
 from tabsmith.uploads.training import train_data_sets
-from tests.brute_force import local, values
+from tabsmith.uploads.weights import JOINT_FEATURES
+from tests.brute_force import local, values, weighted_f1
 from tests.expected import differences, run_sql
 
 REQUESTS = (
@@ -76,12 +79,59 @@ def test_runs_are_numbered_alike_when_a_data_set_spans_many_blocks(spark, hostil
     assert differences(found.select(expected.column_names).toArrow(), expected) == []
 
 
-def test_categories_beyond_the_most_frequent_get_vectors_of_their_own(frame):
-    cells = [(1, [f"shop {number % 24}"]) for number in range(480)]
-    rows = frame("file_id bigint, cells array<string>", cells)
-    prepared = rows.join(file_preparations(rows), "file_id")
-    vectors = prepared.selectExpr(feature_values("cells", "features")).distinct()
-    assert MAX_CATEGORIES + 1 < vectors.count() <= 24
+def test_a_file_is_prepared_and_replayed_by_its_own_columns(frame):
+    lines = [f"{n};x;{n % 2 * 4},5;2024-0{n % 3 + 1}-01;Shop {n % 24};{n % 5 == 0}" for n in range(400)]
+    lines = [f"{line};{'red fox' if n % 4 else 'red hen'} {n // 2 * '.'}{n}" for n, line in enumerate(lines)]
+    uploads = uploads_of(frame, {1: ["id;same;price;day;shop;new;note", *lines]})
+    preparations, features = prepare_files(clean_rows(uploads.rows()))
+    assert features.where("position = 4").select("feature").distinct().count() == 24
+
+    cells = ["7", "y", "6.5", None, "SHOP-23", "TRUE", "Hen, hen and unseen"]
+    replayed = preparations.apply(frame("file_id bigint, line_no bigint, cells array<string>", [(1, 2, cells)]))
+    assert {(row.position, row.feature): row.value for row in replayed.collect()} == approx({
+        (2, "number"): 2.0,
+        (3, "year"): 2024,
+        (3, "month_sin"): 0.0,
+        (3, "month_cos"): 1.0,
+        (3, "day_sin"): None,
+        (3, "day_cos"): None,
+        (4, "enc_shop 23"): 1.0,
+        (5, "flag"): 1.0,
+        (6, "term_hen"): 1.0,
+    })
+
+
+def demanding_files():
+    """Files with 100 classes, a target that one word decides, very many categories, and very many columns."""
+    random, shops, width = Random(0), 2 * JOINT_FEATURES, 700
+
+    def noise(count):
+        return ",".join(f"{random.random():.2f}" for _ in range(count))
+
+    return {
+        1: ["y,x", *(f"class {n % 100},{n % 100 + random.random() / 10}" for n in range(1_500))],
+        2: ["y,note", *(f"{'abc'[n % 3]},case {n} is {('red', 'tan', 'sky')[n % 3]}" for n in range(300))],
+        3: ["y,shop,x", *(f"{n % shops % 9},shop{n % shops},{noise(1)}" for n in range(12 * shops))],
+        4: [
+            ",".join(["y", *map(str, range(width))]),
+            *(f"{n}.5,{noise(width)}" for n in range(30)),
+        ],
+    }
+
+
+def test_no_class_word_or_category_is_left_out(spark, frame, tmp_path, without_broadcasts):
+    uploads = uploads_of(frame, demanding_files())
+    targets = frame("file_id bigint, target_column string", [(file_id, "y") for file_id in range(1, 5)])
+    trained = saved_and_loaded(spark, train_data_sets(targets, uploads), str(tmp_path / "models"))
+    scores = local(trained.models, "file_id").score
+    assert scores.index.tolist() == [1, 2, 3, 4]
+    assert scores[[1, 2, 3]].min() > 0.95
+
+    runs = materialize(scoring_runs(frame(REQUESTS, [request(1, "train", 1), request(2, "test", 1)])))
+    [served] = serve_runs(runs, trained, uploads, str(tmp_path / "predictions")).collect()
+    written = local(read_table(spark, str(tmp_path / "predictions")), "line_no")
+    assert written.prediction.nunique() == 100
+    assert served.score == approx(weighted_f1(written.cells.str[0], written.prediction))
 
 
 def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
@@ -108,24 +158,24 @@ def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
         request(10, "test", 2, dataset="unknown"),
     ]
     runs = materialize(scoring_runs(frame(REQUESTS, requests)))
-    models, refused = train_data_sets(models_needed(runs), uploads)
-    assert refused.collect() == [(4, "y", "too_few_rows")]
+    trained = train_data_sets(models_needed(runs), uploads)
+    assert trained.refused.collect() == [(4, "y", "too_few_rows")]
 
-    saved = write_table(models, str(tmp_path / "models"))
+    saved = saved_and_loaded(spark, trained, str(tmp_path / "models"))
     served = local(
         serve_runs(runs, saved, uploads, str(tmp_path / "predictions")), "request_id"
     )
     assert served.status.tolist() == [*["scored"] * 4, "absent_columns", "no_model", "no_dataset"]
     assert served.row_count.tolist() == [2, 2, 2, 80, 0, 0, 0]
     assert served.score[7] > 0.98
-    assert served.result_no[4] == served.result_no[5]
+    folders = {path.name for path in tmp_path.glob("predictions/*/request_id=*")}
+    assert folders == {f"request_id={number}" for number in (4, 5, 6, 7)}
     assert served.run_no[[4, 5]].tolist() == [0, 1]
 
     def predictions(request_id):
-        rows = read_table(spark, str(tmp_path / "predictions")).where(
-            f"result_no = {served.result_no[request_id]}"
-        )
+        rows = read_table(spark, str(tmp_path / "predictions")).where(f"request_id = {request_id}")
         return values(rows, "prediction", "line_no")
 
     assert list(map(float, predictions(4))) == approx([70, 6], abs=3)
+    assert predictions(5) == predictions(4)
     assert predictions(6) == ["low", "high"]
