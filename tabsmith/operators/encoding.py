@@ -73,6 +73,10 @@ class EncodeCategories(Step):
 
     encoders: Mapping[str, Encoder]
 
+    @property
+    def needs_batch(self) -> bool:
+        return any(encoder.codebook.needs_shuffle for encoder in self.encoders.values())
+
     def apply(self, rows: DataFrame) -> DataFrame:
         return self._replaced(rows, self._features())
 

@@ -35,6 +35,11 @@ class Codebook:
     table: DataFrame | None = None
     table_bytes: int = 0
 
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether the table is too large to broadcast."""
+        return self.table is not None and not Lookup(self.table, ["key"], self.table_bytes).is_small
+
 
 def category_counts(
     rows: DataFrame, columns: Sequence[str], id_column: str | None = None

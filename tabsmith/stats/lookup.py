@@ -23,7 +23,7 @@ ROW_OVERHEAD_BYTES = 48
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that holds each key once, with its measured size in bytes."""
+    """A table that holds each key once, or a few times, with its measured size in bytes."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -41,14 +41,21 @@ class Lookup:
         [(size,)] = table.selectExpr(f"sum({row_bytes})").collect()
         return cls(table, list(keys), size or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))
+        return self.size <= int(limit)
+
     def join(
         self, rows: DataFrame, how: str = "left", keys_of: DataFrame | None = None
     ) -> DataFrame:
         """Add the table's other columns to ``rows``: by broadcast if it is small, else by shuffle.
 
         A shuffle first counts the rows by key; ``keys_of`` can name a cheaper source of those keys.
+        A stream cannot be counted, which is why steps with a large table ask for batches.
         """
-        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if rows.isStreaming:
             return rows.join(self.table, list(self.keys), how)
@@ -68,13 +75,19 @@ class Lookup:
         return small_table(rows.sparkSession, slices, "_hot bigint, _slices int")
 
     def _salted_join(self, rows: DataFrame, how: str, hot_keys: DataFrame) -> DataFrame:
-        """Deal each hot key's rows into its slices, and repeat its table row for each slice."""
+        """Deal each hot key's rows into its slices, and repeat its table row for each slice.
+
+        A row's slice follows from its content and its partition. Equal rows thus meet only if they shared
+        a task already, and unlike with a row counter, a task that is run again deals them the same way.
+        """
         slices = F.coalesce("_slices", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.join(F.broadcast(hot_keys), self._key_hash() == F.col("_hot"), "left")
             return marked.withColumn("_salt", salt).drop("_hot", "_slices")
 
-        dealt = salted(rows, F.pmod(F.hash(*map(column, rows.columns)), slices))
+        hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind]
+        own_slice = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
+        dealt = salted(rows, F.when(slices > 1, own_slice).otherwise(0))
         repeated = salted(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
         return dealt.join(repeated, [*self.keys, "_salt"], how).drop("_salt")

@@ -121,6 +121,18 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, without_broadcasts):
     assert found.task[found.key.isna()].nunique() > 1
 
 
+def test_a_large_lookup_spreads_equal_rows_and_carries_maps(spark, without_broadcasts):
+    rows = spark.range(0, 3000, 1, 30).selectExpr("7L AS key", "map(1, 2) AS extra")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = Lookup.of(spark.range(10).selectExpr("id AS key"), ["key"]).join(rows, "inner")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 3000
+    assert max(sizes) <= 1500
+
+
 @pytest.mark.parametrize("size", [5, INLINE_CATEGORIES + 5])
 def test_codebooks_number_and_decode_categories(frame, size):
     training = frame(
