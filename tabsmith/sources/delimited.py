@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +14,8 @@ from tabsmith.cluster import together
 from tabsmith.errors import UnreadableInput
 from tabsmith.functions.fields import DELIMITERS, field_count
 from tabsmith.functions.parsing import type_of_kinds, value_kind
-from tabsmith.functions.sql import is_in, literal, quoted, update_columns
-from tabsmith.sources.tables import write_table
+from tabsmith.functions.sql import aggregate, is_in, literal, quoted, update_columns
+from tabsmith.sources.tables import staged, write_table
 
 # Field texts that mean "no value" unless the caller gives its own list.
 MISSING_TOKENS = (
@@ -23,6 +26,7 @@ MISSING_TOKENS = (
 
 # A field that begins with a quote and is still open at the end of the line; not a stray inch mark.
 _OPEN_QUOTE = r'(?:^|[,;\t]) *"(?:[^"]++|"")*+\z'
+_GLOB_MARKS = re.compile(r"[][{}*?\\]")
 _SPARK_TYPES = {"boolean": "BOOLEAN", "integer": "BIGINT", "float": "DOUBLE"}
 
 
@@ -35,9 +39,7 @@ def read_delimited(
     tokens become null before types are inferred from all rows, so they never turn a number column into
     text. Blank lines and rows without any value are skipped.
     """
-    delimiter, spans_lines = _detect_layout(spark.read.text(path).where("value != ''"))
-    # Spark can split a file between tasks only if no record spans lines, so that mode is a last resort.
-    fields = spark.read.csv(path, sep=delimiter, header=True, escape='"', multiLine=spans_lines)
+    fields = _fields(spark, path)
     names = [quoted(name) for name in fields.columns]
     texts = fields.selectExpr(
         *(f"IF({is_in(name, ['', *missing_tokens])}, NULL, {name}) AS {name}" for name in names)
@@ -68,16 +70,46 @@ def write_delimited(rows: DataFrame, folder: str, delimiter: str = ",") -> None:
     )
 
 
-def _detect_layout(lines: DataFrame) -> tuple[str, bool]:
-    """The delimiter, and whether a record spans lines. Then lines are no records, and the header alone decides."""
+def _fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields as text.
+
+    Spark can split a file between tasks only if no record spans lines. So only the files that have such a
+    record are read whole, and just once.
+    """
+    lines = spark.read.text(path)
+    delimiter, spanning = _detect_layout(lines)
+
+    def read(uris: set[str], whole: bool) -> DataFrame:
+        paths = [_GLOB_MARKS.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
+        return spark.read.csv(paths, sep=delimiter, header=True, escape='"', multiLine=whole)
+
+    marked = {urlsplit(uri).path for uri in spanning}
+    plain = {uri for uri in lines.inputFiles() if urlsplit(uri).path not in marked}
+    parts = [read(plain, whole=False)] if plain else []
+    parts += [staged(read(spanning, whole=True), "delimited")] if spanning else []
+    return reduce(DataFrame.union, (part for part in parts if part.columns))
+
+
+def _detect_layout(lines: DataFrame) -> tuple[str, set[str]]:
+    """The delimiter, and the files in which a record spans lines. The lines of those have no say."""
+    filled = lines.where("value != ''")
     widths = [field_count("value", delimiter) for delimiter in DELIMITERS]
     quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
     runs_on = f"({quotes}) & 1 = 1 AND value RLIKE {literal(_OPEN_QUOTE)}"
-    extremes = lines.selectExpr(f"bool_or({runs_on})", *(f"max({width})" for width in widths))
-    header, (spans_lines, *widest) = together(lines.selectExpr(*widths).first, extremes.first)
+    files = aggregate(
+        filled.selectExpr("_metadata.file_path AS file", "value"),
+        ["file"],
+        spans=f"bool_or({runs_on})",
+        widest=f"array({', '.join(f'max({width})' for width in widths)})",
+    )
+    extremes = files.selectExpr(
+        "collect_list(IF(spans, file, NULL))",
+        *(f"max(IF(spans, 0, widest[{place}]))" for place in range(len(DELIMITERS))),
+    )
+    header, (spanning, *widest) = together(filled.selectExpr(*widths).first, extremes.first)
     for delimiter, columns, most in zip(DELIMITERS, header or (), widest):
-        if columns > 1 and (spans_lines or most == columns):
-            return delimiter, spans_lines
+        if columns > 1 and most <= columns:
+            return delimiter, set(spanning)
     raise UnreadableInput(
         f"none of the delimiters {DELIMITERS} splits the lines into the header's columns"
     )

@@ -35,6 +35,16 @@ def test_delimiter_and_types_are_detected(spark, tmp_path, mark):
     assert sorted(rows.collect()) == [(1, 1000.0, True, " x "), (2, 7.0, None, f'say "a{mark}b"')]
 
 
+def test_only_the_file_with_a_record_across_lines_is_read_whole(spark, tmp_path):
+    (tmp_path / "plain [1].csv").write_text("size,part\n" + "5,a pipe\n" * 100)
+    (tmp_path / "two lines.csv").write_text('size,part\n6,"a long,\nbent, old, pipe"\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    rows = read_delimited(session, str(tmp_path))
+    assert sorted(rows.collect()) == [(5, "a pipe")] * 100 + [(6, "a long,\nbent, old, pipe")]
+    assert rows.where("size = 5").selectExpr("spark_partition_id()").distinct().count() > 5
+
+
 def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path):
     (tmp_path / "parts.csv").write_text("size,part\n" + '5,a 5" pipe\n' * 100)
     session = spark.newSession()
