@@ -7,6 +7,7 @@ for every failure, so each cast stands behind a pattern.
 from __future__ import annotations
 
 import re
+import string
 
 from tabsmith.functions.sql import is_in, literal
 
@@ -23,6 +24,10 @@ _DECIMAL = r"^ *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\
 _INTEGER = r"^ *[+-]?[0-9]{1,18} *\z"
 _DIGITS_COMMAS_SIGNS = r"^[0-9,+-]++\z"
 _DATE_FIELDS = {"yyyy": "[0-9]{4}", "MM": "(?:0[1-9]|1[0-2])", "dd": "(?:0[1-9]|[12][0-9]|3[01])"}
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_PLAIN_TIME = rf"{_TIME}:[0-5][0-9]"
+_ANY_TIME = rf"{_TIME}(?::[0-5][0-9](?:\.[0-9]{{1,9}})?)?(?:Z| ?UTC|[+-][0-9]{{2}}:?[0-9]{{2}})?"
+_NON_ASCII = r"[^\x00-\x7F]+"
 
 # One bit per kind of value, so that a column's kinds combine with ``bit_or``.
 _BOOLEAN_BIT, _INTEGER_BIT, _FLOAT_BIT, _TEXT_BIT = 1, 2, 4, 8
@@ -78,6 +83,32 @@ def parse_separated_date(text: str) -> str:
     return f"coalesce({', '.join(parse_date(text, layout) for layout in DATE_FORMATS)})"
 
 
+def parse_loose_date(text: str, any_time: bool = False) -> str:
+    """The day of yyyy-M-d, yyyy/M/d or M/d/yyyy, padded or not, with or without HH:mm:ss after it.
+
+    With ``any_time`` the time may lack its seconds, or have a fraction and a zone. The day is never shifted.
+    """
+    year, part = "[0-9]{4}", "[0-9]{1,2}"
+    layouts = f"{year}-{part}-{part}|{year}/{part}/{part}|{part}/{part}/{year}"
+    pattern = rf"^(?:{layouts})(?:[ T]{_ANY_TIME if any_time else _PLAIN_TIME})?\z"
+    day = f"replace(substring_index(substring_index({text}, ' ', 1), 'T', 1), '/', '-')"
+    year_first = f"regexp_replace({day}, {literal(f'^({part}-{part})-({year})')}, {literal('$2-$1')})"
+    in_range = f"regexp_extract({text}, '{year}', 0) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    return f"IF({_looks_like(text, pattern)} AND {in_range}, try_cast({year_first} AS DATE), NULL)"
+
+
+def without_non_ascii(text: str) -> str:
+    return f"regexp_replace({text}, {literal(_NON_ASCII)}, '')"
+
+
+def parse_cleaned_number(text: str) -> str:
+    """The number that is left without non-ASCII characters and with spaces for punctuation: "$700" is 700."""
+    marks = f"[ {re.escape(string.punctuation)}]*+"
+    pattern = rf"^{marks}([0-9]++(?:[eE][0-9]++)?){marks}\z"
+    digits = f"nullif(regexp_extract({without_non_ascii(text)}, {literal(pattern)}, 1), '')"
+    return f"nullif(try_cast({digits} AS DOUBLE), CAST('inf' AS DOUBLE))"
+
+
 def truth_as_int(value: str) -> str:
     """1 for true, as a boolean or as text; 0 for anything else, null included."""
     return f"IF(try_cast({value} AS BOOLEAN), 1, 0)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from tabsmith.functions.parsing import has_only_digits_and_commas
+from tabsmith.functions.parsing import has_only_digits_and_commas, without_non_ascii
 from tabsmith.functions.sql import is_in, literal
 
 # English contractions, in the order in which they are deleted.
@@ -13,7 +13,6 @@ CONTRACTIONS = ("'m", "'re", "'s", "n't", "'ve", "'d", "'ll")
 # The text whose length a missing value has.
 MISSING_TEXT = "nan"
 
-_NON_ASCII = r"[^\x00-\x7F]+"
 _TERM = r"[\p{L}\p{N}_]{2,}"
 _SEPARATOR = "[ " + "".join("\\" + mark for mark in string.punctuation) + "]"
 
@@ -24,7 +23,7 @@ def normalized(text: str, stop_words: Sequence[str]) -> str:
     A lone word stays even if it is a stop word, so short category labels survive, and a number with
     decimal commas only has them turned into points.
     """
-    cleaned = f"lower(regexp_replace({text}, {literal(_NON_ASCII)}, ''))"
+    cleaned = f"lower({without_non_ascii(text)})"
     for contraction in CONTRACTIONS:
         cleaned = f"replace({cleaned}, {literal(contraction)}, '')"
     kept = f"array_join(filter(words, word -> NOT {is_in('word', ['', *stop_words])}), ' ')"

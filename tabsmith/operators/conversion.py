@@ -21,9 +21,12 @@ MAX_FAILED_SHARE = Fraction(1, 20)
 _RESULT_TYPES = {
     "boolean": "int",
     "date": "date",
+    "loose_date": "date",
+    "timestamp": "date",
     "compact_date": "date",
     "number": "double",
     "comma_number": "double",
+    "cleaned_number": "double",
     "integer": "bigint",
     "text": "string",
 }
@@ -38,6 +41,10 @@ class Conversion:
     present_count: int = 0
     failed_count: int = 0
 
+    @property
+    def data_type(self) -> str:
+        return _RESULT_TYPES[self.kind]
+
     def of(self, value: str) -> str:
         text = f"CAST({value} AS STRING)"
         match self.kind:
@@ -45,12 +52,16 @@ class Conversion:
                 return parsing.truth_as_int(value)
             case "date":
                 return parsing.parse_separated_date(text)
+            case "loose_date" | "timestamp":
+                return parsing.parse_loose_date(text, any_time=self.kind == "timestamp")
             case "compact_date":
                 return parsing.parse_date(text, self.date_format)
             case "number":
                 return parsing.parse_number(text)
             case "comma_number":
                 return parsing.parse_comma_number(text)
+            case "cleaned_number":
+                return parsing.parse_cleaned_number(text)
             case "integer":
                 return f"try_cast({value} AS BIGINT)"
         return value
@@ -63,6 +74,10 @@ READINGS = (
     Conversion("number"),
     Conversion("comma_number"),
 )
+# Further readings for text that was formatted for people.
+LOOSE_DATE = Conversion("loose_date")
+TIMESTAMP = Conversion("timestamp")
+CLEANED_NUMBER = Conversion("cleaned_number")
 
 
 @dataclass(frozen=True)
@@ -77,14 +92,16 @@ class ConvertTypes(Step):
         )
         types = dict(converted.dtypes)
         for name, how in self.conversions.items():
-            if types.get(name) != _RESULT_TYPES[how.kind]:
+            if types.get(name) != how.data_type:
                 raise SchemaMismatch(
-                    f"{name} should be {_RESULT_TYPES[how.kind]} but is {types.get(name, 'absent')}"
+                    f"{name} should be {how.data_type} but is {types.get(name, 'absent')}"
                 )
         return converted
 
 
-def fit_conversions(rows: DataFrame, columns: Sequence[str]) -> ConvertTypes:
+def fit_conversions(
+    rows: DataFrame, columns: Sequence[str], readings: Sequence[Conversion] = READINGS
+) -> ConvertTypes:
     """Choose a reading for each boolean, integer and text column. One scan tries them all on all rows."""
     fields = [rows.schema[name] for name in columns]
     fields = [field for field in fields if is_boolean(field) or is_integer(field) or is_text(field)]
@@ -92,7 +109,7 @@ def fit_conversions(rows: DataFrame, columns: Sequence[str]) -> ConvertTypes:
         return ConvertTypes({})
     texts = ", ".join(f"CAST({quoted(field.name)} AS STRING)" for field in fields)
     cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, text)")
-    measures = (F.expr(f"count({reading.of('text')})") for reading in READINGS)
+    measures = (F.expr(f"count({reading.of('text')})") for reading in readings)
     counts = {
         row[0]: row[1:]
         for row in cells.groupBy("position").agg(F.count("text"), *measures).collect()
@@ -103,7 +120,7 @@ def fit_conversions(rows: DataFrame, columns: Sequence[str]) -> ConvertTypes:
         present, *fitting = counts.get(position, [0])
         passing = (
             replace(reading, present_count=present, failed_count=present - fits)
-            for reading, fits in zip(READINGS, fitting)
+            for reading, fits in zip(readings, fitting)
             if (is_text(field) or reading.kind == "compact_date")
             and present - fits < MAX_FAILED_SHARE * present
         )

@@ -6,8 +6,8 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import concurrently, small_table, together, work_folder
-from tabsmith.functions.sql import constant, replace_columns
+from tabsmith.cluster import concurrently, output_folder, small_table, together
+from tabsmith.functions.sql import constant, literal, quoted, replace_columns
 from tabsmith.operators.cleaning import (
     COPIES,
     DropColumns,
@@ -17,10 +17,18 @@ from tabsmith.operators.cleaning import (
     distinct_rows,
     sparse_columns,
 )
-from tabsmith.operators.conversion import Conversion, ConvertTypes, fit_conversions
+from tabsmith.operators.conversion import (
+    CLEANED_NUMBER,
+    LOOSE_DATE,
+    Conversion,
+    ConvertTypes,
+    fit_conversions,
+)
+from tabsmith.operators.dates import fit_date_features
 from tabsmith.operators.imputation import fit_median_fill, fit_mode_fill
 from tabsmith.operators.roles import role_of
 from tabsmith.operators.target import LABEL, class_target
+from tabsmith.plans.prepared import PreparedTable
 from tabsmith.queries.inputs import (
     CLAIM_TARGETS,
     ID,
@@ -50,7 +58,7 @@ CLAIM_CONVERSIONS = {
 def drop_useless_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every claims column, and write the claims without the constant, identifying and sparse ones."""
     claims = train_claims(spark, data_dir, spread=True)
-    folder = work_folder(spark, "useful-columns")
+    folder = output_folder(spark, "useful-columns")
     profiles = exact_profiles(claims, claims.columns)
     verdicts = {
         name: "target" if name in CLAIM_TARGETS else column_verdict(claims.schema[name], profile)
@@ -75,7 +83,7 @@ def drop_useless_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the claims that agree in all but their id and the constant columns."""
     claims = train_claims(spark, data_dir)
-    folder = work_folder(spark, "distinct-rows")
+    folder = output_folder(spark, "distinct-rows")
     compared = DropColumns(constant_columns(claims, claims.drop(ID).columns)).apply(claims)
     kept = write_table(distinct_rows(compared, ID), f"{folder}/claims")
     copies = kept.selectExpr(ID, f"{COPIES} AS copies")
@@ -89,7 +97,7 @@ def sparse_column_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = train_claims(spark, data_dir)
     step = MissingIndicators(sparse_columns(claims, claims.columns))
     replaced = step.apply(score_claims(spark, data_dir))
-    written = write_table(replaced, work_folder(spark, "indicators"))
+    written = write_table(replaced, output_folder(spark, "indicators"))
     places = {new: claims.columns.index(old) + 1 for new, (old,) in step.parents().items()}
     column_no = f"{constant(places, 'map<string,int>')}[feature] AS column_no"
     cells = named_cells(written, ID, list(places))
@@ -107,7 +115,7 @@ def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = replace_columns(mode.apply(medians.apply(runs)), {"started_at": calendar})
     profiles = exact_profiles(training_part(features), [*SENSORS, *calendar])
     step = DropColumns([name for name, profile in profiles.items() if profile.distinct == 1])
-    write_table(step.apply(features), work_folder(spark, "varying-features"))
+    write_table(step.apply(features), output_folder(spark, "varying-features"))
     records = ((name, profile.distinct, name in step.columns) for name, profile in profiles.items())
     return small_table(spark, records, "feature string, distinct_count bigint, dropped boolean")
 
@@ -115,7 +123,7 @@ def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_unknown_classes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Code the outcomes of the claims to score as in training, setting aside those that it never saw."""
     target = class_target(train_claims(spark, data_dir), "outcome")
-    folder = work_folder(spark, "unknown-classes")
+    folder = output_folder(spark, "unknown-classes")
     known, unknown = target.split_known(score_claims(spark, data_dir), strict)
     ids = write_table(unknown.select(ID, "outcome"), f"{folder}/rows")
     write_report(ids.selectExpr("count(*) AS unknown_rows"), f"{folder}/report")
@@ -127,7 +135,7 @@ def filter_unknown_classes(spark: SparkSession, data_dir: str, strict: bool = Fa
 def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates and numbers in the claims' integer and text columns, and write the converted claims."""
     claims = train_claims(spark, data_dir, spread=True)
-    folder = work_folder(spark, "column-types")
+    folder = output_folder(spark, "column-types")
     step = fit_conversions(
         claims, [name for name in claims.columns if name not in (ID, *CLAIM_TARGETS)]
     )
@@ -147,11 +155,35 @@ def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_scoring_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored type conversions on the claims to score; a value that fails becomes null."""
     step = saved_and_loaded(
-        spark, ConvertTypes(CLAIM_CONVERSIONS), work_folder(spark, "conversions")
+        spark, ConvertTypes(CLAIM_CONVERSIONS), output_folder(spark, "conversions")
     )
     return step.apply(score_claims(spark, data_dir).select(ID, *CLAIM_CONVERSIONS))
 
 
+def formatted_text_features(training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Find the dates and amounts in text that was formatted for people, and replay that on new rows.
+
+    One row per scoring row and feature, with the ``conversion`` behind it; other columns give none.
+    """
+    spark, texts = training.sparkSession, [name for name in training.columns if name != ID]
+    found = fit_conversions(training, texts, (LOOSE_DATE, Conversion("number"), CLEANED_NUMBER))
+    conversions = {name: how for name, how in found.conversions.items() if how.kind != "text"}
+    dates = [name for name, how in conversions.items() if how.data_type == "date"]
+    typed = PreparedTable.start(training, ID, dict.fromkeys(conversions)).then(
+        ConvertTypes(conversions)
+    )
+    fitted = typed.then(fit_date_features(typed.rows, dates)).preparation
+    preparation = saved_and_loaded(spark, fitted, output_folder(spark, "formatted-text"))
+
+    def cell(name: str, source: str) -> str:
+        kind = "date" if source in dates else conversions[source].kind
+        return f"struct({literal(name)}, {literal(kind)}, CAST({quoted(name)} AS DOUBLE))"
+
+    cells = ", ".join(cell(name, *own.sources) for name, own in preparation.features.items())
+    listed = f"CAST(array({cells}) AS array<struct<feature:string,conversion:string,value:double>>)"
+    return preparation.apply(scoring).selectExpr(ID, f"inline({listed})")
+
+
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide from exact distinct counts which columns of three tables are categorical."""
     keys = {"train_claims": ID, "sensor_runs": ID, "lineitem": "l_orderkey"}

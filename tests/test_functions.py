@@ -99,3 +99,17 @@ def test_a_very_long_quoted_field_is_split_whole(on_texts):
     content = 'say ""x"", ' * 50_000
     (found,) = on_texts(fields.fields("text", ", "), [f'1, "{content}", 2']).values()
     assert found == ["1", content.replace('""', '"'), "2"]
+
+
+def test_loose_dates_may_be_unpadded_and_have_a_time(on_texts):
+    good = ["2024-2-29", "2024/02/29 23:59:59", "2/29/2024", "02/29/2024T00:00:00"]
+    bad = ["2023-2-29", "2024-2/29", "29/2/2024", "2024-2-29 24:00:00", "2024-2-29 10:00", "1/1/1677", "2024"]
+    found = on_texts(parsing.parse_loose_date("text"), good + bad)
+    assert found == dict.fromkeys(good, date(2024, 2, 29)) | dict.fromkeys(bad)
+    zoned = ["2024-2-29 10:00", "2024-02-29T23:30:00.123-05:00"]
+    assert set(on_texts(parsing.parse_loose_date("text", any_time=True), zoned).values()) == {date(2024, 2, 29)}
+
+
+def test_cleaned_numbers_lose_the_marks_around_them(on_texts):
+    expected = {"$700": 700, "7€0 %": 70, "[1e3]\\": 1000, "$-5": 5, "$7.5": None, "1e999": None, "$": None}
+    assert on_texts(parsing.parse_cleaned_number("text"), list(expected)) == expected
