@@ -11,12 +11,15 @@ from typing import TypeVar
 
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsmith.cluster import materialize, task_slots
 from tabsmith.errors import TooLarge
-from tabsmith.functions.sql import add_columns, aggregate, column
+from tabsmith.functions.sparse import feature_widths, is_block, joined_blocks
+from tabsmith.functions.sql import add_columns, aggregate, column, constant
 from tabsmith.functions.values import finite_number
 from tabsmith.operators.splits import FOLD
 from tabsmith.operators.target import LABEL
@@ -38,14 +41,29 @@ _DENSE_WIDTH = 500
 
 def feature_vector(values: Column, width: int) -> Column:
     """An array as ``_features``. Stating the width saves Spark ML a job per fit."""
-    vector = array_to_vector(values.cast("array<double>"))
-    return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": width}})
+    return _as_features(array_to_vector(values.cast("array<double>")), width)
 
 
 def with_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named columns as ``_features``. Whatever preparation left missing counts as 0."""
-    values = ", ".join(f"coalesce({finite_number(name)}, 0.0D)" for name in names)
-    return rows.select("*", feature_vector(F.expr(f"array({values})"), len(names)))
+    blocks = [name for name in names if is_block(rows.schema[name])]
+    values = [f"coalesce({finite_number(name)}, 0.0D)" for name in names if name not in blocks]
+    plain = f"array({', '.join(values)})"
+    if not blocks:
+        return rows.select("*", feature_vector(F.expr(plain), len(values)))
+
+    width = sum(feature_widths(rows, names).values())
+    positions = f"concat({constant(list(range(len(values))), 'array<bigint>')}, _entries.position)"
+    fields = f"0 AS type, {width} AS size, {positions} AS indices, concat({plain}, _entries.weight) AS values"
+    # No function builds a sparse vector, but the JSON reader does, and without leaving the JVM.
+    text = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+    vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+    listed = add_columns(rows, {"_entries": joined_blocks(rows, blocks, start=len(values))})
+    return listed.select("*", _as_features(vector, width)).drop("_entries")
+
+
+def _as_features(vector: Column, width: int) -> Column:
+    return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": width}})
 
 
 def _computed_once(compute: Callable[[Examples], Result]) -> Callable[[Examples], Result]:
@@ -66,8 +84,8 @@ def _computed_once(compute: Callable[[Examples], Result]) -> Callable[[Examples]
 class Examples:
     """Rows of ``_id``, ``_fold``, ``_label`` and ``_features``, and what many fits on them can share.
 
-    ``class_count`` is 0 for regression. ``groups`` holds the size, and the labels' mean and extremes,
-    of every fold and class.
+    ``class_count`` is 0 for regression. ``groups`` holds the size, and the labels' mean, variance and
+    extremes, of every fold and class.
     """
 
     source: DataFrame
@@ -80,8 +98,9 @@ class Examples:
     def of_columns(
         cls, rows: DataFrame, id_column: str, features: Sequence[str], class_count: int
     ) -> Examples:
-        """Like :meth:`of_vectors`, from one numeric column per feature."""
-        return cls.of_vectors(with_features(rows, features), id_column, len(features), class_count)
+        """Like :meth:`of_vectors`, from numeric columns and sparse blocks."""
+        width = sum(feature_widths(rows, features).values())
+        return cls.of_vectors(with_features(rows, features), id_column, width, class_count)
 
     @classmethod
     def of_vectors(cls, rows: DataFrame, id_column: str, width: int, class_count: int) -> Examples:
@@ -101,6 +120,7 @@ class Examples:
             list(keys),
             size="count(*)",
             mean=f"avg({LABEL})",
+            variance=f"var_pop({LABEL})",
             low=f"min({LABEL})",
             high=f"max({LABEL})",
         )
@@ -144,6 +164,11 @@ class Examples:
         total = sum(group.mean * group.size for group in self.groups if group.fold != held_out)
         return total / self.size(held_out) if self.size(held_out) else None
 
+    def label_deviation(self, held_out: int | None = None) -> float:
+        mean, groups = self.label_mean(held_out), [g for g in self.groups if g.fold != held_out]
+        squares = sum(group.size * (group.variance + (group.mean - mean) ** 2) for group in groups)
+        return math.sqrt(squares / max(self.size(held_out), 1))
+
     def training_rows(self, held_out: int | None, least_rows_per_task: int) -> DataFrame:
         """All folds but one, in no more tasks than are worth their overhead in an iterative fit."""
         rows = self.rows if held_out is None else self.rows.where(f"{FOLD} != {held_out}")

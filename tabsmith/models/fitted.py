@@ -12,9 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsmith.cluster import work_folder
 from tabsmith.functions.sql import add_columns, constant, number, total
 from tabsmith.functions.vectors import softmax_share
 from tabsmith.models.examples import FEATURES, feature_vector
+from tabsmith.sources.files import OwnFolders
 
 # The columns that Spark ML models write; ``score`` removes them again.
 ML_PREDICTION = "_ml_prediction"
@@ -107,15 +109,17 @@ class BoostedModel(TreeModel):
         Spark's own figure leaves the weights out. Since its first tree is applied in full and the
         others only at the learning rate, that would undercount the strongest features.
         """
-        decrease = np.zeros(width)
-        for tree, weight in zip(self.model._java_obj.trees(), self.model.treeWeights):
-            pending = [tree.rootNode()]
-            while pending:
-                node = pending.pop()
-                if node.numDescendants():
-                    gain = node.gain() * node.impurityStats().count()
-                    decrease[node.split().featureIndex()] += weight * gain
-                    pending += [node.leftChild(), node.rightChild()]
+        spark = SparkSession.active()
+        folders = OwnFolders(spark, work_folder(spark, "boosted-trees"))
+        self.model.save(folder := folders.new("model"))
+        # A node's first statistic is the weight of its rows.
+        splits = spark.read.parquet(f"{folder}/data").where("nodeData.leftChild >= 0").selectExpr(
+            "treeID", "nodeData.split.featureIndex", "nodeData.gain * nodeData.impurityStats[0]"
+        )
+        decrease, weights = np.zeros(width), self.model.treeWeights
+        for tree, feature, gain in splits.collect():
+            decrease[feature] += weights[tree] * gain
+        folders.discard(folder)
         return (decrease / (decrease.sum() or 1.0)).tolist()
 
     def first_trees(self, count: int) -> BoostedModel:
@@ -127,6 +131,23 @@ class BoostedModel(TreeModel):
         return BoostedModel(self.model._copyValues(type(self.model)(shorter)))
 
 
+@dataclass(frozen=True)
+class RescaledModel(Model):
+    """A regressor that learned its labels in units of ``scale``."""
+
+    model: Model
+    scale: float
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        return self.model.score(rows, output).withColumn(output, F.col(output) * self.scale)
+
+    def importances(self, width: int) -> list[float]:
+        return self.model.importances(width)
+
+    def tree_count(self) -> int:
+        return self.model.tree_count()
+
+
 @dataclass(frozen=True)
 class OneAgainstRest(Model):
     """One yes/no model per class. Unlike Spark ML's ``OneVsRest``, it gives probabilities."""

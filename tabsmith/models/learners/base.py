@@ -10,9 +10,9 @@ from random import Random
 from typing import Any, ClassVar
 
 from pyspark import ml
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import PARALLEL_ACTIONS
+from tabsmith.cluster import PARALLEL_ACTIONS, is_single_machine
 from tabsmith.functions.sql import add_columns, constant
 from tabsmith.models.examples import FEATURES, Examples
 from tabsmith.models.fitted import ML_MARGIN, ML_PREDICTION, ML_PROBABILITY, ConstantModel, Model
@@ -30,8 +30,11 @@ _ML_COLUMNS = {
     "probabilityCol": ML_PROBABILITY,
     "rawPredictionCol": ML_MARGIN,
 }
-# Every running fit caches its own copy of the rows, so their number is bounded across all threads.
-_FIT_SLOTS = threading.BoundedSemaphore(PARALLEL_ACTIONS)
+# The session setting for how many Spark ML fits may run at once. Each caches its own copy of the rows,
+# so a cluster gets few. On one machine the rows are few, and the time goes into scheduling.
+PARALLEL_FITS_SETTING = "spark.tabsmith.parallelFits"
+_CLUSTER_FITS = 2
+_FIT_SLOTS: dict[int, threading.Semaphore] = {}
 
 
 @dataclass(frozen=True)
@@ -85,10 +88,16 @@ def fit_estimator(estimator: ml.Estimator, rows: DataFrame) -> ml.Model:
     for parameter, name in _ML_COLUMNS.items():
         if estimator.hasParam(parameter):
             estimator.set(estimator.getParam(parameter), name)
-    with _FIT_SLOTS:
+    slots = parallel_fits(rows.sparkSession)
+    with _FIT_SLOTS.setdefault(slots, threading.Semaphore(slots)):
         return estimator.fit(rows)
 
 
+def parallel_fits(spark: SparkSession) -> int:
+    default = PARALLEL_ACTIONS if is_single_machine(spark) else _CLUSTER_FITS
+    return max(int(spark.conf.get(PARALLEL_FITS_SETTING, str(default))), 1)
+
+
 def log_uniform(random: Random, low: float, high: float) -> float:
     """A draw to four digits under which every order of magnitude is equally likely."""
     return float(f"{low * (high / low) ** random.random():.4g}")

@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 
 from tabsmith.models.examples import Examples
 from tabsmith.models.fitted import LinearModel, Model, PerClassModel, SoftmaxModel, SparkModel
@@ -17,12 +18,13 @@ from tabsmith.operators.splits import FOLD
 from tabsmith.operators.target import LABEL
 from tabsmith.stats.moments import merged
 
+_MAX_MOMENT_WIDTH = 512
 _MAX_CODE_CELLS = 20_000
 _ABSENT_CLASS_MARGIN = -1e6
 
 
 class Ridge(Learner):
-    """Least squares plus ``penalty`` times the squared weights, solved exactly from moments."""
+    """Least squares plus ``penalty`` times the squared weights."""
 
     is_linear = True
 
@@ -32,9 +34,21 @@ class Ridge(Learner):
     def draw(self, random: Random) -> dict[str, Any]:
         return {"penalty": log_uniform(random, 0.0005, 5000)}
 
+    @staticmethod
+    def uses_moments(examples: Examples) -> bool:
+        """Moments take one scan but the square of the width; beyond that the same optimum is iterated."""
+        return examples.width <= _MAX_MOMENT_WIDTH
+
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
-        moments = merged(examples.fold_moments(), without=held_out)
-        return LinearModel(ridge_weights(moments, settings["penalty"])[0].tolist())
+        if self.uses_moments(examples):
+            moments = merged(examples.fold_moments(), without=held_out)
+            return LinearModel(ridge_weights(moments, settings["penalty"])[0].tolist())
+        # Spark ML penalises the mean loss, and divides the penalty by the labels' deviation.
+        penalty = settings["penalty"] * examples.label_deviation(held_out) / examples.size(held_out)
+        estimator = LinearRegression(
+            regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-9
+        )
+        return SparkModel(fit_estimator(estimator, self._rows(examples, held_out)))
 
 
 class RidgePerClass(Ridge):

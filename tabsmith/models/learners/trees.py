@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from random import Random
@@ -16,23 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import concurrently
-from tabsmith.functions.sql import add_columns
 from tabsmith.models.examples import EXAMPLE_ID, FEATURES, Examples
-from tabsmith.models.fitted import BoostedModel, Model, OneAgainstRest, PerClassModel, TreeModel
+from tabsmith.models.fitted import (
+    BoostedModel,
+    Model,
+    OneAgainstRest,
+    PerClassModel,
+    RescaledModel,
+    TreeModel,
+)
 from tabsmith.models.learners.base import WEIGHT, Learner, Settings, fit_estimator, log_uniform
 from tabsmith.operators.target import LABEL
 
-MIN_FOREST_DEPTH = 5
-MAX_FOREST_DEPTH = 12
+# Every level is one pass over the rows and doubles the model.
+FOREST_DEPTH = 8
+SEARCHED_FOREST_DEPTHS = (5, 12)
 BOOSTING_DEPTH = 3
-# Boosting stops after at most this many trees that do not improve the held-out loss.
+BOOSTING_TREES = 128
+# Spark ML refuses a rate above 1.
+LEARNING_RATES = (0.0001, 1)
+# Boosting ends at the tree after which this many do not improve the held-out loss.
 PATIENCE = 20
 
-_HELD_OUT = "_held_out"
-_LEAST_IMPROVEMENT = 1e-3
-_LEAST_ROWS_TO_HOLD_OUT = 20
-_ROWS_FOR_STEADY_LOSS = 5_000
-
 
 class _Trees(Learner):
     uses_trees = True
@@ -44,9 +48,9 @@ class _Trees(Learner):
             "features_per_split": random.choice(["sqrt", "log2", "all"]),
         }
 
-    def _shape(self, settings: Settings, default_depth: int) -> dict[str, Any]:
+    def _shape(self, settings: Settings) -> dict[str, Any]:
         return {
-            "maxDepth": settings.get("depth", default_depth),
+            "maxDepth": settings["depth"],
             "subsamplingRate": settings["row_share"],
             "minInstancesPerNode": settings["min_leaf_rows"],
             "featureSubsetStrategy": settings["features_per_split"],
@@ -60,15 +64,20 @@ class Forest(_Trees):
     least_rows_per_task = 8_000
 
     def defaults(self) -> dict[str, Any]:
-        return {"trees": 100, "row_share": 1.0, "min_leaf_rows": 1, "features_per_split": "sqrt"}
+        return {
+            "trees": 100,
+            "depth": FOREST_DEPTH,
+            "row_share": 1.0,
+            "min_leaf_rows": 1,
+            "features_per_split": "sqrt",
+        }
 
     def draw(self, random: Random) -> dict[str, Any]:
-        return {"trees": random.randrange(64, 129, 4)} | super().draw(random)
+        trees, depth = random.randrange(64, 129, 4), random.randint(*SEARCHED_FOREST_DEPTHS)
+        return {"trees": trees, "depth": depth} | super().draw(random)
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
-        # Every level is one pass and doubles the model, so the depth grows only with the rows.
-        depth = int(math.log(examples.size(held_out), 5))
-        shape = self._shape(settings, min(max(depth, MIN_FOREST_DEPTH), MAX_FOREST_DEPTH))
+        shape = self._shape(settings)
         if examples.class_count:
             forest = RandomForestClassifier(numTrees=settings["trees"], weightCol=WEIGHT, **shape)
             return TreeModel(fit_estimator(forest, self._balanced_rows(examples, held_out)))
@@ -93,40 +102,36 @@ class ForestPerClass(Forest):
 
 
 class _Boosting(_Trees):
-    """With the setting ``early_stopping``, a held-out tenth of the rows decides when to stop."""
+    """With the setting ``early_stopping``, a held-out tenth of the rows decides how many trees stay."""
 
     least_rows_per_task = 20_000
 
     def defaults(self) -> dict[str, Any]:
-        # Trees grow one after another, at a few passes each, so the default takes few, long steps.
         return {
-            "trees": 16,
-            "learning_rate": 0.25,
+            "trees": BOOSTING_TREES,
+            "depth": BOOSTING_DEPTH,
+            "learning_rate": 0.1,
+            "early_stopping": True,
             "row_share": 1.0,
             "min_leaf_rows": 1,
-            "features_per_split": "all",
+            "features_per_split": "sqrt",
         }
 
     def draw(self, random: Random) -> dict[str, Any]:
-        return {"learning_rate": log_uniform(random, 0.01, 1)} | super().draw(random)
-
-    def _boost(
-        self, booster: ml.Estimator, rows: DataFrame, size: int, settings: Settings
-    ) -> Model:
-        shape = self._shape(settings, BOOSTING_DEPTH)
-        booster.setParams(maxIter=settings["trees"], stepSize=settings["learning_rate"], **shape)
-        if not settings.get("early_stopping") or size < _LEAST_ROWS_TO_HOLD_OUT:
-            return BoostedModel(fit_estimator(booster, rows))
-
-        rows = add_columns(rows, {_HELD_OUT: f"pmod(xxhash64({self.seed}, {EXAMPLE_ID}), 10) = 0"})
-        if size >= _ROWS_FOR_STEADY_LOSS:
-            booster.setParams(validationIndicatorCol=_HELD_OUT, validationTol=_LEAST_IMPROVEMENT)
+        return {"learning_rate": log_uniform(random, *LEARNING_RATES)} | super().draw(random)
+
+    def _boost(self, booster: ml.Estimator, rows: DataFrame, settings: Settings) -> Model:
+        rate = settings["learning_rate"]
+        booster.setParams(maxIter=settings["trees"], stepSize=rate, **self._shape(settings))
+        aside = f"pmod(xxhash64({self.seed}, {EXAMPLE_ID}), 10) = 0"
+        judging, learning = rows.where(aside), rows.where(f"NOT {aside}")
+        if not settings["early_stopping"] or judging.isEmpty() or learning.isEmpty():
             return BoostedModel(fit_estimator(booster, rows))
 
-        # Spark stops at the first tree that does not help, which on few rows is mere noise.
-        model = fit_estimator(booster, rows.where(f"NOT {_HELD_OUT}"))
+        # Spark's own stopping has no patience, so all trees are grown and the surplus is cut off.
+        model = fit_estimator(booster, learning)
         loss = [settings["loss"]] if "loss" in settings else []
-        losses = model.evaluateEachIteration(rows.where(_HELD_OUT), *loss)
+        losses = model.evaluateEachIteration(judging, *loss)
         return BoostedModel(model).first_trees(best_tree_count(losses))
 
 
@@ -140,20 +145,24 @@ class BoostedRegressor(_Boosting):
         return super().draw(random) | {"loss": random.choice(["squared", "absolute"])}
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
-        rows, size = self._rows(examples, held_out), examples.size(held_out)
-        return self._boost(GBTRegressor(lossType=settings["loss"]), rows, size, settings)
+        # Under the absolute loss a tree moves a prediction by at most the learning rate, which is a
+        # sensible step only for labels of unit spread.
+        scale = examples.label_deviation(held_out) or 1.0
+        rows = self._rows(examples, held_out).withColumn(LABEL, F.col(LABEL) / scale)
+        booster = GBTRegressor(lossType=settings["loss"])
+        return RescaledModel(self._boost(booster, rows, settings), scale)
 
 
 class BoostedClassifier(_Boosting):
     """Spark ML boosts only two classes, so more are trained one against the rest, side by side."""
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:
-        rows, size = self._rows(examples, held_out), examples.size(held_out)
+        rows = self._rows(examples, held_out)
         if examples.class_count == 2:
-            return self._boost(GBTClassifier(), rows, size, settings)
+            return self._boost(GBTClassifier(), rows, settings)
 
         def against_rest(code: int) -> Model:
-            return self._boost(GBTClassifier(), _marking(rows, code), size, settings)
+            return self._boost(GBTClassifier(), _marking(rows, code), settings)
 
         return OneAgainstRest(concurrently(against_rest, range(examples.class_count)))
 

@@ -13,6 +13,8 @@ CATEGORICAL = "categorical"
 CONTINUOUS = "continuous"
 # One position of a binary or one-hot code.
 DIGIT = "digit"
+# Many one-hot or TF-IDF positions in one column.
+SPARSE = "sparse"
 
 # A numeric column is continuous with at least this many distinct values, and this share of the rows.
 MIN_CONTINUOUS_VALUES = 5

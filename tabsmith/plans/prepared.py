@@ -8,16 +8,14 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from tabsmith.cluster import concurrently, materialize
+from tabsmith.cluster import concurrently
 from tabsmith.errors import SchemaMismatch
 from tabsmith.functions.sql import quoted, select_columns, update_columns
 from tabsmith.models.examples import Examples
-from tabsmith.operators.splits import FOLD, default_fold_count, with_folds, with_hashed_folds
+from tabsmith.operators.splits import FOLD, default_fold_count, with_folds
 from tabsmith.operators.step import Step
 from tabsmith.operators.target import LABEL
-
-# Beyond this many rows, folds drawn by hash are balanced well enough to save the sort.
-_SORTED_FOLD_ROWS = 100_000_000
+from tabsmith.sources.tables import staged
 
 
 @dataclass(frozen=True)
@@ -74,7 +72,7 @@ def replay_all(preparations: Sequence[Preparation], rows: DataFrame) -> list[Dat
     """Apply preparations that were fitted on one table, computing their common first steps only once."""
     in_step = zip(*(preparation.steps for preparation in preparations))
     common = [steps[0] for steps in takewhile(lambda steps: len(set(map(id, steps))) == 1, in_step)]
-    rows = materialize(_through(common, preparations[0]._typed(rows)))
+    rows = staged(_through(common, preparations[0]._typed(rows)), "stage")
     return concurrently(
         lambda own: own._checked(_through(own.steps[len(common) :], rows)), preparations
     )
@@ -155,18 +153,15 @@ class PreparedTable:
 
     def in_folds(self, folds: int | None = None, row_count: int | None = None) -> PreparedTable:
         """The rows dealt into folds, by default as many as suit their number; classes are stratified."""
-        row_count = self.rows.count() if row_count is None else row_count
-        folds = folds or default_fold_count(row_count)
-        if row_count > _SORTED_FOLD_ROWS:
-            return replace(self, rows=with_hashed_folds(self.rows, self.id_column, folds))
+        folds = folds or default_fold_count(self.rows.count() if row_count is None else row_count)
         return replace(
             self,
             rows=with_folds(self.rows, self.id_column, folds, LABEL if self.class_count else None),
         )
 
     def materialized(self) -> PreparedTable:
-        """The same table with its rows computed, so that later scans do not repeat the steps so far."""
-        return replace(self, rows=materialize(self.rows))
+        """The same table with its rows written, so that later scans read just their columns."""
+        return replace(self, rows=staged(self.rows, "stage"))
 
     def examples(self) -> Examples:
         return Examples.of_columns(self.rows, self.id_column, self.names(), self.class_count)

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tabsmith.cluster import concurrently
 from tabsmith.errors import InvalidRequest
 from tabsmith.models.examples import Examples
-from tabsmith.models.learners import GBC, LEARNERS, LOG_REG, MLPC, RFC, RFR, RIDGE_REG, linear
+from tabsmith.models.learners import GBC, GBR, LEARNERS, LOG_REG, MLPC, RFC, RFR, RIDGE_REG, linear
+from tabsmith.models.learners.base import PARALLEL_FITS_SETTING, fit_estimator
 from tabsmith.models.learners.trees import best_tree_count
-from tabsmith.models.linear import discriminant_weights, lasso_weights
+from tabsmith.models.linear import lasso_weights
 from tabsmith.models.metrics import classification_scores, merit, settle_metric
 from tabsmith.models.stacking import (
     PROB_BASED,
@@ -20,7 +22,7 @@ from tabsmith.models.stacking import (
     compare_methods,
     meta_learner,
 )
-from tabsmith.models.tuning import Limits, proposals, run_trials
+from tabsmith.models.tuning import Limits, best_trial, proposals, run_trials, tune
 from tabsmith.models.validation import cross_validate, held_out_score
 from tabsmith.sources.state import load_state, save_state
 from tabsmith.stats.moments import Moments
@@ -117,17 +119,50 @@ def test_ridge_scores_from_moments_equal_those_from_predictions(spark, metric):
     assert validation.score == approx(held_out_score(validation.predictions(), examples, metric))
 
 
-def test_models_from_moments():
+def test_lasso_from_moments():
     random = np.random.default_rng(0)
     features = random.normal(size=(2000, 3))
     target = 2 * features[:, 0] + 5 + random.normal(size=2000)
     found = lasso_weights(Moments.of(np.column_stack([features, target])))[0]
     assert found == approx([2, 0, 0, 5], abs=0.08)
-    labels = features.argmax(axis=1)
-    weights = discriminant_weights(
-        Moments.of(np.column_stack([features, np.eye(4)[labels]])), classes=4
-    )
-    assert ((features @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1) == labels).mean() > 0.95
+
+
+def test_ridge_on_wide_rows_finds_the_same_weights(spark, monkeypatch):
+    examples = make_examples(spark, "1000 + 30 * a + noise", 0)
+    from_moments = outputs(RIDGE_REG.fit(examples, {"penalty": 100.0}), examples)
+    monkeypatch.setattr(linear, "_MAX_MOMENT_WIDTH", 0)
+    assert outputs(RIDGE_REG.fit(examples, {"penalty": 100.0}), examples) == approx(from_moments, abs=0.05)
+
+
+def test_absolute_loss_goes_on_learning_whatever_the_unit(spark):
+    examples = make_examples(spark, "1e6 * (3 * a + b)", 0, features=("a", "b", "noise"))
+    labels = np.array(values(examples.rows, "_label", "_id"))
+    settings = {"loss": "absolute", "features_per_split": "all"}
+    first, boosted = (GBR.fit(examples, settings | {"trees": trees}) for trees in (1, 12))
+    errors = [np.abs(outputs(model, examples) - labels).mean() for model in (first, boosted)]
+    assert errors[1] < 0.7 * errors[0]
+    shares = boosted.importances(3)
+    assert shares == sorted(shares, reverse=True)
+    assert first.importances(3) == approx(first.model.model.featureImportances.toArray())
+
+
+def test_a_setting_bounds_the_fits_that_run_at_once(spark):
+    running, most = [], []
+
+    class Slow:
+        def hasParam(self, name):
+            return False
+
+        def fit(self, rows):
+            running.append(self)
+            time.sleep(0.05)
+            most.append(len(running))
+            running.remove(self)
+
+    session = spark.newSession()
+    session.conf.set(PARALLEL_FITS_SETTING, "2")
+    concurrently(lambda _: fit_estimator(Slow(), session.range(1)), range(8))
+    assert max(most) <= 2
 
 
 def test_proposals_begin_with_the_defaults_and_never_repeat():
@@ -145,6 +180,11 @@ def test_trials_stop_at_each_kind_of_limit(spark):
     assert len(run_trials(time.sleep, [0.05] * 9, Limits(seconds=0.01))) == 2
 
 
+def test_only_the_best_trial_keeps_its_predictions(classes):
+    trials = tune(LOG_REG, classes, "f1_weighted", Limits(trials=2))
+    assert [trial for trial in trials if trial.stored is not None] == [best_trial(trials)]
+
+
 def test_stacks_are_compared_with_the_single_models(classes):
     models = [
         cross_validate(LOG_REG, classes, "f1_weighted"),

@@ -10,21 +10,24 @@ from pytest import approx
 
 from tabsmith.__main__ import main
 from tabsmith.errors import InvalidRequest, NothingSaved, SchemaMismatch, UnknownClasses
-from tabsmith.models.learners import RIDGE_REG
-from tabsmith.operators.roles import CONTINUOUS
+from tabsmith.models.examples import with_features
+from tabsmith.models.learners import RFR, RIDGE_REG
+from tabsmith.models.tuning import Limits
+from tabsmith.operators.roles import CONTINUOUS, SPARSE
 from tabsmith.plans.intake import clean
 from tabsmith.plans.job import Budget, TrainingJob
 from tabsmith.plans.prediction import predict, run
 from tabsmith.plans.prepared import PreparedTable
 from tabsmith.plans.preparer import Preparer
-from tabsmith.plans.recipe import QUICK_LINEAR, Recipe, candidate_recipes
-from tabsmith.plans.reports import importance_shares, roll_up
+from tabsmith.plans.recipe import FULL_LINEAR, QUICK_LINEAR, Recipe, candidate_recipes
+from tabsmith.plans.reports import importance_shares, input_importances, roll_up
 from tabsmith.plans.search import RecipeSearch
 from tabsmith.plans.trained import ModelStore
 from tabsmith.plans.training import train
 from tabsmith.sources.delimited import read_delimited
+from tabsmith.sources.state import load_state, save_state
 from tabsmith.sources.tables import read_report
-from tests.brute_force import plan_of
+from tests.brute_force import local, plan_of, r_squared
 
 PLAIN = replace(QUICK_LINEAR, selector=None, reduce_skew=False, outliers=None)
 
@@ -118,6 +121,67 @@ def test_importance_rolls_up_to_the_inputs(prepared):
     ]
 
 
+def test_wide_blocks_keep_every_category_and_term(spark, tmp_path):
+    rows = spark.range(7_200).selectExpr(
+        "id",
+        "concat('shop', id % 600) AS shop",
+        "concat('word', id DIV 12, ' and word', (id * 7) % 599) AS note",
+        "randn(1) AS x",
+        "id % 600 % 7 AS _label",
+    )
+    recipe = replace(PLAIN, label_encoder="one_hot", min_term_share=0.001, selector="information")
+    table = Preparer(PreparedTable.start(rows, "id", dict.fromkeys(["shop", "note", "x"]))).prepare(recipe)
+    assert table.names(SPARSE) == ["shop_enc", "note_long_text"]
+    examples = table.examples()
+    assert examples.width == 600 + 600 + len(table.names(CONTINUOUS, "categorical"))
+
+    save_state(spark, table.preparation, str(tmp_path))
+    new = rows.where("id < 600")
+    features = with_features(load_state(spark, str(tmp_path)).apply(new), table.names())
+    scored = local(RIDGE_REG.fit(examples).score(features, "output").drop("_features"), "id")
+    assert r_squared(scored["_label"], scored.output) > 0.95
+    assert [own["weight"] for own in scored.note_long_text[1]] == approx([0.5**0.5] * 2, abs=0.01)
+    shares = input_importances(table, RFR.fit(examples, {"trees": 2, "features_per_split": "all"}))
+    assert shares["shop"] > 0.9
+
+
+def test_times_and_amounts_in_text_get_their_types(frame):
+    records = [(n, f"2023-11-{n + 10} 22:13:20.5Z", f"{n % 9 + 1}/{n + 1}/2024", f"${n}00") for n in range(20)]
+    rows = frame("id bigint, stamp string, filed string, cost string", records)
+    typed = Preparer(PreparedTable.start(rows, "id", dict.fromkeys(rows.columns[1:]))).typed(PLAIN)
+    assert list(map(str, typed.rows.where("id = 7").first())) == ["7", "2023-11-17", "2024-08-08", "700.0"]
+    assert "ReadSchema: struct<cost:double>" in plan_of(typed.rows.select("cost"))
+
+
+def test_the_full_recipe_gives_the_same_features_without_broadcasts(spark, request):
+    rows = spark.range(0, 900, 1, 2).selectExpr(
+        "id",
+        "IF(id % 11 = 0, NULL, concat('kind', id % 3, ' code', id % 300)) AS note",
+        "IF(id % 13 = 0, NULL, id % 50 + 0.5D) AS x",
+        "id % 3 + id % 50 AS _label",
+    )
+    start = PreparedTable.start(rows, "id", dict.fromkeys(["note", "x"]))
+    recipe = replace(FULL_LINEAR, compress_text=False, new_features=0)
+    expected = local(Preparer(start).prepare(recipe).rows, "id")
+    request.getfixturevalue("without_broadcasts")
+    found = local(Preparer(start).prepare(recipe).rows, "id")
+    assert found.columns.equals(expected.columns)
+    assert found.to_numpy() == approx(expected.to_numpy())
+
+
+def test_folds_are_stratified_at_any_size(spark):
+    rows = spark.range(1_000).selectExpr("id", "int(id % 7 = 0) AS _label")
+    folded = PreparedTable.start(rows, "id", {}, class_count=2).in_folds(row_count=10**12)
+    sizes = local(folded.rows.groupBy("_label", "_fold").count(), "_label", "_fold")["count"]
+    assert [sorted(set(sizes[label])) for label in (0, 1)] == [[171, 172], [28, 29]]
+
+
+def test_stacks_are_tuned_only_in_the_time_left():
+    budget = Budget(meta_trials=9, tuning_seconds=30)
+    assert budget.meta_limits("regression", seconds_tuned=20) == Limits(9, seconds=10)
+    assert budget.meta_limits("regression", seconds_tuned=31) == Limits(trials=1)
+
+
 def test_candidate_recipes_alternate_and_differ():
     recipes = list(islice(candidate_recipes(), 10_000))
     assert len(set(recipes)) == 10_000
