@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import work_folder
+from tabsmith.cluster import output_folder
 from tabsmith.operators.dates import fit_date_features
 from tabsmith.operators.encoding import BINARY, ONE_HOT, ORDINAL, choose_encoders, fit_encoders
 from tabsmith.queries.inputs import ID, saved_and_loaded, score_claims, train_claims
@@ -37,7 +37,8 @@ def encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each column's encoder by its type and variety, and list every claim's non-zero features."""
     claims = train_claims(spark, data_dir)
     kinds = choose_encoders(claims, MIXED, numbers=None, labels=ONE_HOT, free_text=BINARY)
-    step = saved_and_loaded(spark, fit_encoders(claims, kinds, ID), work_folder(spark, "encoders"))
+    folder = output_folder(spark, "encoders/mixed")
+    step = saved_and_loaded(spark, fit_encoders(claims, kinds, ID), folder)
     return step.sparse(
         score_claims(spark, data_dir), ID, unchanged=[name for name in MIXED if name not in kinds]
     )
@@ -51,5 +52,5 @@ def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encode(spark: SparkSession, data_dir: str, columns: Sequence[str], kind: str) -> DataFrame:
     step = fit_encoders(train_claims(spark, data_dir), dict.fromkeys(columns, kind), ID)
-    save_state(spark, step, work_folder(spark, "encoders"))
+    save_state(spark, step, output_folder(spark, f"encoders/{kind}"))
     return step.packed(score_claims(spark, data_dir).select(ID, *columns))

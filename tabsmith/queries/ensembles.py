@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import concurrently, materialize, work_folder
+from tabsmith.cluster import concurrently, materialize, output_folder
 from tabsmith.functions.sql import literal
 from tabsmith.functions.values import finite
 from tabsmith.functions.vectors import first_highest
@@ -61,7 +61,7 @@ def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_standard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, cross-fit a logistic meta-model on three models' classes, and save its refit."""
     stack = class_stacks.stack_classes(_stored_guesses(spark, data_dir, STACKED), ID, STACKED)
-    write_table(stack.refitted, work_folder(spark, "class-stacks"))
+    write_table(stack.refitted, output_folder(spark, "class-stacks"))
     return stack.predictions.drop("fold", "actual")
 
 
@@ -69,7 +69,7 @@ def stack_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, cross-fit a ridge meta-model per class on three models' probabilities."""
     members = [PROBABILITIES[name] for name in STACKED]
     stack = class_stacks.stack_probabilities(_stored_guesses(spark, data_dir, members), ID, members)
-    write_table(stack.refitted, work_folder(spark, "probability-stacks"))
+    write_table(stack.refitted, output_folder(spark, "probability-stacks"))
     return stack.predictions.drop("fold", "actual")
 
 
@@ -77,14 +77,14 @@ def choose_best_class_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every classification run, choose between its best model and four stacks; save the choice."""
     guesses = _stored_guesses(spark, data_dir, [*PROBABILITIES, *PROBABILITIES.values()])
     methods = materialize(class_stacks.compare_ensembles(guesses, ID, PROBABILITIES, "f1_weighted"))
-    write_table(methods.where("chosen").drop("chosen"), work_folder(spark, "chosen-ensembles"))
+    write_table(methods.where("chosen").drop("chosen"), output_folder(spark, "chosen-classifiers"))
     return methods.drop("classes", "weights")
 
 
 def choose_best_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every regression run, choose between its best model and two stacks, and save the choice."""
     methods = materialize(value_stacks.compare_ensembles(_fold_values(spark, data_dir), REGRESSORS))
-    write_table(methods.where("chosen").drop("chosen"), work_folder(spark, "chosen-ensembles"))
+    write_table(methods.where("chosen").drop("chosen"), output_folder(spark, "chosen-ensembles"))
     return methods.drop("weights")
 
 
@@ -104,7 +104,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     predictions = reduce(DataFrame.union, concurrently(predict, _BASE_LEARNERS))
-    return write_table(predictions, work_folder(spark, "out-of-fold"))
+    return write_table(predictions, output_folder(spark, "out-of-fold"))
 
 
 def stacked_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def stacked_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         prepared.preparation,
         fit_stacks(_BASE_LEARNERS, prepared.in_folds(3).examples()),
     ]
-    target, preparation, stacks = saved_and_loaded(spark, fitted, work_folder(spark, "stacks"))
+    target, preparation, stacks = saved_and_loaded(spark, fitted, output_folder(spark, "stacks"))
 
     claims = preparation.apply(score_claims(spark, data_dir, spread=True))
     scored = stacks.score(with_features(claims, list(preparation.features)).select(ID, FEATURES))

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import materialize, small_table, work_folder
+from tabsmith.cluster import materialize, output_folder, small_table
 from tabsmith.operators.construction import (
     Combination,
     ConstructFeatures,
@@ -48,7 +48,7 @@ _COMBINATION = "first_parent string, second_parent string, operation string"
 def skew_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a transform for each sensor's skew, keeping it only if it correlates better with the output."""
     training = training_part(sensor_runs(spark, data_dir))
-    folder = work_folder(spark, "skew")
+    folder = output_folder(spark, "skew")
     fill, step = _fit_skew(training)
     save_state(spark, [fill, step], f"{folder}/state")
     write_table(step.apply(fill.apply(training)), f"{folder}/runs")
@@ -111,7 +111,7 @@ def screen_pairwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def construct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose parents by mutual information, screen their combinations, and keep the three best."""
     training = training_part(sensor_runs(spark, data_dir, spread=True))
-    folder = work_folder(spark, "constructed")
+    folder = output_folder(spark, "constructed")
     standard = fit_standardize(training, SENSORS)
     rows = materialize(standard.apply(training))
     features = list(standard.scales)
@@ -133,7 +133,7 @@ def replay_constructed_features(spark: SparkSession, data_dir: str) -> DataFrame
     """Recompute stored combinations on the test runs, and scale them as in training."""
     runs = sensor_runs(spark, data_dir)
     step = saved_and_loaded(
-        spark, ConstructFeatures(STORED_COMBINATIONS), work_folder(spark, "combinations")
+        spark, ConstructFeatures(STORED_COMBINATIONS), output_folder(spark, "combinations")
     )
     parents = sorted({parent for pair in step.parents().values() for parent in pair})
     constructed = step.apply(fit_mean_fill(training_part(runs), parents).or_zero().apply(runs))
@@ -159,7 +159,7 @@ def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the claims' measures to their training range; the police report flag stays 0 or 1."""
     step = fit_scaler(train_claims(spark, data_dir), RANGE_SCALED, "min_max")
-    save_state(spark, step, work_folder(spark, "scales"))
+    save_state(spark, step, output_folder(spark, "scales/min_max"))
     claims = score_claims(spark, data_dir).select(ID, *RANGE_SCALED, "police_report")
     return POLICE_REPORT_AS_NUMBER.apply(step.apply(claims))
 
@@ -167,7 +167,7 @@ def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scale_sensors(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     runs = sensor_runs(spark, data_dir)
     step = fit_scaler(training_part(runs), SENSORS, method)
-    save_state(spark, step, work_folder(spark, "scales"))
+    save_state(spark, step, output_folder(spark, f"scales/{method}"))
     return step.apply(runs.select(ID, *SENSORS))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import work_folder
+from tabsmith.cluster import output_folder
 from tabsmith.operators.imputation import FillNumbers, fit_mean_fill, fit_median_fill, fit_mode_fill
 from tabsmith.operators.neighbour_fill import fit_neighbour_category_fill, fit_neighbour_fill
 from tabsmith.queries.inputs import (
@@ -25,18 +25,18 @@ NEIGHBOUR_FILLED = ["claim_amount", "vehicle_value", "odometer_km"]
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every sensor's gaps with its training mean."""
-    return _fill_sensors(spark, data_dir, fit_mean_fill)
+    return _fill_sensors(spark, data_dir, "means", fit_mean_fill)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every sensor's gaps with its exact training median."""
-    return _fill_sensors(spark, data_dir, fit_median_fill)
+    return _fill_sensors(spark, data_dir, "medians", fit_median_fill)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing categories of the claims to score with the most frequent training value."""
     step = fit_mode_fill(train_claims(spark, data_dir), MODE_FILLED)
-    save_state(spark, step, work_folder(spark, "modes"))
+    save_state(spark, step, output_folder(spark, "modes"))
     return step.apply(score_claims(spark, data_dir).select(ID, *MODE_FILLED))
 
 
@@ -66,11 +66,14 @@ def approx_impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fill_sensors(
-    spark: SparkSession, data_dir: str, fit: Callable[[DataFrame, Sequence[str]], FillNumbers]
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    fit: Callable[[DataFrame, Sequence[str]], FillNumbers],
 ) -> DataFrame:
     runs = sensor_runs(spark, data_dir)
     step = fit(training_part(runs), SENSORS)
-    save_state(spark, step, work_folder(spark, "fills"))
+    save_state(spark, step, output_folder(spark, name))
     return step.apply(runs.select(ID, *SENSORS))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import materialize, small_table, work_folder
+from tabsmith.cluster import materialize, output_folder, small_table
 from tabsmith.operators.cleaning import distinct_rows
 from tabsmith.operators.outliers import (
     count_outside,
@@ -46,7 +46,7 @@ def outliers_three_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank readings beyond three deviations; a sensor left too empty gives a missing indicator instead."""
     readings = sensor_runs(spark, data_dir).select(ID, *SENSORS)
     step = fit_outliers(readings, SENSORS, "three_std")
-    save_state(spark, step, work_folder(spark, "outlier-boundaries"))
+    save_state(spark, step, output_folder(spark, "outlier-boundaries"))
     blanked = step.apply(readings)
     return named_cells(blanked, ID, blanked.columns[1:])
 
@@ -90,7 +90,7 @@ def rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank the rarest categories of the training claims."""
     claims = train_claims(spark, data_dir).select(ID, *CHECKED_CATEGORIES)
     step = fit_rare_categories(claims, CHECKED_CATEGORIES)
-    save_state(spark, step, work_folder(spark, "rare-categories"))
+    save_state(spark, step, output_folder(spark, "rare-categories"))
     return step.apply(claims)
 
 
@@ -104,7 +104,7 @@ def rare_categories_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def rare_categories_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank the categories that were rare in training, which needs no count of the claims to score."""
     fitted = fit_rare_categories(train_claims(spark, data_dir), CHECKED_CATEGORIES)
-    step = saved_and_loaded(spark, fitted, work_folder(spark, "rare-categories"))
+    step = saved_and_loaded(spark, fitted, output_folder(spark, "rare-categories"))
     return step.apply(score_claims(spark, data_dir).select(ID, *CHECKED_CATEGORIES))
 
 
@@ -114,5 +114,5 @@ def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_rows(train_claims(spark, data_dir), ID).select(*MEASURED, *REPORTED_CATEGORIES)
     )
     report = column_quality(claims, MEASURED, REPORTED_CATEGORIES)
-    write_report(report, work_folder(spark, "column-quality"))
+    write_report(report, output_folder(spark, "column-quality"))
     return report

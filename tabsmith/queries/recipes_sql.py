@@ -1,4 +1,4 @@
-"""What the hand-written recipe in :mod:`tabsmith.queries.recipes` gives, in DuckDB's SQL."""
+"""What the hand-written recipes in :mod:`tabsmith.queries.recipes` give, in DuckDB's SQL."""
 
 from tabsmith.queries.inputs_sql import (
     DISTINCT_TRAIN,
@@ -8,6 +8,7 @@ from tabsmith.queries.inputs_sql import (
     mode_of,
     number_of,
     rank_of,
+    terms_of,
     three_std_outliers,
     wide,
 )
@@ -47,3 +48,38 @@ JOIN (SELECT row_id, (dense_rank() OVER (ORDER BY outcome) - 1)::INT AS outcome_
 """
 
 PREPARED_SCORING = f"WITH {_PREPARED} {wide('scaled WHERE NOT trains', FIXED_FEATURES)}"
+
+_WIDE_CATEGORIES = ["broker_id", "vehicle_model", "district"]
+_CATEGORY_PLACES = " UNION ALL ".join(
+    f"""SELECT {block} AS block, {name}::VARCHAR AS meaning, row_number() OVER (ORDER BY {name}) AS place,
+        1::DOUBLE AS idf FROM train_claims WHERE {name} IS NOT NULL GROUP BY {name}"""
+    for block, name in enumerate(_WIDE_CATEGORIES)
+)
+_CATEGORY_USES = " UNION ALL ".join(
+    f"""SELECT source, row_id, {block} AS block,
+        coalesce({name}, {mode_of(name, "train_claims", f"{name}::VARCHAR != ''")})::VARCHAR AS meaning
+    FROM claims"""
+    for block, name in enumerate(_WIDE_CATEGORIES)
+)
+
+WIDE_FEATURES = f"""
+WITH claims AS (
+    SELECT 'train' AS source, * FROM train_claims UNION ALL BY NAME SELECT 'score' AS source, * FROM {SCORE}),
+uses AS ({_CATEGORY_USES} UNION ALL SELECT source, row_id, 3, unnest({terms_of("remarks")}) FROM claims),
+frequencies AS (
+    SELECT meaning, count(DISTINCT row_id) AS df, (SELECT count(*) FROM train_claims) AS n
+    FROM uses WHERE block = 3 AND source = 'train' GROUP BY meaning),
+layout AS (
+    SELECT *, row_number() OVER (ORDER BY block, place, meaning) - 1 AS spot
+    FROM ({_CATEGORY_PLACES} UNION ALL
+          SELECT 3, meaning, 0, ln((1 + n) / (1 + df)) + 1 FROM frequencies
+          WHERE 1000 * df BETWEEN n AND 999 * n)),
+weighted AS (
+    SELECT source, row_id, spot,
+           sum(idf) / sqrt(sum(sum(idf) * sum(idf)) OVER (PARTITION BY source, row_id, block)) AS weight
+    FROM uses JOIN layout USING (block, meaning) GROUP BY source, row_id, block, spot)
+SELECT source, row_id, (SELECT count(*) FROM layout) AS width,
+       coalesce(list(spot ORDER BY spot) FILTER (spot IS NOT NULL), []) AS positions,
+       coalesce(list(weight ORDER BY spot) FILTER (spot IS NOT NULL), []) AS weights
+FROM claims LEFT JOIN weighted USING (source, row_id) GROUP BY source, row_id
+"""

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import small_table, together, work_folder
-from tabsmith.models.importance import BOOSTED, FOREST, feature_importances
+from tabsmith.cluster import output_folder, small_table, together
+from tabsmith.models.importance import BOOSTED, FOREST, INFORMATION, feature_importances
 from tabsmith.operators.cleaning import DropColumns
 from tabsmith.operators.imputation import fit_median_fill
 from tabsmith.operators.selection import (
@@ -59,7 +59,7 @@ def select_features_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame
         training_part(runs), SENSORS, SENSOR_TARGET, continuous_target=True
     )
     step, report = _judge_information(spark, information)
-    _store(step, runs)
+    _store(step, runs, INFORMATION)
     return report
 
 
@@ -73,7 +73,7 @@ def select_features_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = target.with_label(fill.apply(POLICE_REPORT_AS_NUMBER.apply(claims)))
     features = [*numbers, "police_report"]
     importances = feature_importances(rows, ID, features, target.class_count, FOREST)
-    return _judge_shares(importances, claims)
+    return _judge_shares(importances, claims, FOREST)
 
 
 def select_features_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def select_features_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = sensor_runs(spark, data_dir)
     training = Target(SENSOR_TARGET).with_label(training_part(runs))
     filled = fit_median_fill(training, SENSORS).apply(training)
-    return _judge_shares(feature_importances(filled, ID, SENSORS, 0, BOOSTED), runs)
+    return _judge_shares(feature_importances(filled, ID, SENSORS, 0, BOOSTED), runs, BOOSTED)
 
 
 def _judge_information(
@@ -97,9 +97,9 @@ def _judge_information(
     return step, small_table(spark, records, schema)
 
 
-def _judge_shares(importances: Mapping[str, float], rows: DataFrame) -> DataFrame:
+def _judge_shares(importances: Mapping[str, float], rows: DataFrame, method: str) -> DataFrame:
     step = discard_unimportant(importances, 0.0)
-    _store(step, rows)
+    _store(step, rows, method)
     records = (
         (name, importance, name not in step.columns) for name, importance in importances.items()
     )
@@ -108,7 +108,7 @@ def _judge_shares(importances: Mapping[str, float], rows: DataFrame) -> DataFram
     )
 
 
-def _store(step: DropColumns, rows: DataFrame) -> None:
-    folder = work_folder(rows.sparkSession, "selected-features")
+def _store(step: DropColumns, rows: DataFrame, method: str) -> None:
+    folder = output_folder(rows.sparkSession, f"selected-features/{method}")
     save_state(rows.sparkSession, step, f"{folder}/state")
     write_table(step.apply(rows), f"{folder}/rows")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.cluster import materialize, together, work_folder
+from tabsmith.cluster import materialize, output_folder, together
 from tabsmith.functions.sql import number
 from tabsmith.functions.vectors import first_highest
 from tabsmith.models.examples import FEATURES, Examples
@@ -48,7 +48,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of every body by TF-IDF, over the terms in 1% to 99% of the training tickets."""
     tickets = help_tickets(spark, data_dir)
     vocabulary = fit_vocabulary(training_part(tickets), ["body"], [(0.01, 0.99)])
-    save_state(spark, vocabulary, work_folder(spark, "vocabulary"))
+    save_state(spark, vocabulary, output_folder(spark, "vocabulary"))
     return vocabulary.weights(tickets, ID, "body")
 
 
@@ -58,7 +58,7 @@ def text_svd_features(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_part(tickets)
     vocabulary = fit_vocabulary(training, ["body"], [(0.05, 0.99)])
     step = TextVectors.of(vocabulary, "body").reduced(training)
-    save_state(spark, step, work_folder(spark, "text-components"))
+    save_state(spark, step, output_folder(spark, "text-components"))
     return step.with_array(tickets, "features").selectExpr(
         ID,
         f"{len(step.parents())} AS components",
