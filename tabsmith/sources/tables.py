@@ -76,6 +76,7 @@ class UpsertTable:
 
     A batch writes only its changes, and readers take each key's newest row. Every
     ``compact_every``-th batch writes the whole table instead, which bounds what a reader merges.
+    A filter on the keys named in ``partition_by`` reads only their folders.
     """
 
     def __init__(
@@ -85,11 +86,13 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_every: int = 16,
+        partition_by: Sequence[str] = (),
     ):
         self._reader = lambda *folders: spark.read.schema(schema).parquet(*folders)
         self._versions = Versions(spark, root)
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._partition_by = list(partition_by)
 
     def has_batch(self, number: int) -> bool:
         return number in self._versions.numbers()
@@ -99,7 +102,7 @@ class UpsertTable:
         if number % self._compact_every == 0:
             changes = self._newest([*self._batches(), changes])
         with self._versions.publish(number) as folder:
-            changes.write.parquet(folder)
+            changes.write.parquet(folder, partitionBy=self._partition_by or None)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""

@@ -13,6 +13,15 @@ from tabsmith.cluster import materialize
 from tabsmith.sources.tables import UpsertTable
 from tabsmith.sources.versions import Versions
 
+# RocksDB keeps the state on disk, and with a change log a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -36,10 +45,12 @@ class Inbox:
         """The stream of first deliveries.
 
         A copy may come at any time, so there is no watermark: the state holds one id per row, spread
-        evenly by that id. Long-running streams should use Spark's RocksDB state store.
+        evenly by that id and kept in RocksDB, off the heap.
         """
+        spark = _session_like(spark)
+        for setting, value in _STATE_SETTINGS.items():
+            spark.conf.set(setting, value)
         if self.state_partitions:
-            spark = _session_like(spark)
             spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(self.schema).parquet(self.folder).dropDuplicates([self.id_column])

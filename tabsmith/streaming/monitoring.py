@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.cluster import materialize
-from tabsmith.functions.sql import aggregate, literal
+from tabsmith.functions.sql import add_columns, aggregate, literal
 from tabsmith.functions.values import finite_number
 from tabsmith.models.metrics import CLASS_METRICS, TALLIES, class_tallies
 from tabsmith.operators.outliers import BlankOutliers
@@ -17,6 +17,8 @@ from tabsmith.sources.tables import UpsertTable
 from tabsmith.streaming.inbox import Inbox
 
 _SCORE_KEYS = ["run_id", "model", "scope", "fold"]
+_RUNS_PER_FOLDER = 2**16
+_RUN_GROUP = f"run_id DIV {_RUNS_PER_FOLDER}"
 
 
 def track_quality(
@@ -49,20 +51,23 @@ def track_fold_scores(
     """Keep a score per run, model and fold, and a 'total' over the folds; returns the scoreboard.
 
     Scores do not add up, but the tallies per class behind them do. So each row of the scoreboard
-    keeps its tallies, and a batch rescores only the rows that it touches.
+    keeps its tallies, and a batch rescores only the rows that it touches. The table is stored
+    by ranges of runs, so only those that the batch has are read.
     """
     schema = (
         f"run_id bigint, model string, scope string, fold int, row_count bigint, {metric} double,"
-        f" tallies array<struct<class:int,{','.join(f'{tally}:bigint' for tally in TALLIES)}>>"
+        f" tallies array<struct<class:int,{','.join(f'{tally}:bigint' for tally in TALLIES)}>>,"
+        " run_group bigint"
     )
-    scoreboard = UpsertTable(spark, f"{folder}/scoreboard", schema, _SCORE_KEYS)
+    keys = [*_SCORE_KEYS, "run_group"]
+    scoreboard = UpsertTable(spark, f"{folder}/scoreboard", schema, keys, partition_by=["run_group"])
 
     def changes_of(batch: DataFrame) -> DataFrame:
         return _rescored(scoreboard.read(), materialize(_tallies(batch, models)), metric)
 
     guesses = inbox.rows(spark).select("run_id", "fold", "actual", *models)
     inbox.upsert(guesses, scoreboard, folder, changes_of)
-    return scoreboard.read().drop("tallies")
+    return scoreboard.read().drop("tallies", "run_group")
 
 
 def _tallies(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
@@ -75,7 +80,9 @@ def _tallies(guesses: DataFrame, models: Sequence[str]) -> DataFrame:
 
 
 def _rescored(scoreboard: DataFrame, added: DataFrame, metric: str) -> DataFrame:
-    touched = scoreboard.join(added, _SCORE_KEYS, "semi")
+    [(least, most)] = added.selectExpr(f"min({_RUN_GROUP})", f"max({_RUN_GROUP})").collect()
+    nearby = scoreboard.where(F.col("run_group").between(least, most))
+    touched = nearby.join(added, _SCORE_KEYS, "semi")
     both = added.unionByName(touched.selectExpr(*_SCORE_KEYS, "inline(tallies)"))
     sums = {tally: f"sum({tally})" for tally in TALLIES}
     measures = {
@@ -83,4 +90,5 @@ def _rescored(scoreboard: DataFrame, added: DataFrame, metric: str) -> DataFrame
         metric: CLASS_METRICS[metric],
         "tallies": f"collect_list(struct(class, {', '.join(TALLIES)}))",
     }
-    return aggregate(aggregate(both, [*_SCORE_KEYS, "class"], **sums), _SCORE_KEYS, **measures)
+    scores = aggregate(aggregate(both, [*_SCORE_KEYS, "class"], **sums), _SCORE_KEYS, **measures)
+    return add_columns(scores, {"run_group": _RUN_GROUP})

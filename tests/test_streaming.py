@@ -31,6 +31,7 @@ def deliver(frame, tmp_path):
         for records in files[:-1]:
             frame(schema, records).coalesce(1).write.parquet(inbox.folder, mode="append")
         stream(inbox, str(tmp_path))
+        assert any((tmp_path / "progress" / "state").rglob("*.changelog"))
         for note in (tmp_path / "progress" / "commits").glob(f"*{len(files) - 2}*"):
             note.unlink()
         frame(schema, files[-1]).coalesce(1).write.parquet(inbox.folder, mode="append")
