@@ -27,6 +27,8 @@ from tabsmith.models.fitted import (
 from tabsmith.models.learners.base import WEIGHT, Learner, Settings, fit_estimator, log_uniform
 from tabsmith.operators.target import LABEL
 
+FOREST_TREES = 100
+SEARCHED_FOREST_TREES = range(64, 129, 4)
 # Every level is one pass over the rows and doubles the model.
 FOREST_DEPTH = 8
 SEARCHED_FOREST_DEPTHS = (5, 12)
@@ -65,7 +67,7 @@ class Forest(_Trees):
 
     def defaults(self) -> dict[str, Any]:
         return {
-            "trees": 100,
+            "trees": FOREST_TREES,
             "depth": FOREST_DEPTH,
             "row_share": 1.0,
             "min_leaf_rows": 1,
@@ -73,7 +75,7 @@ class Forest(_Trees):
         }
 
     def draw(self, random: Random) -> dict[str, Any]:
-        trees, depth = random.randrange(64, 129, 4), random.randint(*SEARCHED_FOREST_DEPTHS)
+        trees, depth = random.choice(SEARCHED_FOREST_TREES), random.randint(*SEARCHED_FOREST_DEPTHS)
         return {"trees": trees, "depth": depth} | super().draw(random)
 
     def _fit(self, examples: Examples, settings: Settings, held_out: int | None) -> Model:

@@ -111,7 +111,7 @@ def test_every_scoring_request_is_answered(spark, small_dir):
     found = local(uploads.score_all_uploads(spark, small_dir), "request_id")
     served = found[found.status == "scored"]
     assert found.run_no.equals(runs.run_no)
-    assert found.result_no.notna().equals(found.status == "scored")
+    assert served.row_count.sum() == found.row_count.sum()
     assert served.row_count.sum() > 0
     assert served.score.median() > 0.3
 
