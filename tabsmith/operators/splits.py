@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.errors import InvalidRequest
-from tabsmith.functions.sql import add_columns, aggregate, column, number, quoted
+from tabsmith.functions.sql import add_columns, aggregate, column, number, quoted, select_columns
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
 
@@ -37,11 +37,20 @@ def with_folds(
 ) -> DataFrame:
     """Add folds whose sizes differ by at most one, overall and within each class of ``stratify``.
 
-    Sorting by class and lot makes every class one stretch of row numbers, which are dealt in turn.
+    Only the class and the lot of the distinct ids are sorted, to cut each class into equal stretches of
+    lots. The rows themselves are then neither sorted nor shuffled. A class's longer stretches come first,
+    beginning at the fold where those of the class before it ended.
     """
-    order = [_lot(id_column, seed), column(id_column)]
-    dealt = with_row_number(rows, [column(stratify), *order] if stratify else order, "_turn")
-    return dealt.withColumn(name, (F.col("_turn") % folds).cast("int")).drop("_turn")
+    drawn, order = _with_lots(rows, id_column, stratify, seed), ["_stratum", "_lot"]
+    turns = with_row_number(drawn.select(order), order, "turn")
+    classes = aggregate(turns, ["_stratum"], start="min(turn)", size="count(*)")
+    start = f"start + part * (size DIV {folds}) + least(part, size % {folds})"
+    starts = add_columns(classes, {"starts": f"transform(sequence(0, {folds - 1}), part -> {start})"})
+    firsts = Lookup.of(starts, ["_stratum"]).join(turns).where("array_contains(starts, turn)")
+    cuts = aggregate(firsts, ["_stratum"], _start="min(turn)", _cuts="collect_list(_lot)")
+    fold = f"CAST((_start + size(filter(_cuts, cut -> cut <= _lot)) - 1) % {folds} AS INT)"
+    dealt = Lookup.of(cuts, ["_stratum"]).join(drawn).withColumn(name, F.expr(fold))
+    return select_columns(dealt, list(dict.fromkeys([*rows.columns, name])))
 
 
 def with_hashed_folds(
@@ -63,9 +72,7 @@ def with_test_flag(
         raise InvalidRequest(f"the test fraction must be at least 0 and below 1, not {fraction}")
     if not fraction:
         return rows.withColumn("is_test", F.lit(False))
-    # In an array, a missing class joins like any other.
-    stratum = F.array(column(stratify) if stratify else F.lit(0))
-    drawn = rows.withColumns({"_stratum": stratum, "_lot": _lot(id_column, seed)})
+    drawn = _with_lots(rows, id_column, stratify, seed)
     limited = _last_lots(drawn.select("_stratum", "_lot"), fraction).join(drawn)
     return limited.selectExpr(
         *map(quoted, rows.columns), "coalesce(_lot <= _last, FALSE) AS is_test"
@@ -76,6 +83,12 @@ def _lot(id_column: str, seed: int) -> Column:
     return F.xxhash64(column(id_column), F.lit(seed))
 
 
+def _with_lots(rows: DataFrame, id_column: str, stratify: str | None, seed: int) -> DataFrame:
+    # In an array, a missing class joins like any other.
+    stratum = F.array(column(stratify) if stratify else F.lit(0))
+    return rows.withColumns({"_stratum": stratum, "_lot": _lot(id_column, seed)})
+
+
 def _last_lots(lots: DataFrame, fraction: float) -> Lookup:
     """Each class's ``_last`` lot among its lowest ``fraction``.
 
