@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabsmith.errors import InvalidRequest, TooLarge
+from tabsmith.sources.files import OwnFolders
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +26,7 @@ Result = TypeVar("Result")
 PARALLEL_ACTIONS = 12
 # The session setting for the folder under which the ready-made jobs keep what they write.
 OUTPUT_SETTING = "spark.tabsmith.outputDir"
+_SCOPE_PROPERTY = "tabsmith.workFolder"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -58,7 +61,22 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/tabsmith/{label}-{uuid.uuid4().hex[:12]}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    parent = scope or f"{shared_root(spark).rstrip('/')}/tabsmith"
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Put the block's work folders, also those of its :func:`concurrently` calls, in one that ends with it."""
+    context, folders = spark.sparkContext, OwnFolders(spark, work_folder(spark, "temporary"))
+    outer, own = context.getLocalProperty(_SCOPE_PROPERTY), folders.new("work")
+    context.setLocalProperty(_SCOPE_PROPERTY, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folders.discard(own)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from tabsmith.cluster import collect_at_most, shared_root, work_folder
+from tabsmith.cluster import collect_at_most, concurrently, shared_root, temporary_work, work_folder
 from tabsmith.errors import NothingSaved, SchemaMismatch, TooLarge, UnreadableInput
 from tabsmith.operators.text_vectors import TextVectors
 from tabsmith.sources.delimited import load_delimited, read_delimited
-from tabsmith.sources.files import OwnFolders
+from tabsmith.sources.files import OwnFolders, exists
 from tabsmith.sources.state import load_state, save_state
-from tabsmith.sources.tables import UpsertTable, read_report, read_table, write_report, write_table
+from tabsmith.sources.tables import UpsertTable, read_report, read_table, staged, write_report, write_table
 from tabsmith.sources.versions import Versions
 from tabsmith.stats.categories import Codebook
 
@@ -132,6 +132,17 @@ def test_only_own_folders_are_discarded(spark, tmp_path):
     assert not own.exists()
 
 
+def test_temporary_work_takes_only_its_own_tables_with_it(spark):
+    def stage(label):
+        return staged(spark.range(1, numPartitions=1), label).inputFiles()[0]
+
+    before = stage("before")
+    with temporary_work(spark):
+        inside = concurrently(stage, ["first", "second"])
+    found = [exists(spark, path) for path in (before, *inside, stage("after"))]
+    assert found == [True, False, False, True]
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(shared_root(spark))
     assert work_folder(spark, "x") != work_folder(spark, "x")
