@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,6 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tabsmith.llm.batches import Columns, map_texts
-from tabsmith.stats.arrays import chunks
 
 SHINGLE_SEED = 42
 
@@ -25,13 +24,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     shingle has is one shingle; without words its fingerprint is 0.
     """
     words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    digests = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
-    hashes = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, 8)
-    votes = np.zeros(64, np.int64)
-    for part in chunks(hashes, _HASHES_AT_ONCE):
-        votes += np.unpackbits(part).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)))
+    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
+    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(SHINGLE_SEED))
+    votes, count = np.zeros(64, np.int64), 0
+    while part := b"".join(islice(hashes, _HASHES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(part, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        count += len(bits)
+    return int.from_bytes(np.packbits(2 * votes > count))
 
 
 def fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
