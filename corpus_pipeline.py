@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import work_folder
+from tabsmith.cluster import temporary_work, work_folder
 from tabsmith.llm.decontamination.leaks import drop_leaks
 from tabsmith.llm.queries import BYTE_RANKS, dedup_corpus_lines, documents, tokenizer_file
 from tabsmith.llm.simhash.groups import drop_near_duplicates
@@ -72,12 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. A stage's table is removed once the next is written."""
+    """Apply all stages to the table ``documents``. Only the last stage's files stay on storage."""
     folders = OwnFolders(spark, work_folder(spark, "corpus-pipeline"))
     docs, earlier = documents(spark, sf_dir), ""
     for name, stage in STAGES:
         folder = folders.new(name)
-        docs = write_parquet(stage(spark, docs, sf_dir), folder)
+        with temporary_work(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), folder)
         folders.discard(earlier)
         earlier = folder
     return docs
