@@ -24,7 +24,7 @@ class TextEncoder:
     and come several times faster.
     """
 
-    def __init__(self, tokenizer_file: str, by_word: bool = False, cache_bytes: int = 48 * 2**20):
+    def __init__(self, tokenizer_file: str, by_word: bool = False, cache_bytes: int = 64 * 2**20):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -52,7 +52,10 @@ class TextEncoder:
             # Frequent words are met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        places = as_numpy(pc.index_in(words, self._words).fill_null(-1)).copy()
+        # Asked this way round, the hash table is built over the slice's words and not over the whole cache.
+        wanted = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[as_numpy(wanted.drop_null())] = np.flatnonzero(as_numpy(wanted.is_valid()))
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         encoded = map(self._encode_words, chunks(unseen.to_pylist(), _WORDS_PER_CALL))
