@@ -1,5 +1,5 @@
 """Ready-made jobs over the service's tables. Each takes a session and the folder that holds them.
 
-Whatever a job writes goes to a new folder under the session's ``spark.checkpoint.dir``. Beside most
+Whatever a job writes goes to its own folder under the session's ``spark.tabsmith.outputDir``. Beside most
 modules stands a ``*_sql`` one that states the same results in DuckDB's SQL, for the tests.
 """
