@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.llm.batches import Columns, map_slices
+from tabsmith.llm.batches import Columns, map_partitions, slices
 from tabsmith.llm.sequences import Words, as_numpy, owners, translated
 
 FOLDS = 5
@@ -30,6 +30,8 @@ _STEM_LENGTHS = range(3, 9)
 _WORD_END = " "
 _LEAST_TOXIC_TEXTS = 2
 _MOST_USES_PER_TEXT = 5
+# Every word makes several terms, so they are counted in smaller slices than usual.
+_COUNTED_BYTES = 2**20
 _EDGE_MARKS = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…–—"
 _LOOK_ALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
@@ -88,10 +90,13 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     def grade(of: Column) -> Column:
         return sum((of >= least).cast("int") for least in GRADE_RATIOS)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(_count_terms, slices(batches, "text", _COUNTED_BYTES))
+
     schema = "term string, label int, fold int, uses bigint, texts bigint"
     ratios = F.array(*map(ratio, range(FOLDS + 1))).alias("ratios")
     listed = (
-        map_slices(examples, _count_terms, schema)
+        map_partitions(examples, count, schema)
         .groupBy("term")
         .agg(ratios)
         .where(F.array_max("ratios") >= GRADE_RATIOS[0])
