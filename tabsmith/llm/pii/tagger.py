@@ -57,7 +57,8 @@ class Tagger:
         labels = self._decode(words)
         for row in np.unique(owners(words.offsets)[labels != _OUTSIDE]).tolist():
             own = labels[words.offsets[row] : words.offsets[row + 1]]
-            yield row, list(self._runs(texts[row].as_py(), own))
+            if spans := list(self._runs(texts[row].as_py(), own)):
+                yield row, spans
 
     def _decode(self, words: Words) -> np.ndarray:
         forms, codes = word_forms(words, self.cues)

@@ -9,6 +9,7 @@ from itertools import pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from tabsmith.llm import queries
 from tabsmith.llm.pii.crf import expectations, viterbi
 from tabsmith.llm.pii.detect import find_personal_data, mask_personal_data
 from tabsmith.llm.pii.patterns import pattern_spans
-from tabsmith.llm.pii.tagger import fit_tagger
+from tabsmith.llm.pii.tagger import Tagger, fit_tagger
 from tabsmith.sources.state import load_state, save_state
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, bag, prose
 
@@ -116,6 +117,11 @@ def test_the_tagger_adds_to_the_pattern_spans(labelled, tagger, corpus):
     assert mask_personal_data(docs, tagger).first().text == "é [PHONE], ka [PHONE], [EMAIL] ka Dr. [PERSON], lo"
 
 
+def test_marks_alone_make_no_span():
+    tags_every_word = Tagger(["any"], [], ["word"], np.array([[[0, 0], [0, 1], [0, 0]]]), np.zeros((2, 2)))
+    assert list(tags_every_word.spans(pa.array(["!?", "", '"é x",']))) == [(2, [("any", 1, 4, "model")])]
+
+
 def test_odd_rows_hold_nothing(tagger, odd_docs, no_docs):
     found = find_personal_data(odd_docs, tagger).selectExpr("doc_id", "size(spans)")
     assert bag(found) == bag((key, 0) for key, _ in ODD_TEXTS)

@@ -42,6 +42,7 @@ def test_features_are_shares_of_the_words():
         "grade_3_count": 1,
     }
     assert not rows[1:3].any()
+    assert not text_features(pa.array(["", " "]), np.array([0, 0]), Lexicon([], [])).any()
 
 
 def test_a_saved_model_sees_through_case_and_look_alikes(spark, model, corpus, tmp_path):
