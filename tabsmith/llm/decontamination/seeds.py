@@ -47,9 +47,11 @@ def rare_seeds(
     """The ``gram`` and ``piece`` of every seed of distinct pieces.
 
     An n-gram's chance is the product of its words' shares of the whole corpus. Its own count would not
-    do: an item that leaked a million times would lose all its seeds. An n-gram that more than
-    ``max_pieces`` pieces share is their template, and seeds nothing. Of the others, those of at most
+    do: an item that leaked a million times would lose all its seeds. The n-grams of at most
     ``max_chance`` are seeds, and so is each piece's rarer half. Every piece keeps at least one.
+
+    An n-gram that more than ``max_pieces`` pieces share is their template. It seeds only the pieces that
+    are mostly template, such as variants of one question, and only if it is of at most ``max_chance``.
     """
     words = pieces.select("piece", F.posexplode("words").alias("place", "word"), "grams")
     words = words.withColumn("gram", F.get("grams", F.col("place"))).drop("grams")
@@ -62,8 +64,9 @@ def rare_seeds(
     own = F.col("count").isNull()
     rank = F.percent_rank().over(in_piece.orderBy(own.desc(), F.desc("surprise"), "gram"))
     ranked = Lookup.of(templates, ["gram"]).join(grams).withColumn("rank", rank)
-    rare = (F.col("surprise") >= -math.log(max_chance)) | (F.col("rank") <= 0.5)
-    return materialize(ranked.where((own & rare) | (F.col("rank") == 0)).select("gram", "piece"))
+    unlikely, in_first_half = F.col("surprise") >= -math.log(max_chance), F.col("rank") <= 0.5
+    seeding = F.when(own, unlikely | in_first_half).otherwise(unlikely & in_first_half)
+    return materialize(ranked.where(seeding | (F.col("rank") == 0)).select("gram", "piece"))
 
 
 def _surprises(words: DataFrame, texts: DataFrame) -> Lookup:

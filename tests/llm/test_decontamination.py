@@ -74,6 +74,16 @@ def test_edited_and_frequent_copies_are_found_but_no_templates(frame, corpus):
     assert found[2].score == 30 * MATCH + 9 * MISMATCH
 
 
+@pytest.mark.parametrize("variants", [3, 40])
+def test_a_new_variant_is_found_however_many_the_benchmark_has(frame, corpus, variants):
+    def variant(number: int) -> str:
+        return f"{prose(1, 20)} {number} {prose(2, 20)}"
+
+    docs = corpus([f"{prose(3, 50)} {variant(999)}", prose(4, 5_000)])
+    found = find_leaks(docs, frame(ITEMS, [(number, variant(number)) for number in range(variants)]))
+    assert bag(found.select("doc_id", "item_id")) == bag((0, number) for number in range(variants))
+
+
 def test_odd_rows_and_a_benchmark_too_large_to_broadcast(frame, odd_docs, without_broadcasts):
     items = [(1, None), (2, ""), (3, "A row"), (None, "a row that is delivered twice")]
     items += [(4, LONG_TEXT[-200:])] * 2 + [(5, "A row that has no id at all.")]
