@@ -82,8 +82,8 @@ def fit_toxicity(
     """Learn from at most ``max_examples_per_label`` documents of each label, weighted back to all.
 
     Null labels and labels of absent documents are ignored. Copies count once, as toxic if any label says
-    so. Calibration uses two folds that the trees never see, unless that leaves either side hardly any
-    example of a label; then both use all rows.
+    so, and an id with several texts counts with the least of them. Calibration uses two folds that the
+    trees never see, unless that leaves either side hardly any example of a label; then both use all rows.
     """
     examples, labelled = _draw_examples(
         ids_and_texts(docs, id_column, text_column),
@@ -129,7 +129,8 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[Dat
     counts = dict(known.groupBy("label").count().collect())
 
     chosen = Lookup.of(bounded_sample(known, "label", "doc_id", limit), ["doc_id"])
-    distinct = chosen.join(texts, "inner").groupBy("text").agg(toxic)
+    drawn = chosen.join(texts, "inner").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    distinct = drawn.groupBy("text").agg(toxic)
     fold = F.pmod("text_hash", F.lit(FOLDS)).cast("int")
     examples = distinct.withColumn("text_hash", F.xxhash64("text")).withColumns(
         {"fold": fold, "calibrates": fold.isin(*_CALIBRATION_FOLDS)}

@@ -75,6 +75,15 @@ def test_a_handful_of_odd_examples_still_gives_a_model(frame, odd_docs):
     assert all(0 <= row.score <= 1 for row in fitted.score(odd_docs).collect())
 
 
+def test_an_id_with_many_texts_is_one_example(frame):
+    texts = [(seed, insulting(seed) if seed < 20 else prose(seed, 60)) for seed in range(60)]
+    texts += [(0, f"{insulting(seed)} weather") for seed in range(100, 300)]
+    labels = frame(LABELS, [(seed, int(seed < 20)) for seed in range(60)])
+    terms = fit_toxicity(frame("doc_id bigint, text string", texts), labels, trees=1).lexicon.terms
+    assert "blarf " in terms
+    assert "weather " not in terms
+
+
 def test_the_job_is_accurate_and_calibrated_on_held_out_documents(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     checked = scored.join(table(spark, large_dir, "labels"), "doc_id")
