@@ -39,7 +39,8 @@ def find_personal_data(
 def mask_personal_data(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -> DataFrame:
     """The rows with each span replaced by its kind, as in ``[EMAIL]``; a null text stays null.
 
-    Spans that overlap become one mask, named after the first.
+    Spans that overlap become one mask, named after the first. That includes tagged spans which overlap a
+    pattern's, so a secret is hidden whole even if a part of it looks like an address.
     """
     shared = share(docs.sparkSession, tagger)
 
@@ -47,19 +48,25 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger, *, text_column: str = "t
     def mask(texts: pa.Array) -> pa.Array:
         masked = []
         for part in slices([pa.record_batch({"text": texts})], "text"):
-            masked += map(_masked, part["text"].to_pylist(), _all_spans(part["text"], shared.value))
+            spans = _matched_spans(part["text"])
+            for row, tagged in shared.value.spans(part["text"]):
+                spans[row] += tagged
+            masked += map(_masked, part["text"].to_pylist(), spans)
         return pa.array(masked, pa.string())
 
     present = column(text_column).isNotNull()
     return docs.withColumn(text_column, F.when(present, mask(text_or_empty(text_column))))
 
 
-def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
+def _matched_spans(texts: pa.Array) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(as_numpy(pc.match_substring_regex(texts, ANY_PATTERN_NEEDS))):
         spans[row] += pattern_spans(texts[row].as_py())
+    return spans
 
-    kinds = [*PATTERN_KINDS, *tagger.kinds]
+
+def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
+    spans, kinds = _matched_spans(texts), [*PATTERN_KINDS, *tagger.kinds]
     for row, tagged in tagger.spans(texts):
         taken = np.zeros(tagged[-1].end, bool)
         for span in spans[row]:

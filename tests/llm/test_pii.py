@@ -26,6 +26,7 @@ from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, bag, prose
 LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 PLAIN_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 PLAIN_IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+TAGS_EVERY_WORD = Tagger(["any"], [], ["word"], np.array([[[0, 0], [0, 1], [0, 0]]]), np.zeros((2, 2)))
 
 
 def example(seed: int, words_before: int = 5):
@@ -118,8 +119,11 @@ def test_the_tagger_adds_to_the_pattern_spans(labelled, tagger, corpus):
 
 
 def test_marks_alone_make_no_span():
-    tags_every_word = Tagger(["any"], [], ["word"], np.array([[[0, 0], [0, 1], [0, 0]]]), np.zeros((2, 2)))
-    assert list(tags_every_word.spans(pa.array(["!?", "", '"é x",']))) == [(2, [("any", 1, 4, "model")])]
+    assert list(TAGS_EVERY_WORD.spans(pa.array(["!?", "", '"é x",']))) == [(2, [("any", 1, 4, "model")])]
+
+
+def test_a_tagged_span_is_masked_whole_where_a_pattern_matches_part_of_it(corpus):
+    assert mask_personal_data(corpus(["kalo:mi!ren@db.example."]), TAGS_EVERY_WORD).first().text == "[ANY]."
 
 
 def test_odd_rows_hold_nothing(tagger, odd_docs, no_docs):
