@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,11 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import work_folder
+from tabsmith.cluster import temporary_work, work_folder
 from tabsmith.functions.sql import add_columns, constant, number, total
 from tabsmith.functions.vectors import softmax_share
 from tabsmith.models.examples import FEATURES, feature_vector
-from tabsmith.sources.files import OwnFolders
+from tabsmith.sources.files import create_text
 
 # The columns that Spark ML models write; ``score`` removes them again.
 ML_PREDICTION = "_ml_prediction"
@@ -110,25 +111,32 @@ class BoostedModel(TreeModel):
         others only at the learning rate, that would undercount the strongest features.
         """
         spark = SparkSession.active()
-        folders = OwnFolders(spark, work_folder(spark, "boosted-trees"))
-        self.model.save(folder := folders.new("model"))
-        # A node's first statistic is the weight of its rows.
-        splits = spark.read.parquet(f"{folder}/data").where("nodeData.leftChild >= 0").selectExpr(
-            "treeID", "nodeData.split.featureIndex", "nodeData.gain * nodeData.impurityStats[0]"
-        )
         decrease, weights = np.zeros(width), self.model.treeWeights
-        for tree, feature, gain in splits.collect():
-            decrease[feature] += weights[tree] * gain
-        folders.discard(folder)
+        with temporary_work(spark):
+            self.model.save(folder := work_folder(spark, "trees"))
+            # A node's first statistic is the weight of its rows.
+            splits = spark.read.parquet(f"{folder}/data").where("nodeData.leftChild >= 0").selectExpr(
+                "treeID", "nodeData.split.featureIndex", "nodeData.gain * nodeData.impurityStats[0]"
+            )
+            for tree, feature, gain in splits.collect():
+                decrease[feature] += weights[tree] * gain
         return (decrease / (decrease.sum() or 1.0)).tolist()
 
     def first_trees(self, count: int) -> BoostedModel:
-        """The model cut short; only the JVM side has a constructor for this."""
-        whole = self.model._java_obj
-        constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
-        shorter = constructor(self.model.uid, trees, weights, self.model.numFeatures)
-        return BoostedModel(self.model._copyValues(type(self.model)(shorter)))
+        """The model cut short, by leaving the later trees out of its saved tables."""
+        if count >= self.tree_count():
+            return self
+        spark = SparkSession.active()
+        with temporary_work(spark):
+            whole, shorter = work_folder(spark, "trees"), work_folder(spark, "first-trees")
+            self.model.save(whole)
+            for table in ("data", "treesMetadata"):
+                # The first column of both is the tree's number.
+                saved = spark.read.parquet(f"{whole}/{table}")
+                saved.where(saved[0] < count).write.parquet(f"{shorter}/{table}")
+            described = json.loads(spark.read.text(f"{whole}/metadata").first().value)
+            create_text(spark, f"{shorter}/metadata/part-00000", json.dumps(described | {"numTrees": count}))
+            return BoostedModel(type(self.model).load(shorter))
 
 
 @dataclass(frozen=True)

@@ -100,6 +100,15 @@ def test_early_stopping_cuts_a_model_to_its_best_trees(spark, tmp_path):
     assert outputs(load_state(spark, str(tmp_path)), examples) == approx(outputs(model, examples))
 
 
+def test_a_model_cut_short_equals_one_grown_to_that_size(spark):
+    examples = make_examples(spark, "IF(a + noise > b, 1, 0)", 2)
+    small, large = (GBC.fit(examples, {"trees": trees, "early_stopping": False}) for trees in (2, 5))
+    cut = large.first_trees(2)
+    assert (cut.tree_count(), large.tree_count()) == (2, 5)
+    assert outputs(cut, examples) == approx(outputs(small, examples))
+    assert cut.importances(2) == approx(small.importances(2))
+
+
 def test_logistic_on_counts_equals_logistic_on_rows(spark, monkeypatch):
     rows = spark.range(300).selectExpr(
         "id", "id % 3 AS _label", "IF(id % 5 = 0, 1, id % 3) AS a", "id % 2 AS b"
