@@ -5,6 +5,9 @@ lies in a window centred on the query's own projection, and is verified once it
 Widening the windows searches a larger radius with the same arrays, which is called virtual rehashing. A
 search ends when k verified vectors lie within its radius.
 
+An array is cut into pages of equally many entries, and a window takes in every page that it touches. That
+loses no collision, and counting reads one byte per vector and array.
+
 Inner products become distances by one more coordinate that gives all vectors the same length (Neyshabur
 and Srebro, 2015).
 """
@@ -14,14 +17,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from statistics import NormalDist
 
 import numpy as np
 
 from tabsmith.errors import InvalidRequest
+from tabsmith.stats.arrays import chunks
 
 # Above the rounding error of a distance, so that exact copies collide.
 _LEAST_RADIUS = 1e-6
+_PAGES = 256
+# So many arrays are compared at a time, which keeps the work in the processor's cache.
+_ARRAYS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -42,7 +50,7 @@ class Hashing:
         if self.projections < 1 or self.growth <= 1 or not 0 < self.miss_rate < 1:
             raise InvalidRequest(f"{self} cannot end a search")
 
-    @property
+    @cached_property
     def threshold(self) -> int:
         """The collisions that make a vector a candidate."""
         chance = math.erf(self.reach / math.sqrt(2))
@@ -59,7 +67,7 @@ class Hashing:
 
 
 class CollisionIndex:
-    """The sorted projections of non-zero, finite vectors, and each vector's rank in each of them."""
+    """The sorted projections of non-zero, finite vectors, and each vector's page in each of them."""
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing):
         self._vectors = vectors
@@ -71,11 +79,10 @@ class CollisionIndex:
 
         self._directions = hashing.directions(self._points.shape[1])
         projected = self._directions @ self._points.T
-        self._rank_type = np.min_scalar_type(len(vectors))
-        self._order = np.argsort(projected, axis=1).astype(self._rank_type)
+        self._order = np.argsort(projected, axis=1).astype(np.min_scalar_type(len(vectors)))
         self._sorted = np.take_along_axis(projected, self._order, axis=1)
-        self._ranks = np.empty_like(self._order)
-        np.put_along_axis(self._ranks, self._order, np.arange(len(vectors)), axis=1)
+        self._pages = np.empty(projected.shape, np.uint8)
+        np.put_along_axis(self._pages, self._order, self._page_at(np.arange(len(vectors))), axis=1)
 
     def search(
         self, queries: np.ndarray, own_rows: np.ndarray, k: int
@@ -92,14 +99,14 @@ class CollisionIndex:
         active = list(range(len(queries)))
         while active:
             reach = self._hashing.reach * radii[active, None]
-            lows, highs = (self._places(centres[active] + side * reach) for side in (-1, 1))
+            lows, highs = (self._page_at(self._places(centres[active] + side * reach)) for side in (-1, 1))
             searching, active = active, []
             for query, low, high in zip(searching, lows, highs):
                 rows = self._colliding(low, high)
                 rows = rows[rows != own_rows[query]]
                 # Unlike a BLAS product, this gives equal vectors bit-equal scores.
-                scores = np.einsum("ij,j->i", self._vectors[rows], queries[query])
-                best = np.argsort(-scores, kind="stable")[:k]
+                scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), queries[query])
+                best = _highest(scores, k)
                 bound = self._kth_distance(rows[best], units[query], k)
                 if bound <= radii[query]:
                     yield query, rows[best], scores[best]
@@ -108,15 +115,21 @@ class CollisionIndex:
                     active.append(query)
 
     def _colliding(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """The rows that enough windows hold. An unsigned rank below its window wraps around."""
-        inside = self._ranks - low[:, None] < (high - low)[:, None]
-        counts = inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
+        """The rows that enough windows hold. An unsigned page below its window wraps around."""
+        counts = np.zeros(len(self._vectors), np.min_scalar_type(len(self._pages)))
+        by_array = self._pages, low[:, None], (high - low)[:, None]
+        for pages, first, width in zip(*(chunks(values, _ARRAYS_AT_ONCE) for values in by_array)):
+            counts += (pages - first <= width).view(np.uint8).sum(axis=0, dtype=counts.dtype)
         return np.flatnonzero(counts >= self._hashing.threshold)
 
+    def _page_at(self, places: np.ndarray) -> np.ndarray:
+        """The pages of places in a sorted array, the place after its end included."""
+        return (places * _PAGES // (len(self._vectors) + 1)).astype(np.uint8)
+
     def _places(self, values: np.ndarray) -> np.ndarray:
         """Where each query's value (row) falls in each sorted array (column)."""
         places = [np.searchsorted(array, value) for array, value in zip(self._sorted, values.T)]
-        return np.column_stack(places).astype(self._rank_type)
+        return np.column_stack(places)
 
     def _first_radii(
         self, units: np.ndarray, centres: np.ndarray, own_rows: np.ndarray, k: int
@@ -136,3 +149,11 @@ class CollisionIndex:
             return math.inf
         cosine = np.partition(self._points[rows] @ unit, -k)[-k]
         return math.sqrt(max(2 - 2 * cosine, 0)) + _LEAST_RADIUS
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the ``k`` highest scores in order, the earlier first on ties."""
+    least = -np.partition(-scores, k - 1)[k - 1] if len(scores) > k else -math.inf
+    # A product that overflowed may be NaN. It passes this test and is sorted last.
+    high = np.flatnonzero(~(scores < least))
+    return high[np.argsort(-scores[high], kind="stable")[:k]]
