@@ -1,9 +1,9 @@
 """Grouping documents whose fingerprints are joined by chains of small Hamming distances.
 
-Equal fingerprints are searched once. To split the search without losing a link, the bits are cut into one
-band more than may differ: linked fingerprints agree on some band, and so meet in the cell that its value
-hashes to. A cell is searched with a Gray-order tree and returns a spanning forest, never its pairs. A cell
-that is too large is cut into slices, and every two slices meet in a task of their own.
+Equal fingerprints are searched once. Linked fingerprints agree on all bits of some route (see ``routes``),
+and so meet in the cell that those bits hash to. A cell is searched with a Gray-order tree and returns a
+spanning forest, never its pairs. A cell that is too large is cut into slices, and every two slices meet in
+a task of their own.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from tabsmith.llm.corpus import ids_and_texts, once_per_id, text_or_empty, witho
 from tabsmith.llm.simhash.components import connected_components, with_least
 from tabsmith.llm.simhash.fingerprints import fingerprints
 from tabsmith.llm.simhash.gray_tree import GrayTree
+from tabsmith.llm.simhash.routes import BITS, cheapest_equal_bands, mask_first, reordered, route_masks
 from tabsmith.sources.tables import staged
 from tabsmith.stats.lookup import Lookup
 
-_BITS = 64
-_CELL = ["band", "cell"]
+_CELL = ["mask", "cell"]
 _TILE = [*_CELL, "first_slice", "second_slice"]
 
 
@@ -72,16 +72,21 @@ def drop_near_duplicates(
     return without_ids(distinct, id_column, groups.where("doc_id != component_id"))
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, max_distance: int, cell_rows: int, equal_bands: int | None = None
+) -> DataFrame:
     """Add ``component_id`` to the distinct rows of ``doc_id`` and ``fingerprint``.
 
-    A task holds about twice ``cell_rows`` fingerprints at most; the result does not depend on it.
+    A task holds about twice ``cell_rows`` fingerprints at most, and ``equal_bands`` is by default chosen
+    by their number. The result depends on neither.
     """
-    if not 0 <= max_distance < _BITS:
-        raise InvalidRequest(f"the distance must be 0 to {_BITS - 1} bits")
+    if not 0 <= max_distance < BITS:
+        raise InvalidRequest(f"the distance must be 0 to {BITS - 1} bits")
     prints = staged(prints.distinct(), "fingerprints")
     distinct = staged(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    roots = connected_components(_forests(distinct, max_distance, cell_rows))
+    count = distinct.count()
+    masks = route_masks(max_distance, equal_bands or cheapest_equal_bands(count, max_distance))
+    roots = connected_components(_forests(distinct, count, masks, max_distance, cell_rows))
 
     members = prints.selectExpr("*", "fingerprint AS known_root", "true AS is_document")
     pointers = roots.selectExpr("node AS fingerprint", "root AS known_root")
@@ -92,25 +97,25 @@ def group_fingerprints(prints: DataFrame, max_distance: int, cell_rows: int) ->
     return labelled.select("doc_id", "fingerprint", "component_id")
 
 
-def _forests(distinct: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+def _forests(
+    distinct: DataFrame, count: int, masks: np.ndarray, max_distance: int, cell_rows: int
+) -> DataFrame:
     """Edges that connect exactly the fingerprints that links connect."""
-    bands, tasks = max_distance + 1, shuffle_tasks(distinct.sparkSession)
-    width = _BITS // bands
 
     def search(tile: pa.Table) -> pa.Table:
-        # With its band rotated to the front, the tree's upper levels part the values of that band.
-        turn = tile["band"][0].as_py() * width
-        tree = GrayTree.of(_rotated(tile["fingerprint"].to_numpy().view(np.uint64), turn))
-        leaders = tree.leaders(max_distance, equal_bits=(2**width - 1) << (_BITS - width))
-        codes = _rotated(tree.codes, -turn).view(np.int64)
+        # With the route's bits in front, the tree's upper levels part the groups that share a cell.
+        mask, codes = (tile[name].to_numpy().view(np.uint64) for name in ("mask", "fingerprint"))
+        places = mask_first(int(mask[0]))
+        tree = GrayTree.of(reordered(codes, places))
+        leaders = tree.leaders(max_distance, equal_bits=reordered(mask[:1], places).item())
+        codes = reordered(tree.codes, np.argsort(places)).view(np.int64)
         led = leaders != np.arange(len(leaders))
         return pa.table({"member": codes[led], "leader": codes[leaders[led]]})
 
-    cells = max(math.ceil(2 * distinct.count() / cell_rows), tasks)
-    value = f"shiftrightunsigned(shiftleft(fingerprint, band * {width}), {_BITS - width})"
-    entries = distinct.selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
-        "*", f"pmod(xxhash64({value}), {cells}) AS cell"
-    )
+    tasks = shuffle_tasks(distinct.sparkSession)
+    cells = max(math.ceil(2 * count / cell_rows), tasks)
+    routed = distinct.withColumn("mask", F.explode(F.lit(masks.view(np.int64).tolist()).cast("array<bigint>")))
+    entries = routed.selectExpr("*", f"pmod(xxhash64(fingerprint & mask), {cells}) AS cell")
     tiles = _tiled(entries, cell_rows).repartition(tasks, *_TILE)
     return tiles.groupBy(*_TILE).applyInArrow(search, "member bigint, leader bigint")
 
@@ -126,7 +131,3 @@ def _tiled(entries: DataFrame, cell_rows: int) -> DataFrame:
     )
     pair = "least(own, other) AS first_slice", "greatest(own, other) AS second_slice"
     return dealt.selectExpr("fingerprint", *_CELL, *pair)
-
-
-def _rotated(codes: np.ndarray, left: int) -> np.ndarray:
-    return (codes << (left % _BITS)) | (codes >> (-left % _BITS))

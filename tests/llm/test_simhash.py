@@ -15,6 +15,7 @@ from tabsmith.llm.simhash.components import connected_components
 from tabsmith.llm.simhash.fingerprints import fingerprint
 from tabsmith.llm.simhash.gray_tree import GrayTree, gray_rank
 from tabsmith.llm.simhash.groups import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from tabsmith.llm.simhash.routes import cheapest_equal_bands, mask_first, reordered, route_masks
 from tests.llm.corpora import ODD_ROWS, bag
 
 
@@ -83,10 +84,31 @@ def test_components_of_a_chain_and_a_hub(frame):
     assert bag(connected_components(frame("one bigint, other bigint", links))) == bag(expected.items())
 
 
-def test_sliced_cells_lose_no_link(frame):
+@given(st.sets(st.integers(0, 63), max_size=6), st.integers(1, 3))
+def test_some_route_avoids_all_differing_bits(flipped, equal_bands):
+    difference = sum(1 << bit for bit in flipped)
+    assert any(mask & difference == 0 for mask in route_masks(len(flipped), equal_bands).tolist())
+
+
+def test_larger_corpora_take_more_routes():
+    assert [cheapest_equal_bands(count, 3) for count in (0, 10**6, 10**9, 10**11)] == [1, 1, 2, 3]
+    assert cheapest_equal_bands(10**11, 0) == cheapest_equal_bands(10**11, 63) == 1
+
+
+@given(st.integers(0, 2**64 - 1))
+def test_the_bits_of_a_mask_move_to_the_front_and_back(mask):
+    places = mask_first(mask)
+    moved = reordered(np.array([mask], np.uint64), places)
+    assert moved.item() == 2**64 - 2 ** (64 - mask.bit_count())
+    assert reordered(moved, np.argsort(places)).item() == mask
+
+
+@pytest.mark.parametrize(("cell_rows", "equal_bands"), [(4, None), (50, 3)])
+def test_sliced_cells_lose_no_link(frame, cell_rows, equal_bands):
     codes = wandering_codes(400) + [7] * 200
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
-    groups = group_fingerprints(frame("doc_id bigint, fingerprint bigint", enumerate(signed)), 3, cell_rows=4)
+    prints = frame("doc_id bigint, fingerprint bigint", enumerate(signed))
+    groups = group_fingerprints(prints, 3, cell_rows, equal_bands)
     found = [row.component_id for row in sorted(groups.collect())]
     assert found == plain_components(len(codes), plain_links(codes, 3))
 
