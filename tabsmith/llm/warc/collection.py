@@ -54,10 +54,9 @@ def index_line(record: Record, filename: str, offset: int, length: int) -> bytes
 
 @dataclass(frozen=True)
 class Collection:
-    """Where the archives and the index lie, and the index's blocks, numbered in order by ``block``."""
+    """Where the archives lie, and the index's blocks, numbered in order by ``block``."""
 
     archives: str
-    index: str
     blocks: DataFrame
     id_type: str
 
@@ -105,14 +104,12 @@ class Collection:
         return parsed.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
     def _entries(self, blocks: DataFrame) -> DataFrame:
-        index = self.index
-
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in (block for batch in batches for block in batch.to_pylist()):
-                lines = list(read_blocks([block], index))
+                lines = list(read_blocks([block]))
                 yield [[block["block"]] * len(lines), list(range(len(lines))), lines]
 
-        spread = blocks.select("block", "name", "offset", "length").repartition(
+        spread = blocks.select("block", "uri", "offset", "length").repartition(
             shuffle_tasks(blocks.sparkSession), "block"
         )
         fields = F.split("text", " ", 3)

@@ -31,7 +31,7 @@ from tabsmith.stats.ranking import with_row_number
 
 Block = dict[str, Any]
 
-BLOCK_SCHEMA = "run string, name string, offset bigint, length bigint, first binary, last binary"
+BLOCK_SCHEMA = "run string, uri string, offset bigint, length bigint, first binary, last binary"
 _PART = ("merged", "part")
 
 
@@ -50,20 +50,20 @@ class RunLayout:
 
 def write_run(lines: Iterable[bytes], run: str, folder: str, layout: RunLayout) -> list[Block]:
     """Write sorted lines to a new file and list its blocks."""
-    name, blocks = fresh_name("part", ".cdxj.gz"), []
-    with create_file(f"{folder}/{name}") as file:
+    uri, blocks = f"{folder}/{fresh_name('part', '.cdxj.gz')}", []
+    with create_file(uri) as file:
         for block in batched(lines, layout.block_lines):
             data = compressed(b"\n".join(block) + b"\n")
-            place = {"run": run, "name": name, "offset": file.tell(), "length": len(data)}
+            place = {"run": run, "uri": uri, "offset": file.tell(), "length": len(data)}
             blocks.append({**place, "first": block[0], "last": block[-1]})
             file.write(data)
     return blocks
 
 
-def read_blocks(blocks: Iterable[Block], folder: str) -> Iterator[bytes]:
+def read_blocks(blocks: Iterable[Block]) -> Iterator[bytes]:
     """The lines of the listed blocks, holding one block at a time."""
-    for name, same_file in groupby(blocks, itemgetter("name")):
-        with open_file(f"{folder}/{name}") as file:
+    for uri, same_file in groupby(blocks, itemgetter("uri")):
+        with open_file(uri) as file:
             for block in same_file:
                 data = file.read_at(block["length"], block["offset"])
                 yield from gzip.decompress(data).splitlines()
@@ -72,14 +72,14 @@ def read_blocks(blocks: Iterable[Block], folder: str) -> Iterator[bytes]:
 def merge_runs(
     blocks: DataFrame, folder: str, folders: OwnFolders, layout: RunLayout
 ) -> tuple[DataFrame, str]:
-    """Merge the runs in ``folder`` until one is left; return its blocks and its folder.
+    """Merge the listed runs until one is left; return its blocks and its folder.
 
-    Each pass writes to a new one of ``folders`` and gives back the one before.
+    Each pass writes to a new one of ``folders`` and gives back the one before, at first ``folder``.
     """
     while (runs := blocks.select("run").distinct().count()) > 1:
         groups, target = math.ceil(runs / layout.fan_in), folders.new("pass")
         grouped = blocks.withColumn("merged", F.pmod(F.xxhash64("run"), F.lit(groups)))
-        blocks = staged(_merge_parts(_parts(grouped, layout), folder, target, layout), "run-blocks")
+        blocks = staged(_merge_parts(_parts(grouped, layout), target, layout), "run-blocks")
         folders.discard(folder)
         folder = target
     return blocks, folder
@@ -93,22 +93,22 @@ def _parts(blocks: DataFrame, layout: RunLayout) -> DataFrame:
     ``low`` up to but not including ``high``, which is null for a group's last part.
     """
     ends = blocks.selectExpr("*", "stack(2, false, first, true, last) AS (is_last, line)")
-    order = ["merged", "line", "is_last", "name", "offset"]
+    order = ["merged", "line", "is_last", "uri", "offset"]
     numbered = with_row_number(ends.drop("last"), order, "number")
     ends = numbered.withColumn("part", F.expr(f"number DIV {2 * layout.part_blocks}"))
 
     lows = ends.groupBy(*_PART).agg(F.min("line").alias("low"))
     highs = lows.selectExpr("merged", "part - 1 AS part", "low AS high")
-    last_part = F.max("part").over(Window.partitionBy("name", "offset"))
+    last_part = F.max("part").over(Window.partitionBy("uri", "offset"))
     spans = ends.withColumn("last_part", last_part).where("NOT is_last")
     reached = spans.selectExpr(
-        *("merged", "run", "name", "offset", "length", "first"),
+        *("merged", "run", "uri", "offset", "length", "first"),
         "explode(sequence(part, last_part)) AS part",
     )
     return reached.join(lows, list(_PART)).join(highs, list(_PART), "left")
 
 
-def _merge_parts(parts: DataFrame, source: str, target: str, layout: RunLayout) -> DataFrame:
+def _merge_parts(parts: DataFrame, target: str, layout: RunLayout) -> DataFrame:
     def merge(part: pa.Table) -> pa.Table:
         blocks = sorted(part.to_pylist(), key=itemgetter("run", "first"))
         merged, low, high = itemgetter("merged", "low", "high")(blocks[0])
@@ -117,7 +117,7 @@ def _merge_parts(parts: DataFrame, source: str, target: str, layout: RunLayout)
             return low <= line and (high is None or line < high)
 
         by_run = (list(run) for _, run in groupby(blocks, itemgetter("run")))
-        lines = merge_sorted(filter(inside, read_blocks(run, source)) for run in by_run)
+        lines = merge_sorted(filter(inside, read_blocks(run)) for run in by_run)
         return pa.Table.from_pylist(write_run(lines, str(merged), target, layout))
 
     # A part is few rows but much work, so its partitions must not be coalesced by size.

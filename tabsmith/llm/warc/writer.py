@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsmith.errors import NothingSaved, SchemaMismatch
 from tabsmith.functions.sql import column
 from tabsmith.llm.batches import Columns, map_partitions, slices
 from tabsmith.llm.blobs import create_file, fresh_name
@@ -28,6 +29,7 @@ def write_archives(
     pages: DataFrame,
     root: str,
     *,
+    append: bool = False,
     min_revisit_bytes: int = 0,
     archive_bytes: int = 10**9,
     archive_records: int = 100_000,
@@ -44,8 +46,14 @@ def write_archives(
     URL is ``about:blank``, and an absent time is the start of 1970. An empty table gives an empty
     collection. A task starts a new archive at ``archive_bytes`` or ``archive_records``, and sorts that
     archive's index lines into a run.
+
+    The new collection replaces the one under ``root``. With ``append`` it takes that one in, so a history
+    spans all crawls: their indexes are merged in one more pass, and their archives stay untouched. A
+    revisit always refers to a record of its own crawl.
     """
     spark = pages.sparkSession
+    [(_, id_type)] = pages.select(column(id_column)).dtypes
+    earlier = _earlier_run(spark, root, id_type) if append else None
     uri = full_uri(spark, root)
     archives, folders = f"{uri}/archives", OwnFolders(spark, f"{uri}/index")
     runs = folders.new("pass")
@@ -74,14 +82,26 @@ def write_archives(
     )
     planned = _with_originals(captures, min_revisit_bytes)
     blocks = staged(map_partitions(planned, write, BLOCK_SCHEMA), "run-blocks")
-    blocks, index = merge_runs(blocks, runs, folders, layout)
+    blocks, merged = merge_runs(blocks, runs, folders, layout)
+    if earlier is not None:
+        blocks, _ = merge_runs(blocks.unionByName(earlier), merged, folders, layout)
 
-    id_type = captures.schema["capture"].dataType["page_id"].dataType.simpleString()
     numbered = with_row_number(blocks.drop("run"), ["first"], "block")
-    save_state(spark, Collection(archives, index, numbered, id_type), f"{root}/manifest")
+    save_state(spark, Collection(archives, numbered, id_type), f"{root}/manifest")
     return Collection.open(spark, root)
 
 
+def _earlier_run(spark: SparkSession, root: str, id_type: str) -> DataFrame | None:
+    """The index of the collection under ``root`` as the blocks of one run, if there is a collection."""
+    try:
+        collection = Collection.open(spark, root)
+    except NothingSaved:
+        return None
+    if collection.id_type != id_type:
+        raise SchemaMismatch(f"the page ids under {root} are {collection.id_type}, not {id_type}")
+    return collection.blocks.drop("block").withColumn("run", F.lit("earlier"))
+
+
 def _utc_date(time: Column) -> Column:
     """A time as WARC states it, to the second and whatever the session's zone."""
     seconds = F.coalesce(F.unix_seconds(time.cast("timestamp")), F.lit(0))

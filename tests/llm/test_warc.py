@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tabsmith.errors import UnreadableInput
+from tabsmith.errors import SchemaMismatch, UnreadableInput
 from tabsmith.llm import queries, queries_sql
 from tabsmith.llm.warc.collection import Collection
 from tabsmith.llm.warc.loser_tree import merge_sorted
@@ -101,6 +101,23 @@ def test_a_history_leads_to_its_records(spark, crawl_root):
     assert collection.history("https://hot.example/absent").count() == 0
 
 
+def test_a_history_spans_appended_crawls(frame, tmp_path):
+    def append(pages):
+        layout = RunLayout(block_lines=4, part_blocks=5)
+        return write_archives(pages.coalesce(1), str(tmp_path), append=True, layout=layout, time_column="fetched")
+
+    first = append(frame(PAGES, CRAWL[:100]))
+    append(frame(PAGES, CRAWL[100:]))
+    whole = append(frame(PAGES, []))
+    history = whole.history(HOT_URL)
+    expected = sorted(f"{time:%Y%m%d%H%M%S}" for _, url, _, time in CRAWL if url == HOT_URL)
+    assert [entry.timestamp for entry in history.collect()] == expected
+    assert bag(whole.records().select("page_id", "url")) == bag(page[:2] for page in CRAWL)
+    assert first.captures().count() == 100
+    with pytest.raises(SchemaMismatch):
+        append(frame(PAGES.replace("bigint", "string"), []))
+
+
 def test_another_reader_can_follow_the_revisits(crawl_root):
     records = [record for path in (crawl_root / "archives").iterdir() for record in scan(path)]
     blocks = {headers["WARC-Record-ID"]: block for headers, block in records}
