@@ -18,11 +18,16 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_texts(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`utf8_bytes`."""
+    bounds = pa.py_buffer(offsets.astype(np.int32))
+    return pa.StringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(data))
+
+
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
     """The texts with each byte replaced as by ``bytes.translate``."""
     data, offsets = utf8_bytes(texts)
-    replaced = pa.py_buffer(data.tobytes().translate(table))
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int32)), replaced)
+    return as_texts(data.tobytes().translate(table), offsets)
 
 
 def offsets_after(keep: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,6 +72,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    known_words: Sequence[str] = (),
     max_examples_per_label: int = 4_000,
     max_terms: int = 100_000,
     trees: int = 20,
@@ -84,6 +86,8 @@ def fit_toxicity(
     Null labels and labels of absent documents are ignored. Copies count once, as toxic if any label says
     so, and an id with several texts counts with the least of them. Calibration uses two folds that the
     trees never see, unless that leaves either side hardly any example of a label; then both use all rows.
+
+    The single words in ``known_words`` count like the most telling learned ones, even if no example has them.
     """
     examples, labelled = _draw_examples(
         ids_and_texts(docs, id_column, text_column),
@@ -96,7 +100,7 @@ def fit_toxicity(
     if not all(drawn):
         return ToxicityModel(prior)
 
-    lexicon = learn_lexicon(examples, max_terms)
+    lexicon = learn_lexicon(examples, max_terms).including(known_words)
     weight = F.lit([whole / part for whole, part in zip(labelled, drawn)])[F.col("label")]
     features = _features(docs.sparkSession, lexicon, F.col("fold"))
     rows = examples.withColumns({"weight": weight, "features": features}).drop("text")

@@ -9,7 +9,7 @@ from the other folds, to give them the features that unseen texts will get from
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.llm.batches import Columns, map_partitions, slices
-from tabsmith.llm.sequences import Words, as_numpy, owners, translated
+from tabsmith.llm.sequences import Words, as_numpy, as_texts, offsets_after, owners, translated, utf8_bytes
 
 FOLDS = 5
 ALL_FOLDS = FOLDS
@@ -34,11 +34,26 @@ _MOST_USES_PER_TEXT = 5
 _COUNTED_BYTES = 2**20
 _EDGE_MARKS = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…–—"
 _LOOK_ALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
+_SPACERS = list(b".-_")
 
 
 def plain_words(words: pa.Array) -> pa.Array:
-    """The words in lower case, without marks around them, and with letters for their look-alikes."""
-    return translated(pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS), _LOOK_ALIKES)
+    """The words in lower case, without marks around them, and with their disguises undone.
+
+    So ``W0RD!``, ``w.o.r.d`` and ``wooord`` are all ``word``.
+    """
+    data, offsets = utf8_bytes(translated(pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS), _LOOK_ALIKES))
+    keep = ~np.isin(data, _SPACERS)
+    data, offsets = data[keep], offsets_after(keep, offsets)
+    keep = ~_stretches(data, offsets)
+    return as_texts(data[keep], offsets_after(keep, offsets))
+
+
+def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks all but the first letter of each run of three or more of a-z within a word."""
+    repeats = (data == np.roll(data, 1)) & (data >= ord("a")) & (data <= ord("z"))
+    repeats[offsets[offsets < len(data)]] = False
+    return repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
 
 
 def _terms(plain: pa.Array) -> Iterator[pa.Array]:
@@ -63,6 +78,13 @@ class Lexicon:
         rows = (as_numpy(pc.index_in(found, terms).fill_null(-1)) for found in _terms(plain))
         return np.maximum.reduce([grades[row] for row in rows])
 
+    def including(self, words: Sequence[str]) -> Lexicon:
+        """This lexicon with whole ``words`` at the highest grade in every fold."""
+        plain = filter(None, plain_words(pa.array(words, pa.string())).to_pylist())
+        listed = {word + _WORD_END: [len(GRADE_RATIOS)] * (FOLDS + 1) for word in plain}
+        graded = dict(zip(self.terms, self.grades)) | listed
+        return Lexicon(list(graded), list(graded.values()))
+
     @cached_property
     def _tables(self) -> tuple[pa.Array, np.ndarray]:
         unlisted = [0] * (FOLDS + 1)

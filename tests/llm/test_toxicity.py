@@ -10,7 +10,7 @@ import pytest
 from tabsmith.llm import queries
 from tabsmith.llm.toxicity.classifier import fit_toxicity
 from tabsmith.llm.toxicity.features import FEATURES, text_features
-from tabsmith.llm.toxicity.lexicon import ALL_FOLDS, Lexicon
+from tabsmith.llm.toxicity.lexicon import ALL_FOLDS, Lexicon, plain_words
 from tabsmith.queries.inputs import table
 from tabsmith.sources.state import load_state, save_state
 from tests.llm.corpora import ODD_ROWS, ODD_SCHEMA, ODD_TEXTS, bag, prose
@@ -27,7 +27,8 @@ def model(frame, corpus):
     texts = [insulting(seed) if seed % 5 == 0 else prose(seed, 60) for seed in range(300)]
     labels = [(seed, int(seed % 5 == 0)) for seed in range(300)]
     odd = [(0, 0), (1, None), (None, 1), (300, 0), (999, 1)]
-    return fit_toxicity(corpus([*texts, None]), frame(LABELS, labels + odd), max_examples_per_label=200, trees=4)
+    docs, labelled = corpus([*texts, None]), frame(LABELS, labels + odd)
+    return fit_toxicity(docs, labelled, known_words=["Gribble", "?!"], max_examples_per_label=200, trees=4)
 
 
 def test_features_are_shares_of_the_words():
@@ -54,6 +55,20 @@ def test_a_saved_model_sees_through_case_and_look_alikes(spark, model, corpus, t
     assert model.prior == 60 / 301
 
 
+def test_disguises_are_undone_within_each_word():
+    words = ["W0RD!", "w.o.r.d", "w-o-o-o-r_d", "woooord", "too", "ooze", "...", "\U0001f7df", ""]
+    assert plain_words(pa.array(words)).to_pylist() == [*["word"] * 4, "too", "ooze", "", "\U0001f7df", ""]
+
+
+def test_spelled_out_stretched_and_listed_words_are_toxic(model, corpus):
+    texts = [insulting(1_000).replace("blarf", word) for word in ("blarf", "b.l.a.r.f", "blaaaarf", "gribble")]
+    features = text_features(pa.array(texts), np.full(len(texts), ALL_FOLDS), model.lexicon)
+    # "you", the word with the stem "zorg", and the insult twice.
+    assert features[:, FEATURES.index("grade_2_count")].tolist() == [4] * len(texts)
+    assert all(row.score > 0.5 for row in model.score(corpus(texts)).collect())
+    assert " " not in model.lexicon.terms
+
+
 def test_odd_rows_are_scored_and_kept(model, frame, odd_docs, no_docs):
     scores = model.score(odd_docs).collect()
     assert bag(row[:1] for row in scores) == bag(row[:1] for row in ODD_TEXTS)
