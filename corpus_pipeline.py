@@ -7,18 +7,22 @@ last keep the columns they are given. A null text counts as empty, and an empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import temporary_work, work_folder
+from tabsmith.cluster import output_folder
+from tabsmith.errors import TabsmithError
 from tabsmith.llm.decontamination.leaks import drop_leaks
 from tabsmith.llm.queries import BYTE_RANKS, dedup_corpus_lines, documents, tokenizer_file
 from tabsmith.llm.simhash.groups import drop_near_duplicates
+from tabsmith.llm.stages import finished_stages, run_stages
 from tabsmith.llm.tokens.byte_bpe import BytePairCodec, encode_texts
 from tabsmith.llm.toxicity.classifier import fit_toxicity
 from tabsmith.queries.inputs import table
-from tabsmith.sources.files import OwnFolders
-from tabsmith.sources.tables import write_parquet
+from tabsmith.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,14 +75,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Only the last stage's files stay on storage."""
-    folders = OwnFolders(spark, work_folder(spark, "corpus-pipeline"))
-    docs, earlier = documents(spark, sf_dir), ""
-    for name, stage in STAGES:
-        folder = folders.new(name)
-        with temporary_work(spark):
-            docs = write_parquet(stage(spark, docs, sf_dir), folder)
-        folders.discard(earlier)
-        earlier = folder
-    return docs
+def run(spark: SparkSession, sf_dir: str, root: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the table ``documents``, and leave the last one's files under ``root``.
+
+    With ``resume``, a run that stopped there goes on after its last finished stage.
+    """
+    root = root or output_folder(spark, "corpus-pipeline")
+    return run_stages(documents(spark, sf_dir), STAGES, sf_dir, root, resume=resume)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("root", help="shared folder for the result and the run's progress")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are finished there")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    try:
+        run(spark, options.data_dir, options.root, options.resume)
+    except TabsmithError as refusal:
+        parser.error(str(refusal))
+    finished = finished_stages(spark, options.root)
+    for stage in finished:
+        print(f"{stage.name}: {stage.rows} rows")
+    print(f"written to {finished[-1].folder}")
+
+
+if __name__ == "__main__":
+    main()

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.cluster import work_folder
+from tabsmith.cluster import output_folder, work_folder
 from tabsmith.errors import InvalidRequest
 from tabsmith.llm.decontamination.leaks import find_leaks
 from tabsmith.llm.language.identify import fit_languages
@@ -49,7 +49,7 @@ def token_shards(
     spark: SparkSession, data_dir: str, root: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token shards under ``root``, then fetch each of them again by its key."""
-    root = root or work_folder(spark, "token-shards")
+    root = root or output_folder(spark, "token-shards")
     docs = table(spark, data_dir, "documents")
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
     write_token_shards(docs, encoder, root, end_id=END_ID)
@@ -141,7 +141,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive all pages under ``root``, then read every record back through the merged index."""
     pages = table(spark, data_dir, "pages", ["page_id"])
-    records = write_archives(pages, root or work_folder(spark, "archives")).records()
+    records = write_archives(pages, root or output_folder(spark, "archives")).records()
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -50,6 +50,12 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, frame, tmp_path, mo
     assert bag(encoded.select("doc_id", "decoded_sha256")) == bag(digests)
 
 
-def test_empty_tables_give_an_empty_result(spark, frame, tmp_path):
+def test_empty_tables_give_an_empty_result(spark, frame, tmp_path, capsys):
     write_tables(frame, tmp_path, [], [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    data_dir, root = str(tmp_path), str(tmp_path / "run")
+    assert corpus_pipeline.run(spark, data_dir, root).count() == 0
+
+    corpus_pipeline.main([data_dir, root, "--resume"])
+    *counts, place = capsys.readouterr().out.splitlines()
+    assert counts == [f"{name}: 0 rows" for name, _ in corpus_pipeline.STAGES]
+    assert "ids" in spark.read.parquet(place.removeprefix("written to ")).columns
