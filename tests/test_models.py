@@ -10,7 +10,7 @@ from pytest import approx
 from tabsmith.cluster import concurrently
 from tabsmith.errors import InvalidRequest
 from tabsmith.models.examples import Examples
-from tabsmith.models.learners import GBC, GBR, LEARNERS, LOG_REG, MLPC, RFC, RFR, RIDGE_REG, linear
+from tabsmith.models.learners import GBC, GBR, LEARNERS, LOG_REG, MLPC, RFC, RFR, RIDGE_REG, base, linear
 from tabsmith.models.learners.base import PARALLEL_FITS_SETTING, fit_estimator
 from tabsmith.models.learners.trees import best_tree_count
 from tabsmith.models.linear import lasso_weights
@@ -226,3 +226,18 @@ def test_a_perfect_model_is_not_stacked(spark):
     perfect = cross_validate(RFC, examples, "f1_weighted", {"trees": 2})
     found = [method.name for method in compare_methods([perfect, perfect], Limits(2))]
     assert found == ["rfc", "rfc"]
+
+
+@pytest.mark.parametrize("learner, overlaps", [(GBC, True), (MLPC, True), (LOG_REG, True), (RFC, False)])
+def test_a_cluster_overlaps_more_fits_only_if_they_cache_little(spark, classes, monkeypatch, learner, overlaps):
+    granted, parallel_fits = [], base.parallel_fits
+
+    def recorded(*arguments):
+        granted.append(slots := parallel_fits(*arguments))
+        return slots
+
+    monkeypatch.setattr(base, "is_single_machine", lambda _: False)
+    monkeypatch.setattr(base, "parallel_fits", recorded)
+    learner.fit(classes, {"trees": 1, "depth": 1, "iterations": 1})
+    assert set(granted) == {12 if overlaps else 2}
+    assert parallel_fits(spark, 2**40) == 2
