@@ -34,6 +34,7 @@ from tabsmith.uploads.profiling import COLUMN_KEYS, value_counts
 FEATURE_KEYS = [*COLUMN_KEYS, "feature"]
 
 _TERM_BOUNDS = relaxing_bounds(0.05, 0.99)
+_FILLED = {"filled": "coalesce(text, fill)"}
 
 
 @dataclass(frozen=True)
@@ -49,17 +50,15 @@ class FilePreparations:
 
         The keys must tell a file's rows apart. An unseen category or term gives no feature.
         """
-        return self.features(_typed_cells(rows, keys, self.columns, self.stop_words), keys)
-
-    def features(self, typed: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like :meth:`apply`, for cells that are read already."""
         cell = ["file_id", *keys, "position"]
-        filled = _filled(typed, self.columns)
-        measures = filled.selectExpr(*cell, f"explode({_measures()}) AS (feature, value)")
+        typed = add_columns(_typed_cells(rows, keys, self.columns, self.stop_words), _FILLED)
+        cells = materialize(typed.selectExpr(*cell, f"{_measures()} AS measures", f"{_names()} AS names"))
+        measures = cells.selectExpr(*cell, "explode(measures) AS (feature, value)")
 
-        uses = self.known.join(filled.selectExpr(*cell, f"explode({_names()}) AS feature"), "inner")
+        uses = self.known.join(cells.selectExpr(*cell, "explode(names) AS feature"), "inner")
         length = f"sqrt(sum(raw * raw) OVER (PARTITION BY {', '.join(cell)}))"
-        weights = aggregate(uses, [*cell, "feature"], raw="sum(weight)")
+        # One shuffle serves both the sums and their length.
+        weights = aggregate(uses.repartition(*cell), [*cell, "feature"], raw="sum(weight)")
         return measures.union(weights.selectExpr(*cell, "feature", f"raw / {length}"))
 
 
@@ -82,7 +81,7 @@ def prepare_files(
     columns = Lookup.of(_columns(counts, readings), COLUMN_KEYS)
     known = Lookup.of(_known(_filled(counts, columns)), FEATURE_KEYS)
     preparations = FilePreparations(columns, known, list(stop_words))
-    return preparations, preparations.features(typed, ["line_no"])
+    return preparations, preparations.apply(rows)
 
 
 def _readings(rows: DataFrame) -> DataFrame:
@@ -126,11 +125,20 @@ def _typed_cells(
     }
     text = f"""CASE WHEN reading = 'date' THEN CAST({converted("date")} AS STRING)
         WHEN NOT {is_in("reading", list(numbers))} THEN {normalized("cell", stop_words)} END"""
-    cells = rows.selectExpr("file_id", *keys, "posexplode(cells) AS (position, cell)")
-    typed = readings.join(cells, "inner").selectExpr(
-        *COLUMN_KEYS, *keys, f"{case('reading', numbers)} AS number", f"{text} AS text"
+    return add_columns(_cells(rows, keys, readings), {"number": case("reading", numbers), "text": text})
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], columns: Lookup) -> DataFrame:
+    """Each ``cell`` of the listed columns beside its column's settings. Whole lines are joined, not cells."""
+    own = f"struct({', '.join(name for name in columns.table.columns if name != 'file_id')})"
+    listed = f"map_from_entries(collect_list(struct(position, {own})))"
+    files = aggregate(columns.table, ["file_id"], last="max(position)", listed=listed).selectExpr(
+        "file_id", "transform(sequence(0, last), place -> listed[place]) AS settings"
     )
-    return materialize(typed)
+    lines = Lookup(files, ["file_id"], columns.size).join(rows.select("file_id", *keys, "cells"), "inner")
+    paired = "inline(arrays_zip(cells, slice(settings, 1, array_size(cells)))) AS (cell, own)"
+    cells = lines.selectExpr("file_id", *keys, paired).where("own IS NOT NULL")
+    return cells.select("file_id", *keys, "cell", "own.*")
 
 
 def _columns(counts: DataFrame, readings: Lookup) -> DataFrame:
@@ -150,7 +158,7 @@ def _columns(counts: DataFrame, readings: Lookup) -> DataFrame:
 
 
 def _filled(cells: DataFrame, columns: Lookup) -> DataFrame:
-    return add_columns(columns.join(cells, "inner"), {"filled": "coalesce(text, fill)"})
+    return add_columns(columns.join(cells, "inner"), _FILLED)
 
 
 def _known(counts: DataFrame) -> DataFrame:

@@ -13,20 +13,16 @@ from tabsmith.functions.sql import add_columns, aggregate, literal
 from tabsmith.sources.tables import write_table
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
+from tabsmith.uploads.blocks import by_line, predictions
 from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.requests import with_column_verdicts
-from tabsmith.uploads.training import (
-    UploadModels,
-    default_scores,
-    label_columns,
-    model_inputs,
-    predictions,
-)
+from tabsmith.uploads.training import UploadModels, default_scores, label_columns, model_inputs
 from tabsmith.uploads.weights import INTERCEPT
 
 _MODEL_KEYS = ["train_file_id", "target_column"]
 _PAIR_KEYS = ["file_id", *_MODEL_KEYS]
-_ROW_KEYS = ["pair_no", "dataset_no", "line_no"]
+_FILE_KEYS = ["pair_no", "dataset_no"]
+_ROW_KEYS = [*_FILE_KEYS, "line_no"]
 _BLOCK_LINES = 20_000
 
 
@@ -89,9 +85,9 @@ def _predict(rows: DataFrame, served: DataFrame, trained: UploadModels) -> DataF
     as_trained = rows.selectExpr(
         "train_file_id AS file_id", *_ROW_KEYS, f"transform(train_names, name -> {cell('name')}) AS cells"
     )
-    entries = model_inputs(trained.preparations.apply(as_trained, _ROW_KEYS), rows, _ROW_KEYS)
-    weights = Lookup.of_stored(trained.weights, ["dataset_no", "key"])
-    return rows.join(predictions(entries, weights, _ROW_KEYS), _ROW_KEYS).selectExpr(
+    inputs = model_inputs(trained.preparations.apply(as_trained, _ROW_KEYS), rows, _ROW_KEYS)
+    examples = materialize(by_line(inputs, _FILE_KEYS, inputs="collect_list(input)"))
+    return rows.join(predictions(examples, trained.weights, _FILE_KEYS), _ROW_KEYS).selectExpr(
         *(*_ROW_KEYS, "column_names", "cells", "output", "highest"),
         *label_columns(cell("target_column")),
         "IF(metric = 'r2', CAST(highest AS STRING), output) AS prediction",

@@ -22,6 +22,7 @@ from tabsmith.operators.splits import LARGE_TABLE_FOLDS, SEED, SMALL_TABLE_FOLDS
 from tabsmith.operators.target import CLASSIFICATION
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
+from tabsmith.uploads.blocks import by_line, predictions
 from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.preparation import FilePreparations, prepare_files
 from tabsmith.uploads.profiling import clean_rows
@@ -58,15 +59,14 @@ def train_data_sets(
         lambda: _labels(rows.join(kept, _ROW_KEYS, "semi"), data_sets),
         lambda: prepare_files(kept, stop_words),
     )
-    inputs = labels.join(model_inputs(features, kept, _ROW_KEYS), _ROW_KEYS)
-    entries = materialize(inputs.where("position != target").drop("file_id", "position", "target"))
+    examples = materialize(_examples(model_inputs(features, kept, _ROW_KEYS), labels))
 
     classifiers, regressors = together(
-        lambda: materialize(classifier_weights(entries.where("class IS NOT NULL"))),
-        lambda: materialize(regressor_weights(entries.where("class IS NULL"))),
+        lambda: materialize(classifier_weights(examples.where("class IS NOT NULL"))),
+        lambda: materialize(regressor_weights(examples.where("class IS NULL"))),
     )
     weights = classifiers.union(regressors)
-    best = Lookup.of(_best_models(entries, weights), ["dataset_no", "model"])
+    best = Lookup.of(_best_models(examples, weights), ["dataset_no", "model"])
     refitted = best.join(weights.where(f"fold = {NO_FOLD}"), "semi")
     return UploadModels(
         data_sets.join(best.table, "dataset_no").drop("position", "task_type", "reason"),
@@ -77,19 +77,13 @@ def train_data_sets(
 
 
 def model_inputs(features: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows' features by ``key``, with an intercept each, and numbers held within three deviations."""
+    """An ``input`` per feature and one per row for the intercept; numbers are held within three deviations."""
     held = f"IF(feature = 'number', least(greatest(value, -{DEVIATIONS}), {DEVIATIONS}), value)"
     named = features.where("value IS NOT NULL").selectExpr(
         *keys, "position", "concat(position, ':', feature) AS key", f"{held} AS value"
     )
-    return named.union(rows.selectExpr(*keys, "-1", literal(INTERCEPT), "1.0D"))
-
-
-def predictions(entries: DataFrame, weights: Lookup, keys: Sequence[str]) -> DataFrame:
-    """For each row that ``keys`` name, its ``highest`` score and the ``output`` that has it."""
-    scores = aggregate(weights.join(entries, "inner"), [*keys, "output"], score="sum(weight * value)")
-    first_best = "min_by(output, struct(-score, output))"
-    return aggregate(scores, keys, highest="max(score)", output=first_best)
+    inputs = named.union(rows.selectExpr(*keys, "-1", literal(INTERCEPT), "1.0D"))
+    return inputs.selectExpr(*keys, "struct(position, key, value) AS input")
 
 
 def default_scores(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,10 +125,20 @@ def _labels(rows: DataFrame, data_sets: DataFrame) -> DataFrame:
     return add_columns(dealt, {"fold": "CAST(turn % folds AS INT)"}).drop("turn")
 
 
-def _best_models(entries: DataFrame, weights: DataFrame) -> DataFrame:
+def _examples(inputs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled row with the list of its ``inputs``, less those that come from its target."""
+    label = "struct(dataset_no, target, folds, fold, class, actual) AS label"
+    parts = inputs.unionByName(labels.selectExpr(*_ROW_KEYS, label), allowMissingColumns=True)
+    lines = by_line(parts, ["file_id"], inputs="collect_list(input)", labels="collect_list(label)")
+    labelled = lines.selectExpr("block", "line_no", "inputs", "inline(labels)")
+    others = F.expr("filter(inputs, own -> own.position != target)")
+    return labelled.withColumn("inputs", others).drop("target")
+
+
+def _best_models(examples: DataFrame, weights: DataFrame) -> DataFrame:
     fits = ["dataset_no", "model", "fold"]
-    held_out = Lookup.of_stored(weights.where(f"fold != {NO_FOLD}"), ["dataset_no", "fold", "key"])
-    predicted = materialize(predictions(entries, held_out, [*fits, "line_no", "class", "actual"]))
+    held_out = weights.where(f"fold != {NO_FOLD}").withColumn("fold", F.col("fold").cast("int"))
+    predicted = materialize(predictions(examples, held_out, ["dataset_no", "fold"], ["class", "actual"]))
     # R-squared is undefined in a fold with one target value, and a lone row cannot be held out at all.
     tried = weights.selectExpr("dataset_no", "model", str(NO_FOLD), "NULL").distinct()
     by_fold = default_scores(predicted, fits).union(tried)

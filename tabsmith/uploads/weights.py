@@ -1,7 +1,7 @@
 """Linear models for many data sets at once, from sums over their features in long form.
 
-Both fits take ``entries`` of ``dataset_no``, ``folds``, ``fold``, ``line_no``, ``class`` or ``actual``,
-``key`` and ``value``, where every row has the key ``INTERCEPT`` with value 1. They give rows of
+Both fits take ``examples`` of ``dataset_no``, ``folds``, ``fold``, ``class`` or ``actual``, and ``inputs``
+of ``key`` and ``value``, where every row has the key ``INTERCEPT`` with value 1. They give rows of
 ``dataset_no``, ``fold``, ``key``, ``output``, ``model`` and ``weight``: a fit without each fold, and one
 on all rows under ``NO_FOLD``. A weight that would be 0 because a class never has a feature is left out.
 """
@@ -35,10 +35,10 @@ _VARIANCE_FLOORS = {"naive_bayes": "1 / row_count", "nearest_centroid": "0.25D"}
 _REGRESSORS = {"ridge_reg": lambda moments: ridge_weights(moments, 1.0), "lasso_reg": lasso_weights}
 
 
-def classifier_weights(entries: DataFrame) -> DataFrame:
+def classifier_weights(examples: DataFrame) -> DataFrame:
     """Gaussian class models with a shared, diagonal covariance, for any number of classes and features."""
     by_class = materialize(
-        _training_sums(entries, ["key", "class"], total="value", squares="value * value")
+        _training_sums(_entries(examples), ["key", "class"], total="value", squares="value * value")
     )
     sizes = by_class.where(f"{_IS_INTERCEPT} AND total > 0")
     sizes = Lookup.of_stored(
@@ -59,23 +59,35 @@ def classifier_weights(entries: DataFrame) -> DataFrame:
     own = f"map(key, slope, {literal(INTERCEPT)}, -slope * mean / 2)"
     parts = f"explode(IF({_IS_INTERCEPT}, map(key, ln(class_rows / row_count)), {own}))"
     weights = slopes.selectExpr(*_FIT_KEYS, "class AS output", "model", f"{parts} AS (key, weight)")
-    return aggregate(weights, _WEIGHT_KEYS, weight="sum(weight)")
+    return _with_summed_intercepts(weights)
 
 
-def regressor_weights(entries: DataFrame, joint_features: int = JOINT_FEATURES) -> DataFrame:
+def regressor_weights(examples: DataFrame, joint_features: int = JOINT_FEATURES) -> DataFrame:
     """Ridge and lasso fits for any number of features.
 
     A data set's most frequent features are solved together, from a matrix of bounded size. Each further
     one is fitted as if it were uncorrelated with the rest, as rare categories and terms nearly are.
     """
-    used = aggregate(entries.where(f"NOT {_IS_INTERCEPT}"), ["dataset_no", "key"], uses="count(*)")
+    features = _entries(examples).where(f"NOT {_IS_INTERCEPT}")
+    used = aggregate(features, ["dataset_no", "key"], uses="count(*)")
     place = F.row_number().over(Window.partitionBy("dataset_no").orderBy(F.desc("uses"), "key"))
     frequent = used.withColumn("place", place).where(f"place <= {joint_features}")
     joint = Lookup.of(
         aggregate(frequent, ["dataset_no"], joint="sort_array(collect_list(key))"), ["dataset_no"]
     )
-    weights = _joint_weights(entries, joint).unionByName(_single_weights(entries, joint))
-    return aggregate(add_columns(weights, {"output": "''"}), _WEIGHT_KEYS, weight="sum(weight)")
+    rows = joint.join(examples)
+    weights = materialize(_joint_weights(rows, joint).unionByName(_single_weights(rows)))
+    return _with_summed_intercepts(add_columns(weights, {"output": "''"}))
+
+
+def _entries(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr("*", "inline(inputs)").drop("inputs")
+
+
+def _with_summed_intercepts(parts: DataFrame) -> DataFrame:
+    """Only an intercept comes in several parts, so the other weights are not shuffled."""
+    intercepts = aggregate(parts.where(_IS_INTERCEPT), _WEIGHT_KEYS, weight="sum(weight)")
+    return intercepts.unionByName(parts.where(f"NOT {_IS_INTERCEPT}"))
 
 
 def _training_sums(entries: DataFrame, keys: Sequence[str], **terms: str) -> DataFrame:
@@ -87,18 +99,16 @@ def _training_sums(entries: DataFrame, keys: Sequence[str], **terms: str) -> Dat
     return aggregate(repeated, [*_FIT_KEYS, *keys], **{name: f"sum({name})" for name in terms})
 
 
-def _joint_weights(entries: DataFrame, joint: Lookup) -> DataFrame:
-    rows = aggregate(
-        entries,
-        [*_FIT_KEYS, "line_no"],
-        actual="max(actual)",
-        own="map_from_entries(collect_list(struct(key, value)))",
+def _joint_weights(rows: DataFrame, joint: Lookup) -> DataFrame:
+    # The generator names the map, so that it is built once per row and not once per key.
+    rows = rows.selectExpr(
+        *_FIT_KEYS, "actual", "joint", "explode(array(map_from_arrays(inputs.key, inputs.value))) AS own"
     )
     values = "transform(coalesce(joint, array()), key -> coalesce(own[key], 0.0D))"
     group = F.shiftleft("dataset_no", _FOLD_BITS) + F.col("fold")
-    folds = grouped_moments(joint.join(rows), F.expr(f"array_append({values}, actual)"), group)
+    folds = grouped_moments(rows, F.expr(f"array_append({values}, actual)"), group)
     folds = joint.join(folds.withColumn("dataset_no", F.shiftright("group", _FOLD_BITS)))
-    spread = folds.repartition(task_slots(entries.sparkSession), "dataset_no")
+    spread = folds.repartition(task_slots(rows.sparkSession), "dataset_no")
     schema = "dataset_no bigint, fold bigint, key string, model string, weight double"
     return spread.groupBy("dataset_no").applyInArrow(_solve, schema)
 
@@ -116,9 +126,9 @@ def _solve(folds: pa.Table) -> pa.Table:
     ])
 
 
-def _single_weights(entries: DataFrame, joint: Lookup) -> DataFrame:
+def _single_weights(rows: DataFrame) -> DataFrame:
     """Where a row has several of these features on average, their fits are averaged instead of added."""
-    single = joint.join(entries).where("NOT array_contains(joint, key)")
+    single = _entries(rows).where("NOT array_contains(joint, key)")
     terms = {"total": "value", "squares": "value * value", "products": "value * actual"}
     sums = materialize(_training_sums(single, ["key"], uses="1", **terms))
     fits = aggregate(

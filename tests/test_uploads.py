@@ -9,6 +9,7 @@ from tabsmith.cluster import materialize
 from tabsmith.queries import uploads_sql
 from tabsmith.queries.inputs import saved_and_loaded, table
 from tabsmith.sources.tables import read_table
+from tabsmith.uploads.blocks import BLOCK_LINES, by_line, predictions
 from tabsmith.uploads.ingest import ParsedUploads
 from tabsmith.uploads.parsing import Uploads
 from tabsmith.uploads.preparation import prepare_files
@@ -18,7 +19,7 @@ from tabsmith.uploads.scoring import models_needed, serve_runs
 from tabsmith.uploads.store import DatasetStore
 from tabsmith.uploads.training import train_data_sets
 from tabsmith.uploads.weights import JOINT_FEATURES
-from tests.brute_force import local, values, weighted_f1
+from tests.brute_force import local, plan_of, values, weighted_f1
 from tests.expected import differences, run_sql
 
 REQUESTS = (
@@ -179,3 +180,18 @@ def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
     assert list(map(float, predictions(4))) == approx([70, 6], abs=3)
     assert predictions(5) == predictions(4)
     assert predictions(6) == ["low", "high"]
+
+
+def test_products_of_inputs_and_weights_are_summed_without_a_shuffle(frame, without_broadcasts):
+    far = 3 * BLOCK_LINES
+    cells = [(2, "", 1.0), (2, "x", 3.0), (3, "", 1.0), (3, "x", 0.5), (far, "", 1.0), (far, "unseen", 9.0)]
+    parts = frame("dataset_no bigint, line_no bigint, key string, value double", [(7, *own) for own in cells])
+    weights = frame(
+        "dataset_no bigint, key string, output string, weight double",
+        [(7, "", "a", 0.0), (7, "", "b", 1.0), (7, "x", "a", 2.0), (8, "x", "c", 50.0)],
+    )
+    examples = materialize(by_line(parts, ["dataset_no"], inputs="collect_list(struct(key, value))"))
+    predicted = predictions(examples, weights, ["dataset_no"])
+    shuffles = [line for line in plan_of(predicted).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("line_no" in line or "output" in line for line in shuffles)
+    assert sorted(predicted.collect()) == [(7, 2, 6.0, "a"), (7, 3, 1.0, "a"), (7, far, 1.0, "b")]
