@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tabsmith.stats import moments
+from tabsmith.stats import moments, profile
 from tabsmith.stats.categories import INLINE_CATEGORIES, fit_codebooks, with_codes, with_values
 from tabsmith.stats.information import estimated_information, exact_information
 from tabsmith.stats.lookup import Lookup
@@ -192,3 +192,17 @@ def test_estimated_information_recovers_known_values(spark, random):
     entropy = -sum(share * np.log(share) for share in (rare.mean(), 1 - rare.mean()))
     result = estimated_information(rows, ["flag"], "label", continuous_target=False)["flag"].nats
     assert result == approx(entropy, abs=1e-3)
+
+
+def test_a_wide_table_is_counted_a_few_columns_at_a_time(spark, monkeypatch):
+    widths, typed_cells = [], profile.typed_cells
+
+    def recorded(rows, columns):
+        widths.append(len(columns))
+        return typed_cells(rows, columns)
+
+    monkeypatch.setattr(profile, "typed_cells", recorded)
+    rows = spark.range(0, 60, 1, 1).selectExpr(*(f"id % {kinds} AS c{kinds}" for kinds in range(1, 11)))
+    found = exact_profiles(rows, rows.columns)
+    assert list(found.items()) == [(f"c{kinds}", Profile(60, 0, kinds)) for kinds in range(1, 11)]
+    assert sum(widths) == 10 and max(widths) <= 4
