@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tabsmith.cluster import materialize, shuffle_tasks, together
 from tabsmith.functions.sql import add_columns, aggregate, literal
-from tabsmith.sources.tables import write_table
+from tabsmith.sources.tables import publish_table
 from tabsmith.stats.lookup import Lookup
 from tabsmith.stats.ranking import with_row_number
 from tabsmith.uploads.blocks import by_line, predictions
@@ -49,7 +49,7 @@ def serve_runs(runs: DataFrame, trained: UploadModels, uploads: Uploads, root: s
     def write() -> None:
         rows = predicted.select("pair_no", "line_no", "column_names", "cells", "prediction")
         copies = _copied(rows, answered.select("pair_no", "request_id"), "pair_no", "request_id")
-        write_table(copies.drop("pair_no"), root, partition_by=["request_id"])
+        publish_table(copies.drop("pair_no"), root, partition_by=["request_id"])
 
     measured, _ = together(lambda: Lookup.of(_measure(predicted, trained), ["pair_no"]), write)
     return measured.join(answered).selectExpr(

@@ -3,6 +3,7 @@
 from datetime import datetime
 from random import Random
 
+from pyspark.sql import DataFrameReader
 from pytest import approx
 
 from tabsmith.cluster import materialize
@@ -182,6 +183,22 @@ def test_requests_are_served_from_saved_models(spark, frame, tmp_path):
     assert predictions(6) == ["low", "high"]
 
 
+def test_serving_does_not_list_the_folders_that_it_wrote(spark, frame, tmp_path, monkeypatch):
+    uploads = uploads_of(frame, {1: ["y,x", *(f"{3 * n}.5,{n % 17}" for n in range(30))]})
+    runs = materialize(scoring_runs(frame(REQUESTS, [request(1, "train", 1), request(2, "test", 1)])))
+    trained = train_data_sets(models_needed(runs), uploads)
+    opened, parquet = [], DataFrameReader.parquet
+
+    def recorded(reader, *paths):
+        opened.extend(paths)
+        return parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recorded)
+    serve_runs(runs, trained, uploads, str(tmp_path))
+    assert not [path for path in opened if path.startswith(str(tmp_path))]
+    assert read_table(spark, str(tmp_path)).where("request_id = 2").count() == 30
+
+
 def test_products_of_inputs_and_weights_are_summed_without_a_shuffle(frame, without_broadcasts):
     far = 3 * BLOCK_LINES
     cells = [(2, "", 1.0), (2, "x", 3.0), (3, "", 1.0), (3, "x", 0.5), (far, "", 1.0), (far, "unseen", 9.0)]
