@@ -241,3 +241,12 @@ def test_a_cluster_overlaps_more_fits_only_if_they_cache_little(spark, classes,
     learner.fit(classes, {"trees": 1, "depth": 1, "iterations": 1})
     assert set(granted) == {12 if overlaps else 2}
     assert parallel_fits(spark, 2**40) == 2
+
+
+def test_a_forest_remembers_its_rows_nodes_only_where_they_fit(classes, monkeypatch):
+    settings = {"trees": 4, "depth": 3}
+    roomy = RFC.fit(classes, settings)
+    monkeypatch.setattr("tabsmith.models.learners.trees._REMEMBERED_BYTES_PER_SLOT", 1000)
+    cramped = RFC.fit(classes, settings)
+    assert (roomy.model.getCacheNodeIds(), cramped.model.getCacheNodeIds()) == (True, False)
+    assert outputs(roomy, classes) == approx(outputs(cramped, classes), abs=1e-12)
