@@ -1,11 +1,16 @@
 """Boosting on binned blocks, compared with Spark ML's on generated rows."""
 
+import numpy as np
 import pytest
 from pytest import approx
 
 from tabsmith.models import boosting
+from tabsmith.models.bins import Part, binned
+from tabsmith.models.examples import Examples
 from tabsmith.models.learners import GBC, GBR, trees
+from tabsmith.models.validation import out_of_fold
 from tabsmith.sources.state import load_state, save_state
+from tests.brute_force import values
 from tests.test_binned_forests import NUMBER, THREE_CLASSES, bin_few_rows, make_examples, outputs
 
 
@@ -38,3 +43,29 @@ def test_large_boosting_stops_growing_when_its_patience_runs_out(spark, monkeypa
     assert model.tree_count() + 2 <= len(passes) < 30
     save_state(spark, model, str(tmp_path))
     assert (outputs(load_state(spark, str(tmp_path)), examples) == outputs(model, examples)).all()
+
+
+@pytest.mark.parametrize("learner, label, class_count", [(GBC, THREE_CLASSES, 3), (GBR, NUMBER, 0)])
+def test_folds_share_their_passes_and_predict_as_if_fitted_alone(spark, monkeypatch, learner, label, class_count):
+    rows = make_examples(spark, label, class_count).source.selectExpr("_id", "_id % 2 AS _fold", "_label", "_features")
+    examples, passes, total = Examples.of_vectors(rows, "_id", 4, class_count), [], boosting._total
+    settings = {"trees": 2, "depth": 2, "row_share": 0.5}
+    bin_few_rows(monkeypatch)
+    monkeypatch.setattr(boosting, "_total", lambda sums: passes.append(sums.id()) or total(sums))
+    found = out_of_fold(learner, examples, settings)
+    assert len(passes) == 2 * 2 + 1
+    for fold in examples.folds:
+        alone = learner.fit(examples, settings, fold).score(examples.fold_rows(fold), "_output")
+        expected = np.array(values(alone, "_output", "_id"))
+        assert np.array(values(found.where(f"_fold = {fold}"), "_output", "_id")) == approx(expected, abs=1e-9)
+
+
+def test_a_part_that_has_stalled_leaves_the_others_growing(spark):
+    rows = make_examples(spark, NUMBER, 0).rows
+    growth = GBR._growth(rows, 3001, GBR.defaults() | {"depth": 1})
+    booster = boosting.Booster([growth] * 2, "squared", 0.1, rounds=6)
+    with binned([Part(rows, growth.edges, "_id % 10 = 0")] * 2, 0, tasks=2) as blocks:
+        found = booster.fit(blocks, [None], lambda fit, losses: fit == (0, None))
+    (few, first_losses), (many, losses) = found[0, None], found[1, None]
+    assert (len(few), len(many)) == (4, 6)
+    assert first_losses == approx(losses[:4])
