@@ -44,3 +44,9 @@ def test_large_sums_are_added_up_on_the_executors_alike(spark, monkeypatch):
         collected = np.hstack(objective(weights))
         monkeypatch.setattr(network, "_MAX_COLLECTED_BYTES", 0)
         assert np.hstack(objective(weights)) == approx(collected, rel=1e-12)
+
+
+def test_blocks_are_cached_ready_to_read(spark):
+    with network.cross_entropy(make_examples(spark, "IF(a > 0, 1, 0)", 2).rows, [2, 3, 2]) as objective:
+        blocks, _ = objective.args
+        assert blocks.getStorageLevel().deserialized
