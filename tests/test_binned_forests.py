@@ -63,3 +63,20 @@ def test_a_large_forest_is_grown_from_bins_and_predicts_alike_once_saved(spark,
 def test_rows_are_drawn_with_replacement_at_the_given_share(share):
     counts = forest._draw_counts(share)
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == approx((share, share, np.exp(-share)), abs=1e-3)
+
+
+def test_a_forest_over_all_features_counts_only_the_smaller_of_two_siblings(spark, monkeypatch):
+    examples, settings = make_examples(spark, THREE_CLASSES, 3), {"trees": 2, "depth": 4, "features_per_split": "all"}
+    counted, sums = spark.sparkContext.accumulator(0), forest._sums
+
+    def counting(*arguments):
+        for record in sums(*arguments):
+            counted.add(int(np.frombuffer(record[-1], record[-2]).sum()))
+            yield record
+
+    bin_few_rows(monkeypatch)
+    monkeypatch.setattr(forest, "_sums", counting)
+    RFC.fit(examples, settings | {"depth": 1})
+    at_roots, counted.value = counted.value, 0
+    RFC.fit(examples, settings)
+    assert at_roots < counted.value <= at_roots + 3 * at_roots / 2
